@@ -1,0 +1,38 @@
+"""Joining many rows to a table with one row per key, when one key may own a third of the rows."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from loadloom.operators.ordering import SLICES_PER_TASK
+from loadloom.session import materialize, parallelism
+
+MAX_BROADCAST_BYTES = 32 * 2**20
+
+
+def join_lookup(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
+) -> DataFrame:
+    """An inner or left join that never gathers a hot key's rows in one task.
+
+    The lookup is measured, and broadcast if it is small. Otherwise only its rows for the most
+    frequent keys are, a fixed number per task, and all other keys take a shuffle join.
+    """
+    keys = list(keys)
+    size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    if (size or 0) <= max_broadcast_bytes:
+        return rows.join(F.broadcast(lookup), keys, how)
+
+    most_frequent = rows.groupBy(*keys).count().orderBy(F.desc("count"))
+    n_hot = SLICES_PER_TASK * parallelism(rows.sparkSession)
+    hot = F.broadcast(materialize(most_frequent.limit(n_hot).drop("count")))
+    hot_lookup = F.broadcast(lookup.join(hot, keys, "left_semi"))
+    hot_rows = rows.join(hot, keys, "left_semi").join(hot_lookup, keys, how)
+    other_rows = rows.join(hot, keys, "left_anti").join(lookup, keys, how)
+    return hot_rows.unionByName(other_rows)
