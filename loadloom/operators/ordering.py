@@ -192,7 +192,8 @@ def _assign_slices(
     frame: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: pa.Table
 ) -> DataFrame:
     """Number each row's slice by a binary search in its key's cuts, unrolled for codegen."""
-    frame = _look_up(frame, frame.sparkSession.createDataFrame(cuts), keys)
+    schema = frame.select(*keys, F.array(F.struct(*order)).alias(_CUTS)).schema
+    frame = _look_up(frame, frame.sparkSession.createDataFrame(cuts, schema), keys)
     frame = frame.withColumns({_SLICE: F.lit(0), _IS_CUT: F.col(_CUTS).isNotNull()})
     most_cuts = max(len(places) for places in cuts[_CUTS])
     for level in reversed(range(most_cuts.bit_length())):
