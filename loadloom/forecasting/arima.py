@@ -25,6 +25,8 @@ _NUDGE = 0.01
 _PROBE = 1e-5
 _MIN_GAIN = 1e-3
 _MAX_STEPS = 200
+# Candidates times values that are evaluated at once, which bounds the memory of a long series.
+_MAX_CELLS = 2**16
 
 
 @dataclass(frozen=True)
@@ -55,14 +57,16 @@ class Arima(Forecaster):
         def models_at(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             return _coefficients(points[:, :p]), -_coefficients(points[:, p:])
 
-        guesses = [_FIRST_GUESSES if place in (0, p) else [0.0] for place in range(p + q)]
-        best = _climb(
-            lambda points: _likelihood(changes / scale, *models_at(points))[0],
-            np.array(list(product(*guesses))),
-            np.array([_MAX_AR] * p + [1.0] * q),
-        )
+        def heights(points: np.ndarray) -> np.ndarray:
+            at_once = max(_MAX_CELLS // len(changes), 1)
+            groups = (points[start : start + at_once] for start in range(0, len(points), at_once))
+            return np.concatenate([_likelihood(scaled, *models_at(group))[0] for group in groups])
+
+        scaled = changes / scale
+        guesses = product(*(_FIRST_GUESSES if place in (0, p) else [0.0] for place in range(p + q)))
+        best = _climb(heights, np.array(list(guesses)), np.array([_MAX_AR] * p + [1.0] * q))
         ar, ma = models_at(best[np.newaxis])
-        (log_likelihood,), (sigma2,), (shocks,) = _likelihood(changes / scale, ar, ma)
+        (log_likelihood,), (sigma2,), (shocks,) = _likelihood(scaled, ar, ma)
         log_likelihood -= len(changes) * math.log(scale)
         n_estimated = p + q + 1 + (d == 0)
         weights = -reduce(np.convolve, [[1.0, -1.0]] * d, np.append(1.0, -ar))[1:]

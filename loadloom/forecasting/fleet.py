@@ -15,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from loadloom.domain import HORIZON, TOLERANCE
+from loadloom.session import parallelism
 
 OK = "ok"
 CONSTANT = "constant"
@@ -24,6 +25,7 @@ FAILED = "failed"
 BOUNDS = ("lower_bound", "upper_bound")
 HOURLY = timedelta(hours=1)
 _MICROS_PER_HOUR = HOURLY // timedelta(microseconds=1)
+_WAVES_OF_SLOW_FITS = 16
 
 Parameters = dict[str, Any]
 
@@ -34,6 +36,8 @@ class Forecaster(ABC):
     name: ClassVar[str]
     # The fitted parameters as column definitions of the model table.
     parameters: ClassVar[str]
+    # Whether one fit takes seconds, so that series are best dealt out a few at a time.
+    is_slow: ClassVar[bool] = False
     min_values: int
 
     @abstractmethod
@@ -62,6 +66,8 @@ def fit_models(packed: DataFrame, key: str, forecaster: Forecaster) -> DataFrame
         series = zip(times, values, strict=True)
         return pa.array([_fit_one(forecaster, *one) for one in series], arrow_type)
 
+    if forecaster.is_slow:
+        packed = packed.repartition(_WAVES_OF_SLOW_FITS * parallelism(packed.sparkSession), key)
     if "times" not in packed.columns:
         packed = packed.withColumn("times", F.lit(None).cast("array<timestamp_ntz>"))
     # Behind `inline`, a later filter on the status cannot make Spark fit a series twice.

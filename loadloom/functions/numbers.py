@@ -30,7 +30,21 @@ def all_of(conditions: Iterable[Column]) -> Column:
 
 
 def all_finite(names: Iterable[str]) -> Column:
-    return all_of(is_finite(name) for name in names)
+    return F.expr(" AND ".join(map(_is_finite_sql, names)))
+
+
+def finite_or_null_sql(name: str) -> str:
+    """`finite_or_null` as SQL text. Expressions over many columns are far quicker to build so."""
+    return f"if({_is_finite_sql(name)}, double(`{name}`), NULL)"
+
+
+def _is_finite_sql(name: str) -> str:
+    return f"`{name}` > double('-inf') AND `{name}` < double('inf')"
+
+
+def double_sql(value: float | None) -> str:
+    """An exact SQL literal."""
+    return "double(NULL)" if value is None else f"double('{float(value)!r}')"
 
 
 def sum_of(terms: Iterable[Column]) -> Column:
@@ -52,6 +66,7 @@ def sigmoid(logit: Column) -> Column:
 
 
 def weighted_sum(names: Iterable[str], weights: Iterable[float], constant: float = 0.0) -> Column:
-    """A linear combination of columns. As SQL text, a wide one is built in a single call."""
-    terms = (f"`{name}` * {float(weight)!r}D" for name, weight in zip(names, weights, strict=True))
-    return F.expr(" + ".join([f"{float(constant)!r}D", *terms]))
+    """A linear combination of columns."""
+    weighted = zip(names, weights, strict=True)
+    terms = (f"`{name}` * {double_sql(weight)}" for name, weight in weighted)
+    return F.expr(" + ".join([double_sql(constant), *terms]))

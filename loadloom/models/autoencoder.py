@@ -71,7 +71,7 @@ class Autoencoder:
 
         encoder = Dense([HOURS_PER_DAY, self.hidden, self.hidden, 2 * self.latent])
         decoder = Dense([self.latent, self.hidden, self.hidden, HOURS_PER_DAY])
-        objective = _EvidenceBound(encoder, decoder, self.softplus_output)
+        objective = EvidenceBound(encoder, decoder, self.softplus_output)
         weights, history = averaging.train(profiles, "customer_id", scores, counts[0], objective, self.schedule)
         decoder_weights = weights[encoder.n_weights :].tolist()
         return DayGenerator(means, scales, list(decoder.widths), decoder_weights, self.softplus_output, history)
@@ -82,7 +82,7 @@ def _activate(outputs: np.ndarray, softplus: bool) -> np.ndarray:
 
 
 @dataclass(frozen=True)
-class _EvidenceBound:
+class EvidenceBound:
     """The autoencoder's loss. The encoder's weights come first, then the decoder's."""
 
     encoder: Dense

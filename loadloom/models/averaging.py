@@ -33,8 +33,11 @@ class Objective(Protocol):
 
 @dataclass(frozen=True)
 class Schedule:
+    """On shards of more than `max_batches` times `batch_size` rows, the batches grow instead."""
+
     epochs: int = 50
     batch_size: int = 32
+    max_batches: int = 48
     learning_rate: float = 0.001
     max_epochs_per_pass: int = 20
     seed: int = SEED
@@ -97,10 +100,11 @@ def _train_shard(
     rng = np.random.default_rng([schedule.seed, shard, epochs.start])
     optimizer = Adam(weights, schedule.learning_rate)
     losses = np.zeros((len(epochs), 2))
+    batch_size = max(schedule.batch_size, -(-len(training) // schedule.max_batches))
     for epoch_losses in losses:
         shuffled = training[rng.permutation(len(training))]
-        for start in range(0, len(shuffled), schedule.batch_size):
-            batch = shuffled[start : start + schedule.batch_size]
+        for start in range(0, len(shuffled), batch_size):
+            batch = shuffled[start : start + batch_size]
             loss, gradient = objective.loss_and_gradient(optimizer.weights, batch, rng)
             optimizer.step(gradient)
             epoch_losses[0] += loss * len(batch)

@@ -10,8 +10,6 @@ from typing import Protocol, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,7 +19,8 @@ from loadloom.functions.numbers import sigmoid, weighted_sum
 from loadloom.models import averaging
 from loadloom.models.averaging import EpochLoss, Schedule
 from loadloom.models.layers import Dense
-from loadloom.models.shards import as_matrix
+from loadloom.models.logistic import fit_logistic
+from loadloom.models.shards import as_matrix, sharded
 from loadloom.operators.scaling import Scaler
 
 
@@ -56,27 +55,28 @@ class TrainingSet:
         if labels != set(RESIDENCE_TYPES):
             raise NotEnoughDataError(f"training needs both {RESIDENCE_TYPES}, but has {sorted(labels)}")
 
-    def target(self) -> Column:
-        return (F.col(self.label_col) == SECONDARY).cast("double")
+    def row(self) -> Column:
+        """The scaled features, followed by 1 for a secondary residence or 0 for a primary one."""
+        return F.array(*self.scaler.columns(), (F.col(self.label_col) == SECONDARY).cast("double"))
 
 
 @dataclass(frozen=True)
 class Classifier(ABC):
-    """`labels` names the class for a negative logit and the class for a positive one."""
+    """`labels` names the class for a low probability and the class for a high one."""
 
     scaler: Scaler
     labels: list[str]
 
     @abstractmethod
-    def logit(self, scaled: Sequence[str]) -> Column:
-        """The log odds of a secondary residence, from the columns of scaled features."""
+    def with_probability(self, frame: DataFrame, scaled: Sequence[str]) -> DataFrame:
+        """Add `prob_rs` from the named columns of scaled features."""
 
     def transform(self, frame: DataFrame) -> DataFrame:
         """Add `prob_rs`, `y_pred` and its `confidence`; all null for a row that lacks a feature."""
         require_columns(frame, *self.scaler.features)
         scaled, probability = self.scaler.scratch_columns(), F.col("prob_rs")
         negative, positive = self.labels
-        scored = frame.withColumns(scaled).withColumn("prob_rs", sigmoid(self.logit(list(scaled))))
+        scored = self.with_probability(frame.withColumns(scaled), list(scaled))
         verdict = {
             "y_pred": F.when(probability > 0.5, positive).when(probability <= 0.5, negative),
             "confidence": F.greatest(probability, 1.0 - probability),
@@ -93,8 +93,8 @@ class LogisticClassifier(Classifier):
     intercept: float
     weights: list[float]
 
-    def logit(self, scaled: Sequence[str]) -> Column:
-        return weighted_sum(scaled, self.weights, self.intercept)
+    def with_probability(self, frame: DataFrame, scaled: Sequence[str]) -> DataFrame:
+        return frame.withColumn("prob_rs", sigmoid(weighted_sum(scaled, self.weights, self.intercept)))
 
 
 @dataclass(frozen=True)
@@ -105,22 +105,13 @@ class Logistic:
     """
 
     c: float = 1.0
-    max_iterations: int = 1000
 
     def fit(self, data: TrainingSet) -> LogisticClassifier:
         data.require_both_classes(TRAIN, VALIDATION)
-        rows = data.part(TRAIN, VALIDATION).select(
-            array_to_vector(data.scaler.vector()).alias("features"), data.target().alias("label")
-        )
-        # MLlib averages the loss, and by default would standardise the penalty a second time.
-        model = LogisticRegression(
-            regParam=1.0 / (self.c * data.size(TRAIN, VALIDATION)),
-            standardization=False,
-            maxIter=self.max_iterations,
-            tol=1e-10,
-        ).fit(rows)
-        weights = model.coefficients.toArray().tolist()
-        return LogisticClassifier(data.scaler, list(RESIDENCE_TYPES), model.intercept, weights)
+        rows, n_rows = data.part(TRAIN, VALIDATION), data.size(TRAIN, VALIDATION)
+        with sharded(rows, data.id_col, data.row(), n_rows) as shards:
+            *weights, intercept = fit_logistic(shards, 1.0 / self.c).tolist()
+        return LogisticClassifier(data.scaler, list(RESIDENCE_TYPES), intercept, weights)
 
 
 @dataclass(frozen=True)
@@ -129,7 +120,7 @@ class NetworkClassifier(Classifier):
     weights: list[float]
     history: list[EpochLoss]
 
-    def logit(self, scaled: Sequence[str]) -> Column:
+    def with_probability(self, frame: DataFrame, scaled: Sequence[str]) -> DataFrame:
         network, weights = Dense(self.widths), np.array(self.weights)
 
         @F.arrow_udf("double")
@@ -137,11 +128,11 @@ class NetworkClassifier(Classifier):
             outputs = network.forward(weights, as_matrix(vectors))[-1]
             return pa.array(outputs[:, 1] - outputs[:, 0], from_pandas=True)
 
-        return log_odds(F.array(*scaled))
+        return frame.withColumn("prob_rs", sigmoid(log_odds(F.array(*scaled))))
 
 
 @dataclass(frozen=True)
-class _CrossEntropy:
+class CrossEntropy:
     """The loss of a two-output network on rows of features followed by a 0 or 1."""
 
     network: Dense
@@ -181,9 +172,9 @@ class Network:
         weights, history = averaging.train(
             data.part(TRAIN, VALIDATION),
             data.id_col,
-            F.array_append(data.scaler.vector(), data.target()),
+            data.row(),
             data.size(TRAIN, VALIDATION),
-            _CrossEntropy(Dense(widths, self.dropout)),
+            CrossEntropy(Dense(widths, self.dropout)),
             self.schedule,
             is_validation=F.col("split") == VALIDATION,
         )

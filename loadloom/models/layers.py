@@ -67,17 +67,26 @@ class Dense:
 
 
 class Adam:
-    """The optimiser of Kingma and Ba (2015), with their default decay rates."""
+    """The optimiser of Kingma and Ba (2015). It updates its own copy of the weights in place."""
+
+    _MEAN_DECAY, _SQUARE_DECAY, _GUARD = 0.9, 0.999, 1e-8
 
     def __init__(self, weights: np.ndarray, learning_rate: float):
         self.weights = weights.copy()
         self._learning_rate = learning_rate
-        self._mean, self._square = np.zeros_like(weights), np.zeros_like(weights)
-        self._steps = 0
+        # Decaying sums of the gradients and of their squares, and how much weight each has had.
+        self._sum, self._squares = np.zeros_like(weights), np.zeros_like(weights)
+        self._sum_weight = self._squares_weight = 0.0
 
     def step(self, gradient: np.ndarray) -> None:
-        self._steps += 1
-        self._mean += 0.1 * (gradient - self._mean)
-        self._square += 0.001 * (gradient * gradient - self._square)
-        spread = np.sqrt(self._square / (1 - 0.999**self._steps)) + 1e-8
-        self.weights -= self._learning_rate / (1 - 0.9**self._steps) * self._mean / spread
+        self._sum *= self._MEAN_DECAY
+        self._sum += gradient
+        self._squares *= self._SQUARE_DECAY
+        self._squares += gradient * gradient
+        self._sum_weight = self._sum_weight * self._MEAN_DECAY + 1.0
+        self._squares_weight = self._squares_weight * self._SQUARE_DECAY + 1.0
+        change = np.sqrt(self._squares)
+        change += self._GUARD * self._squares_weight**0.5
+        np.divide(self._sum, change, out=change)
+        change *= self._learning_rate * self._squares_weight**0.5 / self._sum_weight
+        self.weights -= change

@@ -5,8 +5,6 @@ from dataclasses import dataclass
 from typing import Self
 
 import numpy as np
-from pyspark.ml.feature import PCA
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 
 from loadloom.domain import TOLERANCE
@@ -24,12 +22,18 @@ class Projection:
 
     @classmethod
     def fit(cls, frame: DataFrame, features: Sequence[str], n_components: int) -> Self:
-        """Learn from at least two rows whose features are all finite."""
+        """Learn from rows whose features are all finite: one pass to scale, one to correlate."""
         scaler = Scaler.fit(frame, features)
-        vectors = frame.select(array_to_vector(scaler.vector()).alias("vector"))
-        model = PCA(k=n_components, inputCol="vector").fit(vectors)
-        components = [_signed(loadings).tolist() for loadings in model.pc.toArray().T]
-        return cls(scaler, components, np.nan_to_num(model.explainedVariance.toArray()).tolist())
+        scaled = scaler.scratch_columns()
+        names, pairs = list(scaled), np.triu_indices(len(features))
+        products = (f"sum({names[row]} * {names[column]})" for row, column in zip(*pairs, strict=True))
+        scatter = np.zeros((len(features), len(features)))
+        scatter[pairs] = frame.withColumns(scaled).selectExpr(*products).first()
+        variances, axes = np.linalg.eigh(scatter, UPLO="U")
+        leading = np.argsort(-variances, kind="stable")[:n_components]
+        components = [_signed(axes[:, place]).tolist() for place in leading]
+        shares = np.maximum(variances[leading], 0.0) / (variances.sum() or 1.0)
+        return cls(scaler, components, shares.tolist())
 
     @property
     def score_names(self) -> list[str]:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from loadloom.domain import PRIMARY, SECONDARY, SEED
 from loadloom.errors import require_columns
-from loadloom.functions.numbers import weighted_sum
+from loadloom.functions.numbers import double_sql, weighted_sum
 from loadloom.models.kmeans import Clusters, fit_kmeans
 from loadloom.models.pca import Projection
 from loadloom.operators.feature_table import require_usable
@@ -17,7 +17,6 @@ from loadloom.operators.scaling import Scaler
 from loadloom.session import small_table
 
 RESIDENCE_FEATURES = ("occupancy_rate", "weekend_weekday_ratio", "fft_daily_amp", "fft_weekly_amp")
-MAX_COMPONENTS = 10
 _RESIDENCE_STARTS = 20
 
 
@@ -40,33 +39,41 @@ class Segmenter:
         n_starts: int = 10,
         seed: int = SEED,
     ) -> Self:
-        """K-means on the leading principal components, by default up to ten.
-
-        Keeping as many components as features is the same as clustering the features themselves.
-        """
+        """K-means on the standardised features, or on that many of their principal components."""
+        require_usable(frame, features, n_components=n_components or 1, n_clusters=n_clusters)
         if n_components is None:
-            n_components = min(MAX_COMPONENTS, len(features))
-        require_usable(frame, features, n_components=n_components, n_clusters=n_clusters)
-        projection = Projection.fit(frame, features, n_components)
-        scores, names = projection.transform(frame), projection.score_names
-        fits = fit_kmeans(scores, id_col, names, [n_clusters], n_starts=n_starts, seed=seed)
+            projection = Projection(Scaler.fit(frame, features), components=[], variance_shares=[])
+        else:
+            projection = Projection.fit(frame, features, n_components)
+        points, names = _with_coordinates(frame, projection)
+        fits = fit_kmeans(points, id_col, names, [n_clusters], n_starts=n_starts, seed=seed)
         return cls(projection, fits[n_clusters])
 
     def transform(self, frame: DataFrame) -> DataFrame:
-        """Add the component scores, `cluster`, and the `distance` to that cluster's mean."""
-        names = self.projection.score_names
+        """Add any component scores, `cluster`, and the `distance` to that cluster's mean."""
+        points, names = _with_coordinates(frame, self.projection)
 
         def closeness(centre: list[float]) -> Column:
             return weighted_sum(names, centre, -0.5 * sum(value**2 for value in centre))
 
-        def distance(mean: list[float]) -> Column:
-            squares = (f"pow({name} - {value!r}D, 2)" for name, value in zip(names, mean, strict=True))
-            return F.sqrt(F.expr(" + ".join(squares)))
-
         scores = F.array(*map(closeness, self.clusters.centres))
         cluster = (F.array_position(scores, F.array_max(scores)) - 1).cast("int")
-        assigned = self.projection.transform(frame).withColumn("cluster", cluster)
-        return assigned.withColumn("distance", F.get(F.array(*map(distance, self.clusters.means)), "cluster"))
+        squares = (
+            f"pow({name} - array({', '.join(map(double_sql, means))})[cluster], 2)"
+            for name, *means in zip(names, *self.clusters.means, strict=True)
+        )
+        distance = F.sqrt(F.expr(" + ".join(squares))).alias("distance")
+        added = [*self.projection.score_names, "cluster"]
+        kept = frame.drop(*added, "distance").columns
+        return points.withColumn("cluster", cluster).select(*kept, *added, distance)
+
+
+def _with_coordinates(frame: DataFrame, projection: Projection) -> tuple[DataFrame, list[str]]:
+    """The frame with the columns that are clustered, and their names."""
+    if projection.components:
+        return projection.transform(frame), projection.score_names
+    scaled = projection.scaler.scratch_columns()
+    return frame.withColumns(scaled), list(scaled)
 
 
 @dataclass(frozen=True)

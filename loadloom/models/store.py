@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 from loadloom.errors import ModelNotFoundError
 from loadloom.models.autoencoder import DayGenerator
 from loadloom.models.classifiers import LogisticClassifier, NetworkClassifier
+from loadloom.models.mllib import PipelineClassifier
 from loadloom.models.pca import Projection
 from loadloom.models.regression import PooledRegression
 from loadloom.models.segmentation import ResidenceLabeller, Segmenter
@@ -21,6 +22,7 @@ _KINDS = {
         DayGenerator,
         LogisticClassifier,
         NetworkClassifier,
+        PipelineClassifier,
         PooledRegression,
         Projection,
         ResidenceLabeller,

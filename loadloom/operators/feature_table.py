@@ -2,14 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from loadloom.domain import RESIDENCE_TYPES
 from loadloom.errors import InvalidDataError, NotEnoughDataError, require_columns
-from loadloom.functions.numbers import all_finite, finite_or_null
-from loadloom.operators.joins import join_lookup
+from loadloom.functions.numbers import all_finite, finite_or_null, finite_or_null_sql
+from loadloom.operators.hot_keys import join_lookup
 from loadloom.operators.ordering import Ordered
 from loadloom.session import materialize
 
@@ -53,14 +53,14 @@ def check_features(
     if not 1 <= n_components <= len(features):
         raise ValueError(f"cannot take {n_components} components of {len(features)} features")
 
-    def summary(name: str):
-        value, finite = F.col(name), finite_or_null(name)
+    def summary(name: str) -> Column:
+        finite = finite_or_null_sql(name)
         return F.struct(
             F.lit(name).alias("feature_name"),
-            F.count("*").alias("n_rows"),
-            F.count_if(value.isNull() | F.isnan(value)).alias("n_missing"),
-            F.count_if(F.abs(value) == float("inf")).alias("n_infinite"),
-            F.coalesce(F.min(finite) == F.max(finite), F.lit(False)).alias("is_constant"),
+            F.expr("count(*) AS n_rows"),
+            F.expr(f"count_if(`{name}` IS NULL OR isnan(`{name}`)) AS n_missing"),
+            F.expr(f"count_if(abs(`{name}`) = double('inf')) AS n_infinite"),
+            F.expr(f"coalesce(min({finite}) = max({finite}), false) AS is_constant"),
         )
 
     checks = frame.agg(F.array(*map(summary, features)).alias("checks")).select(F.inline("checks"))

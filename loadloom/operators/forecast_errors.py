@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from loadloom.domain import TOLERANCE
 from loadloom.errors import require_columns
 from loadloom.functions.numbers import finite_or_null, is_finite
-from loadloom.functions.times import hour_number, hour_start
+from loadloom.functions.times import hour_number, hour_start, timestamp_literal
 from loadloom.operators.series import hourly_means
 
 FORECAST_METRICS = ("mae", "rmse", "mape", "r2")
@@ -29,16 +29,17 @@ def pair_with_hours(forecasts: DataFrame, hours: DataFrame) -> DataFrame:
     return pairs.withColumn("residual", F.col("y_true") - F.col("y_pred"))
 
 
-def pair_with_readings(forecasts: DataFrame, readings: DataFrame) -> DataFrame:
-    """Pair each forecast with the customer's mean power in the hour of its target.
-
-    Only readings from the forecast period are aggregated.
-    """
+def awaited_hours(forecasts: DataFrame, readings: DataFrame) -> DataFrame:
+    """The hourly means of only those readings that fall in the forecast period. Works on streams."""
     hour = hour_number("target_at")
-    begin = forecasts.agg(hour_start(F.min(hour))).scalar()
-    end = forecasts.agg(hour_start(F.max(hour) + 1)).scalar()
-    in_period = readings.where((F.col("read_at") >= begin) & (F.col("read_at") < end))
-    return pair_with_hours(forecasts, hourly_means(in_period))
+    period = forecasts.agg(*(hour_start(end).cast("string") for end in (F.min(hour), F.max(hour) + 1)))
+    begin, end = map(timestamp_literal, period.first())
+    return hourly_means(readings.where((F.col("read_at") >= begin) & (F.col("read_at") < end)))
+
+
+def pair_with_readings(forecasts: DataFrame, readings: DataFrame) -> DataFrame:
+    """Pair each forecast with the customer's mean power in the hour of its target."""
+    return pair_with_hours(forecasts, awaited_hours(forecasts, readings))
 
 
 def latest_issues(forecasts: DataFrame) -> DataFrame:

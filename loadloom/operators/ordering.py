@@ -6,7 +6,7 @@ of the order, runs the window inside each slice, and carries across the borders
 slice has to know about its neighbours. The cuts come from a sample, but they only balance the
 work: results are exact wherever they fall.
 
-There are about `SLICES_PER_TASK` cuts per shuffle partition, however large the table is. That
+There are only a few cuts per shuffle partition, however large the table is. That
 bounds the sample, and both tables that are broadcast: the cuts and the carries.
 """
 
@@ -15,16 +15,12 @@ from dataclasses import dataclass, replace
 from typing import Self
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from loadloom.functions.numbers import all_of
-from loadloom.session import parallelism
+from loadloom.operators.hot_keys import count_pieces, hot_key_rows
 
-# Keys with fewer rows than this setting are never worth cutting.
-MIN_SLICE_ROWS_SETTING = "spark.loadloom.minSliceRows"
-MIN_SLICE_ROWS = 100_000
-SLICES_PER_TASK = 4
 _SAMPLES_PER_SLICE = 32
 
 _SLICE = "_slice"
@@ -32,16 +28,6 @@ _CUTS = "_cuts"
 _IS_CUT = "_is_cut"
 
 
-def rows_per_slice(spark: SparkSession, n_rows: int) -> int:
-    """The most rows of one key that a task should take, in a table of this size."""
-    least = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS)))
-    return max(least, _even_share(spark, n_rows))
-
-
-def _even_share(spark: SparkSession, n_rows: int) -> int:
-    return n_rows // (SLICES_PER_TASK * parallelism(spark)) + 1
-
-
 @dataclass(frozen=True)
 class Ordered:
     """The rows of a frame in ascending order within their key, nulls first.
@@ -57,14 +43,14 @@ class Ordered:
 
     @classmethod
     def of(cls, frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
-        """Measure the keys and cut the large ones. Without keys, the whole table is cut.
+        """Measure the keys and cut the large ones. Without keys, the whole table is one key.
 
         The frame is read several times, so materialize it first if it is costly to compute.
         """
         spark = frame.sparkSession
         sizes = frame.groupBy(*keys).agg(F.count("*").alias("_size"))
         n_rows, largest = (size or 0 for size in sizes.agg(F.sum("_size"), F.max("_size")).first())
-        slice_rows = rows_per_slice(spark, n_rows) if keys else _even_share(spark, n_rows)
+        slice_rows = max(hot_key_rows(spark), n_rows // count_pieces(spark))
         cuts = _sample_cuts(frame, keys, order, slice_rows) if largest > slice_rows else None
         if not cuts:
             return cls(frame.withColumn(_SLICE, F.lit(0)), tuple(keys), tuple(order), n_rows, None)

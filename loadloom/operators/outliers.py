@@ -9,7 +9,7 @@ from loadloom.domain import TOLERANCE
 from loadloom.errors import require_columns
 from loadloom.functions.numbers import all_of
 from loadloom.operators import quantiles
-from loadloom.operators.joins import join_lookup
+from loadloom.operators.hot_keys import BySize, join_lookup
 from loadloom.operators.scaling import Scaler
 from loadloom.session import materialize
 
@@ -42,23 +42,18 @@ def within_deviations(frame: DataFrame, features: Sequence[str], limit: float =
 
 def screen_by_key(frame: DataFrame, key: str, value: str) -> DataFrame:
     """Per key: its own fences, how many finite values lie beyond them, and the mean of the rest."""
-    counts = quantiles.tally(frame, [key], value)
     lower, upper = _fences(quantiles.quantile(value, 0.25), quantiles.quantile(value, 0.75))
-    fences = (
-        quantiles.rank(counts, [key], value)
-        .rows.groupBy(key)
-        .agg(lower.alias("lower_fence"), upper.alias("upper_fence"))
-    )
-    n, x = F.col("n"), F.col(value)
-    is_below, is_above = x < F.col("lower_fence") - TOLERANCE, x > F.col("upper_fence") + TOLERANCE
-    n_kept = F.when(~is_below & ~is_above, n)
+    ranked = quantiles.rank_by_size(BySize.of(frame, key), value)
+    fences = materialize(ranked.groupBy(key).agg(lower.alias("lower_fence"), upper.alias("upper_fence")))
+    is_below = F.col(value) < F.col("lower_fence") - TOLERANCE
+    is_above = F.col(value) > F.col("upper_fence") + TOLERANCE
     return (
-        join_lookup(counts, materialize(fences), [key])
+        join_lookup(frame, fences, [key])
         .groupBy(key, "lower_fence", "upper_fence")
         .agg(
-            F.sum(n).alias("n_values"),
-            F.sum(F.when(is_below, n).otherwise(0)).alias("n_below"),
-            F.sum(F.when(is_above, n).otherwise(0)).alias("n_above"),
-            F.try_divide(F.sum(n_kept * x), F.sum(n_kept)).alias("mean_kept"),
+            F.count("*").alias("n_values"),
+            F.count_if(is_below).alias("n_below"),
+            F.count_if(is_above).alias("n_above"),
+            F.avg(F.when(~is_below & ~is_above, F.col(value))).alias("mean_kept"),
         )
     )

@@ -7,9 +7,9 @@ from loadloom.domain import HOURS_PER_DAY
 from loadloom.errors import require_columns
 from loadloom.functions.numbers import mean_where
 from loadloom.operators import quantiles
-from loadloom.operators.series import mean_per_time
-from loadloom.operators.spectrum import MAX_TASK_VALUES, N_PEAKS, strongest_magnitudes
-from loadloom.session import materialize
+from loadloom.operators.hot_keys import BySize
+from loadloom.operators.spectrum import N_PEAKS, strongest_magnitudes
+from loadloom.session import concurrently, materialize
 
 CONSUMPTION_FEATURES = (
     "mean_power",
@@ -31,13 +31,12 @@ _EVENING_HOURS = (18, 20)
 _IDLE_SHARE = 0.25
 
 
-def power_statistics(readings: DataFrame, min_readings: int = MIN_READINGS) -> DataFrame:
-    """Level and peak-hour means of every customer with enough readings."""
+def power_statistics(readings: DataFrame) -> DataFrame:
+    """Every customer's power level and peak-hour means."""
     require_columns(readings, "customer_id", "read_at", "power_kw")
     power, hour = F.col("power_kw"), F.hour("read_at")
-    customers = readings.groupBy("customer_id").agg(
+    return readings.groupBy("customer_id").agg(
         F.count("*").alias("n_readings"),
-        F.approx_count_distinct("read_at", rsd=0.2).alias("approx_times"),
         F.avg(power).alias("mean_power"),
         F.stddev_pop(power).alias("std_power"),
         F.min(power).alias("min_power"),
@@ -45,34 +44,43 @@ def power_statistics(readings: DataFrame, min_readings: int = MIN_READINGS) -> D
         mean_where(hour.between(*_MORNING_HOURS), power).alias("morning_peak"),
         mean_where(hour.between(*_EVENING_HOURS), power).alias("evening_peak"),
     )
-    return customers.where(F.col("n_readings") >= min_readings)
 
 
-def active_share(readings: DataFrame) -> DataFrame:
+def active_share(readings: BySize) -> DataFrame:
     """Per customer: the share of readings strictly above their own lower quartile."""
-    counts = quantiles.tally(readings, ["customer_id"], "power_kw")
-    ranked = quantiles.rank(counts, ["customer_id"], "power_kw").rows
+    ranked = quantiles.rank_by_size(readings, "power_kw")
     n_idle = F.min(F.when(quantiles.reaches(_IDLE_SHARE), F.col("n_upto")))
     n_total = F.max("n_total")
     return ranked.groupBy("customer_id").agg(((n_total - n_idle) / n_total).alias("active_share"))
 
 
+def _measure(readings: DataFrame, min_readings: int) -> tuple[DataFrame, BySize]:
+    """The statistics of customers with enough readings, and all readings by size of customer."""
+    customers = materialize(power_statistics(readings))
+    by_size = BySize.of(readings, "customer_id", customers.select("customer_id", "n_readings"))
+    return customers.where(F.col("n_readings") >= min_readings), by_size
+
+
 def power_spectrum(
-    readings: DataFrame, *, n_peaks: int = N_PEAKS, max_task_values: int = MAX_TASK_VALUES
+    readings: DataFrame, *, n_peaks: int = N_PEAKS, min_readings: int = MIN_READINGS
 ) -> DataFrame:
-    """`power_statistics` with `magnitudes`, the peaks in the spectrum of mean power per time."""
-    customers = materialize(power_statistics(readings))
-    long_keys = customers.where(F.col("approx_times") > max_task_values).select("customer_id")
-    series = mean_per_time(readings, "customer_id", "read_at", "power_kw")
-    peaks = strongest_magnitudes(series, "customer_id", n_peaks=n_peaks, long_keys=long_keys)
-    return customers.join(peaks, "customer_id")
+    """Per customer with enough readings: `magnitudes`, the peaks in the spectrum of their power."""
+    customers, by_size = _measure(readings, min_readings)
+    peaks = strongest_magnitudes(by_size, "read_at", "power_kw", n_peaks)
+    return peaks.join(customers.select("customer_id"), "customer_id")
 
 
-def consumption_features(readings: DataFrame) -> DataFrame:
+def consumption_features(readings: DataFrame, *, min_readings: int = MIN_READINGS) -> DataFrame:
     """Per customer with enough readings: the twelve `CONSUMPTION_FEATURES`."""
-    peaks = {f"fourier_{place}": F.col("magnitudes")[place] for place in range(N_PEAKS)}
-    customers = power_spectrum(readings).join(active_share(readings), "customer_id")
-    return customers.withColumns(peaks).select("customer_id", *CONSUMPTION_FEATURES)
+    customers, by_size = _measure(readings, min_readings)
+    shares, peaks = concurrently(
+        readings.sparkSession,
+        lambda: active_share(by_size),
+        lambda: strongest_magnitudes(by_size, "read_at", "power_kw"),
+    )
+    named_peaks = {f"fourier_{place}": F.col("magnitudes")[place] for place in range(N_PEAKS)}
+    joined = customers.join(shares, "customer_id").join(peaks, "customer_id")
+    return joined.withColumns(named_peaks).select("customer_id", *CONSUMPTION_FEATURES)
 
 
 def day_profiles(readings: DataFrame, min_hours: int = MIN_PROFILE_HOURS) -> DataFrame:

@@ -7,7 +7,7 @@ from loadloom.domain import TOLERANCE
 from loadloom.functions.numbers import finite_or_null
 from loadloom.functions.times import day_of
 from loadloom.operators import quantiles
-from loadloom.operators.joins import join_lookup
+from loadloom.operators.hot_keys import join_lookup
 from loadloom.operators.readings import is_placed, is_usable
 from loadloom.session import materialize
 
@@ -51,10 +51,10 @@ def load_curve(readings: DataFrame, by: str) -> DataFrame:
 
 def distribution_summary(readings: DataFrame, by: str) -> DataFrame:
     """Mean, sample deviation, range and exact quartiles of power per group, from one scan."""
-    counts = quantiles.tally(readings, [by], "power_kw")
+    summed = quantiles.rank_and_sum(quantiles.tally(readings, [by], "power_kw"), [by], "power_kw")
     quartiles = quantiles.quantiles("power_kw", quantiles.QUARTILES)
     n = F.col("n_values")
-    return quantiles.describe(counts, [by], "power_kw", *quartiles).select(
+    return quantiles.describe(summed, [by], "power_kw", *quartiles).select(
         by,
         n,
         F.col("mean").alias("mean_power"),

@@ -9,12 +9,19 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadloom.functions.numbers import is_finite
+from loadloom.functions.numbers import double_sql, finite_or_null_sql
+from loadloom.operators.hot_keys import BySize
 from loadloom.operators.ordering import Ordered
 from loadloom.session import materialize
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 
+# A sketch misplaces a quantile by at most 1 / accuracy of the values. With enough values, three
+# times that on either side is certain to hold both neighbours of the exact quantile.
+_SKETCH_ACCURACY = 1000
+_BRACKET = 3 / _SKETCH_ACCURACY
+_MIN_BRACKETED_VALUES = 5 * _SKETCH_ACCURACY
+
 
 def tally(frame: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """One row per key and distinct value; `n` says how often the value occurs."""
@@ -26,6 +33,23 @@ def rank(counts: DataFrame, keys: Sequence[str], value: str) -> Ordered:
     return Ordered.of(counts, keys, [value]).running_sum(F.col("n"), "n_upto", total="n_total")
 
 
+def rank_by_size(rows: BySize, value: str) -> DataFrame:
+    """Each key's distinct values with `n_upto` and `n_total`, for tables with many keys.
+
+    Only hot keys need a tally. The others are sorted as arrays, at a quarter of the cost.
+    """
+    key, n_upto = rows.key, F.col("place") + 1
+    arrays = rows.ordinary.groupBy(key).agg(F.sort_array(F.collect_list(value)).alias("sorted"))
+    ranked = (
+        arrays.select("*", F.posexplode_outer("sorted").alias("place", value))
+        .where(~F.get("sorted", n_upto).eqNullSafe(F.col(value)))
+        .select(key, value, n_upto.alias("n_upto"), F.size("sorted").alias("n_total"))
+    )
+    if rows.hot is None:
+        return ranked
+    return ranked.unionByName(rank(tally(rows.hot, [key], value), [key], value).rows.drop("n"))
+
+
 def reaches(share: float) -> Column:
     """In a ranked tally: true from the value at or just below a quantile upwards."""
     return F.col("n_upto") > F.floor(_place(share))
@@ -47,15 +71,19 @@ def _place(share: float) -> Column:
     return (F.col("n_total") - 1) * float(share)
 
 
-def describe(counts: DataFrame, keys: Sequence[str], value: str, *extra: Column) -> DataFrame:
-    """Per key of a tally: `n_values`, `mean`, `variance` (population), `min` and `max`.
+def rank_and_sum(counts: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """A ranked tally that also has the sums of the values, `sum_upto` and `sum_total`."""
+    amount = F.col("n") * F.col(value)
+    return rank(counts, keys, value).running_sum(amount, "sum_upto", total="sum_total").rows
+
 
-    Extra aggregates, such as quantiles, see the ranked tally.
+def describe(summed: DataFrame, keys: Sequence[str], value: str, *extra: Column) -> DataFrame:
+    """Per key of `rank_and_sum`: `n_values`, `mean`, `variance` (population), `min` and `max`.
+
+    Extra aggregates, such as quantiles, are added to these.
     """
-    n, x = F.col("n"), F.col(value)
-    ranked = rank(counts, keys, value).running_sum(n * x, "_sum_upto", total="_sum").rows
-    centre = F.col("_sum") / F.col("n_total")
-    return ranked.groupBy(*keys).agg(
+    n, x, centre = F.col("n"), F.col(value), F.col("sum_total") / F.col("n_total")
+    return summed.groupBy(*keys).agg(
         F.sum(n).alias("n_values"),
         F.max(centre).alias("mean"),
         F.try_divide(F.sum(n * (x - centre) ** 2), F.sum(n)).alias("variance"),
@@ -68,12 +96,31 @@ def describe(counts: DataFrame, keys: Sequence[str], value: str, *extra: Column)
 def column_quantiles(
     frame: DataFrame, columns: Sequence[str], shares: Sequence[float]
 ) -> dict[str, list[float]]:
-    """Quantiles of each column's finite values. A column without any is left out."""
-    cells = frame.select(F.posexplode(F.array(*columns)).alias("column", "value"))
-    counts = tally(cells.where(is_finite("value")), ["column"], "value")
-    found = (
-        rank(counts, ["column"], "value")
-        .rows.groupBy("column")
-        .agg(F.array(*(quantile("value", share) for share in shares)))
-    )
+    """Quantiles of each column's finite values. A column without any is left out.
+
+    Continuous values are all distinct, so a tally would not shrink them. A first pass therefore
+    brackets each quantile with a sketch. Moving the values outside the brackets onto their edges
+    keeps all ranks inside them, and leaves about one value in a hundred to be sorted.
+    """
+    finite = frame.selectExpr(*(f"{finite_or_null_sql(name)} AS `{name}`" for name in columns))
+    edges = [min(max(share + side * _BRACKET, 0.0), 1.0) for share in sorted(shares) for side in (-1, 1)]
+    sketch = f"percentile_approx(`{{0}}`, array({', '.join(map(double_sql, edges))}), {_SKETCH_ACCURACY})"
+    brackets = f"if(count(`{{0}}`) >= {_MIN_BRACKETED_VALUES}, {sketch}, NULL)"
+    found_edges = finite.selectExpr(*map(brackets.format, columns)).first()
+
+    snapped = F.array(*map(_snap_to_brackets, columns, found_edges))
+    cells = finite.select(F.posexplode(snapped).alias("column", "value")).dropna()
+    ranked = rank(tally(cells, ["column"], "value"), ["column"], "value").rows
+    found = ranked.groupBy("column").agg(F.array(*(quantile("value", share) for share in shares)))
     return {columns[place]: values for place, values in found.collect()}
+
+
+def _snap_to_brackets(name: str, edges: Sequence[float] | None) -> Column:
+    """`edges` lists the lower and upper end of each bracket, from the lowest bracket up."""
+    value = F.col(name)
+    if edges is None:
+        return value
+    snapped = F.when(value < edges[0], edges[0]).when(value > edges[-1], edges[-1])
+    for upper, next_lower in zip(edges[1:-1:2], edges[2::2], strict=True):
+        snapped = snapped.when((value > upper) & (value < next_lower), upper)
+    return snapped.otherwise(value)

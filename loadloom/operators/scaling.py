@@ -4,7 +4,7 @@ MLlib's scalers are not used: they take the sample deviation, map a constant col
 cannot skip missing values.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
@@ -12,13 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadloom.errors import require_columns
-from loadloom.functions.numbers import finite_or_null
+from loadloom.functions.numbers import double_sql, finite_or_null_sql
 
 # Per method, the aggregates that give a column's centre and its scale.
-_METHODS: dict[str, Callable[[Column], tuple[Column, Column]]] = {
-    "standard": lambda value: (F.avg(value), F.stddev_pop(value)),
-    "minmax": lambda value: (F.min(value), F.max(value) - F.min(value)),
-}
+_METHODS = {"standard": "avg({0}), stddev_pop({0})", "minmax": "min({0}), max({0}) - min({0})"}
 
 
 @dataclass(frozen=True)
@@ -35,19 +32,15 @@ class Scaler:
         if method not in _METHODS:
             raise ValueError(f"method must be one of {list(_METHODS)}, not {method!r}")
         require_columns(frame, *features)
-
-        def statistics(value: Column) -> Column:
-            is_constant = F.min(value) == F.max(value)
-            shift_only = F.array(F.min(value), F.lit(1.0))
-            return F.when(is_constant, shift_only).otherwise(F.array(*_METHODS[method](value)))
-
-        finite = frame.select(*(finite_or_null(name).cast("double").alias(name) for name in features))
-        centres, scales = zip(*finite.agg(*(statistics(F.col(name)) for name in features)).first())
+        statistics = f"if(min({{0}}) = max({{0}}), array(min({{0}}), 1D), array({_METHODS[method]}))"
+        finite = frame.selectExpr(*(f"{finite_or_null_sql(name)} AS `{name}`" for name in features))
+        fitted = finite.selectExpr(*(statistics.format(f"`{name}`") for name in features)).first()
+        centres, scales = zip(*fitted, strict=True)
         return cls(list(features), list(centres), list(scales))
 
     def columns(self) -> list[Column]:
         return [
-            (finite_or_null(name) - F.lit(centre)) / F.lit(scale or 1.0)
+            F.expr(f"({finite_or_null_sql(name)} - {double_sql(centre)}) / {double_sql(scale or 1.0)}")
             for name, centre, scale in zip(self.features, self.centres, self.scales, strict=True)
         ]
 

@@ -23,38 +23,37 @@ _SKETCH_POINTS = 2000
 _SKETCH_ACCURACY = 5000
 
 
-def _both_sides(real: DataFrame, trials: DataFrame, by: Sequence[str]) -> DataFrame:
-    """All values in one table, the real ones under a null `set_name`."""
-    named = trials.where(F.col("set_name").isNotNull()).select(*by, "set_name", "power_kw")
-    return named.unionByName(real.select(*by, "power_kw"), allowMissingColumns=True)
+def _ranked_sides(real: DataFrame, trials: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The ranked and summed tally of every side, the real one under a null `set_name`."""
+    sides = [*by, "set_name"]
+    named = trials.where(F.col("set_name").isNotNull()).select(*sides, "power_kw")
+    values = named.unionByName(real.select(*by, "power_kw"), allowMissingColumns=True)
+    counts = quantiles.tally(values, sides, "power_kw")
+    return materialize(quantiles.rank_and_sum(counts, sides, "power_kw"))
 
 
 def distances(real: DataFrame, trials: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Exact Kolmogorov-Smirnov and Wasserstein distances per set, within each group of `by`."""
-    counts = quantiles.tally(_both_sides(real, trials, by), [*by, "set_name"], "power_kw")
-    return _distances(counts, by)
+    return _distances(_ranked_sides(real, trials, by), by)
 
 
-def _steps(counts: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Each distinct value as a step of its side's quantile function.
+def _step() -> Column:
+    """A distinct value as a step of its side's quantile function.
 
     The step spans the shares `start` to `end`, and `area` is the function's integral before it.
     """
     n, total, power = F.col("n"), F.col("n_total"), F.col("power_kw")
-    ranked = quantiles.rank(counts, [*by, "set_name"], "power_kw")
-    step = F.struct(
+    return F.struct(
         power.alias("value"),
         ((F.col("n_upto") - n) / total).alias("start"),
         (F.col("n_upto") / total).alias("end"),
         ((F.col("sum_upto") - n * power) / total).alias("area"),
         total.alias("n_total"),
-        (F.col("sum") / total).alias("mean"),
+        (F.col("sum_total") / total).alias("mean"),
     )
-    summed = ranked.running_sum(n * power, "sum_upto", total="sum").rows
-    return materialize(summed.select(*by, "set_name", step.alias("step")))
 
 
-def _distances(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+def _distances(ranked: DataFrame, by: Sequence[str]) -> DataFrame:
     """Both distances from three look-ups per trial step: by its value and by its two shares.
 
     The largest gap between two distribution functions lies at a trial value, so the look-up by
@@ -67,7 +66,7 @@ def _distances(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     is_real = F.col("set_name").isNull()
     probes = F.when(is_real, F.lit(["value", "start"])).otherwise(F.lit(["value", "start", "end"]))
     at = F.when(probe == "value", own.value).when(probe == "start", own.start).otherwise(own.end)
-    marks = _steps(counts, by).withColumn("probe", F.explode(probes))
+    marks = ranked.select(*by, "set_name", _step().alias("step")).withColumn("probe", F.explode(probes))
     marks = marks.withColumns({"by_value": probe == "value", "at": at})
     # The real side's null name sorts first, so a probe also finds a real mark at its own place.
     matched = (
@@ -114,12 +113,12 @@ def ks_pvalue(statistic: Column, n_first: Column, n_second: Column) -> Column:
 
 def similarity_report(real: DataFrame, trials: DataFrame) -> DataFrame:
     """Per set: exact distances, the test's verdict, and both sides' moments and quartiles."""
-    counts = quantiles.tally(_both_sides(real, trials, []), ["set_name"], "power_kw")
+    ranked = _ranked_sides(real, trials, [])
     quartiles = quantiles.quantiles("power_kw", quantiles.QUARTILES)
-    sides = materialize(quantiles.describe(counts, ["set_name"], "power_kw", *quartiles))
+    sides = quantiles.describe(ranked, ["set_name"], "power_kw", *quartiles)
     real_side = sides.where(F.col("set_name").isNull()).select(F.struct("*")).scalar()
     pvalue = ks_pvalue(F.col("ks_statistic"), F.col("n_real"), F.col("n_trial"))
-    compared = _distances(counts, []).join(sides, "set_name")
+    compared = _distances(ranked, []).join(sides, "set_name")
     return compared.withColumns({"real": real_side, "ks_pvalue": pvalue}).select(
         "set_name",
         "n_real",

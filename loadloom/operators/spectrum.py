@@ -5,47 +5,49 @@ from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loadloom.operators.hot_keys import BySize
 from loadloom.operators.ordering import Ordered
-from loadloom.operators.series import pack
+from loadloom.operators.series import mean_per_time
 from loadloom.session import materialize
 
 N_PEAKS = 5
-# Decades of half hours. Only times that are not on a grid, as when the clocks of a collective
-# account's meters all differ, make a series longer than one task should take.
-MAX_TASK_VALUES = 2**19
 
 
-def strongest_magnitudes(
-    series: DataFrame, key: str, *, n_peaks: int = N_PEAKS, long_keys: DataFrame | None = None
-) -> DataFrame:
-    """Per key: `magnitudes`, the largest unscaled magnitudes of the centred series, descending.
+def strongest_magnitudes(rows: BySize, time: str, value: str, n_peaks: int = N_PEAKS) -> DataFrame:
+    """Per key: `magnitudes`, the largest unscaled magnitudes of its centred series, descending.
 
-    Position stands for time, and a series with fewer bins is padded with zeros. The series of
-    `long_keys` are transformed across many tasks, all others within one; both ways are exact.
+    The series is the mean value per distinct time, with gaps ignored. One that has fewer bins than
+    peaks is padded with zeros. Averaging usually shrinks a hot key to an ordinary one. If it does
+    not, as when the clocks of an account's many meters all differ, the transform is distributed.
     """
-    if long_keys is None or long_keys.isEmpty():
-        found = _within_tasks(series, key, n_peaks)
-    else:
-        short = _within_tasks(series.join(long_keys, key, "left_anti"), key, n_peaks)
-        long = _across_tasks(materialize(series.join(long_keys, key, "left_semi")), key, n_peaks)
-        found = short.unionByName(long)
+    key = rows.key
+    found = _within_tasks(rows.ordinary, key, time, value, n_peaks)
+    if rows.hot is not None:
+        averaged = BySize.of(materialize(mean_per_time(rows.hot, key, time, value)), key)
+        found = found.unionByName(_within_tasks(averaged.ordinary, key, "at", "value", n_peaks))
+        if averaged.hot is not None:
+            found = found.unionByName(_across_tasks(averaged.hot, key, n_peaks))
     padded = F.concat("magnitudes", F.array_repeat(F.lit(0.0), n_peaks))
     return found.select(key, F.slice(padded, 1, n_peaks).alias("magnitudes"))
 
 
-def _largest(magnitudes: np.ndarray, n_peaks: int) -> np.ndarray:
-    return np.sort(magnitudes)[::-1][:n_peaks]
+def _within_tasks(rows: DataFrame, key: str, time: str, value: str, n_peaks: int) -> DataFrame:
+    def peaks_of(points: pa.StructArray) -> np.ndarray:
+        times, values = (field.to_numpy() for field in points.flatten())
+        _, places, repeats = np.unique(times, return_inverse=True, return_counts=True)
+        series = np.bincount(places, values) / repeats
+        return np.sort(abs(np.fft.rfft(series - series.mean())))[::-1][:n_peaks]
 
+    @F.arrow_udf("array<double>")
+    def peaks(batch: pa.Array) -> pa.Array:
+        return pa.array([peaks_of(points.values) for points in batch], pa.list_(pa.float64()))
 
-def _within_tasks(series: DataFrame, key: str, n_peaks: int) -> DataFrame:
-    @F.pandas_udf("array<double>")
-    def peaks(batch: pd.Series) -> pd.Series:
-        return batch.map(lambda values: _largest(abs(np.fft.rfft(values - values.mean())), n_peaks))
-
-    return pack(series, key).select(key, peaks("values").alias("magnitudes"))
+    collected = rows.groupBy(key).agg(F.collect_list(F.struct(time, value)).alias("points"))
+    return collected.select(key, peaks("points").alias("magnitudes"))
 
 
 def _across_tasks(series: DataFrame, key: str, n_peaks: int) -> DataFrame:

@@ -15,7 +15,7 @@ from loadloom.functions.arrays import array_sum
 from loadloom.functions.times import plus_hours, timestamp_literal
 from loadloom.operators import quantiles
 from loadloom.operators.feature_table import labelled_rows
-from loadloom.operators.joins import join_lookup
+from loadloom.operators.hot_keys import join_lookup
 from loadloom.operators.power import MIN_PROFILE_HOURS
 from loadloom.session import materialize
 
@@ -117,8 +117,8 @@ def _power_statistics(typed: DataFrame) -> DataFrame:
         for peak in _LEARNED_PEAK_HOURS
     )
     base_load = quantiles.quantile("power_kw", _BASE_LOAD_QUANTILE).alias("base_load")
-    by_class = _in_fleet_and_own_class(materialize(counts))
-    return quantiles.describe(by_class, ["profile_class"], "power_kw", base_load, *peak_means)
+    summed = quantiles.rank_and_sum(_in_fleet_and_own_class(materialize(counts)), ["profile_class"], "power_kw")
+    return quantiles.describe(summed, ["profile_class"], "power_kw", base_load, *peak_means)
 
 
 def _covered_classes(typed: DataFrame) -> DataFrame:

@@ -30,7 +30,7 @@ from loadloom.operators.power import CONSUMPTION_FEATURES
 from loadloom.plans import features, inputs
 from loadloom.plans.samples import ID, LABEL, TIME, count_by
 from loadloom.plans.segmentation import label_customers
-from loadloom.session import materialize, small_table
+from loadloom.session import for_each, materialize, small_table
 from loadloom.sources.tables import SAMPLE_FEATURES, read_table
 from loadloom.sources.workspace import Workspace
 
@@ -110,14 +110,16 @@ def compare_classifiers(
     marked = splits.split_at_random(balanced, id_col, validation_share=VALIDATION_SHARE)
     data = TrainingSet.of(marked, id_col, names, label_col)
     sizes = {"n_train": data.size(TRAIN, VALIDATION), "n_test": data.size(TEST)}
-    outcomes = {}
-    for name, trainer in trainers.items():
+
+    def outcome(name: str) -> dict[str, Any]:
         try:
-            scores = _test_scores(_train(trainer, name, data, workspace), data)
-            outcomes[name] = {"trained": True, "path": workspace.model_path(name), **sizes, **scores}
+            scores = _test_scores(_train(trainers[name], name, data, workspace), data)
         except Exception as error:
             log.warning("%s was not trained: %s", name, error)
-            outcomes[name] = {"trained": False, "error": str(error)}
+            return {"trained": False, "error": str(error)}
+        return {"trained": True, "path": workspace.model_path(name), **sizes, **scores}
+
+    outcomes = for_each(workspace.spark, trainers, outcome)
     workspace.report("classifiers", outcomes)
     return outcomes
 
@@ -131,19 +133,15 @@ def classifier_comparison(spark: SparkSession, data_dir: str, *, output_dir: str
     return small_table(spark, rows, ", ".join(["model_name string", *map(" ".join, kinds.items())]))
 
 
-def _declared(spark: SparkSession, data_dir: str) -> DataFrame:
-    return labelled_rows(read_table(spark, data_dir, "known_residences"), LABEL)
-
-
 def classify_customers(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Test a logistic model and a small network on the power features of declared homes."""
     workspace = Workspace.open(spark, output_dir)
-    customers = features.consumption_features(spark, data_dir).join(_declared(spark, data_dir), "customer_id")
+    customers = features.consumption_features(spark, data_dir).join(inputs.declared_types(spark, data_dir), "customer_id")
     marked = splits.split_at_random(materialize(customers), "customer_id")
     data = TrainingSet.of(marked, "customer_id", CONSUMPTION_FEATURES, LABEL)
     trainers = {"logistic": Logistic(), "neural_network": SMALL_NETWORK}
     try:
-        fitted = {name: _train(trainer, name, data, workspace) for name, trainer in trainers.items()}
+        fitted = for_each(spark, trainers, lambda name: _train(trainers[name], name, data, workspace))
         tested = stack({name: _predictions(model, data, TEST) for name, model in fitted.items()}, "model_name")
     except NotEnoughDataError as error:
         log.warning("no classifier was trained: %s", error)
@@ -157,7 +155,7 @@ def score_with_saved_classifier(spark: SparkSession, data_dir: str, *, output_di
     """Train on all declared homes, save the classifier, and label every home from the saved file."""
     workspace = Workspace.open(spark, output_dir)
     customers = workspace.write_table("features", features.behavioral_features(spark, data_dir))
-    declared = customers.join(_declared(spark, data_dir), "customer_id").withColumn("split", F.lit(TRAIN))
+    declared = customers.join(inputs.declared_types(spark, data_dir), "customer_id").withColumn("split", F.lit(TRAIN))
     try:
         _train(Logistic(), "logistic", TrainingSet.of(declared, "customer_id", BEHAVIORAL_FEATURES, LABEL), workspace)
     except NotEnoughDataError as error:

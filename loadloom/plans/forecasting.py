@@ -1,12 +1,13 @@
 """Forecasts for whole fleets of series. Every job stores its model table and lists what it skipped."""
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadloom.domain import HORIZON
 from loadloom.errors import NotEnoughDataError
 from loadloom.forecasting import backtest, fleet
 from loadloom.forecasting.arima import Arima, select_orders
@@ -17,10 +18,12 @@ from loadloom.forecasting.seasonal import Seasonal
 from loadloom.forecasting.store import STANDARD_FORECASTERS, ForecasterStore
 from loadloom.models.regression import PooledRegression
 from loadloom.operators import uploads
+from loadloom.operators.comparison import best_models
+from loadloom.operators.forecast_errors import FORECAST_METRICS
 from loadloom.operators.series import LAGS, pack
 from loadloom.plans import inputs
 from loadloom.plans.series import lag_features
-from loadloom.session import materialize, parallelism, small_table
+from loadloom.session import for_each, materialize, parallelism, small_table
 from loadloom.sources.tables import read_table
 from loadloom.sources.workspace import Workspace
 
@@ -137,25 +140,26 @@ def forecast_lstm(spark: SparkSession, data_dir: str, *, output_dir: str | None
 
 def forecast_uploaded_files(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Forecast the next 24 values of every upload, guessing which column holds the consumption."""
-    return forecast_uploads(read_table(spark, data_dir, "upload_files"), Workspace.open(spark, output_dir))
+    rows = forecast_uploads(read_table(spark, data_dir, "upload_files"), Workspace.open(spark, output_dir), Arima())
+    return _with_single_terms(rows).select("file_id", "step", "n_values", "last_value", "ar", "ma", "forecast")
 
 
-def forecast_uploads(files: DataFrame, workspace: Workspace) -> DataFrame:
-    """ARIMA(1,1,1) forecasts of whole CSV files, by record order and whatever their times."""
-    forecaster = Arima()
+def forecast_uploads(
+    files: DataFrame, workspace: Workspace, forecaster: Forecaster, steps: int = HORIZON
+) -> DataFrame:
+    """Forecast whole CSV files by record order, whatever their times, and export the result."""
     spread = files.repartition(parallelism(workspace.spark), "file_id")
     models = _fit(uploads.value_series(spread), "file_id", forecaster, workspace)
-    rows = _with_single_terms(fleet.forecast(models, forecaster))
+    rows = fleet.forecast(models, forecaster, steps)
     workspace.write_csv("forecasts", rows.select("file_id", "step", "forecast"))
-    return rows.select("file_id", "step", "n_values", "last_value", "ar", "ma", "forecast")
+    return rows
 
 
 def forecast_from_store(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Fit and store three forecasters per meter, then forecast from the store by model name."""
     workspace = Workspace.open(spark, output_dir)
     packed = materialize(pack(inputs.meter_series(spark, data_dir), "customer_id"))
-    for forecaster in STANDARD_FORECASTERS:
-        _fit(packed, "customer_id", forecaster, workspace)
+    for_each(spark, STANDARD_FORECASTERS, lambda model: _fit(packed, "customer_id", model, workspace))
 
     store = forecaster_store(workspace)
     by_name = (store.forecast(forecaster.name, history=packed) for forecaster in STANDARD_FORECASTERS)
@@ -171,6 +175,12 @@ def forecast_backtest(spark: SparkSession, data_dir: str, *, output_dir: str | N
     return run_backtest(inputs.meter_series(spark, data_dir), "customer_id", Workspace.open(spark, output_dir))
 
 
+def backtest_best_model(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+    """Pick for every customer the forecaster that did best in the backtest, under each measure."""
+    scores = forecast_backtest(spark, data_dir, output_dir=output_dir)
+    return best_models(scores, ["customer_id"], FORECAST_METRICS)
+
+
 def run_backtest(
     series: DataFrame,
     key: str,
@@ -179,10 +189,8 @@ def run_backtest(
 ) -> DataFrame:
     """Fit and store each forecaster on the training part, and keep its forecasts of the rest."""
     held = materialize(backtest.hold_out(pack(series, key), key))
-    statuses, pairs = [], []
-    for forecaster in forecasters:
-        models = forecaster_store(workspace).fit(held, key, forecaster)
-        statuses.append(models.select(key, "model_name", "status"))
-        pairs.append(backtest.predict_held_out(held, key, models, forecaster))
+    fitted = for_each(workspace.spark, forecasters, partial(forecaster_store(workspace).fit, held, key))
+    statuses = (models.select(key, "model_name", "status") for models in fitted.values())
+    pairs = (backtest.predict_held_out(held, key, models, forecaster) for forecaster, models in fitted.items())
     stored_pairs = workspace.write_table("held_out_forecasts", reduce(DataFrame.unionByName, pairs))
     return backtest.score(held, key, reduce(DataFrame.unionByName, statuses), stored_pairs)

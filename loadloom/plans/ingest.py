@@ -8,7 +8,6 @@ from loadloom.operators import cleaning, uploads
 from loadloom.operators.cleaning import READING_COLUMNS, Roles
 from loadloom.plans import inputs
 from loadloom.sources import csv_files
-from loadloom.sources.tables import read_table
 from loadloom.sources.workspace import Workspace
 
 
@@ -25,12 +24,12 @@ def store_cleaned(lines: DataFrame, workspace: Workspace, *, must_keep_some: boo
 
 def clean_meter_export(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Turn the raw export into typed readings in UTC, setting unreadable lines aside."""
-    return store_cleaned(read_table(spark, data_dir, "meter_export"), Workspace.open(spark, output_dir))
+    return store_cleaned(inputs.export_lines(spark, data_dir), Workspace.open(spark, output_dir))
 
 
 def export_cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per export file how many lines cleaning loses, and why."""
-    parsed = cleaning.parse_lines(read_table(spark, data_dir, "meter_export"))
+    parsed = cleaning.parse_lines(inputs.export_lines(spark, data_dir))
     return cleaning.cleaning_report(parsed, "export_file")
 
 
@@ -43,12 +42,12 @@ def export_readings_csv(spark: SparkSession, data_dir: str, *, output_dir: str |
 
 def resolve_upload_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the time, power, id and forecast columns of every upload from its header."""
-    return uploads.resolve_columns(read_table(spark, data_dir, "upload_files")).drop("header", "records")
+    return uploads.resolve_columns(inputs.upload_files(spark, data_dir)).drop("header", "records")
 
 
 def validate_upload_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for every upload whether a strict load accepts it."""
-    records = uploads.parse_records(read_table(spark, data_dir, "upload_files"), repair_dates=False)
+    records = uploads.parse_records(inputs.upload_files(spark, data_dir), repair_dates=False)
     return uploads.validate(records).select("file_id", "n_records", "bad_times", "bad_powers", "status")
 
 
@@ -56,7 +55,7 @@ def load_consumption_files(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, roles: Roles = Roles()
 ) -> DataFrame:
     """Strictly load all uploads into one readings table; one bad record rejects its file."""
-    files = read_table(spark, data_dir, "upload_files")
+    files = inputs.upload_files(spark, data_dir)
     return load_uploads(files, Workspace.open(spark, output_dir), roles)
 
 
@@ -74,7 +73,7 @@ def load_uploads(files: DataFrame, workspace: Workspace, roles: Roles = Roles())
 def clean_upload_files(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Leniently load all uploads, keeping every usable record of every file."""
     workspace = Workspace.open(spark, output_dir)
-    records = uploads.parse_records(read_table(spark, data_dir, "upload_files"), repair_dates=True)
+    records = uploads.parse_records(inputs.upload_files(spark, data_dir), repair_dates=True)
     records = workspace.write_table("records", records.drop("header", "cells"))
     workspace.report_table("cleaning", uploads.cleaning_report(records))
     readings = uploads.usable_records(records)

@@ -5,14 +5,17 @@ from pyspark.sql import functions as F
 
 from loadloom.functions.numbers import is_finite
 from loadloom.operators import series
-from loadloom.operators.feature_table import complete_rows
+from loadloom.operators.feature_table import complete_rows, labelled_rows
 from loadloom.operators.readings import is_placed, usable_readings
+from loadloom.session import spread
 from loadloom.sources.tables import SAMPLE_FEATURES, read_table
 
 # Readings of one time follow their message number. Copies of a message are alike in every way, but
 # ordering them by their row in the file lets even a flood of them be cut into slices.
 TIE_BREAK = ("reading_id", "file_row")
 READING_ORDER = ("read_at", *TIE_BREAK)
+# Neighbouring lines mostly share a customer, so they are kept together in runs.
+_RUN_OF_LINES = 1024
 
 
 def placed_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,10 +29,23 @@ def readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return usable_readings(placed_readings(spark, data_dir))
 
 
+def export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(read_table(spark, data_dir, "meter_export"), F.floor(F.col("line_id") / _RUN_OF_LINES))
+
+
+def upload_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(read_table(spark, data_dir, "upload_files"), "file_id")
+
+
 def trial_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "trial_profiles").where(is_finite("power_kw"))
 
 
+def declared_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customers who declared exactly one of the two residence types."""
+    return labelled_rows(read_table(spark, data_dir, "known_residences"), "residence_type")
+
+
 def samples(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "training_samples")
 

@@ -7,12 +7,15 @@ from loadloom.models.pca import Projection
 from loadloom.models.segmentation import ResidenceLabeller, Segmenter, sweep_cluster_counts
 from loadloom.models.store import save_model
 from loadloom.operators import behavior, power
+from loadloom.operators.class_metrics import classification_report
 from loadloom.plans import features, inputs
 from loadloom.plans.ingest import store_cleaned
 from loadloom.session import materialize, small_table
 from loadloom.sources.tables import SAMPLE_FEATURES, read_table
 from loadloom.sources.workspace import Workspace
 
+_POWER_COMPONENTS = 10
+
 
 def pca_projection(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Map the complete samples on their two leading principal components."""
@@ -24,8 +27,10 @@ def pca_projection(spark: SparkSession, data_dir: str, *, output_dir: str | None
     return projection.transform(samples).select("sample_id", *projection.score_names)
 
 
-def _segment(frame: DataFrame, id_col: str, names: tuple[str, ...], workspace: Workspace, n_clusters: int) -> DataFrame:
-    segmenter = Segmenter.fit(frame, id_col, names, n_clusters=n_clusters)
+def _segment(
+    frame: DataFrame, id_col: str, names: tuple[str, ...], workspace: Workspace, **settings
+) -> DataFrame:
+    segmenter = Segmenter.fit(frame, id_col, names, **settings)
     save_model(workspace.spark, segmenter, workspace.model_path("segmenter"))
     workspace.report("cluster_sizes", dict(enumerate(segmenter.clusters.sizes)))
     return segmenter.transform(frame)
@@ -36,7 +41,7 @@ def kmeans_segments(
 ) -> DataFrame:
     """Group the homes of the feature table into segments."""
     samples, workspace = inputs.complete_samples(spark, data_dir), Workspace.open(spark, output_dir)
-    segmented = _segment(samples, "sample_id", SAMPLE_FEATURES, workspace, n_clusters)
+    segmented = _segment(samples, "sample_id", SAMPLE_FEATURES, workspace, n_clusters=n_clusters)
     return segmented.select("sample_id", "cluster", "distance")
 
 
@@ -47,14 +52,15 @@ def kmeans_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_customers(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Segment the customers of the raw export by their use of power, with a map of them."""
-    return segment_export(read_table(spark, data_dir, "meter_export"), Workspace.open(spark, output_dir))
+    return segment_export(inputs.export_lines(spark, data_dir), Workspace.open(spark, output_dir))
 
 
 def segment_export(lines: DataFrame, workspace: Workspace, *, n_clusters: int = 3) -> DataFrame:
     """From export lines to published power features, segments and two map coordinates."""
     readings = store_cleaned(lines, workspace, must_keep_some=True)
     customers = materialize(power.consumption_features(readings))
-    segmented = _segment(customers, "customer_id", power.CONSUMPTION_FEATURES, workspace, n_clusters)
+    settings = {"n_clusters": n_clusters, "n_components": _POWER_COMPONENTS}
+    segmented = _segment(customers, "customer_id", power.CONSUMPTION_FEATURES, workspace, **settings)
     return workspace.publish("segments", segmented.select(*customers.columns, "cluster", "pca_1", "pca_2"))
 
 
@@ -89,3 +95,11 @@ def residence_labels_3d(spark: SparkSession, data_dir: str, *, output_dir: str |
         "label",
         F.col("residence_type").alias("declared_type"),
     )
+
+
+def label_agreement(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+    """Score the labels that clustering finds against the types that customers declared."""
+    customers = features.behavioral_features(spark, data_dir)
+    labelled = label_customers(customers, Workspace.open(spark, output_dir))
+    pairs = labelled.join(inputs.declared_types(spark, data_dir), "customer_id")
+    return classification_report(pairs.withColumnsRenamed({"residence_type": "y_true", "label": "y_pred"}), by=[])

@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadloom.domain import SECONDARY
 from loadloom.models.autoencoder import Autoencoder
 from loadloom.models.store import save_model
 from loadloom.operators import power, profiling, similarity, synthesis
 from loadloom.plans import inputs
 from loadloom.plans.ingest import store_cleaned
 from loadloom.plans.profiling import POWER_BINS
-from loadloom.session import materialize
+from loadloom.session import concurrently, materialize
 from loadloom.sources.tables import read_table
 from loadloom.sources.workspace import Workspace
 
@@ -24,8 +25,22 @@ def learn_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def synthesize_from_presets(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Write a stand-in day for every declared home from the preset of its residence type."""
-    workspace = Workspace.open(spark, output_dir)
-    homes = read_table(spark, data_dir, "known_residences")
+    return publish_preset_days(inputs.declared_types(spark, data_dir), Workspace.open(spark, output_dir))
+
+
+def synthesize_mixed_fleet(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+    """Write a preset day for as many new homes as are declared, in the same mix of types.
+
+    Unlike `synthesize_from_presets`, the table reveals neither an id nor the type of any real home.
+    """
+    is_secondary = (F.col("residence_type") == SECONDARY).cast("double")
+    n_homes, share = inputs.declared_types(spark, data_dir).agg(F.count("*"), F.avg(is_secondary)).first()
+    homes = synthesis.new_homes(spark, n_homes, secondary_share=share or 0.0)
+    return publish_preset_days(homes, Workspace.open(spark, output_dir))
+
+
+def publish_preset_days(homes: DataFrame, workspace: Workspace) -> DataFrame:
+    """Publish a day for each home with a `residence_type`, and report on the result."""
     days = workspace.publish(_SYNTHETIC, synthesis.days_from_presets(homes))
     summary = days.agg(
         F.avg("power_kw").alias("mean_power"),
@@ -39,27 +54,36 @@ def synthesize_from_presets(spark: SparkSession, data_dir: str, *, output_dir: s
 
 def synthesize_calibrated(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Write synthetic days with the mean and spread of the raw export, and compare the two."""
-    return imitate_export(read_table(spark, data_dir, "meter_export"), Workspace.open(spark, output_dir))
+    return imitate_export(inputs.export_lines(spark, data_dir), Workspace.open(spark, output_dir))
 
 
 def imitate_export(lines: DataFrame, workspace: Workspace, *, n_homes: int | None = None) -> DataFrame:
     """From export lines to calibrated synthetic days, by default one for each real customer."""
     real = store_cleaned(lines, workspace, must_keep_some=True).drop("line_id")
-    workspace.write_csv("real_readings", real)
-    profile = synthesis.learn_profiles(real).first().asDict()
+    profile, n_homes, _ = concurrently(
+        workspace.spark,
+        lambda: synthesis.learn_profiles(real).first().asDict(),
+        lambda: n_homes or real.select("customer_id").distinct().count(),
+        lambda: workspace.write_csv("real_readings", real),
+    )
     workspace.report("profile", profile)
-    homes = synthesis.new_homes(workspace.spark, n_homes or real.select("customer_id").distinct().count())
+    homes = synthesis.new_homes(workspace.spark, n_homes)
     days = workspace.publish(_SYNTHETIC, synthesis.calibrated_days(homes, profile))
-
-    trial = days.withColumn("set_name", F.lit("calibrated"))
-    both = profiling.by_source(real, trial)
-    workspace.report_table("hourly_curves", profiling.load_curve(both, "source"))
-    workspace.report_table("summary", profiling.distribution_summary(both, "source"))
-    workspace.report_table("histograms", profiling.shared_histogram(both, "source", "power_kw", POWER_BINS))
-    workspace.report_table("similarity", similarity.similarity_report(real, trial))
+    _compare(real, days.withColumn("set_name", F.lit("calibrated")), workspace)
     return days
 
 
+def _compare(real: DataFrame, trial: DataFrame, workspace: Workspace) -> None:
+    both, report = profiling.by_source(real, trial), workspace.report_table
+    concurrently(
+        workspace.spark,
+        lambda: report("similarity", similarity.similarity_report(real, trial)),
+        lambda: report("summary", profiling.distribution_summary(both, "source")),
+        lambda: report("hourly_curves", profiling.load_curve(both, "source")),
+        lambda: report("histograms", profiling.shared_histogram(both, "source", "power_kw", POWER_BINS)),
+    )
+
+
 def synthesize_vae(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Learn day profiles with an autoencoder and write as many new days as there are real ones."""
     workspace, real = Workspace.open(spark, output_dir), inputs.readings(spark, data_dir)

@@ -15,7 +15,7 @@ from loadloom.operators.forecast_errors import FORECAST_METRICS
 from loadloom.plans.classification import compare_classifiers
 from loadloom.plans.forecasting import forecaster_store, run_backtest
 from loadloom.plans.samples import ID, LABEL
-from loadloom.session import small_table
+from loadloom.session import concurrently, small_table
 from loadloom.sources.workspace import Workspace
 
 _METRICS = (*CLASSIFICATION_METRICS, *FORECAST_METRICS)
@@ -39,13 +39,12 @@ def train_models(
 
     Returns one row per model. A model that cannot be trained says why, and does not stop the rest.
     """
-    names = feature_names(samples, id_col=id_col, label_col=label_col)
-    samples = workspace.write_table("samples", samples.select(id_col, label_col, *names))
-    workspace.report_table("classes", samples.groupBy(label_col).count())
-    families = {
-        "classification": compare_classifiers(samples, workspace, id_col=id_col, label_col=label_col, names=names),
-        "forecasting": _compare_forecasters(series, series_key, workspace),
-    }
+    classifiers, forecasters = concurrently(
+        workspace.spark,
+        lambda: _compare_classifiers(samples, id_col, label_col, workspace),
+        lambda: _compare_forecasters(series, series_key, workspace),
+    )
+    families = {"classification": classifiers, "forecasting": forecasters}
     n_trained = {family: sum(model["trained"] for model in models.values()) for family, models in families.items()}
     workspace.report("training", {"run_date": datetime.now(UTC).isoformat(), **families, "n_trained": n_trained})
     rows = [
@@ -56,6 +55,15 @@ def train_models(
     return small_table(workspace.spark, rows, _SUMMARY_SCHEMA)
 
 
+def _compare_classifiers(
+    samples: DataFrame, id_col: str, label_col: str, workspace: Workspace
+) -> dict[str, dict[str, Any]]:
+    names = feature_names(samples, id_col=id_col, label_col=label_col)
+    samples = workspace.write_table("samples", samples.select(id_col, label_col, *names))
+    workspace.report_table("classes", samples.groupBy(label_col).count())
+    return compare_classifiers(samples, workspace, id_col=id_col, label_col=label_col, names=names)
+
+
 def _compare_forecasters(series: DataFrame, key: str, workspace: Workspace) -> dict[str, dict[str, Any]]:
     """Per forecaster: its median errors over the series it could be fitted to."""
     scores = workspace.write_table("backtest_scores", run_backtest(series, key, workspace))

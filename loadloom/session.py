@@ -1,10 +1,13 @@
 """Session set-up, and the few facts about the cluster that operators size their work by."""
 
 import tempfile
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import inheritable_thread_target
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -16,6 +19,8 @@ _DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Readings compress to a few bytes each, so even a small file is worth splitting.
+    "spark.sql.files.openCostInBytes": "256k",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -57,6 +62,27 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def spread(scan: DataFrame, by: Column | str) -> DataFrame:
+    """Share out a scan that has far fewer splits than there are cores, ahead of costly parsing."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, by) if 2 * scan.rdd.getNumPartitions() < cores else scan
+
+
+def concurrently[Result](spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
+    """Run independent steps side by side, so that one's short stages fill the other's idle cores."""
+    with ThreadPoolExecutor(max(len(steps), 1)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]
+
+
+def for_each[Item, Result](
+    spark: SparkSession, items: Iterable[Item], step: Callable[[Item], Result]
+) -> dict[Item, Result]:
+    """The same step for a few items, `concurrently`."""
+    steps = {item: partial(step, item) for item in items}
+    return dict(zip(steps, concurrently(spark, *steps.values()), strict=True))
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few fitted figures as a table. Through Arrow, Spark knows its size and runs no task."""
     declared = StructType.fromDDL(schema)

@@ -48,6 +48,14 @@ def read_csv(
     return reader.schema(in_file_order).csv(paths).select(*declared.names)
 
 
+def read_feature_csv(spark: SparkSession, paths: str | Sequence[str], *text_columns: str) -> DataFrame:
+    """A table whose features are not known ahead. The named id and label columns stay text."""
+    inferred = read_csv_as_text(spark, paths, inferSchema=True, multiLine=True)
+    require_columns(inferred, *text_columns)
+    as_text = {name: F.col(name).cast("string") for name in text_columns}
+    return read_csv(spark, paths, inferred.withColumns(as_text).schema, multiLine=True)
+
+
 def read_export(spark: SparkSession, paths: str | Sequence[str], **options) -> DataFrame:
     """The lines of export files as text, each with a `line_id` to order them by.
 

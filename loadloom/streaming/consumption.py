@@ -17,6 +17,8 @@ from loadloom.streaming.job import StreamJob
 class DailyEnergy(StreamJob):
     """Upserts the days that each batch of readings changes."""
 
+    table = "meter_readings"
+
     def __init__(self, workspace: Workspace):
         super().__init__(workspace)
         self.days = KeyedTable(

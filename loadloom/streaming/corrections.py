@@ -25,6 +25,8 @@ _TICK = timedelta(microseconds=1)
 class CurrentReadings(StreamJob):
     """One reading per customer and time. The latest arrival wins, in whichever batch it comes."""
 
+    table = "meter_readings"
+
     def __init__(self, workspace: Workspace):
         super().__init__(workspace)
         self.readings = KeyedTable(

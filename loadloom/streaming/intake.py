@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from loadloom.operators import cleaning, uploads
-from loadloom.session import small_table
+from loadloom.session import small_table, spread
 from loadloom.sources.batch_tables import AppendTable
 from loadloom.sources.tables import SCHEMAS
 from loadloom.sources.workspace import Workspace
@@ -17,6 +17,8 @@ class ExportCleaner(StreamJob):
     Both are partitions of one file sink, so a line is parsed once and committed exactly once.
     """
 
+    table = "meter_export"
+
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
         outcomes = cleaning.sort_out(arrivals, "line_id")
         writer = outcomes.writeStream.format("parquet").partitionBy("outcome")
@@ -30,13 +32,15 @@ class ExportCleaner(StreamJob):
 
     def _outcomes(self) -> DataFrame:
         spark = self.workspace.spark
-        schema = cleaning.sort_out(small_table(spark, [], SCHEMAS["meter_export"]), "line_id").schema
+        schema = cleaning.sort_out(small_table(spark, [], SCHEMAS[self.table]), "line_id").schema
         return spark.read.schema(schema).parquet(self.workspace.path("lines"))
 
 
 class UploadIntake(StreamJob):
     """Loads each uploaded file whole or not at all, and keeps a register of the outcomes."""
 
+    table = "upload_files"
+
     def __init__(self, workspace: Workspace):
         super().__init__(workspace)
         self.register = AppendTable(
@@ -55,7 +59,7 @@ class UploadIntake(StreamJob):
         return arrivals.writeStream.foreachBatch(self.apply)
 
     def apply(self, files: DataFrame, batch_id: int) -> None:
-        records = uploads.parse_records(files, repair_dates=False)
+        records = uploads.parse_records(spread(files, "file_id"), repair_dates=False)
         verdicts = uploads.validate(records).persist()
         try:
             # The register comes last, so it never lists readings that are not there yet.

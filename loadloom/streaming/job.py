@@ -1,6 +1,7 @@
 """What the continuous jobs share: how they start, and how they are drained."""
 
 from abc import ABC, abstractmethod
+from typing import ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -11,6 +12,9 @@ from loadloom.sources.workspace import Workspace
 class StreamJob(ABC):
     """A stream's progress and its tables live in one workspace. Open it again to resume."""
 
+    # The input table whose rows the job takes.
+    table: ClassVar[str]
+
     def __init__(self, workspace: Workspace):
         self.workspace = workspace
 

@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from loadloom.functions.times import day_of, hour_number
+from loadloom.functions.times import day_of
 from loadloom.models import scorecards
 from loadloom.operators import forecast_errors
 from loadloom.operators.readings import usable_readings
-from loadloom.operators.series import hourly_means
 from loadloom.sources.batch_tables import AppendTable, KeyedTable
 from loadloom.sources.tables import SAMPLE_FEATURES
 from loadloom.sources.workspace import Workspace
@@ -20,6 +19,8 @@ from loadloom.streaming.job import StreamJob
 class ResidenceScorer(StreamJob):
     """Appends every scorecard's verdict on every sample, and counts the verdicts per batch."""
 
+    table = "training_samples"
+
     def __init__(self, workspace: Workspace, cards: DataFrame, features: Sequence[str] = SAMPLE_FEATURES):
         super().__init__(workspace)
         self._cards = scorecards.usable_scorecards(cards, len(features))
@@ -58,10 +59,12 @@ class ResidenceScorer(StreamJob):
 class ForecastMonitor(StreamJob):
     """Keeps each model's daily error current against a fixed table of issued forecasts.
 
-    State is only kept for hours that have a forecast. When a late reading revises one, the
+    State is only kept for hours of the forecast period. When a late reading revises one, the
     residuals of its forecasts are replaced and their days are summed up again.
     """
 
+    table = "meter_readings"
+
     def __init__(self, workspace: Workspace, forecasts: DataFrame):
         super().__init__(workspace)
         self._forecasts = forecasts
@@ -79,9 +82,8 @@ class ForecastMonitor(StreamJob):
         )
 
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        readings = usable_readings(arrivals).withColumn("hour", hour_number("read_at"))
-        awaited = readings.join(forecast_errors.scorable(self._forecasts), ["customer_id", "hour"], "left_semi")
-        return hourly_means(awaited).writeStream.outputMode("update").foreachBatch(self.apply)
+        hours = forecast_errors.awaited_hours(self._forecasts, usable_readings(arrivals))
+        return hours.writeStream.outputMode("update").foreachBatch(self.apply)
 
     def apply(self, changed_hours: DataFrame, batch_id: int) -> None:
         pairs = forecast_errors.pair_with_hours(self._forecasts, changed_hours)

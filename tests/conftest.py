@@ -1,3 +1,3 @@
-from tests.fixtures import data_root, small_slices, spark, workspace
+from tests.fixtures import data_root, hot_keys, spark, workspace
 
-__all__ = ["data_root", "small_slices", "spark", "workspace"]
+__all__ = ["data_root", "hot_keys", "spark", "workspace"]

@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from loadloom.operators.ordering import MIN_SLICE_ROWS_SETTING
+from loadloom.operators.hot_keys import HOT_KEY_ROWS_SETTING
 from loadloom.session import build_session
 from loadloom.sources.workspace import Workspace
 
@@ -37,8 +37,8 @@ def workspace(spark, tmp_path) -> Workspace:
 
 
 @pytest.fixture
-def small_slices(spark):
-    """Cut keys into slices as if the test's few rows were billions."""
-    spark.conf.set(MIN_SLICE_ROWS_SETTING, "1")
+def hot_keys(spark):
+    """Treat keys as hot as if the test's few rows were billions."""
+    spark.conf.set(HOT_KEY_ROWS_SETTING, "25")
     yield
-    spark.conf.unset(MIN_SLICE_ROWS_SETTING)
+    spark.conf.unset(HOT_KEY_ROWS_SETTING)

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
@@ -63,6 +64,11 @@ def _sorted(result: DataFrame | pa.Table) -> pa.Table:
     return table.sort_by([(field.name, "ascending") for field in exact_first])
 
 
+def to_pandas(frame: DataFrame) -> pd.DataFrame:
+    """The rows in order of their first column."""
+    return frame.toArrow().sort_by(frame.columns[0]).to_pandas()
+
+
 def rows_of(frame: DataFrame, *order: str) -> list[tuple]:
     return [tuple(row) for row in frame.orderBy(*(order or frame.columns)).collect()]
 

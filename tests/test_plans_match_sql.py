@@ -41,7 +41,7 @@ def test_on_realistic_tables(spark, data_root, name):
 
 
 @pytest.mark.parametrize("name", CASES)
-def test_on_odd_rows_with_hot_keys_cut(spark, odd_dir, small_slices, name):
+def test_on_odd_rows_with_hot_keys_cut(spark, odd_dir, hot_keys, name):
     assert check(spark, name, odd_dir) > 0
 
 
