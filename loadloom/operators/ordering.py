@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from loadloom.functions.numbers import all_of
 from loadloom.operators.hot_keys import count_pieces, hot_key_rows
+from loadloom.session import parallelism
 
 _SAMPLES_PER_SLICE = 32
 
@@ -51,7 +52,9 @@ class Ordered:
         sizes = frame.groupBy(*keys).agg(F.count("*").alias("_size"))
         n_rows, largest = (size or 0 for size in sizes.agg(F.sum("_size"), F.max("_size")).first())
         slice_rows = max(hot_key_rows(spark), n_rows // count_pieces(spark))
-        cuts = _sample_cuts(frame, keys, order, slice_rows) if largest > slice_rows else None
+        # Cutting costs two more scans. It pays once a key would double the work of its task.
+        is_skewed = largest > max(slice_rows, n_rows // parallelism(spark))
+        cuts = _sample_cuts(frame, keys, order, slice_rows) if is_skewed else None
         if not cuts:
             return cls(frame.withColumn(_SLICE, F.lit(0)), tuple(keys), tuple(order), n_rows, None)
         sliced = _assign_slices(frame, keys, order, cuts)

@@ -94,13 +94,12 @@ def training_windows(series: DataFrame, key: str, length: int = 24) -> DataFrame
 def mean_abs_step(series: DataFrame, key: str, horizon: int = HORIZON) -> DataFrame:
     """How far each series moves per step over its first `horizon` steps."""
     in_time = Window.partitionBy(key).orderBy("at")
-    step = F.abs(F.col("value") - F.lag("value").over(in_time))
-    steps = series.select(key, F.when(F.row_number().over(in_time) <= horizon + 1, step).alias("step"))
-    return steps.groupBy(key).agg(
-        F.count("*").alias("n_values"),
-        F.count("step").cast("int").alias("n_steps"),
-        F.avg("step").alias("mean_abs_step"),
+    head = series.withColumn("seq", F.row_number().over(in_time)).where(F.col("seq") <= horizon + 1)
+    steps = head.withColumn("step", F.abs(F.col("value") - F.lag("value").over(in_time)))
+    moves = steps.groupBy(key).agg(
+        F.count("step").cast("int").alias("n_steps"), F.avg("step").alias("mean_abs_step")
     )
+    return series.groupBy(key).agg(F.count("value").alias("n_values")).join(moves, key)
 
 
 def tail(frame: DataFrame, keys: Sequence[str], order: Sequence[str], length: int) -> DataFrame:

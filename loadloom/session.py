@@ -21,6 +21,7 @@ _DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Readings compress to a few bytes each, so even a small file is worth splitting.
     "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -63,9 +64,9 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 
 def spread(scan: DataFrame, by: Column | str) -> DataFrame:
-    """Share out a scan that has far fewer splits than there are cores, ahead of costly parsing."""
+    """Share out a scan that has fewer splits than there are cores, ahead of costly parsing."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, by) if 2 * scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores, by) if scan.rdd.getNumPartitions() < cores else scan
 
 
 def concurrently[Result](spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:

@@ -1,3 +1,44 @@
-from tests.fixtures import data_root, hot_keys, spark, workspace
+"""The session and folders that tests run with."""
 
-__all__ = ["data_root", "hot_keys", "spark", "workspace"]
+import os
+from pathlib import Path
+
+import pytest
+
+from loadloom.operators.hot_keys import HOT_KEY_ROWS_SETTING
+from loadloom.session import build_session
+from loadloom.sources.workspace import Workspace
+
+
+@pytest.fixture(scope="session")
+def spark():
+    """A session whose time zone has clock changes, so that any reliance on the zone shows."""
+    session = build_session(
+        "local[*]",
+        {
+            "spark.driver.memory": "4g",
+            "spark.sql.shuffle.partitions": "8",
+            "spark.sql.session.timeZone": "America/St_Johns",
+            "spark.ui.showConsoleProgress": "false",
+        },
+    )
+    session.sparkContext.setLogLevel("ERROR")
+    return session
+
+
+@pytest.fixture(scope="session")
+def data_root() -> Path:
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture
+def workspace(spark, tmp_path) -> Workspace:
+    return Workspace.open(spark, str(tmp_path / "output"))
+
+
+@pytest.fixture
+def hot_keys(spark):
+    """Treat keys as hot as if the test's few rows were billions."""
+    spark.conf.set(HOT_KEY_ROWS_SETTING, "25")
+    yield
+    spark.conf.unset(HOT_KEY_ROWS_SETTING)

@@ -74,6 +74,14 @@ def test_linear_weights_are_the_smallest_that_fit_best(spark, data_dir, tmp_path
     assert (skipped["customer_id"], skipped["status"]) == (TINY, "too_short")
 
 
+def test_rounding_noise_never_adds_a_direction_to_a_short_series():
+    rng = np.random.default_rng(0)
+    for length in [*range(25, 49), *[48] * 300]:
+        values = rng.integers(21, 29, length) * 0.0005
+        expected = least_squares_path(values, 24, steps=0)[0][1:]
+        np.testing.assert_allclose(Linear().fit(None, values)["weights"], expected, atol=1e-6)
+
+
 def test_linear_forecasts_feed_themselves_without_python(spark, data_dir):
     result = forecasting.forecast_linear(spark, data_dir)
     assert "Python" not in plan_of(result)
