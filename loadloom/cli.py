@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
@@ -39,7 +40,18 @@ from loadloom.streaming.monitoring import ForecastMonitor, ResidenceScorer
 
 log = logging.getLogger("loadloom")
 
-_AREAS = (ingest, features, profiling, series, samples, segmentation, classification, forecasting, evaluation, synthesis)
+_AREAS = (
+    ingest,
+    features,
+    profiling,
+    series,
+    samples,
+    segmentation,
+    classification,
+    forecasting,
+    evaluation,
+    synthesis,
+)
 
 # Each continuous job, and the fixed table that it needs beside its stream.
 _STREAMS = {
@@ -69,8 +81,9 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 def _run(workspace: Workspace, args: argparse.Namespace) -> None:
     """Run a ready-made job over a data folder and store its result."""
     job = jobs()[args.job]
-    placed = {"output_dir": workspace.root} if "output_dir" in inspect.signature(job).parameters else {}
-    workspace.write_table(f"results/{args.job}", job(workspace.spark, args.data, **placed))
+    if "output_dir" in inspect.signature(job).parameters:
+        job = partial(job, output_dir=workspace.root)
+    workspace.write_table(f"results/{args.job}", job(workspace.spark, args.data))
 
 
 def _load(workspace: Workspace, args: argparse.Namespace) -> None:
@@ -96,15 +109,18 @@ def _synthesize(workspace: Workspace, args: argparse.Namespace) -> None:
 
 def _forecast(workspace: Workspace, args: argparse.Namespace) -> None:
     """Forecast the consumption column of every CSV file in a folder."""
-    forecaster = {"arima": Arima(), "linear": Linear(), "lstm": Lstm(horizon=args.steps)}[args.model]
-    forecasting.forecast_uploads(_uploads(workspace, args.input), workspace, forecaster, args.steps)
+    forecasters = {"arima": Arima(), "linear": Linear(), "lstm": Lstm(horizon=args.steps)}
+    files = _uploads(workspace, args.input)
+    forecasting.forecast_uploads(files, workspace, forecasters[args.model], args.steps)
 
 
 def _train(workspace: Workspace, args: argparse.Namespace) -> None:
     """Train all classifiers on a labelled CSV table, and all forecasters on `load_series`."""
     labelled = csv_files.read_feature_csv(workspace.spark, args.input, args.id_col, args.label_col)
     loads = inputs.load_series(workspace.spark, args.data)
-    models = training.train_models(labelled, loads, workspace, id_col=args.id_col, label_col=args.label_col)
+    models = training.train_models(
+        labelled, loads, workspace, id_col=args.id_col, label_col=args.label_col
+    )
     if models.where("trained").isEmpty():
         raise NotEnoughDataError("no model could be trained; the training report says why")
 
@@ -112,7 +128,8 @@ def _train(workspace: Workspace, args: argparse.Namespace) -> None:
 def _score(workspace: Workspace, args: argparse.Namespace) -> None:
     """Label the homes of a CSV feature table with a saved classifier."""
     homes = csv_files.read_feature_csv(workspace.spark, args.input, args.id_col)
-    workspace.publish("verdicts", classification.apply_saved_classifier(homes, args.id_col, args.model, workspace))
+    verdicts = classification.apply_saved_classifier(homes, args.id_col, args.model, workspace)
+    workspace.publish("verdicts", verdicts)
 
 
 def _stream(workspace: Workspace, args: argparse.Namespace) -> None:
@@ -120,8 +137,11 @@ def _stream(workspace: Workspace, args: argparse.Namespace) -> None:
     kind, fixed_table = _STREAMS[args.job]
     if fixed_table and not args.data:
         raise LoadloomError(f"{args.job} needs --data, the folder that holds {fixed_table}")
-    job = kind(workspace, read_table(workspace.spark, args.data, fixed_table)) if fixed_table else kind(workspace)
-    arrivals = read_arrivals(workspace.spark, args.input, job.table, files_per_batch=args.files_per_batch)
+    fixed = [read_table(workspace.spark, args.data, fixed_table)] if fixed_table else []
+    job = kind(workspace, *fixed)
+    arrivals = read_arrivals(
+        workspace.spark, args.input, job.table, files_per_batch=args.files_per_batch
+    )
     job.start(arrivals, every=args.every).awaitTermination()
 
 
@@ -140,14 +160,18 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="Name the ready-made jobs.")
 
-    def command(action: Callable, *, job_names: Sequence[str] = (), reads_files: bool = True) -> argparse.ArgumentParser:
+    def command(
+        action: Callable, *, job_names: Sequence[str] = (), reads_files: bool = True
+    ) -> argparse.ArgumentParser:
         options = commands.add_parser(action.__name__.lstrip("_"), help=action.__doc__)
         options.set_defaults(action=action)
         if job_names:
             options.add_argument("job", choices=job_names, metavar="job")
         if reads_files:
             options.add_argument("input", help="file or folder to read")
-        options.add_argument("--output", required=True, help="folder for tables, models and reports")
+        options.add_argument(
+            "--output", required=True, help="folder for tables, models and reports"
+        )
         return options
 
     def export_command(action: Callable) -> argparse.ArgumentParser:

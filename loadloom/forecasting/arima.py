@@ -98,7 +98,9 @@ class Arima(Forecaster):
         # The echo of a single shock; its running sum of squares is how uncertainty builds up.
         echo = respond(F.transform(weights, lambda _: zero), zero, F.array_prepend("ma", 1.0))
         build_up = F.aggregate(
-            echo, F.array(zero), lambda sums, value: F.array_append(sums, F.element_at(sums, -1) + value**2)
+            echo,
+            F.array(zero),
+            lambda sums, value: F.array_append(sums, F.element_at(sums, -1) + value**2),
         )
         rows = unfold(
             models,
@@ -142,7 +144,7 @@ def _coefficients(partials: np.ndarray) -> np.ndarray:
 def _likelihood(
     changes: np.ndarray, ar: np.ndarray, ma: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Exact log-likelihood, best noise variance and expected shocks for each row of coefficients.
+    """Exact log-likelihood, best noise variance and last shocks for each row of coefficients.
 
     The shocks are linear in the series and in the unknown state before it. That state has the
     model's stationary distribution and is integrated out in closed form (Newbold, 1974).
@@ -162,8 +164,10 @@ def _likelihood(
     state = np.linalg.solve(inflation, prior @ products[:, 1:, :1])
     sigma2 = (products[:, :1, :1] - products[:, :1, 1:] @ state).ravel() / n
     sigma2 = np.maximum(sigma2, np.finfo(float).tiny)
-    log_likelihood = -0.5 * (n * np.log(math.tau * math.e * sigma2) + np.linalg.slogdet(inflation)[1])
-    return log_likelihood, sigma2, signals[:, 0, -width:] - (state.mT @ signals[:, 1:, -width:])[:, 0]
+    log_determinant = np.linalg.slogdet(inflation).logabsdet
+    log_likelihood = -0.5 * (n * np.log(math.tau * math.e * sigma2) + log_determinant)
+    last_shocks = signals[:, 0, -width:] - (state.mT @ signals[:, 1:, -width:])[:, 0]
+    return log_likelihood, sigma2, last_shocks
 
 
 def _companion(coefficients: np.ndarray, width: int) -> np.ndarray:
@@ -209,7 +213,8 @@ def _climb(
     for _ in range(_MAX_STEPS if len(point) else 0):
         single, double = np.split(height(point + probes) - level, [len(point)])
         curvature = np.empty_like(axes)
-        curvature[first, second] = curvature[second, first] = double - single[first] - single[second]
+        bends = double - single[first] - single[second]
+        curvature[first, second] = curvature[second, first] = bends
         slope = single - curvature.diagonal() / 2
         free = (abs(point) < bounds) | (slope * point < 0)
         scales, directions = np.linalg.eigh(curvature * np.outer(free, free))

@@ -23,19 +23,28 @@ def hold_out(packed: DataFrame, key: str, test_share: float = TEST_SHARE) -> Dat
     )
 
 
-def predict_held_out(held: DataFrame, key: str, models: DataFrame, forecaster: Forecaster) -> DataFrame:
+def predict_held_out(
+    held: DataFrame, key: str, models: DataFrame, forecaster: Forecaster
+) -> DataFrame:
     """Every held-out value beside its forecast."""
     rows = fleet.forecast_at(models.join(held.select(key, "future", "actuals"), key), forecaster)
     actual = F.element_at("actuals", F.col("step"))
     return rows.select(
-        key, "model_name", "step", "forecast_at", actual.alias("y_true"), F.col("forecast").alias("y_pred")
+        key,
+        "model_name",
+        "step",
+        "forecast_at",
+        actual.alias("y_true"),
+        F.col("forecast").alias("y_pred"),
     )
 
 
 def score(held: DataFrame, key: str, statuses: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Sizes, status and error measures per series and model; null measures where none was fitted."""
+    """Sizes, status and error measures per series and model. Unfitted models have no measures."""
     sizes = held.select(
-        key, F.size("values").cast("long").alias("n_train"), F.size("actuals").cast("long").alias("n_test")
+        key,
+        F.size("values").cast("long").alias("n_train"),
+        F.size("actuals").cast("long").alias("n_test"),
     )
     status = F.when(fleet.is_fitted(), fleet.OK).otherwise(F.col("status"))
     scored = statuses.join(error_metrics(pairs, [key, "model_name"]), [key, "model_name"], "left")

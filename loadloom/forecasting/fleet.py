@@ -84,7 +84,7 @@ def fit_models(packed: DataFrame, key: str, forecaster: Forecaster) -> DataFrame
 
 def _fit_one(forecaster: Forecaster, times: pa.ListScalar, values: pa.ListScalar) -> Parameters:
     if len(values) < forecaster.min_values:
-        return {"status": TOO_SHORT, "error": f"{len(values)} of {forecaster.min_values} values needed"}
+        return {"status": TOO_SHORT, "error": f"needs {forecaster.min_values} values"}
     numbers = values.values.to_numpy()
     if np.ptp(numbers) < TOLERANCE:
         return {"status": CONSTANT, **forecaster.flat(numbers[-1])}

@@ -1,4 +1,4 @@
-"""A variational autoencoder (Kingma and Welling, 2014) that learns day profiles and draws new ones."""
+"""A variational autoencoder (Kingma and Welling, 2014) that draws new day profiles."""
 
 from dataclasses import dataclass
 
@@ -62,19 +62,27 @@ class Autoencoder:
     def fit(self, profiles: DataFrame) -> DayGenerator:
         """Learn from `power_kw`, an array of 24 hourly values per `customer_id`."""
         hours = profiles.select(F.posexplode("power_kw").alias("hour", "power")).groupBy("hour")
-        statistics = sorted(hours.agg(F.count("*"), F.avg("power"), F.stddev_pop("power")).collect())
+        statistics = sorted(
+            hours.agg(F.count("*"), F.avg("power"), F.stddev_pop("power")).collect()
+        )
         if not statistics:
             raise NotEnoughDataError("no customer has a usable day profile")
         _, counts, means, deviations = map(list, zip(*statistics, strict=True))
         scales = [deviation + _SPREAD_GUARD for deviation in deviations]
-        scores = F.transform("power_kw", lambda power, hour: (power - F.lit(means)[hour]) / F.lit(scales)[hour])
+        scores = F.transform(
+            "power_kw", lambda power, hour: (power - F.lit(means)[hour]) / F.lit(scales)[hour]
+        )
 
         encoder = Dense([HOURS_PER_DAY, self.hidden, self.hidden, 2 * self.latent])
         decoder = Dense([self.latent, self.hidden, self.hidden, HOURS_PER_DAY])
         objective = EvidenceBound(encoder, decoder, self.softplus_output)
-        weights, history = averaging.train(profiles, "customer_id", scores, counts[0], objective, self.schedule)
+        weights, history = averaging.train(
+            profiles, "customer_id", scores, counts[0], objective, self.schedule
+        )
         decoder_weights = weights[encoder.n_weights :].tolist()
-        return DayGenerator(means, scales, list(decoder.widths), decoder_weights, self.softplus_output, history)
+        return DayGenerator(
+            means, scales, list(decoder.widths), decoder_weights, self.softplus_output, history
+        )
 
 
 def _activate(outputs: np.ndarray, softplus: bool) -> np.ndarray:

@@ -77,15 +77,20 @@ def train(
     with sharded(frame, id_col, F.array_append(row, flag), n_rows) as shards:
         for epochs in schedule.passes():
             sums = shards.total(partial(_train_shard, objective, schedule, weights, epochs))
-            weights, (n_training, n_validation), losses = np.split(sums, np.cumsum([len(weights), 2]))
-            weights = weights / n_training
-            history += [
-                EpochLoss(epoch + 1, training / n_training, validation / n_validation if n_validation else None)
-                for epoch, (training, validation) in zip(epochs, losses.reshape(-1, 2), strict=True)
-            ]
+            weights, losses = _average(sums, len(weights), epochs)
+            history += losses
     return weights, history
 
 
+def _average(sums: np.ndarray, n_weights: int, epochs: range) -> tuple[np.ndarray, list[EpochLoss]]:
+    weights, (n_training, n_validation), losses = np.split(sums, [n_weights, n_weights + 2])
+    history = [
+        EpochLoss(epoch + 1, trained / n_training, held / n_validation if n_validation else None)
+        for epoch, (trained, held) in zip(epochs, losses.reshape(-1, 2), strict=True)
+    ]
+    return weights / n_training, history
+
+
 def _train_shard(
     objective: Objective,
     schedule: Schedule,
@@ -109,6 +114,7 @@ def _train_shard(
             optimizer.step(gradient)
             epoch_losses[0] += loss * len(batch)
         if len(validation):
-            epoch_losses[1] = objective.validation_loss(optimizer.weights, validation) * len(validation)
+            loss = objective.validation_loss(optimizer.weights, validation)
+            epoch_losses[1] = loss * len(validation)
     counts = [len(training), len(validation)]
     return np.concatenate([optimizer.weights * len(training), counts, losses.ravel()])

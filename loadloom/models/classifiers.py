@@ -40,7 +40,8 @@ class TrainingSet:
     @classmethod
     def of(cls, rows: DataFrame, id_col: str, features: Sequence[str], label_col: str) -> Self:
         require_columns(rows, id_col, label_col, "split", *features)
-        counts = {(split, label): n for split, label, n in rows.groupBy("split", label_col).count().collect()}
+        sizes = rows.groupBy("split", label_col).count().collect()
+        counts = {(split, label): n for split, label, n in sizes}
         scaler = Scaler.fit(rows.where(F.col("split").isin(TRAIN, VALIDATION)), features)
         return cls(rows, id_col, label_col, scaler, counts)
 
@@ -53,7 +54,7 @@ class TrainingSet:
     def require_both_classes(self, *splits: str) -> None:
         labels = {label for split, label in self.counts if split in splits}
         if labels != set(RESIDENCE_TYPES):
-            raise NotEnoughDataError(f"training needs both {RESIDENCE_TYPES}, but has {sorted(labels)}")
+            raise NotEnoughDataError(f"training needs both classes, but has {sorted(labels)}")
 
     def row(self) -> Column:
         """The scaled features, followed by 1 for a secondary residence or 0 for a primary one."""
@@ -94,7 +95,8 @@ class LogisticClassifier(Classifier):
     weights: list[float]
 
     def with_probability(self, frame: DataFrame, scaled: Sequence[str]) -> DataFrame:
-        return frame.withColumn("prob_rs", sigmoid(weighted_sum(scaled, self.weights, self.intercept)))
+        log_odds = weighted_sum(scaled, self.weights, self.intercept)
+        return frame.withColumn("prob_rs", sigmoid(log_odds))
 
 
 @dataclass(frozen=True)
@@ -178,7 +180,9 @@ class Network:
             self.schedule,
             is_validation=F.col("split") == VALIDATION,
         )
-        return NetworkClassifier(data.scaler, list(RESIDENCE_TYPES), widths, weights.tolist(), history)
+        return NetworkClassifier(
+            data.scaler, list(RESIDENCE_TYPES), widths, weights.tolist(), history
+        )
 
 
 SMALL_NETWORK = Network(hidden=(64, 32), dropout=0.0, schedule=Schedule(epochs=100))

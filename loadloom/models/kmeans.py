@@ -140,6 +140,11 @@ class _Race:
     sizes: np.ndarray | None = None
     inertia: np.ndarray | None = None
 
+    @property
+    def n_measures(self) -> int:
+        n_starts, k, width = self.means.shape
+        return n_starts * (k * (width + 1) + 1)
+
     def measure(self, points: np.ndarray) -> np.ndarray:
         """Regroup the points around the means: the new sums, and how many points moved."""
         nearest = _nearest(points, self.means)
@@ -170,23 +175,26 @@ def _refine(
     shards: Shards, starts: dict[int, np.ndarray], n_rows: int, squares: float
 ) -> dict[int, Clusters]:
     """Lloyd's passes over all rows, until the leader of every cluster count has settled."""
-    running = {k: _Race(centres, centres) for k, centres in starts.items()}
-    settled = {}
+    races = {k: _Race(centres, centres) for k, centres in starts.items()}
+    running = list(races)
     for _ in range(MAX_PASSES):
-        for k, measured in zip(list(running), _measure(shards, list(running.values())), strict=True):
-            advanced = running[k].advance(measured, n_rows, squares)
-            if advanced:
-                running[k] = advanced
+        for k, measured in _measure(shards, {k: races[k] for k in running}).items():
+            if advanced := races[k].advance(measured, n_rows, squares):
+                races[k] = advanced
             else:
-                settled[k] = running.pop(k)
+                running.remove(k)
         if not running:
             break
     else:
-        log.warning("k-means stopped after %d passes without settling for k in %s", MAX_PASSES, list(running))
-    return {k: (settled | running)[k].leader() for k in starts}
+        log.warning("k-means had not settled for k in %s after %d passes", running, MAX_PASSES)
+    return {k: race.leader() for k, race in races.items()}
+
+
+def _measure(shards: Shards, races: dict[int, _Race]) -> dict[int, np.ndarray]:
+    """What every race measures, from one pass."""
 
+    def measure_all(_: int, points: np.ndarray) -> np.ndarray:
+        return np.concatenate([race.measure(points) for race in races.values()])
 
-def _measure(shards: Shards, races: list[_Race]) -> list[np.ndarray]:
-    measured = shards.total(lambda _, points: np.concatenate([race.measure(points) for race in races]))
-    lengths = [n_starts * (k * (width + 1) + 1) for n_starts, k, width in (race.means.shape for race in races)]
-    return np.split(measured, np.cumsum(lengths)[:-1])
+    ends = np.cumsum([race.n_measures for race in races.values()])
+    return dict(zip(races, np.split(shards.total(measure_all), ends[:-1]), strict=True))

@@ -22,9 +22,10 @@ class Dense:
         return sum((n_in + 1) * n_out for n_in, n_out in pairwise(self.widths))
 
     def initial_weights(self, rng: np.random.Generator) -> np.ndarray:
-        return np.concatenate(
-            [rng.uniform(-1, 1, (n_in + 1) * n_out) / n_in**0.5 for n_in, n_out in pairwise(self.widths)]
-        )
+        weights = rng.uniform(-1, 1, self.n_weights)
+        for matrix in self._matrices(weights):
+            matrix /= (len(matrix) - 1) ** 0.5
+        return weights
 
     def forward(
         self, weights: np.ndarray, inputs: np.ndarray, rng: np.random.Generator | None = None

@@ -24,7 +24,7 @@ def fit_logistic(shards: Shards, penalty: float) -> np.ndarray:
     sums = shards.total(partial(_own_optimum, penalty))
     start = sums[:-1] / sums[-1]
     penalties = np.append(np.full(len(start) - 1, penalty), 0.0)
-    return _minimize(lambda weights: shards.total(lambda _, rows: _terms(rows, weights)), start, penalties)
+    return _minimize(partial(_summed_terms, shards), start, penalties)
 
 
 def _own_optimum(penalty: float, _: int, rows: np.ndarray) -> np.ndarray:
@@ -34,6 +34,10 @@ def _own_optimum(penalty: float, _: int, rows: np.ndarray) -> np.ndarray:
     return np.append(weights, 1.0) * len(rows)
 
 
+def _summed_terms(shards: Shards, weights: np.ndarray) -> np.ndarray:
+    return shards.total(lambda _, rows: _terms(rows, weights))
+
+
 def _terms(rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """The summed log loss, its gradient and its Hessian, in one vector."""
     inputs, targets = np.column_stack([rows[:, :-1], np.ones(len(rows))]), rows[:, -1]

@@ -1,4 +1,4 @@
-"""Any probabilistic MLlib classifier as a residence classifier, to compare with the built-in ones."""
+"""Any probabilistic MLlib classifier as a residence classifier, beside the built-in ones."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -24,7 +24,8 @@ class PipelineClassifier(Classifier):
         inputs = frame.select(F.struct("*").alias("row"), vector.alias("features"))
         outputs = PipelineModel.load(self.path).transform(inputs)
         scored = outputs.select("row.*", vector_to_array(F.col("probability"))[1].alias("_chance"))
-        return scored.withColumn("prob_rs", F.when(all_finite(scaled), F.col("_chance"))).drop("_chance")
+        chance = F.when(all_finite(scaled), F.col("_chance"))
+        return scored.withColumn("prob_rs", chance).drop("_chance")
 
 
 @dataclass(frozen=True)

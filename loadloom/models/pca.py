@@ -26,7 +26,9 @@ class Projection:
         scaler = Scaler.fit(frame, features)
         scaled = scaler.scratch_columns()
         names, pairs = list(scaled), np.triu_indices(len(features))
-        products = (f"sum({names[row]} * {names[column]})" for row, column in zip(*pairs, strict=True))
+        products = (
+            f"sum({names[row]} * {names[column]})" for row, column in zip(*pairs, strict=True)
+        )
         scatter = np.zeros((len(features), len(features)))
         scatter[pairs] = frame.withColumns(scaled).selectExpr(*products).first()
         variances, axes = np.linalg.eigh(scatter, UPLO="U")

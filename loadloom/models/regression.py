@@ -20,7 +20,11 @@ _RANK_CUTOFF = 1e-13
 
 def polynomial_terms[Input](inputs: Sequence[Input], degree: int) -> list[tuple[Input, ...]]:
     """The factors of every product of one up to `degree` inputs."""
-    return [term for size in range(1, degree + 1) for term in combinations_with_replacement(inputs, size)]
+    return [
+        term
+        for size in range(1, degree + 1)
+        for term in combinations_with_replacement(inputs, size)
+    ]
 
 
 def _product(factors: Sequence[str]) -> Column:
@@ -44,7 +48,9 @@ class PooledRegression:
         terms = [list(term) for term in polynomial_terms(inputs, degree)]
         columns = [*map(_product, terms), F.col(target)]
         pairs = np.triu_indices(len(columns))
-        covariances = (F.covar_pop(columns[row], columns[column]) for row, column in zip(*pairs, strict=True))
+        covariances = (
+            F.covar_pop(columns[row], columns[column]) for row, column in zip(*pairs, strict=True)
+        )
         moments = (F.count("*"), F.array(*map(F.avg, columns)), F.array(*covariances))
         n_rows, means, triangle = complete_rows(frame, [*inputs, target]).agg(*moments).first()
         if n_rows == 0:
@@ -61,5 +67,7 @@ class PooledRegression:
 
     def transform(self, frame: DataFrame) -> DataFrame:
         """Add the prediction as `y_pred`."""
-        products = (weight * _product(term) for weight, term in zip(self.weights, self.terms, strict=True))
+        products = (
+            weight * _product(term) for weight, term in zip(self.weights, self.terms, strict=True)
+        )
         return frame.withColumn("y_pred", self.intercept + sum_of(products))

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadloom.domain import PRIMARY, SECONDARY
@@ -16,20 +16,26 @@ def usable_scorecards(scorecards: DataFrame, n_features: int) -> DataFrame:
     """The cards with a finite intercept and weights. Gaps in a card's scaler change nothing."""
     places = F.sequence(F.lit(0), F.lit(n_features - 1))
 
-    def filled(name: str, neutral: float):
-        def entry(place):
+    def filled(name: str, neutral: float) -> Column:
+        def entry(place: Column) -> Column:
             return F.coalesce(F.nullifzero(finite_or_null(F.get(name, place))), F.lit(neutral))
 
         return F.transform(places, entry).alias(name)
 
-    has_weights = (F.size("weights") == n_features) & F.forall("weights", lambda weight: is_finite(weight))
+    has_weights = (F.size("weights") == n_features) & F.forall("weights", is_finite)
     cards = materialize(
         scorecards.where(is_finite("intercept") & has_weights).select(
-            "model_name", "intercept", "weights", filled("scaler_means", 0.0), filled("scaler_scales", 1.0)
+            "model_name",
+            "intercept",
+            "weights",
+            filled("scaler_means", 0.0),
+            filled("scaler_scales", 1.0),
         )
     )
     if cards.isEmpty():
-        raise ModelNotFoundError(f"no scorecard has a finite intercept and {n_features} finite weights")
+        raise ModelNotFoundError(
+            f"no scorecard has a finite intercept and {n_features} finite weights"
+        )
     return cards
 
 
@@ -40,7 +46,8 @@ def score(samples: DataFrame, cards: DataFrame, id_col: str, features: Sequence[
     copies while they are small, and beyond that the blocks spread a shuffle join evenly.
     """
     n_blocks = parallelism(samples.sparkSession)
-    blocks = complete_rows(samples, features).withColumn("_block", F.pmod(F.hash(id_col), F.lit(n_blocks)))
+    block = F.pmod(F.hash(id_col), F.lit(n_blocks))
+    blocks = complete_rows(samples, features).withColumn("_block", block)
     copies = cards.withColumn("_block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
     terms = (
         f"weights[{place}] * (`{name}` - scaler_means[{place}]) / scaler_scales[{place}]"

@@ -112,7 +112,10 @@ class ResidenceLabeller:
         """Add `cluster`, the component scores and `label`."""
         label = F.when(F.col("cluster") == self.secondary_cluster, SECONDARY).otherwise(PRIMARY)
         return self.segmenter.transform(customers).select(
-            *customers.columns, "cluster", *self.segmenter.projection.score_names, label.alias("label")
+            *customers.columns,
+            "cluster",
+            *self.segmenter.projection.score_names,
+            label.alias("label"),
         )
 
 
@@ -134,5 +137,7 @@ def sweep_cluster_counts(
         for k, fit in fits.items()
         if len(fit.sizes) == k
     ]
-    schema = "k int, n_samples bigint, inertia double, smallest_cluster bigint, largest_cluster bigint"
+    schema = (
+        "k int, n_samples bigint, inertia double, smallest_cluster bigint, largest_cluster bigint"
+    )
     return small_table(frame.sparkSession, rows, schema)

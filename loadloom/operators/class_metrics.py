@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from loadloom.domain import PRIMARY, RESIDENCE_TYPES, SECONDARY
 from loadloom.errors import require_columns
-from loadloom.functions.numbers import is_finite, ratio_or_zero, sum_of
+from loadloom.functions.numbers import is_finite, ratio_or_zero
 from loadloom.operators.ordering import Ordered
 from loadloom.session import materialize
 
@@ -19,7 +19,9 @@ BY_MODEL = ("model_name",)
 SCORES = ("precision", "recall", "f1")
 CLASSIFICATION_METRICS = ("accuracy", *SCORES)
 CONFUSION_CELLS = {
-    f"{truth}_as_{guess}".lower(): (truth, guess) for truth in RESIDENCE_TYPES for guess in RESIDENCE_TYPES
+    f"{truth}_as_{guess}".lower(): (truth, guess)
+    for truth in RESIDENCE_TYPES
+    for guess in RESIDENCE_TYPES
 }
 
 
@@ -29,7 +31,8 @@ def _decided(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def _outcomes(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
-    return _decided(predictions, by).groupBy(*by, "y_true", "y_pred").agg(F.count("*").alias("n_rows"))
+    outcomes = _decided(predictions, by).groupBy(*by, "y_true", "y_pred")
+    return outcomes.agg(F.count("*").alias("n_rows"))
 
 
 def _with_each_label(outcomes: DataFrame) -> DataFrame:
@@ -140,16 +143,17 @@ def residence_metrics(predictions: DataFrame, by: Sequence[str] = ()) -> DataFra
         F.count_if((actual == truth) & (predicted == guess)).alias(name)
         for name, (truth, guess) in CONFUSION_CELLS.items()
     )
-    supports = {label: F.count_if(actual == label) for label in RESIDENCE_TYPES}
-    scores = {
-        label: _scores(F.count_if((actual == label) & (predicted == label)), F.count_if(predicted == label), support)
-        for label, support in supports.items()
-    }
-    weighted = (
-        F.try_divide(sum_of(scores[label][name] * supports[label] for label in supports), F.count("*")).alias(name)
-        for name in SCORES
-    )
-    return _decided(predictions, by).groupBy(*by).agg(*cells, _share_correct().alias("accuracy"), *weighted)
+
+    def weighted(label: str) -> dict[str, Column]:
+        support = F.count_if(actual == label)
+        correct = F.count_if((actual == label) & (predicted == label))
+        scores = _scores(correct, F.count_if(predicted == label), support)
+        return {name: score * F.try_divide(support, F.count("*")) for name, score in scores.items()}
+
+    primary, secondary = weighted(PRIMARY), weighted(SECONDARY)
+    means = ((primary[name] + secondary[name]).alias(name) for name in SCORES)
+    groups = _decided(predictions, by).groupBy(*by)
+    return groups.agg(*cells, _share_correct().alias("accuracy"), *means)
 
 
 def _share_correct() -> Column:
@@ -194,12 +198,10 @@ def roc_auc(predictions: DataFrame, by: Sequence[str] = BY_MODEL) -> DataFrame:
     ordered = Ordered.of(_score_counts(predictions, by), by, ["descending"])
     positives, negatives = F.col("positives"), F.col("negatives")
     outranked = F.sum(negatives * (F.col("tp") - positives / 2))
-    return (
-        ordered.running_sum(positives, "tp")
-        .rows.groupBy(*by)
-        .agg(
-            F.sum(positives).alias("n_positive"),
-            F.sum(negatives).alias("n_negative"),
-            F.try_divide(outranked, F.sum(positives).cast("double") * F.sum(negatives)).alias("auc"),
-        )
+    n_pairs = F.sum(positives).cast("double") * F.sum(negatives)
+    groups = ordered.running_sum(positives, "tp").rows.groupBy(*by)
+    return groups.agg(
+        F.sum(positives).alias("n_positive"),
+        F.sum(negatives).alias("n_negative"),
+        F.try_divide(outranked, n_pairs).alias("auc"),
     )

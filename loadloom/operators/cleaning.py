@@ -111,7 +111,9 @@ def load_strictly(
     counts = parsed.agg(*fault_counts()).first()
     for column, n_bad in ((roles.time, counts.bad_times), (roles.power, counts.bad_powers)):
         if n_bad:
-            raise InvalidDataError(f"column {column!r} is unreadable in {n_bad} of {counts.n_lines} lines")
+            raise InvalidDataError(
+                f"column {column!r} is unreadable in {n_bad} of {counts.n_lines} lines"
+            )
     return parsed
 
 
@@ -120,7 +122,7 @@ def sort_out(lines: DataFrame, id_col: str) -> DataFrame:
 
     Only a quarantined line keeps its original cells, as `line`, beside its `faults`.
     """
-    original = F.struct(*(_text(header).alias(header) for header in lines.columns if header != id_col))
+    original = F.struct(*(_text(header).alias(header) for header in lines.drop(id_col).columns))
     parsed = parse_lines(lines.withColumn("line", original))
     faults = (F.when(F.col(column).isNull(), fault) for fault, column in _FAULTS.items())
     is_bad = ~F.coalesce(is_usable(), F.lit(False))
@@ -143,11 +145,9 @@ def quarantined_lines(outcomes: DataFrame) -> DataFrame:
 
 def fault_counts() -> list[Column]:
     """Aggregates over parsed lines: how many there are, how many have each fault or none."""
-    return [
-        F.count(F.lit(1)).alias("n_lines"),
-        *(F.count_if(F.col(column).isNull()).alias(f"{fault}s") for fault, column in _FAULTS.items()),
-        F.count_if(is_usable()).alias("n_kept"),
-    ]
+    faulty = {f"{fault}s": F.col(column).isNull() for fault, column in _FAULTS.items()}
+    kinds = {"n_lines": F.lit(True), **faulty, "n_kept": is_usable()}
+    return [F.count_if(condition).alias(name) for name, condition in kinds.items()]
 
 
 def cleaning_report(parsed: DataFrame, by: str) -> DataFrame:

@@ -26,7 +26,8 @@ def best_models(scores: DataFrame, by: Sequence[str], metrics: Sequence[str]) ->
 
     Figures within a relative tolerance of the best tie with it, and the first name wins.
     """
-    figures = scores.unpivot([*by, "model_name"], list(metrics), "metric", "value").dropna(subset="value")
+    figures = scores.unpivot([*by, "model_name"], list(metrics), "metric", "value")
+    figures = figures.dropna(subset="value")
     value, best = F.col("value"), F.col("best")
     rivals = Window.partitionBy(*by, "metric")
     is_error = F.col("metric").isin(*_ERRORS)

@@ -72,7 +72,8 @@ def require_usable(
     frame: DataFrame, features: Sequence[str], *, n_components: int, n_clusters: int
 ) -> int:
     """Fail unless every feature passes `check_features`. Returns the number of rows."""
-    checks = check_features(frame, features, n_components=n_components, n_clusters=n_clusters).collect()
+    report = check_features(frame, features, n_components=n_components, n_clusters=n_clusters)
+    checks = report.collect()
     n_rows = checks[0].n_rows
     if n_rows < n_clusters:
         raise NotEnoughDataError(f"{n_clusters} clusters need as many rows, but there are {n_rows}")
@@ -94,7 +95,8 @@ def encode(
     frame: DataFrame, features: Sequence[str], labels: DataFrame, *, id_col: str, label_col: str
 ) -> DataFrame:
     """Each labelled row as its id, a `features` array with null for bad values, and its label."""
-    vectors = frame.select(id_col, F.array(*map(finite_or_null, features)).alias("features"), label_col)
+    vector = F.array(*map(finite_or_null, features))
+    vectors = frame.select(id_col, vector.alias("features"), label_col)
     return join_lookup(vectors, labels, [label_col]).select(*vectors.columns, "label_index")
 
 

@@ -30,10 +30,10 @@ def pair_with_hours(forecasts: DataFrame, hours: DataFrame) -> DataFrame:
 
 
 def awaited_hours(forecasts: DataFrame, readings: DataFrame) -> DataFrame:
-    """The hourly means of only those readings that fall in the forecast period. Works on streams."""
+    """The hourly means of just the readings in the forecast period. Works on streams."""
     hour = hour_number("target_at")
-    period = forecasts.agg(*(hour_start(end).cast("string") for end in (F.min(hour), F.max(hour) + 1)))
-    begin, end = map(timestamp_literal, period.first())
+    ends = (hour_start(end).cast("string") for end in (F.min(hour), F.max(hour) + 1))
+    begin, end = map(timestamp_literal, forecasts.agg(*ends).first())
     return hourly_means(readings.where((F.col("read_at") >= begin) & (F.col("read_at") < end)))
 
 

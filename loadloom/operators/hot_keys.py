@@ -51,7 +51,8 @@ class BySize:
             return cls(key, frame, None)
         if size <= MAX_BROADCAST_BYTES:
             hot_keys = F.broadcast(hot_keys)
-        return cls(key, frame.join(hot_keys, key, "left_anti"), frame.join(hot_keys, key, "left_semi"))
+        ordinary, hot = (frame.join(hot_keys, key, how) for how in ("left_anti", "left_semi"))
+        return cls(key, ordinary, hot)
 
 
 def join_lookup(
@@ -71,8 +72,9 @@ def join_lookup(
     if _size(lookup) <= max_broadcast_bytes:
         return rows.join(F.broadcast(lookup), keys, how)
 
-    most_frequent = rows.groupBy(*keys).count().orderBy(F.desc("count"))
-    hot = F.broadcast(materialize(most_frequent.limit(count_pieces(rows.sparkSession)).drop("count")))
+    by_frequency = rows.groupBy(*keys).count().orderBy(F.desc("count"))
+    most_frequent = by_frequency.limit(count_pieces(rows.sparkSession)).drop("count")
+    hot = F.broadcast(materialize(most_frequent))
     hot_lookup = F.broadcast(lookup.join(hot, keys, "left_semi"))
     hot_rows = rows.join(hot, keys, "left_semi").join(hot_lookup, keys, how)
     other_rows = rows.join(hot, keys, "left_anti").join(lookup, keys, how)

@@ -97,12 +97,10 @@ class Ordered:
         latest_first = F.slice(F.reverse(F.flatten(earlier_tails)), 1, reach)
         frame = frame.withColumn("_place", F.row_number().over(window))
         frame = self._carry(frame, tails, {"_earlier": latest_first})
-        place = F.col("_place")
-        patched = {
-            name: F.when(place > distance, F.col(name)).otherwise(F.get("_earlier", distance - place))
-            for name, distance in distances.items()
-        }
-        return replace(self, frame=frame.withColumns(patched).drop("_place", "_earlier"))
+        for name, distance in distances.items():
+            beyond_border = F.get("_earlier", distance - F.col("_place"))
+            frame = frame.withColumn(name, F.coalesce(name, beyond_border))
+        return replace(self, frame=frame.drop("_place", "_earlier"))
 
     def nearest(self, value: Column, *, before: str, after: str) -> Self:
         """Add the nearest non-null value before each row and the nearest after it, however far."""

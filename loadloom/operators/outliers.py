@@ -1,4 +1,4 @@
-"""Outlier screens. Statistics come from finite values, and a row with a missing one never passes."""
+"""Outlier screens. Statistics skip missing values, and a row that has one never passes."""
 
 from collections.abc import Sequence
 
@@ -44,11 +44,11 @@ def screen_by_key(frame: DataFrame, key: str, value: str) -> DataFrame:
     """Per key: its own fences, how many finite values lie beyond them, and the mean of the rest."""
     lower, upper = _fences(quantiles.quantile(value, 0.25), quantiles.quantile(value, 0.75))
     ranked = quantiles.rank_by_size(BySize.of(frame, key), value)
-    fences = materialize(ranked.groupBy(key).agg(lower.alias("lower_fence"), upper.alias("upper_fence")))
+    fences = ranked.groupBy(key).agg(lower.alias("lower_fence"), upper.alias("upper_fence"))
     is_below = F.col(value) < F.col("lower_fence") - TOLERANCE
     is_above = F.col(value) > F.col("upper_fence") + TOLERANCE
     return (
-        join_lookup(frame, fences, [key])
+        join_lookup(frame, materialize(fences), [key])
         .groupBy(key, "lower_fence", "upper_fence")
         .agg(
             F.count("*").alias("n_values"),

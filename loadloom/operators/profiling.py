@@ -80,7 +80,7 @@ def own_histogram(frame: DataFrame, by: str, value: str, n_bins: int) -> DataFra
 
 
 def _histogram(frame: DataFrame, by: str, value: str, n_bins: int, is_flat: Column) -> DataFrame:
-    """All bins, empty ones too. A value on an inner edge goes up; the greatest stays in the last."""
+    """All bins, empty ones too. A value on an inner edge counts in the bin above."""
     low, span, bin_no = F.col("_low"), F.col("_high") - F.col("_low"), F.col("bin")
     place = F.floor(n_bins * (F.col(value) - low) / span + TOLERANCE)
     filled = F.when(is_flat, 0).otherwise(F.least(place, F.lit(n_bins - 1))).cast("int")

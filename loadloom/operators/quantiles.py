@@ -103,20 +103,26 @@ def column_quantiles(
     keeps all ranks inside them, and leaves about one value in a hundred to be sorted.
     """
     finite = frame.selectExpr(*(f"{finite_or_null_sql(name)} AS `{name}`" for name in columns))
-    edges = [min(max(share + side * _BRACKET, 0.0), 1.0) for share in sorted(shares) for side in (-1, 1)]
-    sketch = f"percentile_approx(`{{0}}`, array({', '.join(map(double_sql, edges))}), {_SKETCH_ACCURACY})"
-    brackets = f"if(count(`{{0}}`) >= {_MIN_BRACKETED_VALUES}, {sketch}, NULL)"
-    found_edges = finite.selectExpr(*map(brackets.format, columns)).first()
-
-    snapped = F.array(*map(_snap_to_brackets, columns, found_edges))
+    snapped = F.array(*map(_snap_to_brackets, columns, _bracket_edges(finite, shares)))
     cells = finite.select(F.posexplode(snapped).alias("column", "value")).dropna()
     ranked = rank(tally(cells, ["column"], "value"), ["column"], "value").rows
     found = ranked.groupBy("column").agg(F.array(*(quantile("value", share) for share in shares)))
     return {columns[place]: values for place, values in found.collect()}
 
 
+def _bracket_edges(finite: DataFrame, shares: Sequence[float]) -> Sequence[list[float] | None]:
+    """Per column, both ends of each bracket from the lowest up; None if it has few values."""
+    ends = (end for share in sorted(shares) for end in (share - _BRACKET, share + _BRACKET))
+    listed = ", ".join(double_sql(min(max(end, 0.0), 1.0)) for end in ends)
+    sketches = (
+        f"CASE WHEN count(`{name}`) >= {_MIN_BRACKETED_VALUES}"
+        f" THEN percentile_approx(`{name}`, array({listed}), {_SKETCH_ACCURACY}) END"
+        for name in finite.columns
+    )
+    return finite.selectExpr(*sketches).first()
+
+
 def _snap_to_brackets(name: str, edges: Sequence[float] | None) -> Column:
-    """`edges` lists the lower and upper end of each bracket, from the lowest bracket up."""
     value = F.col(name)
     if edges is None:
         return value

@@ -15,7 +15,10 @@ from loadloom.errors import require_columns
 from loadloom.functions.numbers import double_sql, finite_or_null_sql
 
 # Per method, the aggregates that give a column's centre and its scale.
-_METHODS = {"standard": "avg({0}), stddev_pop({0})", "minmax": "min({0}), max({0}) - min({0})"}
+_METHODS = {
+    "standard": "array(avg({0}), stddev_pop({0}))",
+    "minmax": "array(min({0}), max({0}) - min({0}))",
+}
 
 
 @dataclass(frozen=True)
@@ -32,16 +35,17 @@ class Scaler:
         if method not in _METHODS:
             raise ValueError(f"method must be one of {list(_METHODS)}, not {method!r}")
         require_columns(frame, *features)
-        statistics = f"if(min({{0}}) = max({{0}}), array(min({{0}}), 1D), array({_METHODS[method]}))"
+        statistics = "if(min({0}) = max({0}), array(min({0}), 1D), " + _METHODS[method] + ")"
         finite = frame.selectExpr(*(f"{finite_or_null_sql(name)} AS `{name}`" for name in features))
         fitted = finite.selectExpr(*(statistics.format(f"`{name}`") for name in features)).first()
         centres, scales = zip(*fitted, strict=True)
         return cls(list(features), list(centres), list(scales))
 
     def columns(self) -> list[Column]:
+        values = map(finite_or_null_sql, self.features)
         return [
-            F.expr(f"({finite_or_null_sql(name)} - {double_sql(centre)}) / {double_sql(scale or 1.0)}")
-            for name, centre, scale in zip(self.features, self.centres, self.scales, strict=True)
+            F.expr(f"({value} - {double_sql(centre)}) / {double_sql(scale or 1.0)}")
+            for value, centre, scale in zip(values, self.centres, self.scales, strict=True)
         ]
 
     def scratch_columns(self) -> dict[str, Column]:

@@ -50,7 +50,7 @@ def pack(series: DataFrame, key: str) -> DataFrame:
     points = F.sort_array(F.collect_list(F.struct("at", "value")))
     spread = series.repartition(parallelism(series.sparkSession), key)
     packed = spread.groupBy(key).agg(points.alias("points"))
-    return packed.select(key, F.col("points.at").alias("times"), F.col("points.value").alias("values"))
+    return packed.select(key, "points.at", "points.value").toDF(key, "times", "values")
 
 
 def gapless_hours(readings: DataFrame, *, test_share: float = TEST_SHARE) -> DataFrame:
@@ -81,8 +81,8 @@ def gapless_hours(readings: DataFrame, *, test_share: float = TEST_SHARE) -> Dat
 
 def training_windows(series: DataFrame, key: str, length: int = 24) -> DataFrame:
     """Every value that has `length` before it, as `target`, with those as `history`."""
-    targets = F.slice("times", length + 1, F.size("times"))
-    windows = pack(series, key).select(key, "values", F.posexplode(targets).alias("start", "target_at"))
+    targets = F.posexplode(F.slice("times", length + 1, F.size("times")))
+    windows = pack(series, key).select(key, "values", targets.alias("start", "target_at"))
     return windows.select(
         key,
         "target_at",
@@ -151,7 +151,8 @@ def fill_missing(
     else:
         known = own
         guess = F.coalesce(before, after) if method == "forward" else F.coalesce(after, before)
-    rows = _numbered(frame, keys, order, value).nearest(known, before="_before", after="_after").rows
+    numbered = _numbered(frame, keys, order, value)
+    rows = numbered.nearest(known, before="_before", after="_after").rows
     filled = rows.withColumns({"was_missing": own.isNull(), value: F.coalesce(own, guess)})
     return filled.drop("_before", "_after")
 

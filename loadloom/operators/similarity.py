@@ -66,7 +66,8 @@ def _distances(ranked: DataFrame, by: Sequence[str]) -> DataFrame:
     is_real = F.col("set_name").isNull()
     probes = F.when(is_real, F.lit(["value", "start"])).otherwise(F.lit(["value", "start", "end"]))
     at = F.when(probe == "value", own.value).when(probe == "start", own.start).otherwise(own.end)
-    marks = ranked.select(*by, "set_name", _step().alias("step")).withColumn("probe", F.explode(probes))
+    steps = ranked.select(*by, "set_name", _step().alias("step"))
+    marks = steps.withColumn("probe", F.explode(probes))
     marks = marks.withColumns({"by_value": probe == "value", "at": at})
     # The real side's null name sorts first, so a probe also finds a real mark at its own place.
     matched = (

@@ -97,13 +97,15 @@ def _split(
     split = F.lit(TEST)
     for name, end in ends.items():
         if end > 0:
-            fields = zip(last_rows[end], places.dtypes, strict=True)
-            last = F.struct(*(F.lit(text).cast(kind).alias(field) for text, (field, kind) in fields))
-            split = F.when(place <= last, name).otherwise(split)
+            fields = zip(last_rows[end], places.schema, strict=True)
+            last = (F.lit(text).cast(field.dataType).alias(field.name) for text, field in fields)
+            split = F.when(place <= F.struct(*last), name).otherwise(split)
     return frame.withColumn("split", split)
 
 
-def balance_classes(frame: DataFrame, label_col: str, id_col: str, *, seed: int = SEED) -> DataFrame:
+def balance_classes(
+    frame: DataFrame, label_col: str, id_col: str, *, seed: int = SEED
+) -> DataFrame:
     """Sample every class down to exactly the size of the smallest, without replacement."""
     require_columns(frame, label_col, id_col)
     labelled = frame.where(F.col(label_col).isNotNull())

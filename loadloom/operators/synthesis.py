@@ -69,10 +69,12 @@ def learn_profiles(readings: DataFrame, known: DataFrame | None = None) -> DataF
     """
     readings = readings.select("customer_id", F.hour("read_at").alias("hour"), "power_kw")
     if known is None:
-        names, typed = [FLEET], readings.withColumn("residence_type", F.lit(None).cast("string"))
+        names = [FLEET]
+        typed = readings.withColumn("residence_type", F.lit(None).cast("string"))
     else:
+        names = [FLEET, *RESIDENCE_TYPES]
         declared = labelled_rows(known, "residence_type").select("customer_id", "residence_type")
-        names, typed = [FLEET, *RESIDENCE_TYPES], join_lookup(readings, declared, ["customer_id"], "left")
+        typed = join_lookup(readings, declared, ["customer_id"], "left")
 
     classes = readings.sparkSession.range(1).select(F.explode(F.lit(names)).alias("profile_class"))
     measured = _power_statistics(typed).join(_covered_classes(typed), "profile_class")
@@ -88,10 +90,11 @@ def learn_profiles(readings: DataFrame, known: DataFrame | None = None) -> DataF
         name = f"{peak}_intensity"
         shape[name] = F.when(mean > 0, F.coalesce(peak, mean) / mean).otherwise(shape[name])
     preset = _preset_of("profile_class")
+    chosen = (F.when(is_learned, shape[name]).otherwise(preset[name]).alias(name) for name in shape)
     return classes.join(measured, "profile_class", "left").select(
         "profile_class",
         is_learned.alias("learned"),
-        *(F.when(is_learned, shape[name]).otherwise(preset[name]).alias(name) for name in SHAPE_COLUMNS),
+        *chosen,
         mean.alias("mean_power"),
         deviation.alias("std_power"),
         F.col("min").alias("min_power"),
@@ -117,7 +120,8 @@ def _power_statistics(typed: DataFrame) -> DataFrame:
         for peak in _LEARNED_PEAK_HOURS
     )
     base_load = quantiles.quantile("power_kw", _BASE_LOAD_QUANTILE).alias("base_load")
-    summed = quantiles.rank_and_sum(_in_fleet_and_own_class(materialize(counts)), ["profile_class"], "power_kw")
+    by_class = _in_fleet_and_own_class(materialize(counts))
+    summed = quantiles.rank_and_sum(by_class, ["profile_class"], "power_kw")
     return quantiles.describe(summed, ["profile_class"], "power_kw", base_load, *peak_means)
 
 
@@ -131,7 +135,9 @@ def _covered_classes(typed: DataFrame) -> DataFrame:
 def _preset_of(type_col: str) -> dict[str, Column]:
     secondary, primary = asdict(PRESETS[SECONDARY]), asdict(PRESETS[PRIMARY])
     is_secondary = F.col(type_col) == SECONDARY
-    return {name: F.when(is_secondary, secondary[name]).otherwise(primary[name]) for name in primary}
+    return {
+        name: F.when(is_secondary, secondary[name]).otherwise(primary[name]) for name in primary
+    }
 
 
 def new_homes(
@@ -174,8 +180,8 @@ def _with_powers(homes: DataFrame, seed: int) -> DataFrame:
     base = F.col("base_mean") + F.col("base_std") * draws.normal(seed, "base", "customer_id")
 
     def power_at(hour: Column) -> Column:
-        night_range = F.col("night_max") - F.col("night_min")
-        dimmed = F.col("night_min") + night_range * draws.uniform(seed, "night", "customer_id", hour)
+        luck = draws.uniform(seed, "night", "customer_id", hour)
+        dimmed = F.col("night_min") + (F.col("night_max") - F.col("night_min")) * luck
         is_night = (hour >= _NIGHT_BEGINS) | (hour < _NIGHT_ENDS)
         power = base * F.when(is_night, dimmed).otherwise(1.0)
         for peak, centre in _PEAK_HOURS.items():
@@ -191,4 +197,5 @@ def _with_powers(homes: DataFrame, seed: int) -> DataFrame:
 def to_readings(days: DataFrame, day: str = FIRST_DAY) -> DataFrame:
     """Unfold arrays of hourly `powers` into `read_at` and `power_kw` rows on the given date."""
     hours = days.select("*", F.posexplode_outer("powers").alias("hour", "power_kw"))
-    return hours.withColumn("read_at", plus_hours(timestamp_literal(day), "hour")).drop("powers", "hour")
+    read_at = plus_hours(timestamp_literal(day), "hour")
+    return hours.withColumn("read_at", read_at).drop("powers", "hour")

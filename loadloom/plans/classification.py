@@ -38,6 +38,14 @@ log = logging.getLogger("loadloom")
 
 STANDARD_TRAINERS = {"logistic": Logistic(), "neural_network": DEEP_NETWORK}
 
+_SCORES_SCHEMA = "sample_id bigint, split string, y_true string, y_pred string, prob_rs double"
+_VERDICTS_SCHEMA = "customer_id bigint, predicted_type string, confidence double"
+_COMPARISON_SCHEMA = (
+    "model_name string, n_train bigint, n_test bigint,"
+    " rp_as_rp bigint, rp_as_rs bigint, rs_as_rp bigint, rs_as_rs bigint,"
+    " accuracy double, precision double, recall double, f1 double"
+)
+
 
 def _train(trainer: Trainer, name: str, data: TrainingSet, workspace: Workspace) -> Classifier:
     classifier = trainer.fit(data)
@@ -67,7 +75,7 @@ def _classify_samples(
     samples = labelled_rows(inputs.complete_samples(spark, data_dir), LABEL)
     marked = splits.split_by_time(samples, TIME, ID, validation_share=validation_share)
     data = TrainingSet.of(marked, ID, SAMPLE_FEATURES, LABEL)
-    nothing = small_table(spark, [], "sample_id bigint, split string, y_true string, y_pred string, prob_rs double")
+    nothing = small_table(spark, [], _SCORES_SCHEMA)
     try:
         classifier = _train(trainer, name, data, workspace)
     except NotEnoughDataError as error:
@@ -77,7 +85,9 @@ def _classify_samples(
     return _predictions(classifier, data, TRAIN, VALIDATION, TEST).select(*nothing.columns)
 
 
-def classify_logistic(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def classify_logistic(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
     """Train a regularised logistic classifier on the earlier samples and score all of them."""
     return _classify_samples(spark, data_dir, output_dir, "logistic", Logistic())
 
@@ -87,9 +97,13 @@ def classify_mlp(spark: SparkSession, data_dir: str, *, output_dir: str | None =
     return _classify_samples(spark, data_dir, output_dir, "neural_network", SMALL_NETWORK)
 
 
-def classify_deep(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def classify_deep(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
     """Train the deep network, with dropout and a validation set, and score all samples."""
-    return _classify_samples(spark, data_dir, output_dir, "neural_network", DEEP_NETWORK, VALIDATION_SHARE)
+    return _classify_samples(
+        spark, data_dir, output_dir, "neural_network", DEEP_NETWORK, VALIDATION_SHARE
+    )
 
 
 def compare_classifiers(
@@ -124,25 +138,32 @@ def compare_classifiers(
     return outcomes
 
 
-def classifier_comparison(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def classifier_comparison(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
     """Compare the logistic and the deep classifier on one balanced split."""
-    outcomes = compare_classifiers(inputs.samples(spark, data_dir), Workspace.open(spark, output_dir))
-    kinds = dict.fromkeys(["n_train", "n_test", *class_metrics.CONFUSION_CELLS], "bigint")
-    kinds |= dict.fromkeys(class_metrics.CLASSIFICATION_METRICS, "double")
-    rows = [(name, *map(outcome.get, kinds)) for name, outcome in outcomes.items() if outcome["trained"]]
-    return small_table(spark, rows, ", ".join(["model_name string", *map(" ".join, kinds.items())]))
+    workspace = Workspace.open(spark, output_dir)
+    outcomes = compare_classifiers(inputs.samples(spark, data_dir), workspace)
+    rows = [{"model_name": name, **model} for name, model in outcomes.items() if model["trained"]]
+    return small_table(spark, rows, _COMPARISON_SCHEMA)
 
 
-def classify_customers(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def classify_customers(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
     """Test a logistic model and a small network on the power features of declared homes."""
     workspace = Workspace.open(spark, output_dir)
-    customers = features.consumption_features(spark, data_dir).join(inputs.declared_types(spark, data_dir), "customer_id")
+    declared = inputs.declared_types(spark, data_dir)
+    customers = features.consumption_features(spark, data_dir).join(declared, "customer_id")
     marked = splits.split_at_random(materialize(customers), "customer_id")
     data = TrainingSet.of(marked, "customer_id", CONSUMPTION_FEATURES, LABEL)
     trainers = {"logistic": Logistic(), "neural_network": SMALL_NETWORK}
+
+    def test_predictions(name: str) -> DataFrame:
+        return _predictions(_train(trainers[name], name, data, workspace), data, TEST)
+
     try:
-        fitted = for_each(spark, trainers, lambda name: _train(trainers[name], name, data, workspace))
-        tested = stack({name: _predictions(model, data, TEST) for name, model in fitted.items()}, "model_name")
+        tested = stack(for_each(spark, trainers, test_predictions), "model_name")
     except NotEnoughDataError as error:
         log.warning("no classifier was trained: %s", error)
         tested = small_table(spark, [], "model_name string, y_true string, y_pred string")
@@ -151,28 +172,38 @@ def classify_customers(spark: SparkSession, data_dir: str, *, output_dir: str |
     return scores.select("model_name", *sizes, *scores.columns[1:])
 
 
-def score_with_saved_classifier(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Train on all declared homes, save the classifier, and label every home from the saved file."""
+def score_with_saved_classifier(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
+    """Train on the declared homes, save the classifier, and label all homes from that file."""
     workspace = Workspace.open(spark, output_dir)
     customers = workspace.write_table("features", features.behavioral_features(spark, data_dir))
-    declared = customers.join(inputs.declared_types(spark, data_dir), "customer_id").withColumn("split", F.lit(TRAIN))
+    declared = customers.join(inputs.declared_types(spark, data_dir), "customer_id")
+    marked = declared.withColumn("split", F.lit(TRAIN))
+    data = TrainingSet.of(marked, "customer_id", BEHAVIORAL_FEATURES, LABEL)
     try:
-        _train(Logistic(), "logistic", TrainingSet.of(declared, "customer_id", BEHAVIORAL_FEATURES, LABEL), workspace)
+        _train(Logistic(), "logistic", data, workspace)
     except NotEnoughDataError as error:
         log.warning("no classifier was trained: %s", error)
-        return small_table(spark, [], "customer_id bigint, predicted_type string, confidence double")
-    return apply_saved_classifier(customers, "customer_id", workspace.model_path("logistic"), workspace)
+        return small_table(spark, [], _VERDICTS_SCHEMA)
+    saved = workspace.model_path("logistic")
+    return apply_saved_classifier(customers, "customer_id", saved, workspace)
 
 
-def apply_saved_classifier(homes: DataFrame, id_col: str, model_path: str, workspace: Workspace) -> DataFrame:
+def apply_saved_classifier(
+    homes: DataFrame, id_col: str, model_path: str, workspace: Workspace
+) -> DataFrame:
     """Each home's predicted type and confidence, from a saved classifier alone."""
     scored = load_model(workspace.spark, model_path).transform(homes)
     verdicts = scored.select(id_col, F.col("y_pred").alias("predicted_type"), "confidence")
-    workspace.report("predicted_types", count_by(verdicts.dropna(subset="predicted_type"), "predicted_type"))
+    decided = verdicts.dropna(subset="predicted_type")
+    workspace.report("predicted_types", count_by(decided, "predicted_type"))
     return verdicts
 
 
-def label_then_classify(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def label_then_classify(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
     """Label homes by clustering, then train a classifier on those labels and score every home."""
     workspace = Workspace.open(spark, output_dir)
     labelled = label_customers(features.behavioral_features(spark, data_dir), workspace)
@@ -182,13 +213,17 @@ def label_then_classify(spark: SparkSession, data_dir: str, *, output_dir: str |
     data = TrainingSet.of(marked, "customer_id", BEHAVIORAL_FEATURES, "label")
     classifier = _train(Logistic(), "logistic", data, workspace)
     workspace.report("test_scores", _test_scores(classifier, data))
-    scored = classifier.transform(labelled).join(marked.select("customer_id", "split"), "customer_id", "left")
-    return scored.fillna({"split": "unused"}).select("customer_id", "label", "split", "y_pred", "prob_rs")
+    homes = labelled.join(marked.select("customer_id", "split"), "customer_id", "left")
+    scored = classifier.transform(homes.fillna({"split": "unused"}))
+    return scored.select("customer_id", "label", "split", "y_pred", "prob_rs")
 
 
-def score_residences(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def score_residences(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
     """Score every complete sample with each stored scorecard."""
-    cards = scorecards.usable_scorecards(read_table(spark, data_dir, "scorecards"), len(SAMPLE_FEATURES))
+    stored = read_table(spark, data_dir, "scorecards")
+    cards = scorecards.usable_scorecards(stored, len(SAMPLE_FEATURES))
     verdicts = scorecards.score(inputs.samples(spark, data_dir), cards, ID, SAMPLE_FEATURES)
     counts = verdicts.groupBy("model_name", "predicted_type").count()
     Workspace.open(spark, output_dir).report_table("predicted_types", counts)

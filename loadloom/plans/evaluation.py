@@ -1,7 +1,6 @@
 """Scoring what outside classifiers predicted and what outside models forecast."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from loadloom.errors import NotEnoughDataError
 from loadloom.operators import class_metrics, comparison, forecast_errors, profiling
@@ -85,28 +84,39 @@ def metric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def best_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick for every customer the best forecasting model under each error measure."""
-    return comparison.best_models(forecast_metrics(spark, data_dir), ["customer_id"], FORECAST_METRICS)
+    scores = forecast_metrics(spark, data_dir)
+    return comparison.best_models(scores, ["customer_id"], FORECAST_METRICS)
 
 
-def model_comparison(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def model_comparison(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
     """Enter all classifiers and forecasters in the stored comparison, replacing earlier entries."""
-    predictions, forecasts = _predictions(spark, data_dir), read_table(spark, data_dir, "issued_forecasts")
-    pairs = forecast_errors.pair_with_readings(forecast_errors.latest_issues(forecasts), inputs.readings(spark, data_dir))
-
-    def of_every_model(log: DataFrame, scores: DataFrame, count: str) -> DataFrame:
-        named = log.select("model_name").distinct().join(scores, "model_name", "left")
-        return named.withColumn("n_scored", F.coalesce(count, F.lit(0)))
-
+    predictions = _predictions(spark, data_dir)
+    forecasts = read_table(spark, data_dir, "issued_forecasts")
+    latest = forecast_errors.latest_issues(forecasts)
+    pairs = forecast_errors.pair_with_hours(
+        latest, forecast_errors.awaited_hours(forecasts, inputs.readings(spark, data_dir))
+    )
+    scores = class_metrics.weighted_metrics(predictions).withColumnRenamed("n_rows", "n_scored")
+    errors = forecast_errors.error_metrics(pairs, ["model_name"])
     families = {
-        "classification": of_every_model(predictions, class_metrics.weighted_metrics(predictions), "n_rows"),
-        "forecasting": of_every_model(forecasts, forecast_errors.error_metrics(pairs, ["model_name"]), "n_pairs"),
+        "classification": _of_every_model(predictions, scores),
+        "forecasting": _of_every_model(forecasts, errors.withColumnRenamed("n_pairs", "n_scored")),
     }
     return record_results(comparison.stack(families, "family"), Workspace.open(spark, output_dir))
 
 
+def _of_every_model(log: DataFrame, scores: DataFrame) -> DataFrame:
+    """A model that is in the log but could not be scored keeps its row."""
+    named = log.select("model_name").distinct().join(scores, "model_name", "left")
+    return named.fillna({"n_scored": 0})
+
+
 def record_results(results: DataFrame, workspace: Workspace) -> DataFrame:
     """Upsert results by family and model name, and return the whole comparison."""
-    table = KeyedTable(workspace.spark, workspace.path("comparison"), _COMPARISON_SCHEMA, ["family", "model_name"])
+    keys = ["family", "model_name"]
+    table = KeyedTable(workspace.spark, workspace.path("comparison"), _COMPARISON_SCHEMA, keys)
     table.upsert(results, (table.last_batch() or 0) + 1)
     stored = table.read()
     if stored.isEmpty():

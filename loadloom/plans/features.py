@@ -16,12 +16,15 @@ def daily_energy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _behavior(spark: SparkSession, data_dir: str) -> DataFrame:
-    return behavior.behavioral_features(inputs.readings(spark, data_dir), tie_break=inputs.TIE_BREAK)
+    readings = inputs.readings(spark, data_dir)
+    return behavior.behavioral_features(readings, tie_break=inputs.TIE_BREAK)
 
 
 def periodic_amplitude(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the strength of each customer's daily and weekly rhythm."""
-    return _behavior(spark, data_dir).select("customer_id", "n_readings", "fft_daily_amp", "fft_weekly_amp")
+    return _behavior(spark, data_dir).select(
+        "customer_id", "n_readings", "fft_daily_amp", "fft_weekly_amp"
+    )
 
 
 def behavioral_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,13 +57,17 @@ def segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return behavior.segment_summary(behavior.with_declared_segment(customers, known), "segment")
 
 
-def merge_reading_corrections(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def merge_reading_corrections(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
     """Bring the stored table of current readings up to date with all that has arrived."""
     job = CurrentReadings(Workspace.open(spark, output_dir))
     return job.catch_up(read_table(spark, data_dir, "meter_readings"))
 
 
-def refresh_behavioral_features(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def refresh_behavioral_features(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
     """Bring the stored customer features up to date with late and corrected readings."""
     job = CurrentFeatures(Workspace.open(spark, output_dir))
     return job.catch_up(read_table(spark, data_dir, "meter_readings"))

@@ -1,4 +1,4 @@
-"""Forecasts for whole fleets of series. Every job stores its model table and lists what it skipped."""
+"""Forecasts for fleets of series. Every job stores its model table and lists what it skipped."""
 
 from collections.abc import Sequence
 from functools import partial, reduce
@@ -66,19 +66,24 @@ def _with_single_terms(models: DataFrame) -> DataFrame:
 def linear_fit(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Fit for every customer a linear model of the next hour; lag 0 holds the intercept."""
     forecaster = Linear()
-    models = _fit_meters(Workspace.open(spark, output_dir), data_dir, forecaster).where(fleet.is_fitted())
+    workspace = Workspace.open(spark, output_dir)
+    models = _fit_meters(workspace, data_dir, forecaster).where(fleet.is_fitted())
     weights = F.posexplode(F.array_prepend("weights", F.col("intercept"))).alias("lag", "weight")
     n_windows = (F.col("n_values") - forecaster.lookback).alias("n_windows")
     return models.select("*", weights).select("customer_id", "lag", n_windows, "weight")
 
 
-def forecast_linear(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def forecast_linear(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
     """Forecast every customer's next 24 hours with their own linear model."""
     rows = _forecast_meters(Workspace.open(spark, output_dir), data_dir, Linear())
     return rows.select("customer_id", *_FORECAST)
 
 
-def forecast_polynomial(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def forecast_polynomial(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
     """Forecast every long series with a quadratic model of its last twelve values."""
     rows = _forecast_loads(Workspace.open(spark, output_dir), data_dir, QUADRATIC)
     return rows.select("series_id", *_FORECAST)
@@ -86,22 +91,28 @@ def forecast_polynomial(spark: SparkSession, data_dir: str, *, output_dir: str |
 
 def pooled_lag_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit one linear model for the whole fleet that predicts a reading from three earlier ones."""
-    figures = ["intercept", *(f"weight_{lag}" for lag in LAGS), "rmse", "r2"]
+    weights = ", ".join(f"weight_{lag} double" for lag in LAGS)
+    schema = f"n_rows bigint, intercept double, {weights}, rmse double, r2 double"
+    lagged = lag_features(spark, data_dir)
     try:
-        model = PooledRegression.fit(lag_features(spark, data_dir), [f"lag_{lag}" for lag in LAGS], "power_kw")
-        row = (model.n_rows, model.intercept, *model.weights, model.rmse, model.r2)
+        model = PooledRegression.fit(lagged, [f"lag_{lag}" for lag in LAGS], "power_kw")
     except NotEnoughDataError:
-        row = (0, *[None] * len(figures))
-    return small_table(spark, [row], ", ".join(["n_rows bigint", *(f"{name} double" for name in figures)]))
+        return small_table(spark, [{"n_rows": 0}], schema)
+    figures = (model.n_rows, model.intercept, *model.weights, model.rmse, model.r2)
+    return small_table(spark, [figures], schema)
 
 
 def arima_fit(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Fit ARIMA(1,1,1) to every customer and report its parameters and information criteria."""
     models = _with_single_terms(_fit_meters(Workspace.open(spark, output_dir), data_dir, Arima()))
-    return models.select("customer_id", "n_values", "status", "ar", "ma", "sigma2", "log_likelihood", "aic", "bic")
+    return models.select(
+        "customer_id", "n_values", "status", "ar", "ma", "sigma2", "log_likelihood", "aic", "bic"
+    )
 
 
-def forecast_arima(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def forecast_arima(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
     """Forecast every customer's next 24 hours with ARIMA(1,1,1), with 95% intervals."""
     workspace = Workspace.open(spark, output_dir)
     rows = _with_single_terms(_forecast_meters(workspace, data_dir, Arima()))
@@ -116,7 +127,9 @@ def arima_order_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     return select_orders(packed, "series_id", CANDIDATE_ORDERS)
 
 
-def forecast_seasonal(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def forecast_seasonal(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
     """Forecast every customer from a bending trend plus daily and weekly cycles."""
     rows = _forecast_meters(Workspace.open(spark, output_dir), data_dir, Seasonal())
     return rows.select("customer_id", *_FORECAST, *BOUNDS)
@@ -126,11 +139,15 @@ def forecast_seasonal_multiplicative(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
     """Forecast series whose daily and weekly swings grow with their level."""
-    rows = _forecast_loads(Workspace.open(spark, output_dir), data_dir, Seasonal(mode="multiplicative"))
+    rows = _forecast_loads(
+        Workspace.open(spark, output_dir), data_dir, Seasonal(mode="multiplicative")
+    )
     return rows.select("series_id", *_FORECAST, *BOUNDS, "trend", "season")
 
 
-def forecast_lstm(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def forecast_lstm(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
     """Train a recurrent network on each series and forecast its next 24 hours."""
     workspace = Workspace.open(spark, output_dir)
     forecasts = _forecast_loads(workspace, data_dir, Lstm()).select("series_id", *_FORECAST)
@@ -138,10 +155,15 @@ def forecast_lstm(spark: SparkSession, data_dir: str, *, output_dir: str | None
     return forecasts
 
 
-def forecast_uploaded_files(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def forecast_uploaded_files(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
     """Forecast the next 24 values of every upload, guessing which column holds the consumption."""
-    rows = forecast_uploads(read_table(spark, data_dir, "upload_files"), Workspace.open(spark, output_dir), Arima())
-    return _with_single_terms(rows).select("file_id", "step", "n_values", "last_value", "ar", "ma", "forecast")
+    files = read_table(spark, data_dir, "upload_files")
+    rows = forecast_uploads(files, Workspace.open(spark, output_dir), Arima())
+    return _with_single_terms(rows).select(
+        "file_id", "step", "n_values", "last_value", "ar", "ma", "forecast"
+    )
 
 
 def forecast_uploads(
@@ -155,14 +177,16 @@ def forecast_uploads(
     return rows
 
 
-def forecast_from_store(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def forecast_from_store(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
     """Fit and store three forecasters per meter, then forecast from the store by model name."""
     workspace = Workspace.open(spark, output_dir)
     packed = materialize(pack(inputs.meter_series(spark, data_dir), "customer_id"))
-    for_each(spark, STANDARD_FORECASTERS, lambda model: _fit(packed, "customer_id", model, workspace))
+    for_each(spark, STANDARD_FORECASTERS, partial(_fit, packed, "customer_id", workspace=workspace))
 
     store = forecaster_store(workspace)
-    by_name = (store.forecast(forecaster.name, history=packed) for forecaster in STANDARD_FORECASTERS)
+    by_name = (store.forecast(model.name, history=packed) for model in STANDARD_FORECASTERS)
     # The day-ahead table only shows the intervals of the seasonal model.
     shown = {bound: F.when(F.col("model_name") == Seasonal.name, F.col(bound)) for bound in BOUNDS}
     forecasts = reduce(DataFrame.unionByName, by_name).withColumns(shown)
@@ -170,12 +194,17 @@ def forecast_from_store(spark: SparkSession, data_dir: str, *, output_dir: str |
     return forecasts
 
 
-def forecast_backtest(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def forecast_backtest(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
     """Score the linear, ARIMA and seasonal forecasters on the last fifth of every series."""
-    return run_backtest(inputs.meter_series(spark, data_dir), "customer_id", Workspace.open(spark, output_dir))
+    series = inputs.meter_series(spark, data_dir)
+    return run_backtest(series, "customer_id", Workspace.open(spark, output_dir))
 
 
-def backtest_best_model(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def backtest_best_model(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
     """Pick for every customer the forecaster that did best in the backtest, under each measure."""
     scores = forecast_backtest(spark, data_dir, output_dir=output_dir)
     return best_models(scores, ["customer_id"], FORECAST_METRICS)
@@ -189,8 +218,12 @@ def run_backtest(
 ) -> DataFrame:
     """Fit and store each forecaster on the training part, and keep its forecasts of the rest."""
     held = materialize(backtest.hold_out(pack(series, key), key))
-    fitted = for_each(workspace.spark, forecasters, partial(forecaster_store(workspace).fit, held, key))
+    store = forecaster_store(workspace)
+    fitted = for_each(workspace.spark, forecasters, partial(store.fit, held, key))
     statuses = (models.select(key, "model_name", "status") for models in fitted.values())
-    pairs = (backtest.predict_held_out(held, key, models, forecaster) for forecaster, models in fitted.items())
+    pairs = (
+        backtest.predict_held_out(held, key, models, forecaster)
+        for forecaster, models in fitted.items()
+    )
     stored_pairs = workspace.write_table("held_out_forecasts", reduce(DataFrame.unionByName, pairs))
     return backtest.score(held, key, reduce(DataFrame.unionByName, statuses), stored_pairs)

@@ -11,7 +11,9 @@ from loadloom.sources import csv_files
 from loadloom.sources.workspace import Workspace
 
 
-def store_cleaned(lines: DataFrame, workspace: Workspace, *, must_keep_some: bool = False) -> DataFrame:
+def store_cleaned(
+    lines: DataFrame, workspace: Workspace, *, must_keep_some: bool = False
+) -> DataFrame:
     """Clean export lines in one pass that also quarantines the bad ones and counts both."""
     counts = Observation()
     outcomes = cleaning.sort_out(lines, "line_id").observe(counts, *cleaning.fault_counts())
@@ -22,7 +24,9 @@ def store_cleaned(lines: DataFrame, workspace: Workspace, *, must_keep_some: boo
     return cleaning.kept_readings(stored)
 
 
-def clean_meter_export(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def clean_meter_export(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
     """Turn the raw export into typed readings in UTC, setting unreadable lines aside."""
     return store_cleaned(inputs.export_lines(spark, data_dir), Workspace.open(spark, output_dir))
 
@@ -33,7 +37,9 @@ def export_cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.cleaning_report(parsed, "export_file")
 
 
-def export_readings_csv(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def export_readings_csv(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
     """Export the usable readings as CSV, and return what the files hold."""
     readings = inputs.readings(spark, data_dir).select("reading_id", *READING_COLUMNS)
     folder = Workspace.open(spark, output_dir).write_csv("readings", readings)
@@ -48,7 +54,9 @@ def resolve_upload_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_upload_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for every upload whether a strict load accepts it."""
     records = uploads.parse_records(inputs.upload_files(spark, data_dir), repair_dates=False)
-    return uploads.validate(records).select("file_id", "n_records", "bad_times", "bad_powers", "status")
+    return uploads.validate(records).select(
+        "file_id", "n_records", "bad_times", "bad_powers", "status"
+    )
 
 
 def load_consumption_files(
@@ -64,13 +72,17 @@ def load_uploads(files: DataFrame, workspace: Workspace, roles: Roles = Roles())
     records = uploads.parse_records(files, roles, repair_dates=False)
     verdicts = workspace.write_table("verdicts", uploads.validate(records))
     rejected = verdicts.where(F.col("status") != uploads.ACCEPTED)
-    workspace.report_table("rejected_files", rejected.select("file_id", "status", "bad_column", "bad_records"))
+    workspace.report_table(
+        "rejected_files", rejected.select("file_id", "status", "bad_column", "bad_records")
+    )
     readings = uploads.accepted_readings(records, verdicts)
     in_order = readings.orderBy("customer_id", "read_at", "file_id", "record_no")
     return workspace.write_table("readings", in_order).drop("header", "cells")
 
 
-def clean_upload_files(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def clean_upload_files(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
     """Leniently load all uploads, keeping every usable record of every file."""
     workspace = Workspace.open(spark, output_dir)
     records = uploads.parse_records(inputs.upload_files(spark, data_dir), repair_dates=True)

@@ -5,6 +5,7 @@ from loadloom.plans.inputs_sql import READINGS
 _CLOCK = r"(?:[01]\d|2[0-3]):[0-5]\d"
 _TIME = rf"^(\d{{4}}-\d\d-\d\d)(?:[T ]({_CLOCK})(?:(:[0-5]\d)(\.\d+)?)?(?:Z|([+-]{_CLOCK}))?)?$"
 _FIELD = r'(?:"(?:[^"]|"")*"?)?(?:[^,\r\n]|\r[^,\n])*'
+_RECORD = f"{_FIELD}(?:,{_FIELD})*"
 
 
 def _trim(text: str) -> str:
@@ -76,7 +77,7 @@ SELECT reading_id, customer_id, read_at, power_kw, energy_kwh FROM readings
 _UPLOADS = f"""
 texts AS (
     SELECT file_id, list_filter(
-        regexp_extract_all(regexp_replace(csv_text, '^' || chr(65279), ''), '{_FIELD}(?:,{_FIELD})*'),
+        regexp_extract_all(regexp_replace(csv_text, '^' || chr(65279), ''), '{_RECORD}'),
         lambda line: line <> ''
     ) AS lines
     FROM upload_files

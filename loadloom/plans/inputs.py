@@ -30,7 +30,8 @@ def readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "meter_export"), F.floor(F.col("line_id") / _RUN_OF_LINES))
+    lines = read_table(spark, data_dir, "meter_export")
+    return spread(lines, F.floor(F.col("line_id") / _RUN_OF_LINES))
 
 
 def upload_files(spark: SparkSession, data_dir: str) -> DataFrame:

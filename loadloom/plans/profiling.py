@@ -66,7 +66,9 @@ def similarity_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similarity_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the hours of the day at which each artificial set departs from the real power."""
-    real, trials = (side.withColumn("hour_of_day", F.hour("read_at")) for side in _sides(spark, data_dir))
+    real, trials = (
+        side.withColumn("hour_of_day", F.hour("read_at")) for side in _sides(spark, data_dir)
+    )
     return similarity.distances(real, trials, ["hour_of_day"])
 
 

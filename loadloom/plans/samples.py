@@ -28,10 +28,14 @@ def read_samples_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def class_distribution(samples: DataFrame) -> DataFrame:
-    return feature_table.class_distribution(samples, SAMPLE_FEATURES, label_col=LABEL, time_col=TIME)
+    return feature_table.class_distribution(
+        samples, SAMPLE_FEATURES, label_col=LABEL, time_col=TIME
+    )
 
 
-def load_labeled_samples(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def load_labeled_samples(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
     """Hand the samples over as CSV, and report the class distribution that the files hold."""
     folder = Workspace.open(spark, output_dir).write_csv("samples", inputs.samples(spark, data_dir))
     return class_distribution(read_samples_csv(spark, folder))
@@ -42,7 +46,9 @@ def check_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return feature_table.check_features(inputs.samples(spark, data_dir), SAMPLE_FEATURES)
 
 
-def encode_feature_matrix(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def encode_feature_matrix(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
     """Turn the samples into feature vectors and numbered labels, keeping the means to decode."""
     workspace, samples = Workspace.open(spark, output_dir), inputs.samples(spark, data_dir)
     features = feature_table.feature_names(samples, id_col=ID, label_col=LABEL)
@@ -60,13 +66,17 @@ def _keep(samples: DataFrame, passes: Column, workspace: Workspace) -> DataFrame
 def outliers_iqr(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Drop samples with any feature beyond its interquartile fences."""
     samples = inputs.samples(spark, data_dir)
-    return _keep(samples, outliers.within_fences(samples, SAMPLE_FEATURES), Workspace.open(spark, output_dir))
+    passes = outliers.within_fences(samples, SAMPLE_FEATURES)
+    return _keep(samples, passes, Workspace.open(spark, output_dir))
 
 
-def outliers_zscore(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def outliers_zscore(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
     """Drop samples with any feature three or more deviations from its mean."""
     samples = inputs.samples(spark, data_dir)
-    return _keep(samples, outliers.within_deviations(samples, SAMPLE_FEATURES), Workspace.open(spark, output_dir))
+    passes = outliers.within_deviations(samples, SAMPLE_FEATURES)
+    return _keep(samples, passes, Workspace.open(spark, output_dir))
 
 
 def _scale_by_training(marked: DataFrame, method: str, workspace: Workspace) -> DataFrame:
@@ -81,7 +91,9 @@ def _scaled(spark: SparkSession, data_dir: str, method: str, output_dir: str | N
     return scaled.select(ID, "split", *SAMPLE_FEATURES)
 
 
-def scale_standard(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def scale_standard(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
     """Standardise all features by the means and deviations of the training split."""
     return _scaled(spark, data_dir, "standard", output_dir)
 
@@ -91,10 +103,13 @@ def scale_minmax(spark: SparkSession, data_dir: str, *, output_dir: str | None =
     return _scaled(spark, data_dir, "minmax", output_dir)
 
 
-def split_chronological(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def split_chronological(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
     """Number all samples by time and hold out the latest fifth."""
     workspace, samples = Workspace.open(spark, output_dir), inputs.samples(spark, data_dir)
-    marked = workspace.write_table("splits", splits.number_by_time(samples.select(ID, TIME, LABEL), TIME, ID))
+    numbered = splits.number_by_time(samples.select(ID, TIME, LABEL), TIME, ID)
+    marked = workspace.write_table("splits", numbered)
     workspace.report("split_sizes", count_by(marked, "split"))
     return marked
 
@@ -104,16 +119,23 @@ def split_random(spark: SparkSession, data_dir: str) -> DataFrame:
     return splits.split_at_random(inputs.samples(spark, data_dir).select(ID, LABEL), ID)
 
 
-def balance_classes(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def balance_classes(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
     """Sample the larger residence class down to the size of the smaller one."""
     workspace = Workspace.open(spark, output_dir)
-    labelled = feature_table.labelled_rows(inputs.samples(spark, data_dir), LABEL).select(ID, TIME, LABEL)
+    samples = inputs.samples(spark, data_dir).select(ID, TIME, LABEL)
+    labelled = feature_table.labelled_rows(samples, LABEL)
     balanced = workspace.write_table("balanced", splits.balance_classes(labelled, LABEL, ID))
-    workspace.report("classes", {"before": count_by(labelled, LABEL), "after": count_by(balanced, LABEL)})
+    workspace.report(
+        "classes", {"before": count_by(labelled, LABEL), "after": count_by(balanced, LABEL)}
+    )
     return balanced
 
 
-def prepare_training_set(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def prepare_training_set(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
     """Make a model-ready table: remove outliers, balance, split by time and standardise."""
     workspace, samples = Workspace.open(spark, output_dir), inputs.samples(spark, data_dir)
     labelled = feature_table.labelled_rows(samples, LABEL)

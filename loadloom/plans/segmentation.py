@@ -17,7 +17,9 @@ from loadloom.sources.workspace import Workspace
 _POWER_COMPONENTS = 10
 
 
-def pca_projection(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def pca_projection(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
     """Map the complete samples on their two leading principal components."""
     samples = inputs.complete_samples(spark, data_dir)
     if len(samples.take(2)) < 2:
@@ -27,30 +29,30 @@ def pca_projection(spark: SparkSession, data_dir: str, *, output_dir: str | None
     return projection.transform(samples).select("sample_id", *projection.score_names)
 
 
-def _segment(
-    frame: DataFrame, id_col: str, names: tuple[str, ...], workspace: Workspace, **settings
-) -> DataFrame:
-    segmenter = Segmenter.fit(frame, id_col, names, **settings)
+def _keep(segmenter: Segmenter, workspace: Workspace) -> None:
     save_model(workspace.spark, segmenter, workspace.model_path("segmenter"))
     workspace.report("cluster_sizes", dict(enumerate(segmenter.clusters.sizes)))
-    return segmenter.transform(frame)
 
 
 def kmeans_segments(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, n_clusters: int = 3
 ) -> DataFrame:
     """Group the homes of the feature table into segments."""
-    samples, workspace = inputs.complete_samples(spark, data_dir), Workspace.open(spark, output_dir)
-    segmented = _segment(samples, "sample_id", SAMPLE_FEATURES, workspace, n_clusters=n_clusters)
-    return segmented.select("sample_id", "cluster", "distance")
+    samples = inputs.complete_samples(spark, data_dir)
+    segmenter = Segmenter.fit(samples, "sample_id", SAMPLE_FEATURES, n_clusters=n_clusters)
+    _keep(segmenter, Workspace.open(spark, output_dir))
+    return segmenter.transform(samples).select("sample_id", "cluster", "distance")
 
 
 def kmeans_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster the feature table with 2 to 10 segments, to help choose how many to use."""
-    return sweep_cluster_counts(inputs.complete_samples(spark, data_dir), "sample_id", SAMPLE_FEATURES)
+    samples = inputs.complete_samples(spark, data_dir)
+    return sweep_cluster_counts(samples, "sample_id", SAMPLE_FEATURES)
 
 
-def segment_customers(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def segment_customers(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
     """Segment the customers of the raw export by their use of power, with a map of them."""
     return segment_export(inputs.export_lines(spark, data_dir), Workspace.open(spark, output_dir))
 
@@ -59,18 +61,28 @@ def segment_export(lines: DataFrame, workspace: Workspace, *, n_clusters: int =
     """From export lines to published power features, segments and two map coordinates."""
     readings = store_cleaned(lines, workspace, must_keep_some=True)
     customers = materialize(power.consumption_features(readings))
-    settings = {"n_clusters": n_clusters, "n_components": _POWER_COMPONENTS}
-    segmented = _segment(customers, "customer_id", power.CONSUMPTION_FEATURES, workspace, **settings)
-    return workspace.publish("segments", segmented.select(*customers.columns, "cluster", "pca_1", "pca_2"))
+    segmenter = Segmenter.fit(
+        customers,
+        "customer_id",
+        power.CONSUMPTION_FEATURES,
+        n_clusters=n_clusters,
+        n_components=_POWER_COMPONENTS,
+    )
+    _keep(segmenter, workspace)
+    columns = [*customers.columns, "cluster", "pca_1", "pca_2"]
+    return workspace.publish("segments", segmenter.transform(customers).select(*columns))
 
 
-def label_customers(customers: DataFrame, workspace: Workspace, *, n_components: int = 2) -> DataFrame:
+def label_customers(
+    customers: DataFrame, workspace: Workspace, *, n_components: int = 2
+) -> DataFrame:
     """Label a table of behavioural features, keep the labeller and report on both labels."""
     customers = materialize(customers)
     labeller = ResidenceLabeller.fit(customers, n_components=n_components)
     save_model(workspace.spark, labeller, workspace.model_path("labeller"))
     labelled = labeller.transform(customers)
-    workspace.report("labels", [row.asDict() for row in behavior.segment_summary(labelled, "label").collect()])
+    labels = behavior.segment_summary(labelled, "label").collect()
+    workspace.report("labels", [label.asDict() for label in labels])
     return labelled
 
 
@@ -78,14 +90,18 @@ def label_export(lines: DataFrame, workspace: Workspace, *, n_components: int =
     """From export lines to published customers labelled as secondary or primary residences."""
     readings = store_cleaned(lines, workspace, must_keep_some=True)
     customers = behavior.behavioral_features(readings, tie_break=["line_id"]).drop("n_readings")
-    return workspace.publish("labelled_customers", label_customers(customers, workspace, n_components=n_components))
+    labelled = label_customers(customers, workspace, n_components=n_components)
+    return workspace.publish("labelled_customers", labelled)
 
 
-def residence_labels_3d(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def residence_labels_3d(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
     """Label all metered homes from three principal components, beside their declared type."""
     customers = features.behavioral_features(spark, data_dir)
     labelled = label_customers(customers, Workspace.open(spark, output_dir), n_components=3)
-    return labelled.join(read_table(spark, data_dir, "known_residences"), "customer_id", "left").select(
+    known = read_table(spark, data_dir, "known_residences")
+    return labelled.join(known, "customer_id", "left").select(
         "customer_id",
         "occupancy_rate",
         "pca_1",
@@ -97,9 +113,12 @@ def residence_labels_3d(spark: SparkSession, data_dir: str, *, output_dir: str |
     )
 
 
-def label_agreement(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def label_agreement(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
     """Score the labels that clustering finds against the types that customers declared."""
     customers = features.behavioral_features(spark, data_dir)
     labelled = label_customers(customers, Workspace.open(spark, output_dir))
     pairs = labelled.join(inputs.declared_types(spark, data_dir), "customer_id")
-    return classification_report(pairs.withColumnsRenamed({"residence_type": "y_true", "label": "y_pred"}), by=[])
+    pairs = pairs.withColumnsRenamed({"residence_type": "y_true", "label": "y_pred"})
+    return classification_report(pairs, by=[])

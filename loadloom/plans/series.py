@@ -12,12 +12,14 @@ _READING = ("reading_id", "read_at", "power_kw")
 
 def lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add to each reading the powers 1, 7 and 24 readings earlier."""
-    lagged = series.lag_features(inputs.placed_readings(spark, data_dir), *_PER_CUSTOMER, "power_kw")
+    readings = inputs.placed_readings(spark, data_dir)
+    lagged = series.lag_features(readings, *_PER_CUSTOMER, "power_kw")
     return lagged.select("customer_id", "seq", *_READING, *(f"lag_{lag}" for lag in series.LAGS))
 
 
 def _filled(spark: SparkSession, data_dir: str, method: str) -> DataFrame:
-    filled = series.fill_missing(inputs.placed_readings(spark, data_dir), *_PER_CUSTOMER, "power_kw", method)
+    readings = inputs.placed_readings(spark, data_dir)
+    filled = series.fill_missing(readings, *_PER_CUSTOMER, "power_kw", method)
     return filled.select("customer_id", "seq", *_READING, "was_missing")
 
 

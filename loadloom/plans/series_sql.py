@@ -92,7 +92,8 @@ FROM neighbours
 
 MEAN_ABS_STEP = """
 WITH steps AS (
-    SELECT series_id, row_number() OVER in_time AS seq, abs(avg(y) - lag(avg(y)) OVER in_time) AS step
+    SELECT series_id, row_number() OVER in_time AS seq,
+           abs(avg(y) - lag(avg(y)) OVER in_time) AS step
     FROM load_series
     WHERE ds IS NOT NULL AND isfinite(y)
     GROUP BY series_id, ds

@@ -23,18 +23,24 @@ def learn_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return synthesis.learn_profiles(inputs.readings(spark, data_dir), known)
 
 
-def synthesize_from_presets(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def synthesize_from_presets(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
     """Write a stand-in day for every declared home from the preset of its residence type."""
-    return publish_preset_days(inputs.declared_types(spark, data_dir), Workspace.open(spark, output_dir))
+    homes = inputs.declared_types(spark, data_dir)
+    return publish_preset_days(homes, Workspace.open(spark, output_dir))
 
 
-def synthesize_mixed_fleet(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def synthesize_mixed_fleet(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
     """Write a preset day for as many new homes as are declared, in the same mix of types.
 
     Unlike `synthesize_from_presets`, the table reveals neither an id nor the type of any real home.
     """
     is_secondary = (F.col("residence_type") == SECONDARY).cast("double")
-    n_homes, share = inputs.declared_types(spark, data_dir).agg(F.count("*"), F.avg(is_secondary)).first()
+    declared = inputs.declared_types(spark, data_dir)
+    n_homes, share = declared.agg(F.count("*"), F.avg(is_secondary)).first()
     homes = synthesis.new_homes(spark, n_homes, secondary_share=share or 0.0)
     return publish_preset_days(homes, Workspace.open(spark, output_dir))
 
@@ -52,12 +58,16 @@ def publish_preset_days(homes: DataFrame, workspace: Workspace) -> DataFrame:
     return days
 
 
-def synthesize_calibrated(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def synthesize_calibrated(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
     """Write synthetic days with the mean and spread of the raw export, and compare the two."""
     return imitate_export(inputs.export_lines(spark, data_dir), Workspace.open(spark, output_dir))
 
 
-def imitate_export(lines: DataFrame, workspace: Workspace, *, n_homes: int | None = None) -> DataFrame:
+def imitate_export(
+    lines: DataFrame, workspace: Workspace, *, n_homes: int | None = None
+) -> DataFrame:
     """From export lines to calibrated synthetic days, by default one for each real customer."""
     real = store_cleaned(lines, workspace, must_keep_some=True).drop("line_id")
     profile, n_homes, _ = concurrently(
@@ -80,17 +90,22 @@ def _compare(real: DataFrame, trial: DataFrame, workspace: Workspace) -> None:
         lambda: report("similarity", similarity.similarity_report(real, trial)),
         lambda: report("summary", profiling.distribution_summary(both, "source")),
         lambda: report("hourly_curves", profiling.load_curve(both, "source")),
-        lambda: report("histograms", profiling.shared_histogram(both, "source", "power_kw", POWER_BINS)),
+        lambda: report(
+            "histograms", profiling.shared_histogram(both, "source", "power_kw", POWER_BINS)
+        ),
     )
 
 
-def synthesize_vae(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def synthesize_vae(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
     """Learn day profiles with an autoencoder and write as many new days as there are real ones."""
     workspace, real = Workspace.open(spark, output_dir), inputs.readings(spark, data_dir)
     profiles = materialize(power.day_profiles(real).drop("n_readings"))
     generator = Autoencoder().fit(profiles)
     save_model(spark, generator, workspace.model_path("day_generator"))
-    days = workspace.publish(_SYNTHETIC, generator.generate(synthesis.new_homes(spark, profiles.count())))
+    homes = synthesis.new_homes(spark, profiles.count())
+    days = workspace.publish(_SYNTHETIC, generator.generate(homes))
     trial = days.withColumn("set_name", F.lit("autoencoder"))
     workspace.report_table("similarity", similarity.similarity_report(real, trial))
     return days

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from loadloom.forecasting.fleet import OK
 from loadloom.forecasting.store import STANDARD_FORECASTERS
 from loadloom.operators import quantiles
-from loadloom.operators.class_metrics import CLASSIFICATION_METRICS
 from loadloom.operators.feature_table import feature_names
 from loadloom.operators.forecast_errors import FORECAST_METRICS
 from loadloom.plans.classification import compare_classifiers
@@ -18,11 +17,10 @@ from loadloom.plans.samples import ID, LABEL
 from loadloom.session import concurrently, small_table
 from loadloom.sources.workspace import Workspace
 
-_METRICS = (*CLASSIFICATION_METRICS, *FORECAST_METRICS)
 _SUMMARY_SCHEMA = (
-    "family string, model_name string, trained boolean, n_test bigint, "
-    + "".join(f"{metric} double, " for metric in _METRICS)
-    + "error string"
+    "family string, model_name string, trained boolean, n_test bigint,"
+    " accuracy double, precision double, recall double, f1 double,"
+    " mae double, rmse double, mape double, r2 double, error string"
 )
 
 
@@ -45,10 +43,14 @@ def train_models(
         lambda: _compare_forecasters(series, series_key, workspace),
     )
     families = {"classification": classifiers, "forecasting": forecasters}
-    n_trained = {family: sum(model["trained"] for model in models.values()) for family, models in families.items()}
-    workspace.report("training", {"run_date": datetime.now(UTC).isoformat(), **families, "n_trained": n_trained})
+    n_trained = {
+        family: sum(model["trained"] for model in models.values())
+        for family, models in families.items()
+    }
+    run_date = datetime.now(UTC).isoformat()
+    workspace.report("training", {"run_date": run_date, **families, "n_trained": n_trained})
     rows = [
-        (family, name, model["trained"], model.get("n_test", 0), *map(model.get, _METRICS), model.get("error"))
+        {"family": family, "model_name": name, "n_test": 0, **model}
         for family, models in families.items()
         for name, model in models.items()
     ]
@@ -64,24 +66,28 @@ def _compare_classifiers(
     return compare_classifiers(samples, workspace, id_col=id_col, label_col=label_col, names=names)
 
 
-def _compare_forecasters(series: DataFrame, key: str, workspace: Workspace) -> dict[str, dict[str, Any]]:
+def _compare_forecasters(
+    series: DataFrame, key: str, workspace: Workspace
+) -> dict[str, dict[str, Any]]:
     """Per forecaster: its median errors over the series it could be fitted to."""
     scores = workspace.write_table("backtest_scores", run_backtest(series, key, workspace))
     fitted = scores.where(F.col("status") == OK)
     outcomes = {
         forecaster.name: {
             "trained": False,
-            "error": f"no series could be fitted; one needs {forecaster.min_values} training values",
+            "error": f"no series was fitted; one needs {forecaster.min_values} training values",
         }
         for forecaster in STANDARD_FORECASTERS
     }
-    for name, n_series, n_test in fitted.groupBy("model_name").agg(F.count("*"), F.sum("n_test")).collect():
+    sizes = fitted.groupBy("model_name").agg(F.count("*"), F.sum("n_test"))
+    for name, n_series, n_test in sizes.collect():
         path = forecaster_store(workspace).path(name)
         outcomes[name] = {"trained": True, "path": path, "n_series": n_series, "n_test": n_test}
 
     groups = ["model_name", "metric"]
     figures = fitted.unpivot("model_name", list(FORECAST_METRICS), "metric", "value").dropna()
     ranked = quantiles.rank(quantiles.tally(figures, groups, "value"), groups, "value").rows
-    for name, metric, median in ranked.groupBy(*groups).agg(quantiles.quantile("value", 0.5)).collect():
+    medians = ranked.groupBy(*groups).agg(quantiles.quantile("value", 0.5))
+    for name, metric, median in medians.collect():
         outcomes[name][metric] = median
     return outcomes

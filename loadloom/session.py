@@ -70,7 +70,7 @@ def spread(scan: DataFrame, by: Column | str) -> DataFrame:
 
 
 def concurrently[Result](spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
-    """Run independent steps side by side, so that one's short stages fill the other's idle cores."""
+    """Run independent steps side by side, so that each uses the cores the others leave idle."""
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]
@@ -84,8 +84,9 @@ def for_each[Item, Result](
     return dict(zip(steps, concurrently(spark, *steps.values()), strict=True))
 
 
-def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+def small_table(spark: SparkSession, rows: Iterable[Sequence | dict], schema: str) -> DataFrame:
     """A few fitted figures as a table. Through Arrow, Spark knows its size and runs no task."""
     declared = StructType.fromDDL(schema)
-    records = [dict(zip(declared.names, row, strict=True)) for row in rows]
+    names = declared.names
+    records = [row if isinstance(row, dict) else dict(zip(names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(declared)), declared)

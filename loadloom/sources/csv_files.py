@@ -8,9 +8,10 @@ from pyspark.sql.types import StructType
 
 from loadloom.errors import require_columns
 
-# Spark's defaults escape with a backslash, trim cells and cut times to milliseconds.
+# By default Spark ignores headers, escapes with a backslash, trims cells and drops microseconds.
 _DIALECT = {
     "header": True,
+    "enforceSchema": False,
     "escape": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
@@ -28,7 +29,7 @@ def read_csv_as_text(spark: SparkSession, paths: str | Sequence[str], **options)
 
     A file with another header fails the job instead of being read into the wrong columns.
     """
-    return spark.read.options(**{**_DIALECT, "enforceSchema": False, **options}).csv(paths)
+    return spark.read.options(**{**_DIALECT, **options}).csv(paths)
 
 
 def read_csv(
@@ -44,11 +45,13 @@ def read_csv(
     in_file_order = StructType(
         [declared[field.name] if field.name in declared.names else field for field in header.schema]
     )
-    reader = spark.read.options(**{**_DIALECT, "enforceSchema": False, "mode": "FAILFAST", **options})
+    reader = spark.read.options(**{**_DIALECT, "mode": "FAILFAST", **options})
     return reader.schema(in_file_order).csv(paths).select(*declared.names)
 
 
-def read_feature_csv(spark: SparkSession, paths: str | Sequence[str], *text_columns: str) -> DataFrame:
+def read_feature_csv(
+    spark: SparkSession, paths: str | Sequence[str], *text_columns: str
+) -> DataFrame:
     """A table whose features are not known ahead. The named id and label columns stay text."""
     inferred = read_csv_as_text(spark, paths, inferSchema=True, multiLine=True)
     require_columns(inferred, *text_columns)

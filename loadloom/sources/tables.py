@@ -4,7 +4,9 @@ Times are UTC without a zone and power is in kW.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from loadloom.errors import require_columns
 from loadloom.sources.filesystem import join_path
 
 SAMPLE_FEATURES = tuple(f"feature_{number}" for number in range(1, 11))
@@ -51,7 +53,10 @@ SCHEMAS = {
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS[name]).parquet(join_path(data_dir, f"{name}.parquet"))
+    """The named table. A column that it lacks fails the job, rather than being read as null."""
+    table = spark.read.parquet(join_path(data_dir, f"{name}.parquet"))
+    require_columns(table, *StructType.fromDDL(SCHEMAS[name]).names)
+    return table
 
 
 def read_arrivals(

@@ -37,7 +37,9 @@ class Workspace:
     def model_path(self, name: str) -> str:
         return self.path("models", f"{name}.json")
 
-    def write_table(self, name: str, frame: DataFrame, *, partition_by: str | None = None) -> DataFrame:
+    def write_table(
+        self, name: str, frame: DataFrame, *, partition_by: str | None = None
+    ) -> DataFrame:
         """Store a Parquet table and return it as stored, cut off from its lineage."""
         frame.write.parquet(self.path(name), mode="overwrite", partitionBy=partition_by)
         return self.spark.read.schema(frame.schema).parquet(self.path(name))

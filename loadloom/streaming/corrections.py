@@ -76,11 +76,12 @@ class CurrentFeatures(CurrentReadings):
 
     def __init__(self, workspace: Workspace):
         super().__init__(workspace)
-        measures = ", ".join(f"{name} double" for name in BEHAVIORAL_FEATURES if name != "total_days")
+        day_count, *others = BEHAVIORAL_FEATURES
+        measures = ", ".join(f"{name} double" for name in others)
         self.features = KeyedTable(
             workspace.spark,
             workspace.path("behavioral_features"),
-            f"customer_id bigint, n_readings bigint, total_days bigint, {measures}",
+            f"customer_id bigint, n_readings bigint, {day_count} bigint, {measures}",
             keys=["customer_id"],
         )
 

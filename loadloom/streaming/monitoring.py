@@ -21,14 +21,17 @@ class ResidenceScorer(StreamJob):
 
     table = "training_samples"
 
-    def __init__(self, workspace: Workspace, cards: DataFrame, features: Sequence[str] = SAMPLE_FEATURES):
+    def __init__(
+        self, workspace: Workspace, cards: DataFrame, features: Sequence[str] = SAMPLE_FEATURES
+    ):
         super().__init__(workspace)
         self._cards = scorecards.usable_scorecards(cards, len(features))
         self._features = features
         self.predictions = AppendTable(
             workspace.spark,
             workspace.path("predictions"),
-            "model_name string, sample_id bigint, predicted_type string, prob_rs double, confidence double",
+            "model_name string, sample_id bigint, predicted_type string,"
+            " prob_rs double, confidence double",
         )
         self._tallies = AppendTable(
             workspace.spark,
@@ -52,7 +55,10 @@ class ResidenceScorer(StreamJob):
         return (
             self._tallies.read()
             .groupBy("model_name", "predicted_type")
-            .agg(n_samples.alias("n_samples"), (F.sum("confidence") / n_samples).alias("mean_confidence"))
+            .agg(
+                n_samples.alias("n_samples"),
+                (F.sum("confidence") / n_samples).alias("mean_confidence"),
+            )
         )
 
 
@@ -77,7 +83,8 @@ class ForecastMonitor(StreamJob):
         self.errors = KeyedTable(
             workspace.spark,
             workspace.path("daily_errors"),
-            "model_name string, day date, n_pairs bigint, mean_residual double, mae double, rmse double",
+            "model_name string, day date, n_pairs bigint,"
+            " mean_residual double, mae double, rmse double",
             keys=["model_name", "day"],
         )
 

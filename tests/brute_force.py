@@ -23,21 +23,28 @@ def distances_to_means(points: np.ndarray, clusters: np.ndarray) -> np.ndarray:
 
 
 def inertia(points: np.ndarray, clusters: np.ndarray) -> float:
-    return sum(points[clusters == cluster].var(axis=0).sum() * (clusters == cluster).sum() for cluster in set(clusters))
+    return sum(
+        points[clusters == cluster].var(axis=0).sum() * (clusters == cluster).sum()
+        for cluster in set(clusters)
+    )
 
 
 def least_inertia(points: np.ndarray, k: int, n_starts: int = 10) -> float:
     rng, found = np.random.default_rng(0), []
     for _ in range(n_starts):
         centres = points[rng.choice(len(points), k, replace=False)]
-        clusters, before = np.linalg.norm(points[:, np.newaxis] - centres, axis=2).argmin(axis=1), None
+        clusters, before = (
+            np.linalg.norm(points[:, np.newaxis] - centres, axis=2).argmin(axis=1), None
+        )
         while not np.array_equal(clusters, before):
             clusters, before = distances_to_means(points, clusters).argmin(axis=1), clusters
         found.append(inertia(points, clusters))
     return min(found)
 
 
-def logistic_chances(values: np.ndarray, is_positive: np.ndarray, is_training: np.ndarray) -> np.ndarray:
+def logistic_chances(
+    values: np.ndarray, is_positive: np.ndarray, is_training: np.ndarray
+) -> np.ndarray:
     """By gradient descent, on features that are standardised by the training rows."""
     inputs = np.column_stack([standardize(values, values[is_training]), np.ones(len(values))])
     training, targets = inputs[is_training], is_positive[is_training]
@@ -56,7 +63,9 @@ def arma_covariance(ar: list[float], ma: list[float], sigma2: float, n: int) ->
     echo = np.zeros(n + 200_000)
     echo[: len(ma) + 1] = [1.0, *ma]
     for step in range(1, len(echo)):
-        echo[step] += sum(weight * echo[step - lag] for lag, weight in enumerate(ar, 1) if lag <= step)
+        echo[step] += sum(
+            weight * echo[step - lag] for lag, weight in enumerate(ar, 1) if lag <= step
+        )
         if step > n and abs(echo[step - 3 : step + 1]).max() < 1e-9:
             echo = echo[: step + 1]
             break
@@ -64,12 +73,18 @@ def arma_covariance(ar: list[float], ma: list[float], sigma2: float, n: int) ->
     return sigma2 * by_lag[abs(np.subtract.outer(np.arange(n), np.arange(n)))]
 
 
-def arma_log_likelihood(values: np.ndarray, ar: list[float], ma: list[float], sigma2: float) -> float:
+def arma_log_likelihood(
+    values: np.ndarray, ar: list[float], ma: list[float], sigma2: float
+) -> float:
     covariance = arma_covariance(ar, ma, sigma2, len(values))
-    return -0.5 * (np.linalg.slogdet(2 * np.pi * covariance)[1] + values @ np.linalg.solve(covariance, values))
+    return -0.5 * (
+        np.linalg.slogdet(2 * np.pi * covariance)[1] + values @ np.linalg.solve(covariance, values)
+    )
 
 
-def arma_expectation(values: np.ndarray, ar: list[float], ma: list[float], steps: int) -> np.ndarray:
+def arma_expectation(
+    values: np.ndarray, ar: list[float], ma: list[float], steps: int
+) -> np.ndarray:
     n = len(values)
     covariance = arma_covariance(ar, ma, 1.0, n + steps)
     return covariance[n:, :n] @ np.linalg.solve(covariance[:n, :n], values)

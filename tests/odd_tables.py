@@ -73,7 +73,9 @@ def write_odd_tables(data_dir: Path) -> Path:
         data_dir,
         meter_readings=meter_readings(rng),
         meter_export=meter_export(rng),
-        upload_files=[(number, "upload.csv", START, text) for number, text in enumerate(UPLOADS * 2)],
+        upload_files=[
+            (number, "upload.csv", START, text) for number, text in enumerate(UPLOADS * 2)
+        ],
         known_residences=[*enumerate(declared, 1), (999, "RS")],
         training_samples=training_samples(rng),
         load_series=_load_series(rng),
@@ -103,7 +105,10 @@ def meter_readings(rng: random.Random) -> list[tuple]:
         7: _half_hours(4),
         8: _half_hours(120),
         9: _half_hours(96, START + timedelta(days=1)),
-        10: [time + timedelta(microseconds=rng.randrange(10**8)) for time in rng.sample(_half_hours(400), 90)],
+        10: [
+            time + timedelta(microseconds=rng.randrange(10**8))
+            for time in rng.sample(_half_hours(400), 90)
+        ],
         11: [START] * 30,
         12: _half_hours(60, datetime(1969, 12, 31)),
         None: _half_hours(10),
@@ -120,9 +125,15 @@ def meter_readings(rng: random.Random) -> list[tuple]:
     rows += [(HOT_CUSTOMER, time, None) for time in _half_hours(200, START + timedelta(days=4))]
     rows += [(HOT_CUSTOMER, START + timedelta(days=9), 5.0)]
     rng.shuffle(rows)
-    messages = [(number, *row, START + timedelta(days=rng.randrange(20))) for number, row in enumerate(rows)]
+    messages = [
+        (number, *row, START + timedelta(days=rng.randrange(20))) for number, row in enumerate(rows)
+    ]
     flood = (len(rows), HOT_CUSTOMER, START + 9 * HALF_HOUR, 1.1, START)
-    return messages + rng.sample([row for row in messages if row[1] in (HOT_CUSTOMER, 9)], 40) + [flood] * 300
+    return (
+        messages
+        + rng.sample([row for row in messages if row[1] in (HOT_CUSTOMER, 9)], 40)
+        + [flood] * 300
+    )
 
 
 def meter_export(rng: random.Random) -> list[tuple]:
@@ -141,7 +152,9 @@ def training_samples(rng: random.Random) -> list[tuple]:
         values += [float(rng.randrange(5)), 5e4 + rng.gauss(0, 1), 0.1]
         values[0] *= 30 if rng.random() < 0.03 else 1
         time = None if rng.random() < 0.3 else START + timedelta(hours=rng.randrange(45, 55))
-        label = rng.choice(["RP"] * 6 + ["RS"] * 3 + ["rs", " RP", "", None, "é", "😀", "ａ", 'a,"b"\nc'])
+        label = rng.choice(
+            ["RP"] * 6 + ["RS"] * 3 + ["rs", " RP", "", None, "é", "😀", "ａ", 'a,"b"\nc']
+        )
         return (number, time, *(_spoil(rng, value, 0.01) for value in values), label)
 
     return [sample(number) for number in rng.sample(range(-50, 500), 243)]
@@ -159,7 +172,12 @@ def _load_series(rng: random.Random) -> list[tuple]:
 def _class_predictions(rng: random.Random) -> list[tuple]:
     def log(model: str, n: int, truths: list, guesses: list, digits: int) -> list[tuple]:
         return [
-            (model, rng.choice(truths), rng.choice(guesses), _spoil(rng, round(rng.random(), digits)))
+            (
+                model,
+                rng.choice(truths),
+                rng.choice(guesses),
+                _spoil(rng, round(rng.random(), digits)),
+            )
             for _ in range(n)
         ]
 
@@ -173,11 +191,19 @@ def _class_predictions(rng: random.Random) -> list[tuple]:
 
 def issued_forecasts(rng: random.Random) -> list[tuple]:
     rows = [
-        (customer, model, START + timedelta(hours=issue), START + timedelta(hours=issue + step, minutes=late), value)
+        (
+            customer,
+            model,
+            START + timedelta(hours=issue),
+            START + timedelta(hours=issue + step, minutes=late),
+            value,
+        )
         for customer in (HOT_CUSTOMER, 8, 10, 13, 14, 15, 999)
         for issue, late in ((0, 0), (12, 20), (40, 0))
         for step in range(20)
-        for value, models in ((_spoil(rng, rng.uniform(-1, 3)), ("copy", "Copy")), (0.25, ("flat",)))
+        for value, models in (
+            (_spoil(rng, rng.uniform(-1, 3)), ("copy", "Copy")), (0.25, ("flat",))
+        )
         for model in models
     ]
     rows += [(5, "once", START, START, 1.0), (5, "never", START, START, None)]

@@ -23,7 +23,10 @@ def home_readings(n_homes: int, n_days: int = 7) -> list[tuple]:
         power = rng.uniform(0.8, 1.2) * (0.3 + peaks + rng.uniform(0, 0.1, len(hours)))
         if residence_type(customer) == "RS":
             power = np.where(hours // 24 % 7 < 5, 0.015, power)
-        rows += [(customer, MONDAY + hour * HOUR, value) for hour, value in zip(hours, power, strict=True)]
+        rows += [
+            (customer, MONDAY + hour * HOUR, value)
+            for hour, value in zip(hours, power, strict=True)
+        ]
     rows += [(None, MONDAY, 1.0), (1, None, 1.0), (1, MONDAY, NAN)]
     return [(number, *row, MONDAY) for number, row in enumerate(rows)]
 
@@ -56,14 +59,18 @@ def samples(n: int) -> list[tuple]:
     values = values * 10.0 ** np.arange(-4, 6) + np.arange(10) * 1000
     values[:, 9] = 0.1
     values[::41, 2] = NAN
-    labels = [None if row % 37 == 0 else "RS" if blob == 0 else "RP" for row, blob in enumerate(blobs)]
+    labels = [
+        None if row % 37 == 0 else "RS" if blob == 0 else "RP" for row, blob in enumerate(blobs)
+    ]
     times = [None if row % 29 == 0 else MONDAY + int(rng.integers(200)) * HOUR for row in range(n)]
     return [(row, times[row], *values[row].tolist(), labels[row]) for row in range(n)]
 
 
 def daily_wave(n: int, seed: int, noise: float = 1.0) -> np.ndarray:
     hours = np.arange(n)
-    return 50 + 20 * np.sin(2 * np.pi * hours / 24) + np.random.default_rng(seed).normal(0, noise, n)
+    return (
+        50 + 20 * np.sin(2 * np.pi * hours / 24) + np.random.default_rng(seed).normal(0, noise, n)
+    )
 
 
 def arima_walk(n: int, ar: float, ma: float, seed: int) -> np.ndarray:
@@ -75,7 +82,11 @@ def arima_walk(n: int, ar: float, ma: float, seed: int) -> np.ndarray:
 
 
 def as_load_series(series: dict[int, np.ndarray]) -> list[tuple]:
-    rows = [(key, MONDAY + hour * HOUR, value) for key, values in series.items() for hour, value in enumerate(values)]
+    rows = [
+        (key, MONDAY + hour * HOUR, value)
+        for key, values in series.items()
+        for hour, value in enumerate(values)
+    ]
     return [*rows[::-1], (0, None, 1.0), (0, MONDAY, NAN)]
 
 

@@ -34,32 +34,46 @@ def data_dir(spark, tmp_path_factory) -> str:
 @pytest.fixture(scope="module")
 def training_set(spark, data_dir) -> TrainingSet:
     samples = labelled_rows(inputs.complete_samples(spark, data_dir), "residence_type")
-    return TrainingSet.of(splits.split_at_random(samples, "sample_id"), "sample_id", SAMPLE_FEATURES, "residence_type")
+    return TrainingSet.of(
+        splits.split_at_random(samples, "sample_id"), "sample_id", SAMPLE_FEATURES, "residence_type"
+    )
 
 
 @pytest.fixture(scope="module")
 def home_values(spark, data_dir) -> np.ndarray:
-    return to_pandas(features.behavioral_features(spark, data_dir))[list(BEHAVIORAL_FEATURES)].to_numpy()
+    return to_pandas(features.behavioral_features(spark, data_dir))[
+        list(BEHAVIORAL_FEATURES)
+    ].to_numpy()
 
 
 def accuracy_on_test(scores) -> float:
     return (scores.y_pred == scores.y_true)[scores.split == "test"].mean()
 
 
-def test_logistic_regression_reaches_the_optimum_of_its_training_rows(spark, data_dir, training_set, tmp_path):
+def test_logistic_regression_reaches_the_optimum_of_its_training_rows(
+    spark, data_dir, training_set, tmp_path
+):
     scores = to_pandas(classification.classify_logistic(spark, data_dir, output_dir=str(tmp_path)))
     samples = to_pandas(training_set.rows)
     by_time = samples.sort_values(["observed_at", "sample_id"]).index
     assert set(scores.index[scores.split == "train"]) == set(by_time[: len(by_time) * 4 // 5])
 
-    is_secondary, is_training = (scores.y_true == "RS").to_numpy(), (scores.split == "train").to_numpy()
-    expected = brute_force.logistic_chances(samples[list(SAMPLE_FEATURES)].to_numpy(), is_secondary, is_training)
+    is_secondary, is_training = (
+        (scores.y_true == "RS").to_numpy(), (scores.split == "train").to_numpy()
+    )
+    expected = brute_force.logistic_chances(
+        samples[list(SAMPLE_FEATURES)].to_numpy(), is_secondary, is_training
+    )
     np.testing.assert_allclose(scores.prob_rs, expected, atol=1e-7)
-    assert read_report(tmp_path, "test_scores")["accuracy"] == pytest.approx(accuracy_on_test(scores))
+    assert read_report(tmp_path, "test_scores")["accuracy"] == pytest.approx(
+        accuracy_on_test(scores)
+    )
 
 
 def test_an_mllib_estimator_plugs_in_and_agrees(spark, data_dir, training_set, tmp_path):
-    estimator = LogisticRegression(regParam=100 / training_set.size("train"), standardization=False, tol=1e-9)
+    estimator = LogisticRegression(
+        regParam=100 / training_set.size("train"), standardization=False, tol=1e-9
+    )
     samples = inputs.samples(spark, data_dir)
     theirs = Mllib(estimator, str(tmp_path / "model")).fit(training_set).transform(samples)
     ours = Logistic(c=0.01).fit(training_set).transform(samples)
@@ -74,7 +88,9 @@ def test_an_mllib_estimator_plugs_in_and_agrees(spark, data_dir, training_set, t
         (classification.classify_deep, 50, {"train", "validation", "test"}),
     ],
 )
-def test_a_network_learns_and_scores_the_same_when_reloaded(spark, data_dir, training_set, tmp_path, job, n_epochs, parts):
+def test_a_network_learns_and_scores_the_same_when_reloaded(
+    spark, data_dir, training_set, tmp_path, job, n_epochs, parts
+):
     result = job(spark, data_dir, output_dir=str(tmp_path))
     scores = to_pandas(result)
     assert set(scores.split) == parts
@@ -86,19 +102,28 @@ def test_a_network_learns_and_scores_the_same_when_reloaded(spark, data_dir, tra
     assert losses[-1]["training"] < losses[0]["training"] / 3
     assert (losses[-1]["validation"] is not None) == ("validation" in parts)
     saved = load_model(spark, str(tmp_path / "models" / "neural_network.json"))
-    assert_same_rows(saved.transform(training_set.rows).select("sample_id", "prob_rs"), result.select("sample_id", "prob_rs"))
+    assert_same_rows(
+        saved.transform(training_set.rows).select("sample_id", "prob_rs"),
+        result.select("sample_id", "prob_rs"),
+    )
 
 
 def test_a_network_depends_on_neither_layout_nor_test_rows(training_set):
     network = Network(schedule=Schedule(epochs=4))
-    reshuffled = TrainingSet.of(training_set.part("train").repartition(5), "sample_id", SAMPLE_FEATURES, "residence_type")
-    np.testing.assert_allclose(network.fit(training_set).weights, network.fit(reshuffled).weights, atol=1e-6)
+    reshuffled = TrainingSet.of(
+        training_set.part("train").repartition(5), "sample_id", SAMPLE_FEATURES, "residence_type"
+    )
+    np.testing.assert_allclose(
+        network.fit(training_set).weights, network.fit(reshuffled).weights, atol=1e-6
+    )
 
 
 def test_the_gradient_through_dropout_is_that_of_the_loss():
     rng = np.random.default_rng(0)
     objective = CrossEntropy(Dense([3, 6, 5, 4, 2], dropout=0.3))
-    weights, rows = objective.initial_weights(rng), np.column_stack([rng.normal(size=(9, 3)), np.arange(9) % 2])
+    weights, rows = (
+        objective.initial_weights(rng), np.column_stack([rng.normal(size=(9, 3)), np.arange(9) % 2])
+    )
 
     def evaluate(weights):
         return objective.loss_and_gradient(weights, rows, np.random.default_rng(1))
@@ -120,7 +145,9 @@ def test_both_classifiers_are_tested_on_the_same_balanced_rows(spark, data_dir,
 
 def test_one_failing_model_does_not_stop_the_other(spark, data_dir, workspace):
     trainers = {"broken": Logistic(c=0.0), "logistic": Logistic()}
-    classification.compare_classifiers(inputs.samples(spark, data_dir), workspace, trainers=trainers)
+    classification.compare_classifiers(
+        inputs.samples(spark, data_dir), workspace, trainers=trainers
+    )
     report = read_report(workspace.root, "classifiers")
     assert "division by zero" in report["broken"]["error"]
     assert load_model(spark, report["logistic"]["path"]).scaler.features == list(SAMPLE_FEATURES)
@@ -135,8 +162,12 @@ def test_declared_homes_are_classified_by_their_power(spark, data_dir):
 
 
 def test_a_saved_classifier_labels_undeclared_homes_too(spark, data_dir, home_values, tmp_path):
-    homes = to_pandas(classification.score_with_saved_classifier(spark, data_dir, output_dir=str(tmp_path)))
-    assert list(homes.predicted_type) == [planted.residence_type(customer) for customer in range(45)]
+    homes = to_pandas(
+        classification.score_with_saved_classifier(spark, data_dir, output_dir=str(tmp_path))
+    )
+    assert list(homes.predicted_type) == [
+        planted.residence_type(customer) for customer in range(45)
+    ]
     chances = brute_force.logistic_chances(home_values, np.arange(45) % 3 == 0, np.arange(45) < 40)
     np.testing.assert_allclose(homes.confidence, np.maximum(chances, 1 - chances), atol=1e-9)
     assert read_report(tmp_path, "predicted_types") == {"RP": 30, "RS": 15}
@@ -146,7 +177,9 @@ def test_a_classifier_learns_the_labels_that_clustering_found(spark, data_dir, h
     homes = to_pandas(classification.label_then_classify(spark, data_dir))
     assert homes.split.value_counts().to_dict() == {"train": 24, "test": 6, "unused": 15}
     assert set(homes.label[homes.split == "unused"]) == {"RP"}
-    chances = brute_force.logistic_chances(home_values, (homes.label == "RS").to_numpy(), (homes.split == "train").to_numpy())
+    chances = brute_force.logistic_chances(
+        home_values, (homes.label == "RS").to_numpy(), (homes.split == "train").to_numpy()
+    )
     np.testing.assert_allclose(homes.prob_rs, chances, atol=1e-9)
 
 
@@ -157,7 +190,12 @@ def test_one_class_gives_no_rows(spark, tmp_path):
         "known_residences": [(1, "RP"), (2, "RP")],
     }
     one_class = str(write_tables(tmp_path, **tables))
-    for name in ("classify_deep", "classifier_comparison", "classify_customers", "score_with_saved_classifier"):
+    for name in (
+        "classify_deep",
+        "classifier_comparison",
+        "classify_customers",
+        "score_with_saved_classifier",
+    ):
         assert getattr(classification, name)(spark, one_class).isEmpty()
 
 

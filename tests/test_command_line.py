@@ -20,10 +20,24 @@ def test_from_a_raw_export_to_labels_models_and_verdicts(spark, tmp_path):
         csv.writer(export, delimiter=";").writerows([("id_pdl", "horodate", "valeur"), *lines])
     loads = {key: planted.daily_wave(60 + 100 * key, seed=key) for key in range(4)}
     data_dir = write_tables(tmp_path / "data", load_series=planted.as_load_series(loads))
-    labelled, by_customer = tmp_path / "labels" / "csv" / "labelled_customers", ("--id-col", "customer_id")
-
-    assert run("label", tmp_path / "export.csv", "--separator", ";", "--output", tmp_path / "labels") == 0
-    assert run("train", labelled, *by_customer, "--label-col", "label", "--data", data_dir, "--output", tmp_path) == 0
+    labelled, by_customer = (
+        tmp_path / "labels" / "csv" / "labelled_customers", ("--id-col", "customer_id")
+    )
+
+    assert run(
+        "label", tmp_path / "export.csv", "--separator", ";", "--output", tmp_path / "labels"
+    ) == 0
+    assert run(
+        "train",
+        labelled,
+        *by_customer,
+        "--label-col",
+        "label",
+        "--data",
+        data_dir,
+        "--output",
+        tmp_path,
+    ) == 0
     report = read_report(tmp_path, "training")
     assert report["n_trained"] == {"classification": 2, "forecasting": 3}
     assert report["classification"]["logistic"]["accuracy"] == 1.0
@@ -33,16 +47,27 @@ def test_from_a_raw_export_to_labels_models_and_verdicts(spark, tmp_path):
 
     model = report["classification"]["logistic"]["path"]
     assert run("score", labelled, *by_customer, "--model", model, "--output", tmp_path) == 0
-    verdicts = spark.read.parquet(str(tmp_path / "verdicts")).select("customer_id", "predicted_type")
-    assert dict(verdicts.collect()) == {f"{home:03}": planted.residence_type(home) for home in range(30)}
+    verdicts = spark.read.parquet(str(tmp_path / "verdicts")).select(
+        "customer_id", "predicted_type"
+    )
+    assert dict(verdicts.collect()) == {
+        f"{home:03}": planted.residence_type(home) for home in range(30)
+    }
 
 
 def test_training_says_why_a_model_could_not_be_fitted(spark, tmp_path, workspace):
     loads = planted.as_load_series({0: planted.daily_wave(40, seed=0)})
     data_dir = str(write_tables(tmp_path, training_samples=[], load_series=loads))
-    models = training.train_models(inputs.samples(spark, data_dir), inputs.load_series(spark, data_dir), workspace)
+    models = training.train_models(
+        inputs.samples(spark, data_dir), inputs.load_series(spark, data_dir), workspace
+    )
     for model in models.collect():
-        assert model.trained == (model.model_name == "linear") == (model.error is None) == (model.mae is not None)
+        assert (
+            model.trained
+            == (model.model_name == "linear")
+            == (model.error is None)
+            == (model.mae is not None)
+        )
         assert model.n_test == (8 if model.trained else 0)
 
 
@@ -53,7 +78,10 @@ def test_files_with_differing_headers_are_loaded_and_forecast(spark, tmp_path):
     assert run("load", tmp_path / "in", "--output", tmp_path) == 0
     assert spark.read.parquet(str(tmp_path / "readings")).count() == 61
     assert run("forecast", tmp_path / "in", "--steps", 3, "--output", tmp_path) == 0
-    assert [row.forecast for row in spark.read.csv(str(tmp_path / "csv" / "forecasts"), header=True).collect()] == ["2.0"] * 3
+    assert [
+        row.forecast
+        for row in spark.read.csv(str(tmp_path / "csv" / "forecasts"), header=True).collect()
+    ] == ["2.0"] * 3
 
 
 def test_a_ready_made_job_and_its_stream_agree(spark, tmp_path):
@@ -61,7 +89,10 @@ def test_a_ready_made_job_and_its_stream_agree(spark, tmp_path):
     write_rows(data_dir / "meter_readings.parquet", "meter_readings", planted.home_readings(2))
     assert run("run", "daily_energy", "--data", data_dir, "--output", tmp_path) == 0
     assert run("stream", "daily_energy", data_dir, "--output", tmp_path) == 0
-    batch, stream = (spark.read.parquet(str(tmp_path / name)) for name in ("results/daily_energy", "daily_energy/changes-0"))
+    batch, stream = (
+        spark.read.parquet(str(tmp_path / name))
+        for name in ("results/daily_energy", "daily_energy/changes-0")
+    )
     assert batch.count() == stream.count() == 14
 
 

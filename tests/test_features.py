@@ -27,22 +27,34 @@ def table(spark, *homes, step=timedelta(minutes=30)):
 def test_a_day_on_the_threshold_counts_as_empty(spark):
     readings = usable_readings(table(spark, [1.0, 3.0, 8.0], step=timedelta(days=1)))
     home = behavior.behavioral_features(readings).first()
-    assert (home.mean_daily_kwh, home.std_daily_kwh, home.occupancy_rate) == pytest.approx((2.0, 1.802776, 2 / 3))
+    assert (home.mean_daily_kwh, home.std_daily_kwh, home.occupancy_rate) == pytest.approx(
+        (2.0, 1.802776, 2 / 3)
+    )
 
 
 def test_a_daily_sine_has_its_amplitude_and_no_weekly_rhythm(spark):
-    home = behavior.behavioral_features(usable_readings(table(spark, 2 * DAILY_SINE + 1000))).first()
+    home = behavior.behavioral_features(
+        usable_readings(table(spark, 2 * DAILY_SINE + 1000))
+    ).first()
     assert (home.fft_daily_amp, home.fft_weekly_amp) == pytest.approx((0.5, 0.0), abs=1e-10)
 
 
 def test_rhythms_follow_the_reading_interval(spark):
-    readings = usable_readings(table(spark, DAILY_SINE[::2], step=timedelta(hours=1)), interval_hours=1.0)
-    assert behavior.behavioral_features(readings, interval_hours=1.0).first().fft_daily_amp == pytest.approx(0.5)
+    readings = usable_readings(
+        table(spark, DAILY_SINE[::2], step=timedelta(hours=1)), interval_hours=1.0
+    )
+    assert behavior.behavioral_features(
+        readings, interval_hours=1.0
+    ).first().fft_daily_amp == pytest.approx(0.5)
 
 
-def test_features_name_the_columns_they_lack(spark):
+def test_features_name_the_columns_they_lack(spark, tmp_path):
+    ids_only = spark.range(1).toDF("customer_id")
     with pytest.raises(MissingColumnsError, match="'read_at', 'power_kw'"):
-        usable_readings(spark.range(1).toDF("customer_id"))
+        usable_readings(ids_only)
+    ids_only.write.parquet(str(tmp_path / "meter_readings.parquet"))
+    with pytest.raises(MissingColumnsError, match="'read_at', 'power_kw'"):
+        features.behavioral_features(spark, str(tmp_path))
 
 
 def test_behavioral_features_take_one_shuffle_and_no_python(spark, data_root):
@@ -70,9 +82,15 @@ def test_the_distributed_transform_matches_numpy_at_any_length(spark, hot_keys):
 
 @pytest.mark.parametrize(
     ("method", "expected"),
-    [("interpolate", [1, 1, 2, 3, 4, 4]), ("forward", [1, 1, 1, 1, 4, 4]), ("backward", [1, 1, 4, 4, 4, 4])],
+    [
+        ("interpolate", [1, 1, 2, 3, 4, 4]),
+        ("forward", [1, 1, 1, 1, 4, 4]),
+        ("backward", [1, 1, 4, 4, 4, 4]),
+    ],
 )
 def test_gaps_are_filled_within_their_own_series(spark, method, expected):
     rows = table(spark, [None, 1.0, float("nan"), None, 4.0, None], [None, None])
     filled = series.fill_missing(rows, ["customer_id"], ["read_at"], "power_kw", method)
-    assert [row.power_kw for row in filled.orderBy("customer_id", "seq").collect()] == [*expected, None, None]
+    assert [row.power_kw for row in filled.orderBy("customer_id", "seq").collect()] == [
+        *expected, None, None
+    ]

@@ -19,7 +19,15 @@ from loadloom.session import small_table
 from loadloom.sources.tables import SCHEMAS
 from tests import brute_force, planted
 from tests.planted import HOUR, MONDAY
-from tests.support import assert_same_rows, csv_headers, plan_of, read_report, rows_of, to_pandas, write_tables
+from tests.support import (
+    assert_same_rows,
+    csv_headers,
+    plan_of,
+    read_report,
+    rows_of,
+    to_pandas,
+    write_tables,
+)
 
 WAVE, WALK, FLAT, BRIEF, TINY = range(5)
 SERIES = {
@@ -33,7 +41,10 @@ SERIES = {
 
 @pytest.fixture(scope="module")
 def data_dir(spark, tmp_path_factory) -> str:
-    tables = {"meter_readings": planted.as_meter_readings(SERIES), "load_series": planted.as_load_series(SERIES)}
+    tables = {
+        "meter_readings": planted.as_meter_readings(SERIES),
+        "load_series": planted.as_load_series(SERIES),
+    }
     return str(write_tables(tmp_path_factory.mktemp("planted"), **tables))
 
 
@@ -54,7 +65,11 @@ def forecasts(spark, forecaster, by_key, **options) -> dict:
 def least_squares_path(values: np.ndarray, lookback: int, degree: int = 1, steps: int = 24):
     def terms(window):
         sizes = range(1, degree + 1)
-        return [np.prod(term) for size in sizes for term in combinations_with_replacement(window[::-1], size)]
+        return [
+            np.prod(term)
+            for size in sizes
+            for term in combinations_with_replacement(window[::-1], size)
+        ]
 
     inputs = np.array([terms(values[end - lookback : end]) for end in range(lookback, len(values))])
     targets, path = values[lookback:], list(values)
@@ -68,7 +83,9 @@ def least_squares_path(values: np.ndarray, lookback: int, degree: int = 1, steps
 def test_linear_weights_are_the_smallest_that_fit_best(spark, data_dir, tmp_path):
     fits = by_series(forecasting.linear_fit(spark, data_dir, output_dir=str(tmp_path)), "lag")
     for key in (WAVE, WALK, BRIEF):
-        np.testing.assert_allclose(fits[key].weight, least_squares_path(SERIES[key], 24)[0], atol=1e-6)
+        np.testing.assert_allclose(
+            fits[key].weight, least_squares_path(SERIES[key], 24)[0], atol=1e-6
+        )
     assert list(fits[FLAT].weight) == [0.1] + [0.0] * 24
     (skipped,) = read_report(tmp_path, "skipped_by_linear")
     assert (skipped["customer_id"], skipped["status"]) == (TINY, "too_short")
@@ -87,7 +104,9 @@ def test_linear_forecasts_feed_themselves_without_python(spark, data_dir):
     assert "Python" not in plan_of(result)
     paths = by_series(result)
     for key in (WAVE, WALK, BRIEF):
-        np.testing.assert_allclose(paths[key].forecast, least_squares_path(SERIES[key], 24)[1], atol=1e-6)
+        np.testing.assert_allclose(
+            paths[key].forecast, least_squares_path(SERIES[key], 24)[1], atol=1e-6
+        )
     assert set(paths[FLAT].forecast) == {0.1}
     assert list(paths[BRIEF].forecast_at) == [MONDAY + hour * HOUR for hour in range(30, 54)]
 
@@ -95,11 +114,15 @@ def test_linear_forecasts_feed_themselves_without_python(spark, data_dir):
 def test_quadratic_forecasts_need_long_series(spark, data_dir):
     paths = by_series(forecasting.forecast_polynomial(spark, data_dir))
     assert paths.keys() == {WAVE, WALK, FLAT}
-    np.testing.assert_allclose(paths[WAVE].forecast, least_squares_path(SERIES[WAVE], 12, degree=2)[1], rtol=1e-6)
+    np.testing.assert_allclose(
+        paths[WAVE].forecast, least_squares_path(SERIES[WAVE], 12, degree=2)[1], rtol=1e-6
+    )
 
 
 def test_a_runaway_forecast_is_null_from_there_on(spark):
-    (path,) = forecasts(spark, Linear(lookback=1, limit=1e6), {0: 10.0 ** np.arange(4) * 2}, steps=5).values()
+    (path,) = forecasts(
+        spark, Linear(lookback=1, limit=1e6), {0: 10.0 ** np.arange(4) * 2}, steps=5
+    ).values()
     np.testing.assert_allclose(path.forecast, [2e4, 2e5, np.nan, np.nan, np.nan])
 
 
@@ -109,8 +132,12 @@ def test_the_pooled_regression_equals_least_squares(spark, data_dir, tmp_path):
     weights, (squares,), *_ = np.linalg.lstsq(inputs, rows.power_kw)
     mse = squares / len(rows)
     expected = (len(rows), *weights, mse**0.5, 1 - mse / rows.power_kw.var(ddof=0))
-    assert forecasting.pooled_lag_regression(spark, data_dir).first() == pytest.approx(expected, rel=1e-8)
-    nothing = forecasting.pooled_lag_regression(spark, str(write_tables(tmp_path, meter_readings=[])))
+    assert forecasting.pooled_lag_regression(spark, data_dir).first() == pytest.approx(
+        expected, rel=1e-8
+    )
+    nothing = forecasting.pooled_lag_regression(
+        spark, str(write_tables(tmp_path, meter_readings=[]))
+    )
     assert nothing.first() == (0, *[None] * 6)
 
 
@@ -123,16 +150,24 @@ def test_a_pooled_polynomial_shares_weight_between_equal_inputs(spark):
 
 def test_arima_reports_the_exact_likelihood_at_a_local_maximum(spark, data_dir):
     fits = {row.customer_id: row for row in forecasting.arima_fit(spark, data_dir).collect()}
-    assert [fits[key].status for key in SERIES] == ["ok", "ok", "constant", "too_short", "too_short"]
+    assert [fits[key].status for key in SERIES] == [
+        "ok", "ok", "constant", "too_short", "too_short"
+    ]
     assert fits[FLAT][3:] == fits[BRIEF][3:] == (None,) * 6
     at_truth = brute_force.arma_log_likelihood(np.diff(SERIES[WALK]), [0.6], [0.3], 1.0)
     assert fits[WALK].log_likelihood > at_truth
     for fit in (fits[WAVE], fits[WALK]):
         changes = np.diff(SERIES[fit.customer_id])
-        assert fit.log_likelihood == pytest.approx(brute_force.arma_log_likelihood(changes, [fit.ar], [fit.ma], fit.sigma2))
-        assert (fit.aic, fit.bic) == pytest.approx(np.array([6, 3 * np.log(len(changes))]) - 2 * fit.log_likelihood)
+        assert fit.log_likelihood == pytest.approx(
+            brute_force.arma_log_likelihood(changes, [fit.ar], [fit.ma], fit.sigma2)
+        )
+        assert (fit.aic, fit.bic) == pytest.approx(
+            np.array([6, 3 * np.log(len(changes))]) - 2 * fit.log_likelihood
+        )
         for ar, ma, factor in [fit.ar, fit.ma, 1] + 0.01 * np.vstack([np.eye(3), -np.eye(3)]):
-            assert brute_force.arma_log_likelihood(changes, [ar], [ma], factor * fit.sigma2) < fit.log_likelihood + 0.01
+            assert brute_force.arma_log_likelihood(
+                changes, [ar], [ma], factor * fit.sigma2
+            ) < fit.log_likelihood + 0.01
 
 
 def test_arima_recovers_the_planted_model_from_a_long_series():
@@ -140,14 +175,18 @@ def test_arima_recovers_the_planted_model_from_a_long_series():
     assert (*fit["ar"], *fit["ma"], fit["sigma2"]) == pytest.approx((0.6, 0.3, 1.0), abs=0.015)
 
 
-def test_arima_forecasts_are_conditional_expectations_with_widening_bounds(spark, data_dir, tmp_path):
+def test_arima_forecasts_are_conditional_expectations_with_widening_bounds(
+    spark, data_dir, tmp_path
+):
     result = forecasting.forecast_arima(spark, data_dir, output_dir=str(tmp_path))
     paths = by_series(result)
     walk, (ar, ma, sigma2) = paths[WALK], paths[WALK][["ar", "ma", "sigma2"]].iloc[0]
     changes = brute_force.arma_expectation(np.diff(SERIES[WALK]), [ar], [ma], 24)
     np.testing.assert_allclose(walk.forecast, SERIES[WALK][-1] + np.cumsum(changes))
     echo = np.cumsum([1.0, *(ar + ma) * ar ** np.arange(23)])
-    np.testing.assert_allclose(walk.upper_bound - walk.forecast, 1.959964 * np.sqrt(sigma2 * np.cumsum(echo**2)))
+    np.testing.assert_allclose(
+        walk.upper_bound - walk.forecast, 1.959964 * np.sqrt(sigma2 * np.cumsum(echo**2))
+    )
     assert set(paths[FLAT][["forecast", "lower_bound", "upper_bound"]].stack()) == {0.1}
     assert csv_headers(tmp_path, "forecasts") == {",".join(result.columns)}
 
@@ -158,17 +197,27 @@ def test_arima_of_any_order_is_exact(spark, order):
     (path,) = forecasts(spark, Arima(order), {0: values}, steps=5).values()
     fit, mean = path.iloc[0], values.mean() if d == 0 else 0.0
     changes = np.diff(values, d) - mean
-    assert fit.log_likelihood == pytest.approx(brute_force.arma_log_likelihood(changes, fit.ar, fit.ma, fit.sigma2))
+    assert fit.log_likelihood == pytest.approx(
+        brute_force.arma_log_likelihood(changes, fit.ar, fit.ma, fit.sigma2)
+    )
     expected = mean + brute_force.arma_expectation(changes, fit.ar, fit.ma, 5)
-    np.testing.assert_allclose(np.diff(np.append(values, path.forecast), d)[-5:], expected, atol=1e-6)
+    np.testing.assert_allclose(
+        np.diff(np.append(values, path.forecast), d)[-5:], expected, atol=1e-6
+    )
 
 
 def test_the_planted_order_is_selected(spark, tmp_path):
-    walks = {0: planted.arima_walk(900, 0.7, 0.0, seed=5), 1: planted.arima_walk(900, 0.0, 0.7, seed=6), 2: np.ones(9)}
+    walks = {
+        0: planted.arima_walk(900, 0.7, 0.0, seed=5),
+        1: planted.arima_walk(900, 0.0, 0.7, seed=6),
+        2: np.ones(9),
+    }
     data_dir = write_tables(tmp_path, load_series=planted.as_load_series(walks))
     fits = to_pandas(forecasting.arima_order_selection(spark, str(data_dir)))
     assert len(fits) == 27
-    assert fits[fits.best_by_bic][["series_id", "p", "q"]].to_numpy().tolist() == [[0, 1, 0], [1, 0, 1]]
+    assert fits[fits.best_by_bic][["series_id", "p", "q"]].to_numpy().tolist() == [
+        [0, 1, 0], [1, 0, 1]
+    ]
     assert list(fits.aic[fits.best_by_aic]) == list(fits.groupby("series_id").aic.min().dropna())
 
 
@@ -181,9 +230,14 @@ def test_seasonal_forecasts_follow_a_bent_trend_and_both_cycles_across_gaps(spar
     noisy = truth + rng.normal(size=(8, 696))
     noisy[:, 500:531] = np.nan
     paths = forecasts(spark, Seasonal(mode=mode), dict(enumerate(noisy[:, :-24])))
-    covered = [(path.lower_bound <= noisy[key, -24:]) & (noisy[key, -24:] <= path.upper_bound) for key, path in paths.items()]
+    covered = [
+        (path.lower_bound <= noisy[key, -24:]) & (noisy[key, -24:] <= path.upper_bound)
+        for key, path in paths.items()
+    ]
     assert 0.88 < np.mean(covered) < 0.995
-    np.testing.assert_allclose([path.forecast for path in paths.values()], np.tile(truth[-24:], (8, 1)), atol=1.2)
+    np.testing.assert_allclose(
+        [path.forecast for path in paths.values()], np.tile(truth[-24:], (8, 1)), atol=1.2
+    )
 
 
 def test_seasonal_jobs_continue_constant_series_and_skip_short_ones(spark, data_dir):
@@ -196,7 +250,9 @@ def test_seasonal_jobs_continue_constant_series_and_skip_short_ones(spark, data_
 
 
 def test_forecasts_can_take_steps_of_any_length(spark):
-    (path,) = forecasts(spark, Seasonal(), {0: SERIES[WAVE]}, steps=3, every=timedelta(days=1)).values()
+    (path,) = forecasts(
+        spark, Seasonal(), {0: SERIES[WAVE]}, steps=3, every=timedelta(days=1)
+    ).values()
     assert list(path.forecast_at) == [MONDAY + (399 + 24 * day) * HOUR for day in (1, 2, 3)]
     np.testing.assert_allclose(path.forecast, planted.daily_wave(400, 0, noise=0)[-1], atol=1.5)
 
@@ -209,7 +265,10 @@ def test_the_recurrent_gradient_is_that_of_the_loss():
     def evaluate(flat):
         gradient = np.zeros_like(flat)
         weights, gradients = (
-            [part.reshape(matrix.shape) for part, matrix in zip(np.split(whole, ends), matrices, strict=True)]
+            [
+                part.reshape(matrix.shape)
+                for part, matrix in zip(np.split(whole, ends), matrices, strict=True)
+            ]
             for whole in (flat, gradient)
         )
         return Recurrent(weights, 5, 7).add_gradients(windows, gradients), gradient
@@ -222,7 +281,9 @@ def test_the_recurrent_gradient_is_that_of_the_loss():
 def test_the_recurrent_network_continues_a_wave_repeatably(spark, tmp_path):
     history, future = SERIES[WAVE][:130], SERIES[WAVE][130:154]
     loads = planted.as_load_series({0: history, 1: history, 2: SERIES[FLAT], 3: history[:99]})
-    paths = by_series(forecasting.forecast_lstm(spark, str(write_tables(tmp_path, load_series=loads))))
+    paths = by_series(
+        forecasting.forecast_lstm(spark, str(write_tables(tmp_path, load_series=loads)))
+    )
     assert paths.keys() == {0, 1, 2}
     assert np.mean((paths[0].forecast - future) ** 2) < future.var() / 10
     assert list(paths[0].forecast) == list(paths[1].forecast)
@@ -231,10 +292,16 @@ def test_the_recurrent_network_continues_a_wave_repeatably(spark, tmp_path):
 
 def test_uploads_are_forecast_from_their_guessed_column(spark, data_dir, tmp_path):
     cells = ["oops", *(f'" {value} "' for value in SERIES[WALK])]
-    texts = ["\n".join(["a,b,Net Consumption", *(f"1,2,{cell}" for cell in cells)]), "\n".join(["y", *cells]), None]
+    texts = [
+        "\n".join(["a,b,Net Consumption", *(f"1,2,{cell}" for cell in cells)]),
+        "\n".join(["y", *cells]),
+        None,
+    ]
     files = [(number, "series.csv", MONDAY, text) for number, text in enumerate(texts)]
     uploads_dir = str(write_tables(tmp_path, upload_files=files))
-    paths = by_series(forecasting.forecast_uploaded_files(spark, uploads_dir, output_dir=uploads_dir))
+    paths = by_series(
+        forecasting.forecast_uploaded_files(spark, uploads_dir, output_dir=uploads_dir)
+    )
     (expected,) = forecasts(spark, Arima(), {0: SERIES[WALK]}).values()
     assert list(paths[0].forecast) == list(paths[1].forecast) == list(expected.forecast)
     assert [row["file_id"] for row in read_report(tmp_path, "skipped_by_arima")] == [2]
@@ -244,7 +311,9 @@ def test_the_store_forecasts_as_the_models_did_before_saving(spark, data_dir):
     stored = forecasting.forecast_from_store(spark, data_dir)
     for forecaster, n_columns in ((Linear(), 7), (Arima(), 5), (Seasonal(), 7)):
         columns = stored.columns[:n_columns]
-        models = fleet.fit_models(packed(spark, SERIES).toDF("customer_id", "times", "values"), "customer_id", forecaster)
+        models = fleet.fit_models(
+            packed(spark, SERIES).toDF("customer_id", "times", "values"), "customer_id", forecaster
+        )
         ours = stored.where(stored.model_name == forecaster.name)
         assert_same_rows(ours.select(*columns), fleet.forecast(models, forecaster).select(*columns))
     assert stored.where("model_name = 'arima'").first().lower_bound is None
@@ -255,7 +324,9 @@ def test_the_store_replaces_by_name_and_continues_newer_history(spark, tmp_path)
     store.fit(packed(spark, SERIES), "series_id", Linear())
     store.fit(packed(spark, {0: np.arange(9.0)}), "series_id", Linear(lookback=1))
     rows = store.forecast("linear", steps=2, history=packed(spark, {0: np.arange(20.0)}))
-    assert rows_of(rows.select("forecast_at", "forecast")) == [(MONDAY + hour * HOUR, pytest.approx(hour)) for hour in (20, 21)]
+    assert rows_of(rows.select("forecast_at", "forecast")) == [
+        (MONDAY + hour * HOUR, pytest.approx(hour)) for hour in (20, 21)
+    ]
     assert store.forecast("linear").count() == 24
     with pytest.raises(ModelNotFoundError, match="only \\['linear'\\]"):
         store.forecast("arima")
@@ -270,7 +341,9 @@ def test_a_series_whose_fit_raises_is_recorded_and_the_rest_go_on(spark):
             return self.flat(0.0)
 
     models = fleet.fit_models(packed(spark, SERIES), "series_id", Fussy())
-    assert rows_of(models.where("status = 'failed'").select("series_id", "error")) == [(BRIEF, "RuntimeError: not enough for me")]
+    assert rows_of(models.where("status = 'failed'").select("series_id", "error")) == [
+        (BRIEF, "RuntimeError: not enough for me")
+    ]
     assert fleet.forecast(models, Fussy()).count() == 3 * 24
 
 
@@ -279,7 +352,9 @@ def test_the_backtest_scores_the_held_out_fifth_from_one_origin(spark, data_dir,
     scores = {(row.customer_id, row.model_name): row for row in result.collect()}
     assert len(scores) == 3 * len(SERIES)
     errors = SERIES[WAVE][320:] - least_squares_path(SERIES[WAVE][:320], 24, steps=80)[1]
-    assert scores[WAVE, "linear"][2:7] == (320, 80, "ok", pytest.approx(abs(errors).mean()), pytest.approx(np.sqrt(np.mean(errors**2))))
+    assert scores[WAVE, "linear"][2:7] == (
+        320, 80, "ok", pytest.approx(abs(errors).mean()), pytest.approx(np.sqrt(np.mean(errors**2)))
+    )
     assert scores[WAVE, "seasonal"].rmse < 1.3 < scores[WAVE, "arima"].rmse
     assert scores[FLAT, "arima"][4:] == ("ok", 0.0, 0.0, 0.0, 1.0)
     assert scores[BRIEF, "linear"][2:] == (24, 6, "too_short", None, None, None, None)

@@ -64,7 +64,9 @@ def test_cleaning_parses_once_and_does_not_shuffle(spark, tmp_path):
 
 def test_bad_lines_are_quarantined_with_their_faults(spark, tmp_path):
     lines = [(1, "a.csv", "7", "2024-01-01", "1"), (2, "a.csv", " ", "soon", "1")]
-    ingest.clean_meter_export(spark, str(write_tables(tmp_path, meter_export=lines)), output_dir=str(tmp_path))
+    ingest.clean_meter_export(
+        spark, str(write_tables(tmp_path, meter_export=lines)), output_dir=str(tmp_path)
+    )
     (bad,) = cleaning.quarantined_lines(spark.read.parquet(str(tmp_path / "lines"))).collect()
     assert (bad.line_id, bad.line.horodate, bad.faults) == (2, "soon", "bad_id,bad_time")
     counts = {"n_lines": 2, "bad_ids": 1, "bad_times": 1, "bad_powers": 0, "n_kept": 1}
@@ -75,13 +77,17 @@ def test_export_lines_without_numbers_keep_their_order(spark, tmp_path):
     (tmp_path / "day_1.csv").write_text("valeur\n3\n1\n")
     (tmp_path / "day_2.csv").write_text("valeur\n" + "".join(f"{n}\n" for n in range(500, 0, -1)))
     lines = csv_files.read_export(spark, str(tmp_path)).collect()
-    assert [int(line.valeur) for line in sorted(lines, key=lambda line: line.line_id)] == [3, 1, *range(500, 0, -1)]
+    assert [int(line.valeur) for line in sorted(lines, key=lambda line: line.line_id)] == [
+        3, 1, *range(500, 0, -1)
+    ]
 
 
 def test_strictly_loaded_uploads_are_stored_in_order_with_their_cells(spark, tmp_path):
     good = 'id,taken,kw,note\nB,2024-01-01,1,"a,b"\nA,2024-01-02,2,\nA,2024-01-01,3,\n'
     data_dir = uploads_dir(tmp_path, good, "kw,taken\nx,2024-01-01\n,2024-01-02\n", "time,kw\n")
-    ingest.load_consumption_files(spark, data_dir, output_dir=str(tmp_path), roles=Roles(time="Taken"))
+    ingest.load_consumption_files(
+        spark, data_dir, output_dir=str(tmp_path), roles=Roles(time="Taken")
+    )
     stored = pq.read_table(tmp_path / "readings").to_pylist()
     assert [row["power_kw"] for row in stored] == [3.0, 2.0, 1.0]
     assert stored[-1]["cells"] == ["B", "2024-01-01", "1", "a,b"]
@@ -92,7 +98,9 @@ def test_strictly_loaded_uploads_are_stored_in_order_with_their_cells(spark, tmp
 
 
 def test_leniently_loaded_uploads_report_what_each_file_lost(spark, tmp_path):
-    data_dir = uploads_dir(tmp_path, "id,time,kw\n1,2024-01-1,1\n1,never,1\n", "time,y\n2024-01-01,1\n")
+    data_dir = uploads_dir(
+        tmp_path, "id,time,kw\n1,2024-01-1,1\n1,never,1\n", "time,y\n2024-01-01,1\n"
+    )
     ingest.clean_upload_files(spark, data_dir, output_dir=str(tmp_path))
     assert sorted(tuple(row.values()) for row in read_report(tmp_path, "cleaning")) == [
         (0, 2, 1, []),
@@ -110,6 +118,8 @@ def test_a_second_export_replaces_the_first_and_nothing_else(spark, tmp_path):
 
 
 def test_samples_without_a_label_column_are_refused(spark, workspace):
-    folder = workspace.write_csv("samples", small_table(spark, [(1, 2.0)], "sample_id bigint, feature_1 double"))
+    folder = workspace.write_csv(
+        "samples", small_table(spark, [(1, 2.0)], "sample_id bigint, feature_1 double")
+    )
     with pytest.raises(MissingColumnsError, match="residence_type"):
         samples.read_samples_csv(spark, folder)

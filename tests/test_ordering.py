@@ -58,13 +58,19 @@ def test_slices_give_what_one_pass_over_each_key_gives(spark, hot_keys, keys):
 
 
 def test_no_slice_holds_much_of_a_hot_key(spark, hot_keys):
-    rows = spark.range(60_000).select(F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 997).alias("key"), "id")
+    rows = spark.range(60_000).select(
+        F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 997).alias("key"), "id"
+    )
     slices = Ordered.of(rows, ["key"], ["id"]).frame.groupBy("key", "_slice").count()
     assert slices.agg(F.max("count")).first()[0] < 60_000 / 16
 
 
 def test_without_hot_keys_the_plan_is_one_plain_window(spark):
-    plan = plan_of(Ordered.of(small_table(spark, skewed_rows(), SCHEMA), ["meter"], ["id"]).position("seq").rows)
+    plan = plan_of(
+        Ordered.of(small_table(spark, skewed_rows(), SCHEMA), ["meter"], ["id"])
+        .position("seq")
+        .rows
+    )
     assert plan.count("Exchange") == 1
     assert "Join" not in plan
 
@@ -81,7 +87,9 @@ def test_rows_are_parted_by_the_size_of_their_key(spark, hot_keys):
 def test_lookup_join_equals_a_plain_join_at_any_size(spark, how, max_broadcast_bytes):
     key = F.when(F.col("id") % 3 == 0, 7).when(F.col("id") % 11 > 0, F.col("id") % 400)
     rows = spark.range(3000).select(key.alias("key"), "id")
-    lookup = spark.range(0, 500, 7).select(F.col("id").alias("key"), (F.col("id") * 2).alias("found"))
+    lookup = spark.range(0, 500, 7).select(
+        F.col("id").alias("key"), (F.col("id") * 2).alias("found")
+    )
     joined = join_lookup(rows, lookup, ["key"], how, max_broadcast_bytes=max_broadcast_bytes)
     assert_same_rows(joined, rows.join(lookup, "key", how))
 
@@ -95,7 +103,9 @@ def test_bracketed_quantiles_are_exact(spark, hot_keys):
         "sparse": np.where(rng.random(20_002) < 0.001, rng.random(20_002), np.nan),
     }
     rows = np.column_stack([*columns.values(), np.full(20_002, np.inf)]).tolist()
-    frame = small_table(spark, rows, "smooth double, tied double, gapped double, sparse double, void double")
+    frame = small_table(
+        spark, rows, "smooth double, tied double, gapped double, sparse double, void double"
+    )
     shares = [0.75, 0.0, 0.25, 0.251, 0.5, 1.0]
     found = quantiles.column_quantiles(frame, frame.columns, shares)
     assert found.keys() == columns.keys()

@@ -1,20 +1,23 @@
 """Every job that has a statement in SQL returns exactly what that statement does."""
 
 from importlib import import_module
+from importlib.util import find_spec
 
 import pytest
 
+from loadloom.cli import jobs
 from loadloom.sources.tables import SCHEMAS
 from tests.odd_tables import SCORECARDS, write_odd_tables
 from tests.support import assert_same_rows, run_sql, write_tables
 
-AREAS = ["ingest", "features", "profiling", "series", "samples", "classification", "evaluation", "synthesis"]
-CASES = {
-    name.lower(): (getattr(import_module(f"loadloom.plans.{area}"), name.lower()), statement)
-    for area in AREAS
-    for name, statement in vars(import_module(f"loadloom.plans.{area}_sql")).items()
-    if name.isupper() and not name.startswith("_") and not hasattr(import_module("loadloom.plans.inputs_sql"), name)
-}
+
+def statement_of(job) -> str | None:
+    """The constant of the job's name in the SQL module beside it, if there is one."""
+    module = f"{job.__module__}_sql"
+    return getattr(import_module(module), job.__name__.upper(), None) if find_spec(module) else None
+
+
+CASES = {name: (job, statement_of(job)) for name, job in jobs().items() if statement_of(job)}
 
 
 @pytest.fixture(scope="module")

@@ -30,7 +30,9 @@ def test_a_random_split_is_exact_even_and_independent_of_layout(spark, hot_keys)
     held_out = marked.where("split = 'test'")
     assert held_out.count() == 2001
     np.testing.assert_allclose(shares_by_tenth(held_out, 10_001), 0.2, atol=0.05)
-    assert_same_rows(marked, splits.split_at_random(rows.repartition(3).sortWithinPartitions(F.desc("id")), "id"))
+    assert_same_rows(
+        marked, splits.split_at_random(rows.repartition(3).sortWithinPartitions(F.desc("id")), "id")
+    )
     assert held_out.intersect(splits.split_at_random(rows, "id", seed=1)).count() < 500
 
 
@@ -39,7 +41,9 @@ def test_balancing_keeps_the_small_class_whole_and_thins_the_others_evenly(spark
     rows = spark.range(10_000).withColumn("label", label)
     balanced = splits.balance_classes(rows, "label", "id")
     assert samples.count_by(balanced.distinct(), "label") == {"common": 2000, "rare": 2000}
-    np.testing.assert_allclose(shares_by_tenth(balanced.where("label = 'common'"), 10_000), 0.2, atol=0.05)
+    np.testing.assert_allclose(
+        shares_by_tenth(balanced.where("label = 'common'"), 10_000), 0.2, atol=0.05
+    )
     assert_same_rows(balanced, splits.balance_classes(rows.repartition(3), "label", "id"))
 
 
@@ -47,7 +51,9 @@ def test_the_split_point_is_computed_in_floating_point(spark):
     rows = spark.range(180).withColumns({"meter": F.col("id") % 2, "time": -F.col("id")})
     per_meter = splits.number_by_time(rows, "time", "id", keys=["meter"], test_share=0.3)
     assert samples.count_by(per_meter, "split") == {"test": 2 * 28, "train": 2 * 62}
-    whole = splits.split_by_time(rows.where("meter = 0"), "time", "id", test_share=0.3, validation_share=0.2)
+    whole = splits.split_by_time(
+        rows.where("meter = 0"), "time", "id", test_share=0.3, validation_share=0.2
+    )
     assert samples.count_by(whole, "split") == {"test": 28, "train": 49, "validation": 13}
 
 
@@ -77,16 +83,25 @@ def test_the_training_set_is_screened_balanced_split_and_scaled(spark, odd_dir,
     scaled = prepared.toArrow().to_pandas().set_index("sample_id").loc[raw.sample_id]
     n_train, values = len(raw) * 4 // 5, raw[FEATURES].to_numpy()
     assert list(scaled.split) == ["train"] * n_train + ["test"] * (len(raw) - n_train)
-    np.testing.assert_allclose(scaled[FEATURES], brute_force.standardize(values, values[:n_train]), atol=1e-9)
+    np.testing.assert_allclose(
+        scaled[FEATURES], brute_force.standardize(values, values[:n_train]), atol=1e-9
+    )
 
     scaler = load_model(spark, str(tmp_path / "models" / "scaler.json"))
-    assert_same_rows(scaler.transform(chosen).select("sample_id", *FEATURES), prepared.select("sample_id", *FEATURES))
-    assert {"stage": "balanced", "residence_type": "RS", "count": n_rare} in read_report(tmp_path, "stages")
+    assert_same_rows(
+        scaler.transform(chosen).select("sample_id", *FEATURES),
+        prepared.select("sample_id", *FEATURES),
+    )
+    assert {"stage": "balanced", "residence_type": "RS", "count": n_rare} in read_report(
+        tmp_path, "stages"
+    )
 
 
 def test_features_never_include_what_gives_the_label_away(spark):
     schema = "id int, size int, note string, use double, cluster int, pca_1 double, label int"
-    assert feature_table.feature_names(small_table(spark, [], schema), id_col="id", label_col="label") == ["size", "use"]
+    assert feature_table.feature_names(
+        small_table(spark, [], schema), id_col="id", label_col="label"
+    ) == ["size", "use"]
 
 
 @pytest.mark.parametrize(

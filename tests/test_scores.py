@@ -19,21 +19,27 @@ def data_dir(request, spark, data_root, tmp_path_factory) -> str:
 
 @pytest.mark.parametrize("score", [class_metrics.weighted_metrics, class_metrics.residence_metrics])
 def test_a_classifier_that_always_says_primary(spark, score):
-    predictions = small_table(spark, [("RP", "RP")] * 27 + [("RS", "RP")] * 32, "y_true string, y_pred string")
+    predictions = small_table(
+        spark, [("RP", "RP")] * 27 + [("RS", "RP")] * 32, "y_true string, y_pred string"
+    )
     scores = score(predictions, by=[]).select(*class_metrics.CLASSIFICATION_METRICS).first()
     assert scores == pytest.approx((0.457627, 0.209423, 0.457627, 0.287347), abs=1e-6)
 
 
 def test_area_under_a_small_curve(spark):
     rows = [("RP", 0.1), ("RP", 0.4), ("RS", 0.35), ("RS", 0.8)]
-    assert class_metrics.roc_auc(small_table(spark, rows, "y_true string, prob_rs double"), by=[]).first().auc == 0.75
+    assert class_metrics.roc_auc(
+        small_table(spark, rows, "y_true string, prob_rs double"), by=[]
+    ).first().auc == 0.75
 
 
 def test_distances_of_a_shifted_and_an_equal_set(spark):
     real = small_table(spark, [(0.0,), (1.0,), (3.0,)], "power_kw double")
     sets = {"equal": [0.0, 1.0, 3.0] * 7, "shifted": [5.0, 6.0, 8.0]}
     rows = [(name, value) for name, values in sets.items() for value in values]
-    equal, shifted = rows_of(similarity.distances(real, small_table(spark, rows, "set_name string, power_kw double")))
+    equal, shifted = rows_of(
+        similarity.distances(real, small_table(spark, rows, "set_name string, power_kw double"))
+    )
     assert equal[1:] == pytest.approx((3, 21, 0.0, 0.0))
     assert shifted[1:] == pytest.approx((3, 3, 1.0, 5.0))
 
@@ -41,12 +47,19 @@ def test_distances_of_a_shifted_and_an_equal_set(spark):
 def test_approximate_distances_stay_near_the_exact_ones(spark, data_dir):
     real, trials = inputs.readings(spark, data_dir), inputs.trial_readings(spark, data_dir)
     low, high = real.agg(F.min("power_kw"), F.max("power_kw")).first()
-    ranges = rows_of(trials.groupBy("set_name").agg(F.min("power_kw"), F.max("power_kw")), "set_name")
-    exact, rough = rows_of(similarity.distances(real, trials)), rows_of(profiling.similarity_approx(spark, data_dir))
+    ranges = rows_of(
+        trials.groupBy("set_name").agg(F.min("power_kw"), F.max("power_kw")), "set_name"
+    )
+    exact, rough = (
+        rows_of(similarity.distances(real, trials)),
+        rows_of(profiling.similarity_approx(spark, data_dir)),
+    )
     for truth, estimate, (_, least, greatest) in zip(exact, rough, ranges, strict=True):
         assert estimate[:3] == truth[:3]
         assert estimate[3] == pytest.approx(truth[3], abs=0.001)
-        assert estimate[4] == pytest.approx(truth[4], abs=0.001 * (max(high, greatest) - min(low, least)))
+        assert estimate[4] == pytest.approx(
+            truth[4], abs=0.001 * (max(high, greatest) - min(low, least))
+        )
 
 
 def test_daily_quantiles_miss_their_rank_by_little(spark, data_dir):
@@ -56,7 +69,9 @@ def test_daily_quantiles_miss_their_rank_by_little(spark, data_dir):
     assert {day.day for day in days} == by_day.keys()
     for day in days:
         values = by_day[day.day]
-        assert (day.n_values, day.min_power, day.max_power) == (len(values), values.min(), values.max())
+        assert (day.n_values, day.min_power, day.max_power) == (
+            len(values), values.min(), values.max()
+        )
         for share, estimate in zip((0.1, 0.25, 0.5, 0.75), day[3:7], strict=True):
             assert (values < estimate).sum() <= (share + 0.002) * len(values) + 1
             assert (values <= estimate).sum() >= (share - 0.002) * len(values) - 1
@@ -68,19 +83,29 @@ def test_daily_customers_are_counted_closely(spark, data_dir):
     days = profiling.daily_customers_approx(spark, data_dir).collect()
     assert sum(day.n_rows for day in days) == len(rows)
     for day in days:
-        assert day.customers_today == pytest.approx(rows.customer_id[dates == day.day].nunique(), rel=0.02)
-        assert day.customers_so_far == pytest.approx(rows.customer_id[dates <= day.day].nunique(), rel=0.02)
+        assert day.customers_today == pytest.approx(
+            rows.customer_id[dates == day.day].nunique(), rel=0.02
+        )
+        assert day.customers_so_far == pytest.approx(
+            rows.customer_id[dates <= day.day].nunique(), rel=0.02
+        )
 
 
 def compare(spark, tmp_path, predictions):
-    data_dir = write_tables(tmp_path / "data", class_predictions=predictions, issued_forecasts=[], meter_readings=[])
+    data_dir = write_tables(
+        tmp_path / "data", class_predictions=predictions, issued_forecasts=[], meter_readings=[]
+    )
     return evaluation.model_comparison(spark, str(data_dir), output_dir=str(tmp_path))
 
 
 def test_newer_results_replace_earlier_ones_of_the_same_name(spark, tmp_path):
     compare(spark, tmp_path, [(1, "kept", "RS", "RS", 0.9), (2, "retrained", "RS", "RP", 0.1)])
-    comparison = compare(spark, tmp_path, [(3, "retrained", "RS", "RS", 0.8), (4, "new", "RP", "RS", 0.6)])
-    assert rows_of(comparison.select("model_name", "accuracy")) == [("kept", 1.0), ("new", 0.0), ("retrained", 1.0)]
+    comparison = compare(
+        spark, tmp_path, [(3, "retrained", "RS", "RS", 0.8), (4, "new", "RP", "RS", 0.6)]
+    )
+    assert rows_of(comparison.select("model_name", "accuracy")) == [
+        ("kept", 1.0), ("new", 0.0), ("retrained", 1.0)
+    ]
 
 
 def test_a_comparison_without_results_fails(spark, tmp_path):

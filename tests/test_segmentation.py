@@ -3,7 +3,12 @@ import pytest
 
 from loadloom.errors import NotEnoughDataError
 from loadloom.models import kmeans, shards
-from loadloom.models.segmentation import RESIDENCE_FEATURES, ResidenceLabeller, Segmenter, sweep_cluster_counts
+from loadloom.models.segmentation import (
+    RESIDENCE_FEATURES,
+    ResidenceLabeller,
+    Segmenter,
+    sweep_cluster_counts,
+)
 from loadloom.models.store import load_model
 from loadloom.operators.power import CONSUMPTION_FEATURES
 from loadloom.plans import inputs, segmentation
@@ -38,25 +43,35 @@ def test_projection_equals_a_singular_value_decomposition(spark, data_dir, sampl
     np.testing.assert_allclose(projection.variance_shares, expected.var(axis=0) / 9)
 
 
-def test_segments_are_as_tight_as_the_best_of_ten_plain_runs(spark, data_dir, sample_values, tmp_path):
+def test_segments_are_as_tight_as_the_best_of_ten_plain_runs(
+    spark, data_dir, sample_values, tmp_path
+):
     result = segmentation.kmeans_segments(spark, data_dir, output_dir=str(tmp_path))
     segments, points = to_pandas(result), brute_force.standardize(sample_values)
     clusters = segments.cluster.to_numpy()
     distances = brute_force.distances_to_means(points, clusters)
-    np.testing.assert_allclose(segments.distance, distances[np.arange(len(points)), clusters], atol=1e-6)
+    np.testing.assert_allclose(
+        segments.distance, distances[np.arange(len(points)), clusters], atol=1e-6
+    )
     assert (distances.argmin(axis=1) == clusters).mean() >= 0.99
     assert brute_force.inertia(points, clusters) <= 1.001 * brute_force.least_inertia(points, 3)
     assert list(read_report(tmp_path, "cluster_sizes").values()) == list(np.bincount(clusters))
 
     saved = load_model(spark, str(tmp_path / "models" / "segmenter.json"))
-    assert_same_rows(saved.transform(inputs.complete_samples(spark, data_dir)).select(*result.columns), result)
+    assert_same_rows(
+        saved.transform(inputs.complete_samples(spark, data_dir)).select(*result.columns), result
+    )
 
 
 def test_the_sweep_is_tight_at_every_count(spark, data_dir, sample_values):
-    sweep, points = segmentation.kmeans_sweep(spark, data_dir).collect(), brute_force.standardize(sample_values)
+    sweep, points = (
+        segmentation.kmeans_sweep(spark, data_dir).collect(), brute_force.standardize(sample_values)
+    )
     assert [row.k for row in sweep] == list(range(2, 11))
     for row in sweep[::4]:
-        assert row.inertia == pytest.approx(brute_force.least_inertia(points, row.k, n_starts=5), rel=0.02)
+        assert row.inertia == pytest.approx(
+            brute_force.least_inertia(points, row.k, n_starts=5), rel=0.02
+        )
         assert 0 < row.smallest_cluster <= len(points) / row.k <= row.largest_cluster
 
 
@@ -68,8 +83,13 @@ def test_the_sweep_stops_at_the_number_of_distinct_rows(spark):
 
 
 def test_one_remote_row_among_many_gets_its_own_cluster_in_any_layout(spark):
-    rows = spark.range(20 * kmeans.CORESET_SIZE).selectExpr("id", "if(id = 77, 1e9, sin(id)) AS x", "cos(id * id) AS y")
-    first, second = (Segmenter.fit(frame, "id", ["x", "y"], n_clusters=2) for frame in (rows, rows.repartition(3)))
+    rows = spark.range(20 * kmeans.CORESET_SIZE).selectExpr(
+        "id", "if(id = 77, 1e9, sin(id)) AS x", "cos(id * id) AS y"
+    )
+    first, second = (
+        Segmenter.fit(frame, "id", ["x", "y"], n_clusters=2)
+        for frame in (rows, rows.repartition(3))
+    )
     assert min(first.clusters.sizes) == 1
     np.testing.assert_allclose(first.clusters.centres, second.clusters.centres, atol=1e-9)
 
@@ -88,7 +108,9 @@ def test_secondary_homes_are_found_in_the_raw_export(spark, data_dir, workspace)
     expected = brute_force.pca_scores(homes[list(RESIDENCE_FEATURES)].to_numpy(), 2)
     np.testing.assert_allclose(homes[["pca_1", "pca_2"]], expected, atol=1e-9)
     assert csv_headers(workspace.root, "labelled_customers") == {",".join(result.columns)}
-    assert {row["label"]: row["n_customers"] for row in read_report(workspace.root, "labels")} == {"RS": 10, "RP": 20}
+    assert {row["label"]: row["n_customers"] for row in read_report(workspace.root, "labels")} == {
+        "RS": 10, "RP": 20
+    }
 
 
 def test_labels_ignore_the_declared_type(spark, data_dir):
@@ -106,7 +128,9 @@ def test_power_segments_keep_the_residence_types_apart(spark, data_dir):
     homes = to_pandas(segmentation.segment_customers(spark, data_dir))
     scores = brute_force.pca_scores(homes[list(CONSUMPTION_FEATURES)].to_numpy(), 10)
     np.testing.assert_allclose(homes[["pca_1", "pca_2"]], scores[:, :2], atol=1e-9)
-    assert brute_force.inertia(scores, homes.cluster.to_numpy()) <= 1.02 * brute_force.least_inertia(scores, 3)
+    assert brute_force.inertia(
+        scores, homes.cluster.to_numpy()
+    ) <= 1.02 * brute_force.least_inertia(scores, 3)
     assert set(homes.cluster[::3]).isdisjoint(homes.cluster[1::3])
 
 
@@ -116,7 +140,9 @@ def test_too_few_rows_or_odd_settings_are_refused(spark, tmp_path):
         Segmenter.fit(one, "customer_id", ["occupancy_rate"], n_clusters=2)
     with pytest.raises(ValueError, match="2 or 3 components"):
         ResidenceLabeller.fit(one, n_components=4)
-    tables = {"meter_export": [(1, "a.csv", "7", "never", "1")], "training_samples": planted.samples(2)}
+    tables = {
+        "meter_export": [(1, "a.csv", "7", "never", "1")], "training_samples": planted.samples(2)
+    }
     sparse_dir = str(write_tables(tmp_path, **tables))
     with pytest.raises(NotEnoughDataError, match="none of the export's 1 lines"):
         segmentation.segment_customers(spark, sparse_dir)

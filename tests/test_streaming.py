@@ -1,4 +1,4 @@
-"""Continuous jobs end with what the batch jobs compute, however they are cut, stopped or replayed."""
+"""Continuous jobs end with what the batch jobs compute, however they are cut or stopped."""
 
 import random
 from pathlib import Path
@@ -52,10 +52,14 @@ def test_uploads_are_loaded_whole_or_not_at_all(spark, odd_dir, workspace):
     job = UploadIntake(workspace)
     register = run_with_a_crash(job, odd_dir)
     shared = ["file_id", "status", "n_records"]
-    assert_same_rows(register.select(*shared), ingest.validate_upload_files(spark, odd_dir).select(*shared))
+    assert_same_rows(
+        register.select(*shared), ingest.validate_upload_files(spark, odd_dir).select(*shared)
+    )
     loaded = ingest.load_consumption_files(spark, odd_dir)
     assert_same_rows(job.readings.read().select(*loaded.columns), loaded)
-    assert register.agg(F.sum("n_loaded"), F.sum("energy_kwh")).first() == loaded.agg(F.count("*"), F.sum("energy_kwh")).first()
+    assert register.agg(F.sum("n_loaded"), F.sum("energy_kwh")).first() == loaded.agg(
+        F.count("*"), F.sum("energy_kwh")
+    ).first()
 
 
 def test_late_readings_revise_their_days_and_homes(spark, odd_dir, workspace):
@@ -67,15 +71,23 @@ def test_late_readings_revise_their_days_and_homes(spark, odd_dir, workspace):
 
 def test_arriving_samples_are_scored_and_counted_once(spark, odd_dir, workspace):
     job = ResidenceScorer(workspace, read_table(spark, odd_dir, "scorecards"))
-    summary, verdicts = run_with_a_crash(job, odd_dir), classification.score_residences(spark, odd_dir)
+    summary, verdicts = (
+        run_with_a_crash(job, odd_dir), classification.score_residences(spark, odd_dir)
+    )
     assert_same_rows(job.predictions.read(), verdicts)
-    expected = verdicts.groupBy("model_name", "predicted_type").agg(F.count("*"), F.avg("confidence"))
+    expected = verdicts.groupBy("model_name", "predicted_type").agg(
+        F.count("*"), F.avg("confidence")
+    )
     assert_same_rows(summary, expected.toDF(*summary.columns))
 
 
 def test_forecast_errors_follow_revised_actuals(spark, odd_dir, workspace):
-    errors = run_with_a_crash(ForecastMonitor(workspace, read_table(spark, odd_dir, "issued_forecasts")), odd_dir)
-    days = evaluation.forecast_residuals(spark, odd_dir).groupBy("model_name", F.col("target_at").cast("date"))
+    errors = run_with_a_crash(
+        ForecastMonitor(workspace, read_table(spark, odd_dir, "issued_forecasts")), odd_dir
+    )
+    days = evaluation.forecast_residuals(spark, odd_dir).groupBy(
+        "model_name", F.col("target_at").cast("date")
+    )
     measures = ("count(*)", "avg(residual)", "avg(abs(residual))", "sqrt(avg(residual * residual))")
     assert_same_rows(errors, days.agg(*map(F.expr, measures)).toDF(*errors.columns))
 
@@ -87,7 +99,9 @@ def test_corrections_win_even_when_they_come_in_an_earlier_batch(spark, odd_dir,
     assert_same_rows(job.result(), expected)
 
 
-def test_catching_up_finishes_a_half_done_batch_and_then_has_nothing_to_do(spark, odd_dir, workspace, monkeypatch):
+def test_catching_up_finishes_a_half_done_batch_and_then_has_nothing_to_do(
+    spark, odd_dir, workspace, monkeypatch
+):
     arrivals, upsert = read_table(spark, odd_dir, "meter_readings"), KeyedTable.upsert
 
     def die_before_the_features(table, rows, batch_id):
@@ -101,7 +115,9 @@ def test_catching_up_finishes_a_half_done_batch_and_then_has_nothing_to_do(spark
 
     job = CurrentFeatures(workspace)
     resumed = job.catch_up(arrivals, n_batches=1)
-    assert_same_rows(resumed, behavior.behavioral_features(features.merge_reading_corrections(spark, odd_dir)))
+    assert_same_rows(
+        resumed, behavior.behavioral_features(features.merge_reading_corrections(spark, odd_dir))
+    )
     files = set(Path(workspace.root).rglob("*"))
     assert_same_rows(job.catch_up(arrivals), resumed)
     assert set(Path(workspace.root).rglob("*")) == files
@@ -119,6 +135,8 @@ def test_a_keyed_table_compacts_and_hides_unfinished_batches(spark, tmp_path):
     small_table(spark, [(0, -1)], table.schema).write.parquet(str(tmp_path / "changes-12"))
 
     assert rows_of(table.read()) == [(0, 11), (8, 0), (9, 0), (10, 0), (11, 0)]
-    assert {Path(file).parent.name for file in table.read().inputFiles()} == {"snapshot-10", "changes-11"}
+    assert {Path(file).parent.name for file in table.read().inputFiles()} == {
+        "snapshot-10", "changes-11"
+    }
     with pytest.raises(ValueError, match="older than batch 11"):
         table.upsert(table.read(), 3)

@@ -30,21 +30,29 @@ def simulate(shape: synthesis.DayShape, n_days: int = 100_000) -> np.ndarray:
 
     rng = np.random.default_rng(0)
     night = np.where((HOURS >= 22) | (HOURS < 6), rng.uniform(0.3, 0.4, (n_days, 24)), 1)
-    peaks = peak(shape.morning_intensity, 7.5, shape.morning_width) + peak(shape.evening_intensity, 19.5, shape.evening_width)
+    peaks = peak(shape.morning_intensity, 7.5, shape.morning_width) + peak(
+        shape.evening_intensity, 19.5, shape.evening_width
+    )
     base = rng.normal(shape.base_mean, shape.base_std, (n_days, 1))
     return np.maximum(base * night + peaks + rng.normal(0, shape.noise_std, (n_days, 24)), 0)
 
 
 def test_preset_days_follow_their_model(spark, tmp_path):
     known = [(customer, ("RS", "RP", "rs", None)[customer % 4]) for customer in range(8000)]
-    days = jobs.synthesize_from_presets(spark, str(write_tables(tmp_path, known_residences=known)), output_dir=str(tmp_path))
+    days = jobs.synthesize_from_presets(
+        spark, str(write_tables(tmp_path, known_residences=known)), output_dir=str(tmp_path)
+    )
     for residence_type, shape in synthesis.PRESETS.items():
         drawn, model = as_days(days.where(days.residence_type == residence_type)), simulate(shape)
         assert len(drawn) == 2000
-        assert (abs(drawn.mean(axis=0) - model.mean(axis=0)) < 4 * model.std(axis=0) / 2000**0.5).all()
+        assert (
+            abs(drawn.mean(axis=0) - model.mean(axis=0)) < 4 * model.std(axis=0) / 2000**0.5
+        ).all()
         np.testing.assert_allclose(np.cov(drawn.T), np.cov(model.T), atol=0.003)
     assert days.count() == 4000 * 24
-    assert csv_headers(tmp_path, "synthetic_readings") == {"customer_id,read_at,residence_type,power_kw"}
+    assert csv_headers(tmp_path, "synthetic_readings") == {
+        "customer_id,read_at,residence_type,power_kw"
+    }
     assert len(read_report(tmp_path, "hourly_curves")) == 48
 
 
@@ -57,7 +65,9 @@ def test_draws_depend_on_the_seed_and_not_on_the_layout(spark):
 
 def test_a_mixed_fleet_has_new_ids_and_the_declared_mix(spark, tmp_path):
     known = [(customer, planted.residence_type(customer)) for customer in range(9000, 12_000)]
-    homes = to_pandas(jobs.synthesize_mixed_fleet(spark, str(write_tables(tmp_path, known_residences=known))))
+    homes = to_pandas(
+        jobs.synthesize_mixed_fleet(spark, str(write_tables(tmp_path, known_residences=known)))
+    )
     assert set(homes.customer_id) == set(range(1, 3001))
     assert (homes.residence_type == "RS").mean() == pytest.approx(1 / 3, abs=0.03)
 
@@ -72,15 +82,21 @@ def test_calibrated_days_have_the_real_moments_and_can_be_segmented(spark, tmp_p
     np.testing.assert_allclose(days.mean(axis=1), powers.mean())
     np.testing.assert_allclose(days.std(axis=1), powers.std(), rtol=1e-5)
     assert read_report(tmp_path, "similarity")[0]["mean_diff"] < 1e-9
-    assert [len(read_report(tmp_path, name)) for name in ("summary", "hourly_curves", "histograms")] == [2, 48, 100]
+    assert [
+        len(read_report(tmp_path, name)) for name in ("summary", "hourly_curves", "histograms")
+    ] == [2, 48, 100]
     exported = read_export(spark, str(tmp_path / "csv" / "synthetic_readings"))
     assert segmentation.segment_export(exported, workspace).count() == 12
 
 
 def test_without_a_learned_profile_days_get_default_moments(spark):
-    profile = {**asdict(synthesis.PRESETS["RP"]), "learned": False, "mean_power": None, "std_power": None}
+    profile = {
+        **asdict(synthesis.PRESETS["RP"]), "learned": False, "mean_power": None, "std_power": None
+    }
     days = as_days(synthesis.calibrated_days(synthesis.new_homes(spark, 3), profile))
-    np.testing.assert_allclose([days.mean(axis=1), days.std(axis=1)], [[1.0] * 3, [0.3] * 3], rtol=1e-5)
+    np.testing.assert_allclose(
+        [days.mean(axis=1), days.std(axis=1)], [[1.0] * 3, [0.3] * 3], rtol=1e-5
+    )
 
 
 @pytest.mark.parametrize("softplus_output", [False, True])
@@ -97,8 +113,12 @@ def test_the_autoencoder_gradient_is_that_of_its_loss(softplus_output):
 
 
 def test_the_autoencoder_draws_new_days_like_the_real_ones(spark, tmp_path):
-    real = simulate(synthesis.PRESETS["RP"], 1200) * np.random.default_rng(1).uniform(0.2, 2, (1200, 1))
-    data_dir = str(write_tables(tmp_path, meter_readings=planted.as_meter_readings(dict(enumerate(real)))))
+    real = simulate(synthesis.PRESETS["RP"], 1200) * np.random.default_rng(1).uniform(
+        0.2, 2, (1200, 1)
+    )
+    data_dir = str(
+        write_tables(tmp_path, meter_readings=planted.as_meter_readings(dict(enumerate(real))))
+    )
     result = jobs.synthesize_vae(spark, data_dir, output_dir=data_dir)
     drawn = as_days(result)
     assert len(np.unique(drawn, axis=0)) > 0.99 * 1200
@@ -110,6 +130,8 @@ def test_the_autoencoder_draws_new_days_like_the_real_ones(spark, tmp_path):
 
 
 def test_the_autoencoder_needs_a_usable_profile(spark, tmp_path):
-    data_dir = str(write_tables(tmp_path, meter_readings=planted.as_meter_readings({0: np.ones(11)})))
+    data_dir = str(
+        write_tables(tmp_path, meter_readings=planted.as_meter_readings({0: np.ones(11)}))
+    )
     with pytest.raises(NotEnoughDataError, match="no customer has a usable day profile"):
         jobs.synthesize_vae(spark, data_dir)
