@@ -149,14 +149,15 @@ def _likelihood(
     The shocks are linear in the series and in the unknown state before it. That state has the
     model's stationary distribution and is integrated out in closed form (Newbold, 1974).
     """
-    n_models, n = len(ar), len(changes)
-    width = max(ar.shape[1], ma.shape[1], 1)
-    signals = np.zeros((n_models, 1 + width, n))
-    signals[:, 0] = changes
-    for lag in range(1, ar.shape[1] + 1):
-        signals[:, 0, lag:] -= ar[:, [lag - 1]] * changes[:-lag]
-    signals[:, 1:, :width] = np.eye(width)
-    signals = _undo_moving_average(signals, ma)
+    n, width = len(changes), max(ar.shape[1], ma.shape[1], 1)
+    filtered, echo = _undo_moving_average(changes, ma)
+    # The shocks if the state were zero, and how each entry of the state changes them.
+    signals = np.zeros((len(ar), 1 + width, n))
+    signals[:, 0] = filtered
+    for lag, coefficients in enumerate(ar.T, 1):
+        signals[:, 0, lag:] -= coefficients[:, np.newaxis] * filtered[:, :-lag]
+    for lag in range(width):
+        signals[:, 1 + lag, lag:] = echo[:, : n - lag]
 
     products = signals @ signals.mT
     prior = _state_covariance(ar, ma, width)
@@ -171,22 +172,30 @@ def _likelihood(
 
 
 def _companion(coefficients: np.ndarray, width: int) -> np.ndarray:
-    matrices = np.tile(np.eye(width, k=1), (len(coefficients), 1, 1))
+    matrices = np.zeros((len(coefficients), 1, 1)) + np.eye(width, k=1)
     matrices[:, : coefficients.shape[1], 0] = coefficients
     return matrices
 
 
-def _undo_moving_average(signals: np.ndarray, ma: np.ndarray) -> np.ndarray:
-    """Divide by the moving-average polynomial, root by root, with a doubling scan along time."""
-    q = ma.shape[1]
-    roots = np.linalg.eigvals(_companion(-ma, q)) if q > 1 else -ma
-    signals = signals.astype(roots.dtype, copy=False)
+def _undo_moving_average(changes: np.ndarray, ma: np.ndarray) -> np.ndarray:
+    """The series and a unit impulse, each divided by every row's moving-average polynomial.
+
+    Rows often share their polynomial. Each distinct one is divided out once, root by root, with a
+    doubling scan along time.
+    """
+    distinct = {}
+    which = [distinct.setdefault(tuple(row), len(distinct)) for row in ma.tolist()]
+    polynomials, q = np.array(list(distinct)), ma.shape[1]
+    roots = np.linalg.eigvals(_companion(-polynomials, q)) if q > 1 else -polynomials
+    signals = np.zeros((2, len(roots), len(changes)), roots.dtype)
+    signals[0], signals[1, :, 0] = changes, 1.0
+    reaches = 2 ** np.arange((len(changes) - 1).bit_length())
     for root in roots.T:
-        factor, reach = root[:, np.newaxis, np.newaxis], 1
-        while reach < signals.shape[2] and factor.any():
+        factors = root[:, np.newaxis] ** reaches[:, np.newaxis, np.newaxis]
+        factors[abs(factors) < np.finfo(float).eps] = 0.0
+        for reach, factor in zip(reaches.tolist(), factors, strict=True):
             signals[..., reach:] += factor * signals[..., :-reach]
-            factor, reach = np.where(abs(factor) > 1e-9, factor * factor, 0.0), 2 * reach
-    return signals.real
+    return signals.real[:, which]
 
 
 def _state_covariance(ar: np.ndarray, ma: np.ndarray, width: int) -> np.ndarray:

@@ -67,7 +67,9 @@ def fit_models(packed: DataFrame, key: str, forecaster: Forecaster) -> DataFrame
         return pa.array([_fit_one(forecaster, *one) for one in series], arrow_type)
 
     if forecaster.is_slow:
-        packed = packed.repartition(_WAVES_OF_SLOW_FITS * parallelism(packed.sparkSession), key)
+        spark = packed.sparkSession
+        in_waves = _WAVES_OF_SLOW_FITS * spark.sparkContext.defaultParallelism
+        packed = packed.repartition(max(in_waves, parallelism(spark)), key)
     if "times" not in packed.columns:
         packed = packed.withColumn("times", F.lit(None).cast("array<timestamp_ntz>"))
     # Behind `inline`, a later filter on the status cannot make Spark fit a series twice.

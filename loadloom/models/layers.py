@@ -34,9 +34,12 @@ class Dense:
         *hidden, output = self._matrices(weights)
         values = [inputs]
         for depth, matrix in enumerate(hidden, 1):
-            active = np.maximum(values[-1] @ matrix[:-1] + matrix[-1], 0.0)
+            active = values[-1] @ matrix[:-1]
+            active += matrix[-1]
+            np.maximum(active, 0.0, out=active)
             if rng is not None and (kept := self._kept_share(depth)) < 1.0:
-                active *= (rng.random(active.shape) < kept) / kept
+                active *= rng.random(active.shape, np.float32) < kept
+                active *= 1.0 / kept
             values.append(active)
         return [*values, values[-1] @ output[:-1] + output[-1]]
 
@@ -51,7 +54,8 @@ class Dense:
             matrix_slope[-1] = slope.sum(axis=0)
             slope = slope @ matrix[:-1].T
             if depth:
-                slope *= (values[depth] > 0) / self._kept_share(depth)
+                slope *= values[depth] > 0
+                slope *= 1.0 / self._kept_share(depth)
         return gradient, slope
 
     def _kept_share(self, depth: int) -> float:

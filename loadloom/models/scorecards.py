@@ -9,7 +9,8 @@ from loadloom.domain import PRIMARY, SECONDARY
 from loadloom.errors import ModelNotFoundError
 from loadloom.functions.numbers import finite_or_null, is_finite, sigmoid
 from loadloom.operators.feature_table import complete_rows
-from loadloom.session import materialize, parallelism
+from loadloom.operators.hot_keys import MAX_BROADCAST_BYTES, count_pieces, measure_bytes
+from loadloom.session import materialize
 
 
 def usable_scorecards(scorecards: DataFrame, n_features: int) -> DataFrame:
@@ -40,24 +41,31 @@ def usable_scorecards(scorecards: DataFrame, n_features: int) -> DataFrame:
 
 
 def score(samples: DataFrame, cards: DataFrame, id_col: str, features: Sequence[str]) -> DataFrame:
-    """The verdict of every usable card on every complete sample. Works on streams too.
-
-    Samples are hashed into blocks and each block gets a copy of the cards. Spark broadcasts those
-    copies while they are small, and beyond that the blocks spread a shuffle join evenly.
-    """
-    n_blocks = parallelism(samples.sparkSession)
-    block = F.pmod(F.hash(id_col), F.lit(n_blocks))
-    blocks = complete_rows(samples, features).withColumn("_block", block)
-    copies = cards.withColumn("_block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
+    """The verdict of every usable card on every complete sample. Works on streams too."""
     terms = (
         f"weights[{place}] * (`{name}` - scaler_means[{place}]) / scaler_scales[{place}]"
         for place, name in enumerate(features)
     )
     logit = F.expr(" + ".join(["intercept", *terms]))
-    return blocks.join(copies, "_block").select(
+    return _deal_cards(complete_rows(samples, features), cards, id_col).select(
         "model_name",
         id_col,
         F.when(logit > 0, SECONDARY).otherwise(PRIMARY).alias("predicted_type"),
         sigmoid(logit).alias("prob_rs"),
         sigmoid(F.abs(logit)).alias("confidence"),
     )
+
+
+def _deal_cards(samples: DataFrame, cards: DataFrame, id_col: str) -> DataFrame:
+    """Each sample once per card.
+
+    Cards that measure small go to every task as one array. Beyond that size, the samples are hashed
+    into blocks, and a shuffle brings each block its copy of the cards.
+    """
+    if measure_bytes(cards) <= MAX_BROADCAST_BYTES:
+        deck = cards.agg(F.collect_list(F.struct("*"))).scalar()
+        return samples.withColumn("_deck", deck).select(*samples.columns, F.inline_outer("_deck"))
+    n_blocks = count_pieces(samples.sparkSession)
+    blocks = samples.withColumn("_block", F.pmod(F.hash(id_col), F.lit(n_blocks)))
+    copies = cards.withColumn("_block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
+    return blocks.join(copies.hint("merge"), "_block")

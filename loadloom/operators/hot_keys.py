@@ -13,8 +13,10 @@ from loadloom.session import materialize, parallelism
 # years of half hours, and takes a few megabytes when it is collected.
 HOT_KEY_ROWS_SETTING = "spark.loadloom.hotKeyRows"
 HOT_KEY_ROWS = 100_000
-# Work counts as balanced when no key holds more than a quarter of an average task's rows.
+# Work counts as balanced when no key holds more than a quarter of an average task's rows, or when
+# there are several pieces for every core of even a very large cluster.
 _PIECES_PER_TASK = 4
+_MAX_PIECES = 2**15
 MAX_BROADCAST_BYTES = 32 * 2**20
 
 
@@ -24,10 +26,10 @@ def hot_key_rows(spark: SparkSession) -> int:
 
 def count_pieces(spark: SparkSession) -> int:
     """Into how many equal pieces a table has to fall to keep all tasks of a stage equally busy."""
-    return _PIECES_PER_TASK * parallelism(spark)
+    return min(_PIECES_PER_TASK * parallelism(spark), _MAX_PIECES)
 
 
-def _size(frame: DataFrame) -> int:
+def measure_bytes(frame: DataFrame) -> int:
     """The frame's size in bytes, by the length of its rows as JSON."""
     return frame.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
 
@@ -46,7 +48,7 @@ class BySize:
         if sizes is None:
             sizes = materialize(frame.groupBy(key).count())
         hot_keys = sizes.where(sizes[1] > hot_key_rows(frame.sparkSession)).select(key)
-        size = _size(hot_keys)
+        size = measure_bytes(hot_keys)
         if size == 0:
             return cls(key, frame, None)
         if size <= MAX_BROADCAST_BYTES:
@@ -69,7 +71,7 @@ def join_lookup(
     frequent keys are, a fixed number per task, and all other keys take a shuffle join.
     """
     keys = list(keys)
-    if _size(lookup) <= max_broadcast_bytes:
+    if measure_bytes(lookup) <= max_broadcast_bytes:
         return rows.join(F.broadcast(lookup), keys, how)
 
     by_frequency = rows.groupBy(*keys).count().orderBy(F.desc("count"))

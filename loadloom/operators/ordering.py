@@ -6,8 +6,8 @@ of the order, runs the window inside each slice, and carries across the borders
 slice has to know about its neighbours. The cuts come from a sample, but they only balance the
 work: results are exact wherever they fall.
 
-There are only a few cuts per shuffle partition, however large the table is. That
-bounds the sample, and both tables that are broadcast: the cuts and the carries.
+The number of cuts follows from `count_pieces`, however large the table is. That bounds the sample,
+and all that is sent to every task: the cuts and the carries.
 """
 
 from collections.abc import Mapping, Sequence
@@ -23,10 +23,9 @@ from loadloom.operators.hot_keys import count_pieces, hot_key_rows
 from loadloom.session import parallelism
 
 _SAMPLES_PER_SLICE = 32
+_MAX_LISTED_KEYS = 100
 
 _SLICE = "_slice"
-_CUTS = "_cuts"
-_IS_CUT = "_is_cut"
 
 
 @dataclass(frozen=True)
@@ -57,13 +56,12 @@ class Ordered:
         cuts = _sample_cuts(frame, keys, order, slice_rows) if is_skewed else None
         if not cuts:
             return cls(frame.withColumn(_SLICE, F.lit(0)), tuple(keys), tuple(order), n_rows, None)
-        sliced = _assign_slices(frame, keys, order, cuts)
-        is_cut = F.col(_IS_CUT) & _scan_filter(cuts, keys)
-        return cls(sliced, tuple(keys), tuple(order), n_rows, is_cut)
+        sliced, is_cut = _assign_slices(frame, keys, order, cuts)
+        return cls(sliced, tuple(keys), tuple(order), n_rows, is_cut & _scan_filter(cuts, keys))
 
     @property
     def rows(self) -> DataFrame:
-        return self.frame.drop(_SLICE, _IS_CUT)
+        return self.frame.drop(_SLICE)
 
     def position(self, name: str, *, size: str | None = None) -> Self:
         """Add each row's position in its key, from 1, and optionally the key's row count."""
@@ -141,8 +139,11 @@ class Ordered:
         self, frame: DataFrame, summaries: DataFrame, carried: Mapping[str, Column]
     ) -> DataFrame:
         """Hand every row of a cut key what its slice learns from the others."""
-        named = (column.alias(name) for name, column in carried.items())
-        return _look_up(frame, summaries.select(*self.keys, _SLICE, *named), [*self.keys, _SLICE])
+        theirs = {name: f"_their_{place}" for place, name in enumerate([*self.keys, _SLICE])}
+        carries = summaries.withColumns(carried).select(*theirs, *carried)
+        same_slice = [F.col(name).eqNullSafe(F.col(other)) for name, other in theirs.items()]
+        joined = frame.join(F.broadcast(carries.withColumnsRenamed(theirs)), same_slice, "left")
+        return joined.drop(*theirs.values())
 
     def _accumulate(self, amount: Column, running: Column, name: str, total: str | None) -> Self:
         first, last = Window.unboundedPreceding, Window.unboundedFollowing
@@ -166,45 +167,52 @@ class Ordered:
 
 def _sample_cuts(
     frame: DataFrame, keys: Sequence[str], order: Sequence[str], slice_rows: int
-) -> pa.Table:
-    """One row per key to cut, with the places in the order at which its slices begin."""
+) -> pa.StructArray:
+    """The keys and places at which slices begin, ascending. Small keys are never cut."""
     stride = min(_SAMPLES_PER_SLICE, slice_rows)
-    sample = frame.select(*keys, F.struct(*order).alias("_place")).sample(stride / slice_rows, 0)
-    places = F.sort_array(F.collect_list("_place"))
-    cuts = F.filter(places, lambda _, index: (index > 0) & (index % stride == 0))
-    return sample.groupBy(*keys).agg(cuts.alias(_CUTS)).where(F.size(_CUTS) > 0).toArrow()
+    sample = frame.select(F.struct(*keys, *order).alias("place")).sample(stride / slice_rows, 0)
+
+    def is_cut(place: Column, index: Column) -> Column:
+        well_inside_its_key = _same_key(keys, place, F.get("places", index - stride // 2))
+        return (index > 0) & (index % stride == 0) & well_inside_its_key
+
+    places = sample.agg(F.sort_array(F.collect_list("place")).alias("places"))
+    return places.select(F.filter("places", is_cut)).toArrow()[0][0].values
 
 
 def _assign_slices(
-    frame: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: pa.Table
-) -> DataFrame:
-    """Number each row's slice by a binary search in its key's cuts, unrolled for codegen."""
-    schema = frame.select(*keys, F.array(F.struct(*order)).alias(_CUTS)).schema
-    frame = _look_up(frame, frame.sparkSession.createDataFrame(cuts, schema), keys)
-    frame = frame.withColumns({_SLICE: F.lit(0), _IS_CUT: F.col(_CUTS).isNotNull()})
-    most_cuts = max(len(places) for places in cuts[_CUTS])
-    for level in reversed(range(most_cuts.bit_length())):
-        ahead = F.col(_SLICE) + 2**level
-        is_past = F.get(_CUTS, ahead - 1) <= F.struct(*order)
-        frame = frame.withColumn(_SLICE, F.when(is_past, ahead).otherwise(F.col(_SLICE)))
-    return frame.drop(_CUTS)
-
-
-def _scan_filter(cuts: pa.Table, keys: Sequence[str]) -> Column:
+    frame: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: pa.StructArray
+) -> tuple[DataFrame, Column]:
+    """Number the slices by a binary search in the cuts, and tell which rows have a cut key.
+
+    The search is unrolled, so that it is compiled. Each step uses the one before three times, and
+    passes through a generator: as a plain column, the optimizer would expand the chain.
+    """
+    place, slice_no = F.struct(*keys, *order), F.col(_SLICE)
+    in_one_row = pa.table({"cuts": pa.ListArray.from_arrays([0, len(cuts)], cuts)})
+    schema = frame.select(F.array(place).alias("cuts")).schema
+    places = frame.sparkSession.createDataFrame(in_one_row, schema).scalar()
+
+    frame = frame.withColumn(_SLICE, F.lit(0))
+    for level in reversed(range(len(cuts).bit_length())):
+        ahead = slice_no + 2**level
+        step = F.when(F.get(places, ahead - 1) <= place, ahead).otherwise(slice_no)
+        frame = frame.withColumn(_SLICE, F.explode(F.array(step)))
+
+    borders = (F.get(places, border) for border in (slice_no - 1, slice_no))
+    cut_before, cut_after = (cut.isNotNull() & _same_key(keys, place, cut) for cut in borders)
+    return frame, cut_before | cut_after
+
+
+def _same_key(keys: Sequence[str], place: Column, other: Column) -> Column:
+    return all_of(place[key].eqNullSafe(other[key]) for key in keys)
+
+
+def _scan_filter(cuts: pa.StructArray, keys: Sequence[str]) -> Column:
     """A condition that all cut keys meet and that a Parquet scan can skip row groups by."""
-    values = {key: set(cuts[key].to_pylist()) for key in keys}
-    return all_of(
-        F.col(key).isin(*values[key])
-        for key in keys
-        if all(isinstance(value, int | str) for value in values[key])
-    )
-
-
-def _look_up(frame: DataFrame, bounded: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add the columns of a table of bounded size that has at most one row per key."""
-    if not keys:
-        return frame.withColumns({name: bounded.select(name).scalar() for name in bounded.columns})
-    theirs = {key: f"_key_{place}" for place, key in enumerate(keys)}
-    same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in theirs.items()]
-    joined = frame.join(F.broadcast(bounded.withColumnsRenamed(theirs)), same_key, "left")
-    return joined.drop(*theirs.values())
+    conditions = []
+    for key in keys:
+        values = cuts.field(key).unique().to_pylist()
+        if len(values) <= _MAX_LISTED_KEYS and all(isinstance(one, int | str) for one in values):
+            conditions.append(F.col(key).isin(values))
+    return all_of(conditions)

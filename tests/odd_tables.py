@@ -63,6 +63,8 @@ UPLOADS = [
     'id,time,kw\n5" dial,2024-01-01,1\n6,2024-01-02,2\n',
     "time,Total Consumption,kw\n2024-01-01,7,1\n2024-01-01,7,1\n",
     ",,\n,,\n",
+    "id,time,kw\n" + "".join(f'"a\nb",2024-01-01,{power}\n' for power in range(40)),
+    "id,time,kw\n" + "".join(f"c,2024-01-{day},1\n" for day in range(41)),
 ]
 
 

@@ -199,6 +199,14 @@ def test_one_class_gives_no_rows(spark, tmp_path):
         assert getattr(classification, name)(spark, one_class).isEmpty()
 
 
+def test_scorecards_too_many_to_send_around_give_the_same_verdicts(spark, data_dir, monkeypatch):
+    cards = scorecards.usable_scorecards(small_table(spark, SCORECARDS, SCHEMAS["scorecards"]), 10)
+    arguments = (inputs.samples(spark, data_dir), cards, "sample_id", SAMPLE_FEATURES)
+    sent_around = scorecards.score(*arguments)
+    monkeypatch.setattr(scorecards, "MAX_BROADCAST_BYTES", 0)
+    assert_same_rows(scorecards.score(*arguments), sent_around)
+
+
 def test_scoring_without_a_model_fails_clearly(spark, tmp_path):
     with pytest.raises(ModelNotFoundError, match="no saved model"):
         load_model(spark, str(tmp_path / "absent.json"))

@@ -65,6 +65,13 @@ def test_no_slice_holds_much_of_a_hot_key(spark, hot_keys):
     assert slices.agg(F.max("count")).first()[0] < 60_000 / 16
 
 
+def test_as_many_cuts_as_a_large_cluster_asks_for(spark, hot_keys, monkeypatch):
+    monkeypatch.setattr("loadloom.operators.ordering.count_pieces", lambda _: 2**15)
+    ordered = Ordered.of(spark.range(500_000), [], ["id"])
+    assert ordered.frame.agg(F.max("_slice")).first()[0] > 2**14
+    assert ordered.position("seq").rows.where("seq <> id + 1").isEmpty()
+
+
 def test_without_hot_keys_the_plan_is_one_plain_window(spark):
     plan = plan_of(
         Ordered.of(small_table(spark, skewed_rows(), SCHEMA), ["meter"], ["id"])
