@@ -1,11 +1,13 @@
 """Every job that has a statement in SQL returns exactly what that statement does."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 
 import pytest
 
 from loadloom.cli import jobs
+from loadloom.operators.hot_keys import HOT_KEY_ROWS_SETTING
 from loadloom.sources.tables import SCHEMAS
 from tests.odd_tables import SCORECARDS, write_odd_tables
 from tests.support import assert_same_rows, run_sql, write_tables
@@ -20,34 +22,52 @@ def statement_of(job) -> str | None:
 CASES = {name: (job, statement_of(job)) for name, job in jobs().items() if statement_of(job)}
 
 
+def start_all(spark, data_dir):
+    """Start every job, several at a time since tiny jobs mostly wait, and yield their check."""
+    pool = ThreadPoolExecutor(4)
+    results = {
+        name: pool.submit(lambda job: job(spark, str(data_dir)).toArrow(), job)
+        for name, (job, _) in CASES.items()
+    }
+
+    def matching_rows(name: str) -> int:
+        expected = run_sql(CASES[name][1], data_dir)
+        assert_same_rows(results[name].result(), expected)
+        return expected.num_rows
+
+    yield matching_rows
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture(scope="module")
-def odd_dir(spark, tmp_path_factory):
-    return write_odd_tables(tmp_path_factory.mktemp("odd"))
+def on_realistic_tables(spark, data_root):
+    yield from start_all(spark, data_root / "sf0.001")
 
 
 @pytest.fixture(scope="module")
-def empty_dir(spark, tmp_path_factory):
-    tables = dict.fromkeys(SCHEMAS, []) | {"scorecards": SCORECARDS}
-    return write_tables(tmp_path_factory.mktemp("empty"), **tables)
+def on_odd_tables(spark, tmp_path_factory):
+    with_hot_keys = spark.newSession()
+    with_hot_keys.conf.set(HOT_KEY_ROWS_SETTING, "25")
+    assert with_hot_keys.conf.get("spark.sql.session.timeZone") != "UTC"
+    yield from start_all(with_hot_keys, write_odd_tables(tmp_path_factory.mktemp("odd")))
 
 
-def check(spark, name, data_dir):
-    job, statement = CASES[name]
-    expected = run_sql(statement, data_dir)
-    assert_same_rows(job(spark, str(data_dir)), expected)
-    return expected.num_rows
+@pytest.fixture(scope="module")
+def on_empty_tables(spark, tmp_path_factory):
+    tables = dict.fromkeys(SCHEMAS, []) | {"scorecards": SCORECARDS}
+    yield from start_all(spark, write_tables(tmp_path_factory.mktemp("empty"), **tables))
 
 
 @pytest.mark.parametrize("name", CASES)
-def test_on_realistic_tables(spark, data_root, name):
-    assert check(spark, name, data_root / "sf0.001") > 0
+def test_realistic_tables(on_realistic_tables, name):
+    assert on_realistic_tables(name) > 0
 
 
 @pytest.mark.parametrize("name", CASES)
-def test_on_odd_rows_with_hot_keys_cut(spark, odd_dir, hot_keys, name):
-    assert check(spark, name, odd_dir) > 0
+def test_odd_rows_with_hot_keys_cut(on_odd_tables, name):
+    assert on_odd_tables(name) > 0
 
 
 @pytest.mark.parametrize("name", [name for name in CASES if name != "model_comparison"])
-def test_on_empty_tables(spark, empty_dir, name):
-    check(spark, name, empty_dir)
+def test_empty_tables(on_empty_tables, name):
+    on_empty_tables(name)
