@@ -1,4 +1,4 @@
-"""From lines of text to canonical readings, leniently or strictly. No step shuffles."""
+"""From lines of text to canonical readings, leniently or strictly, without a shuffle."""
 
 from dataclasses import dataclass
 from typing import Self

@@ -88,19 +88,19 @@ def _classify_samples(
 def classify_logistic(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Train a regularised logistic classifier on the earlier samples and score all of them."""
+    """The linear baseline: fitted on the earlier four fifths of the samples, applied to all."""
     return _classify_samples(spark, data_dir, output_dir, "logistic", Logistic())
 
 
 def classify_mlp(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Train a small two-layer network on the earlier samples and score all of them."""
+    """A network of two hidden layers, fitted on the earlier samples and applied to all."""
     return _classify_samples(spark, data_dir, output_dir, "neural_network", SMALL_NETWORK)
 
 
 def classify_deep(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Train the deep network, with dropout and a validation set, and score all samples."""
+    """A network of three hidden layers with dropout; validation losses show any overfitting."""
     return _classify_samples(
         spark, data_dir, output_dir, "neural_network", DEEP_NETWORK, VALIDATION_SHARE
     )
@@ -141,7 +141,7 @@ def compare_classifiers(
 def classifier_comparison(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Compare the logistic and the deep classifier on one balanced split."""
+    """Whether the deep network beats the linear baseline when both see the same samples."""
     workspace = Workspace.open(spark, output_dir)
     outcomes = compare_classifiers(inputs.samples(spark, data_dir), workspace)
     rows = [{"model_name": name, **model} for name, model in outcomes.items() if model["trained"]]
@@ -151,7 +151,7 @@ def classifier_comparison(
 def classify_customers(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Test a logistic model and a small network on the power features of declared homes."""
+    """How well power features alone reveal the declared type, for two kinds of model."""
     workspace = Workspace.open(spark, output_dir)
     declared = inputs.declared_types(spark, data_dir)
     customers = features.consumption_features(spark, data_dir).join(declared, "customer_id")
@@ -175,7 +175,10 @@ def classify_customers(
 def score_with_saved_classifier(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Train on the declared homes, save the classifier, and label all homes from that file."""
+    """A type and a confidence for every home, learned from those that declared theirs.
+
+    Scoring goes through the saved file, which proves that the file is complete.
+    """
     workspace = Workspace.open(spark, output_dir)
     customers = workspace.write_table("features", features.behavioral_features(spark, data_dir))
     declared = customers.join(inputs.declared_types(spark, data_dir), "customer_id")
@@ -204,7 +207,7 @@ def apply_saved_classifier(
 def label_then_classify(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Label homes by clustering, then train a classifier on those labels and score every home."""
+    """A classifier for when nobody has declared a type: it learns the clustering's labels."""
     workspace = Workspace.open(spark, output_dir)
     labelled = label_customers(features.behavioral_features(spark, data_dir), workspace)
     labelled = workspace.write_table("labelled_customers", labelled)
@@ -221,7 +224,7 @@ def label_then_classify(
 def score_residences(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Score every complete sample with each stored scorecard."""
+    """What each hand-set scorecard makes of each complete sample. Nothing is fitted."""
     stored = read_table(spark, data_dir, "scorecards")
     cards = scorecards.usable_scorecards(stored, len(SAMPLE_FEATURES))
     verdicts = scorecards.score(inputs.samples(spark, data_dir), cards, ID, SAMPLE_FEATURES)

@@ -28,62 +28,62 @@ def _pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each classifier's predictions by actual and predicted class."""
+    """Which classes each classifier mistakes for which."""
     return class_metrics.confusion_matrix(_predictions(spark, data_dir))
 
 
 def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score each classifier by accuracy and support-weighted precision, recall and F1."""
+    """One row of headline scores per classifier, with each class weighing by its size."""
     return class_metrics.weighted_metrics(_predictions(spark, data_dir))
 
 
 def binary_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score each classifier on finding primary residences."""
+    """Hits, misses and false alarms of each classifier, taking primary homes as positive."""
     return class_metrics.binary_metrics(_predictions(spark, data_dir))
 
 
 def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each classifier's scores per class, with accuracy, macro and weighted summaries."""
+    """Scores class by class, which expose a weak class that the averages hide."""
     return class_metrics.classification_report(_predictions(spark, data_dir))
 
 
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each classifier's full ROC curve for detecting secondary residences."""
+    """The trade between finding secondary homes and false alarms, at every threshold."""
     return class_metrics.roc_curve(_predictions(spark, data_dir))
 
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the exact area under each classifier's ROC curve."""
+    """How often each classifier ranks a secondary home above a primary one."""
     return class_metrics.roc_auc(_predictions(spark, data_dir))
 
 
 def forecast_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set every issued forecast beside what the meter then measured."""
+    """The error of every issued forecast whose hour has since been measured."""
     return _pairs(spark, data_dir).select(
         "forecast_id", "customer_id", "model_name", "target_at", "y_true", "y_pred", "residual"
     )
 
 
 def forecast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the issued forecasts for every customer and model by MAE, RMSE, MAPE and R²."""
+    """Four error measures for each home and outside model, over all its issues."""
     return forecast_errors.error_metrics(_pairs(spark, data_dir), ["customer_id", "model_name"])
 
 
 def residual_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the distribution of each forecasting model's errors."""
+    """Each outside model's errors in bins, where bias and heavy tails show."""
     residuals = materialize(_pairs(spark, data_dir).select("model_name", "residual"))
     bins = profiling.own_histogram(residuals, "model_name", "residual", RESIDUAL_BINS)
     return bins.withColumnRenamed("n_values", "n_pairs")
 
 
 def metric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each forecasting model's four fleet-wide error measures as metric and value rows."""
+    """Each outside model's errors over the whole fleet, in long form for a dashboard."""
     metrics = forecast_errors.error_metrics(_pairs(spark, data_dir), ["model_name"])
     return forecast_errors.metric_rows(metrics, ["model_name"])
 
 
 def best_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pick for every customer the best forecasting model under each error measure."""
+    """The outside model to trust for each home, under each error measure."""
     scores = forecast_metrics(spark, data_dir)
     return comparison.best_models(scores, ["customer_id"], FORECAST_METRICS)
 
@@ -91,7 +91,10 @@ def best_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_comparison(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Enter all classifiers and forecasters in the stored comparison, replacing earlier entries."""
+    """Update the stored league table of all models, and return it.
+
+    A model's new scores take the place of its old ones. Forecasts count by their latest issue.
+    """
     predictions = _predictions(spark, data_dir)
     forecasts = read_table(spark, data_dir, "issued_forecasts")
     latest = forecast_errors.latest_issues(forecasts)

@@ -11,7 +11,7 @@ from loadloom.streaming.corrections import CurrentFeatures, CurrentReadings
 
 
 def daily_energy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sum each customer's energy per day, and flag weekends and days when the home looks empty."""
+    """kWh per customer and date, the table that all occupancy figures rest on."""
     return behavior.daily_energy(inputs.readings(spark, data_dir))
 
 
@@ -21,37 +21,37 @@ def _behavior(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def periodic_amplitude(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure the strength of each customer's daily and weekly rhythm."""
+    """How strongly each home's use repeats from day to day and from week to week."""
     return _behavior(spark, data_dir).select(
         "customer_id", "n_readings", "fft_daily_amp", "fft_weekly_amp"
     )
 
 
 def behavioral_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the ten occupancy, weekend and rhythm features of every customer."""
+    """One row per home on how it is lived in: the input of residence labelling."""
     return _behavior(spark, data_dir).drop("n_readings")
 
 
 def spectrum_topk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the five strongest frequency magnitudes in each customer's power."""
+    """The five tallest peaks in each home's power spectrum, whatever their periods."""
     peaks = power.power_spectrum(inputs.readings(spark, data_dir))
     return peaks.select("customer_id", F.posexplode_outer("magnitudes").alias("place", "magnitude"))
 
 
 def consumption_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the twelve power level, peak hour and spectrum features of every customer."""
+    """One row per home on how it draws power: the input of segmentation."""
     return power.consumption_features(inputs.readings(spark, data_dir))
 
 
 def customer_day_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every customer's average day as 24 hourly powers."""
+    """Each home's typical day, hour by hour. Homes seen in under half the hours are left out."""
     hours = F.posexplode(F.arrays_zip("n_readings", "power_kw")).alias("hour_of_day", "hour")
     profiles = power.day_profiles(inputs.readings(spark, data_dir))
     return profiles.select("customer_id", hours).select("customer_id", "hour_of_day", "hour.*")
 
 
 def segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare occupancy and daily energy between the declared residence types."""
+    """How many homes each declared type has, and whether they really are lived in differently."""
     customers = behavior.occupancy(daily_energy(spark, data_dir))
     known = read_table(spark, data_dir, "known_residences")
     return behavior.segment_summary(behavior.with_declared_segment(customers, known), "segment")

@@ -64,7 +64,7 @@ def _with_single_terms(models: DataFrame) -> DataFrame:
 
 
 def linear_fit(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Fit for every customer a linear model of the next hour; lag 0 holds the intercept."""
+    """The weights of each home's autoregression on its last 24 hours; lag 0 is the intercept."""
     forecaster = Linear()
     workspace = Workspace.open(spark, output_dir)
     models = _fit_meters(workspace, data_dir, forecaster).where(fleet.is_fitted())
@@ -76,7 +76,7 @@ def linear_fit(spark: SparkSession, data_dir: str, *, output_dir: str | None = N
 def forecast_linear(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Forecast every customer's next 24 hours with their own linear model."""
+    """A day ahead for each home, from its own autoregression: the cheapest forecaster."""
     rows = _forecast_meters(Workspace.open(spark, output_dir), data_dir, Linear())
     return rows.select("customer_id", *_FORECAST)
 
@@ -84,13 +84,16 @@ def forecast_linear(
 def forecast_polynomial(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Forecast every long series with a quadratic model of its last twelve values."""
+    """A day ahead for long series, from an autoregression with squares and products.
+
+    Such a model can run away. Its forecast is null from the step at which it does.
+    """
     rows = _forecast_loads(Workspace.open(spark, output_dir), data_dir, QUADRATIC)
     return rows.select("series_id", *_FORECAST)
 
 
 def pooled_lag_regression(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit one linear model for the whole fleet that predicts a reading from three earlier ones."""
+    """A single regression over all homes, to show how far a reading follows from earlier ones."""
     weights = ", ".join(f"weight_{lag} double" for lag in LAGS)
     schema = f"n_rows bigint, intercept double, {weights}, rmse double, r2 double"
     lagged = lag_features(spark, data_dir)
@@ -103,7 +106,7 @@ def pooled_lag_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def arima_fit(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Fit ARIMA(1,1,1) to every customer and report its parameters and information criteria."""
+    """Each home's ARIMA(1,1,1) coefficients, with the likelihood, AIC and BIC of the fit."""
     models = _with_single_terms(_fit_meters(Workspace.open(spark, output_dir), data_dir, Arima()))
     return models.select(
         "customer_id", "n_values", "status", "ar", "ma", "sigma2", "log_likelihood", "aic", "bic"
@@ -113,7 +116,7 @@ def arima_fit(spark: SparkSession, data_dir: str, *, output_dir: str | None = No
 def forecast_arima(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Forecast every customer's next 24 hours with ARIMA(1,1,1), with 95% intervals."""
+    """A day ahead for each home by ARIMA(1,1,1), with a 95% band that widens with the horizon."""
     workspace = Workspace.open(spark, output_dir)
     rows = _with_single_terms(_forecast_meters(workspace, data_dir, Arima()))
     forecasts = rows.select("customer_id", *_FORECAST, *BOUNDS, "ar", "ma", "sigma2")
@@ -122,7 +125,7 @@ def forecast_arima(
 
 
 def arima_order_selection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit nine ARIMA orders to every series and mark the best by AIC and by BIC."""
+    """Nine ARIMA orders tried on each series, with the winners by AIC and by BIC marked."""
     packed = pack(inputs.load_series(spark, data_dir), "series_id")
     return select_orders(packed, "series_id", CANDIDATE_ORDERS)
 
@@ -130,7 +133,7 @@ def arima_order_selection(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_seasonal(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Forecast every customer from a bending trend plus daily and weekly cycles."""
+    """A day ahead for each home from its trend and its habits by hour and by weekday."""
     rows = _forecast_meters(Workspace.open(spark, output_dir), data_dir, Seasonal())
     return rows.select("customer_id", *_FORECAST, *BOUNDS)
 
@@ -138,7 +141,7 @@ def forecast_seasonal(
 def forecast_seasonal_multiplicative(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Forecast series whose daily and weekly swings grow with their level."""
+    """A day ahead for series whose cycles are a share of their level, with both parts shown."""
     rows = _forecast_loads(
         Workspace.open(spark, output_dir), data_dir, Seasonal(mode="multiplicative")
     )
@@ -148,7 +151,7 @@ def forecast_seasonal_multiplicative(
 def forecast_lstm(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Train a recurrent network on each series and forecast its next 24 hours."""
+    """A day ahead for each series from an LSTM of its own. By far the costliest forecaster."""
     workspace = Workspace.open(spark, output_dir)
     forecasts = _forecast_loads(workspace, data_dir, Lstm()).select("series_id", *_FORECAST)
     workspace.write_csv("forecasts", forecasts)
@@ -158,7 +161,7 @@ def forecast_lstm(
 def forecast_uploaded_files(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Forecast the next 24 values of every upload, guessing which column holds the consumption."""
+    """24 more values for each upload, without asking its sender what the columns mean."""
     files = read_table(spark, data_dir, "upload_files")
     rows = forecast_uploads(files, Workspace.open(spark, output_dir), Arima())
     return _with_single_terms(rows).select(
@@ -180,7 +183,7 @@ def forecast_uploads(
 def forecast_from_store(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Fit and store three forecasters per meter, then forecast from the store by model name."""
+    """Fill the model store with three forecasters per home, and draw a day ahead from each."""
     workspace = Workspace.open(spark, output_dir)
     packed = materialize(pack(inputs.meter_series(spark, data_dir), "customer_id"))
     for_each(spark, STANDARD_FORECASTERS, partial(_fit, packed, "customer_id", workspace=workspace))
@@ -197,7 +200,7 @@ def forecast_from_store(
 def forecast_backtest(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Score the linear, ARIMA and seasonal forecasters on the last fifth of every series."""
+    """How each forecaster would have done on every home, had it not seen the last fifth."""
     series = inputs.meter_series(spark, data_dir)
     return run_backtest(series, "customer_id", Workspace.open(spark, output_dir))
 
@@ -205,7 +208,7 @@ def forecast_backtest(
 def backtest_best_model(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Pick for every customer the forecaster that did best in the backtest, under each measure."""
+    """The forecaster to trust for each home: the backtest's winner under each measure."""
     scores = forecast_backtest(spark, data_dir, output_dir=output_dir)
     return best_models(scores, ["customer_id"], FORECAST_METRICS)
 

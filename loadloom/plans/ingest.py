@@ -27,12 +27,15 @@ def store_cleaned(
 def clean_meter_export(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Turn the raw export into typed readings in UTC, setting unreadable lines aside."""
+    """The operator's text export as typed UTC readings.
+
+    A line needs an id, a time and a power. Others go to a quarantine, so that none is lost.
+    """
     return store_cleaned(inputs.export_lines(spark, data_dir), Workspace.open(spark, output_dir))
 
 
 def export_cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show per export file how many lines cleaning loses, and why."""
+    """Fault counts per export file, to find the deliveries that need resending."""
     parsed = cleaning.parse_lines(inputs.export_lines(spark, data_dir))
     return cleaning.cleaning_report(parsed, "export_file")
 
@@ -40,19 +43,22 @@ def export_cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_readings_csv(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Export the usable readings as CSV, and return what the files hold."""
+    """Usable readings as CSV, for tools that cannot read Parquet.
+
+    The result is read back from the files, so it shows what a recipient gets.
+    """
     readings = inputs.readings(spark, data_dir).select("reading_id", *READING_COLUMNS)
     folder = Workspace.open(spark, output_dir).write_csv("readings", readings)
     return csv_files.read_csv(spark, folder, readings.schema)
 
 
 def resolve_upload_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the time, power, id and forecast columns of every upload from its header."""
+    """Which header position plays which role in each upload, before anything is loaded."""
     return uploads.resolve_columns(inputs.upload_files(spark, data_dir)).drop("header", "records")
 
 
 def validate_upload_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell for every upload whether a strict load accepts it."""
+    """A dry run of the strict load: each upload's status and its count of bad cells."""
     records = uploads.parse_records(inputs.upload_files(spark, data_dir), repair_dates=False)
     return uploads.validate(records).select(
         "file_id", "n_records", "bad_times", "bad_powers", "status"
@@ -62,7 +68,10 @@ def validate_upload_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_consumption_files(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, roles: Roles = Roles()
 ) -> DataFrame:
-    """Strictly load all uploads into one readings table; one bad record rejects its file."""
+    """One readings table from all uploads that are free of faults.
+
+    A file goes in whole or not at all, so a partial upload never passes for a complete one.
+    """
     files = inputs.upload_files(spark, data_dir)
     return load_uploads(files, Workspace.open(spark, output_dir), roles)
 
@@ -83,7 +92,7 @@ def load_uploads(files: DataFrame, workspace: Workspace, roles: Roles = Roles())
 def clean_upload_files(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Leniently load all uploads, keeping every usable record of every file."""
+    """Whatever can be saved from the uploads, record by record, with the losses reported."""
     workspace = Workspace.open(spark, output_dir)
     records = uploads.parse_records(inputs.upload_files(spark, data_dir), repair_dates=True)
     records = workspace.write_table("records", records.drop("header", "cells"))

@@ -15,22 +15,22 @@ def _sides(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 
 
 def dataset_overview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise the readings table: rows, customers, mean power and the period covered."""
+    """A first look at the readings table: its size, its usable share and its time span."""
     return profiling.overview(read_table(spark, data_dir, "meter_readings"))
 
 
 def daily_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track the fleet's base load and power quartiles per day, approximately."""
+    """Sketched power quantiles per date, cheap enough to watch the whole fleet with."""
     return profiling.daily_quantiles(inputs.readings(spark, data_dir))
 
 
 def daily_customers_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many customers report each day, and how many have reported so far."""
+    """Sketched customer counts per date and to date; a dip shows meters falling silent."""
     return profiling.daily_customers(read_table(spark, data_dir, "meter_readings"))
 
 
 def reading_outliers_iqr(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Screen each customer's readings against their own interquartile fences."""
+    """How many of each home's readings are unusual by that home's own standards."""
     screened = outliers.screen_by_key(inputs.readings(spark, data_dir), "customer_id", "power_kw")
     return screened.select(
         "customer_id",
@@ -44,28 +44,28 @@ def reading_outliers_iqr(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hourly_load_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the fleet's average day with that of each artificial set."""
+    """Power by hour of day for real and artificial readings, to see whose peaks are misplaced."""
     return profiling.load_curve(profiling.by_source(*_sides(spark, data_dir)), "source")
 
 
 def distribution_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give exact statistics and quartiles of real power and of each artificial set."""
+    """The centre, spread and exact quartiles of power, for real and artificial readings."""
     return profiling.distribution_summary(profiling.by_source(*_sides(spark, data_dir)), "source")
 
 
 def power_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count real and artificial powers in shared bins."""
+    """Histograms of real and artificial power on one axis, ready to lay over each other."""
     powers = profiling.by_source(*_sides(spark, data_dir))
     return profiling.shared_histogram(powers, "source", "power_kw", POWER_BINS)
 
 
 def similarity_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure exactly how closely each artificial set matches the real power distribution."""
+    """Whether an artificial set can stand in for real readings, by exact distances and a test."""
     return similarity.similarity_report(*_sides(spark, data_dir))
 
 
 def similarity_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the hours of the day at which each artificial set departs from the real power."""
+    """The exact distances within each hour of day, to locate where a set goes wrong."""
     real, trials = (
         side.withColumn("hour_of_day", F.hour("read_at")) for side in _sides(spark, data_dir)
     )
@@ -73,5 +73,5 @@ def similarity_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def similarity_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Screen the artificial sets with approximate distances, in a single scan."""
+    """Sketched distances from a single scan, to weed out poor sets before an exact report."""
     return similarity.approximate_distances(*_sides(spark, data_dir))

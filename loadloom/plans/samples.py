@@ -36,20 +36,23 @@ def class_distribution(samples: DataFrame) -> DataFrame:
 def load_labeled_samples(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Hand the samples over as CSV, and report the class distribution that the files hold."""
+    """Export the samples as CSV, and count the classes that a reader of those files finds."""
     folder = Workspace.open(spark, output_dir).write_csv("samples", inputs.samples(spark, data_dir))
     return class_distribution(read_samples_csv(spark, folder))
 
 
 def check_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Name the features that hold missing or unusable values, before clustering on them."""
+    """A health check per feature, to run before clustering would fail on bad values."""
     return feature_table.check_features(inputs.samples(spark, data_dir), SAMPLE_FEATURES)
 
 
 def encode_feature_matrix(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Turn the samples into feature vectors and numbered labels, keeping the means to decode."""
+    """The samples as vectors with integer labels, for training outside this library.
+
+    The feature names and the label numbers are stored, so that predictions can be decoded.
+    """
     workspace, samples = Workspace.open(spark, output_dir), inputs.samples(spark, data_dir)
     features = feature_table.feature_names(samples, id_col=ID, label_col=LABEL)
     filesystem.write_json(spark, workspace.path("feature_names.json"), features)
@@ -64,7 +67,7 @@ def _keep(samples: DataFrame, passes: Column, workspace: Workspace) -> DataFrame
 
 
 def outliers_iqr(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Drop samples with any feature beyond its interquartile fences."""
+    """The samples that pass Tukey's fences on every feature; robust against wild values."""
     samples = inputs.samples(spark, data_dir)
     passes = outliers.within_fences(samples, SAMPLE_FEATURES)
     return _keep(samples, passes, Workspace.open(spark, output_dir))
@@ -73,7 +76,7 @@ def outliers_iqr(spark: SparkSession, data_dir: str, *, output_dir: str | None =
 def outliers_zscore(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Drop samples with any feature three or more deviations from its mean."""
+    """The samples that stay within three deviations on every feature; the milder screen."""
     samples = inputs.samples(spark, data_dir)
     passes = outliers.within_deviations(samples, SAMPLE_FEATURES)
     return _keep(samples, passes, Workspace.open(spark, output_dir))
@@ -94,19 +97,19 @@ def _scaled(spark: SparkSession, data_dir: str, method: str, output_dir: str | N
 def scale_standard(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Standardise all features by the means and deviations of the training split."""
+    """Features as z-scores. Only the earlier samples set the scale, so the test stays fair."""
     return _scaled(spark, data_dir, "standard", output_dir)
 
 
 def scale_minmax(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Rescale all features to the range seen in the training split."""
+    """Features mapped so that the earlier samples span 0 to 1; later ones may lie outside."""
     return _scaled(spark, data_dir, "minmax", output_dir)
 
 
 def split_chronological(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Number all samples by time and hold out the latest fifth."""
+    """A split by time, so that a model is tested on samples from after its training."""
     workspace, samples = Workspace.open(spark, output_dir), inputs.samples(spark, data_dir)
     numbered = splits.number_by_time(samples.select(ID, TIME, LABEL), TIME, ID)
     marked = workspace.write_table("splits", numbered)
@@ -115,14 +118,14 @@ def split_chronological(
 
 
 def split_random(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hold out a random fifth of the samples, exactly and repeatably."""
+    """An 80/20 split by chance, with exact sizes and the same outcome on every run."""
     return splits.split_at_random(inputs.samples(spark, data_dir).select(ID, LABEL), ID)
 
 
 def balance_classes(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Sample the larger residence class down to the size of the smaller one."""
+    """Equally many samples of both residence types, so that neither dominates training."""
     workspace = Workspace.open(spark, output_dir)
     samples = inputs.samples(spark, data_dir).select(ID, TIME, LABEL)
     labelled = feature_table.labelled_rows(samples, LABEL)
@@ -136,7 +139,7 @@ def balance_classes(
 def prepare_training_set(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Make a model-ready table: remove outliers, balance, split by time and standardise."""
+    """All preparation in one job: screening, balancing, a split by time and z-scores."""
     workspace, samples = Workspace.open(spark, output_dir), inputs.samples(spark, data_dir)
     labelled = feature_table.labelled_rows(samples, LABEL)
     inliers = labelled.where(outliers.within_fences(samples, SAMPLE_FEATURES))

@@ -20,7 +20,7 @@ _POWER_COMPONENTS = 10
 def pca_projection(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Map the complete samples on their two leading principal components."""
+    """Two coordinates per complete sample that keep as much variance as a plane can."""
     samples = inputs.complete_samples(spark, data_dir)
     if len(samples.take(2)) < 2:
         return small_table(spark, [], "sample_id bigint, pca_1 double, pca_2 double")
@@ -37,7 +37,7 @@ def _keep(segmenter: Segmenter, workspace: Workspace) -> None:
 def kmeans_segments(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, n_clusters: int = 3
 ) -> DataFrame:
-    """Group the homes of the feature table into segments."""
+    """A segment for every complete sample, and its distance from that segment's mean."""
     samples = inputs.complete_samples(spark, data_dir)
     segmenter = Segmenter.fit(samples, "sample_id", SAMPLE_FEATURES, n_clusters=n_clusters)
     _keep(segmenter, Workspace.open(spark, output_dir))
@@ -45,7 +45,7 @@ def kmeans_segments(
 
 
 def kmeans_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cluster the feature table with 2 to 10 segments, to help choose how many to use."""
+    """Inertia and cluster sizes for each count from 2 to 10: the data of an elbow plot."""
     samples = inputs.complete_samples(spark, data_dir)
     return sweep_cluster_counts(samples, "sample_id", SAMPLE_FEATURES)
 
@@ -53,7 +53,7 @@ def kmeans_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 def segment_customers(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Segment the customers of the raw export by their use of power, with a map of them."""
+    """Customers of the text export grouped by how they draw power, with map coordinates."""
     return segment_export(inputs.export_lines(spark, data_dir), Workspace.open(spark, output_dir))
 
 
@@ -97,7 +97,7 @@ def label_export(lines: DataFrame, workspace: Workspace, *, n_components: int =
 def residence_labels_3d(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Label all metered homes from three principal components, beside their declared type."""
+    """Residence labels from a three-dimensional map, next to what each customer declared."""
     customers = features.behavioral_features(spark, data_dir)
     labelled = label_customers(customers, Workspace.open(spark, output_dir), n_components=3)
     known = read_table(spark, data_dir, "known_residences")

@@ -11,7 +11,7 @@ _READING = ("reading_id", "read_at", "power_kw")
 
 
 def lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add to each reading the powers 1, 7 and 24 readings earlier."""
+    """Each reading beside three earlier ones of the same home, as regression inputs."""
     readings = inputs.placed_readings(spark, data_dir)
     lagged = series.lag_features(readings, *_PER_CUSTOMER, "power_kw")
     return lagged.select("customer_id", "seq", *_READING, *(f"lag_{lag}" for lag in series.LAGS))
@@ -24,36 +24,39 @@ def _filled(spark: SparkSession, data_dir: str, method: str) -> DataFrame:
 
 
 def fill_interpolate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill missing powers by straight lines between their known neighbours."""
+    """Readings with each run of missing powers bridged evenly from one end to the other."""
     return _filled(spark, data_dir, "interpolate")
 
 
 def fill_forward(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill missing powers with the last known value."""
+    """Readings in which a missing power repeats the one before it."""
     return _filled(spark, data_dir, "forward")
 
 
 def fill_backward(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill missing powers with the next known value."""
+    """Readings in which a missing power anticipates the one after it."""
     return _filled(spark, data_dir, "backward")
 
 
 def series_tail(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each customer's latest 48 readings, the history shown beside a forecast."""
+    """The last day's worth of readings of each home, newest first."""
     latest = series.tail(inputs.readings(spark, data_dir), *_PER_CUSTOMER, TAIL_READINGS)
     return latest.select("customer_id", "recency", *_READING)
 
 
 def sliding_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cut each customer's hourly series into windows of 24 values and the value that follows."""
+    """Supervised examples for outside forecasters: 24 hours in, the next hour out."""
     return series.training_windows(inputs.meter_series(spark, data_dir), "customer_id")
 
 
 def prepare_hourly_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn readings into gap-free hourly series, with the last fifth marked for testing."""
+    """Every home on an unbroken hourly grid, for models that cannot cope with gaps.
+
+    The latest fifth of each home's hours is marked as its test set.
+    """
     return series.gapless_hours(inputs.readings(spark, data_dir))
 
 
 def mean_abs_step(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how much each series moves per step, as a yardstick for forecast errors."""
+    """The typical jump between neighbouring values: the error of repeating the last one."""
     return series.mean_abs_step(inputs.load_series(spark, data_dir), "series_id")

@@ -18,7 +18,7 @@ _SYNTHETIC = "synthetic_readings"
 
 
 def learn_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn the parameters of a typical day for the whole fleet and for each residence type."""
+    """The day shapes that imitate the real readings: one for all homes and one for each type."""
     known = read_table(spark, data_dir, "known_residences")
     return synthesis.learn_profiles(inputs.readings(spark, data_dir), known)
 
@@ -26,7 +26,7 @@ def learn_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def synthesize_from_presets(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Write a stand-in day for every declared home from the preset of its residence type."""
+    """A made-up day for each declared home. It takes no real reading, so it can be shared."""
     homes = inputs.declared_types(spark, data_dir)
     return publish_preset_days(homes, Workspace.open(spark, output_dir))
 
@@ -61,7 +61,7 @@ def publish_preset_days(homes: DataFrame, workspace: Workspace) -> DataFrame:
 def synthesize_calibrated(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Write synthetic days with the mean and spread of the raw export, and compare the two."""
+    """Made-up days that match the export's level and spread, with reports on how well they do."""
     return imitate_export(inputs.export_lines(spark, data_dir), Workspace.open(spark, output_dir))
 
 
@@ -99,7 +99,7 @@ def _compare(real: DataFrame, trial: DataFrame, workspace: Workspace) -> None:
 def synthesize_vae(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Learn day profiles with an autoencoder and write as many new days as there are real ones."""
+    """Made-up days that vary from home to home as real ones do, drawn from an autoencoder."""
     workspace, real = Workspace.open(spark, output_dir), inputs.readings(spark, data_dir)
     profiles = materialize(power.day_profiles(real).drop("n_readings"))
     generator = Autoencoder().fit(profiles)

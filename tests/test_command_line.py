@@ -104,7 +104,7 @@ def test_a_refused_job_ends_with_a_failure_status(spark, tmp_path, caplog):
 
 def test_every_job_is_listed_with_its_purpose(capsys):
     assert run("list") == 0
-    assert "forecast_arima: Forecast every customer's next 24 hours" in capsys.readouterr().out
+    assert "forecast_arima: A day ahead for each home" in capsys.readouterr().out
 
 
 def test_a_cluster_must_name_its_shared_folder():

@@ -101,6 +101,17 @@ def test_sums_of_many_tasks_are_added_up_by_a_shuffle(spark, monkeypatch):
         assert list(cached.total(lambda _, matrix: matrix.sum(axis=0))) == [sum(range(9000)), 9000]
 
 
+def test_lost_shards_are_rebuilt_with_their_rows_in_the_same_order(spark):
+    def fingerprint(shard, matrix):
+        return (shard + 1) * np.arange(len(matrix)) @ matrix
+
+    rows = spark.range(9000).selectExpr("id", "array(double(id)) AS vector").repartition(5)
+    with shards.sharded(rows, "id", rows.vector, 9000) as cached:
+        before = cached.total(fingerprint)
+        cached.matrices.unpersist(blocking=True)
+        assert cached.total(fingerprint) == before
+
+
 def test_secondary_homes_are_found_in_the_raw_export(spark, data_dir, workspace):
     result = segmentation.label_export(inputs.export_lines(spark, data_dir), workspace)
     homes = to_pandas(result)

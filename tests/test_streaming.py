@@ -57,9 +57,8 @@ def test_uploads_are_loaded_whole_or_not_at_all(spark, odd_dir, workspace):
     )
     loaded = ingest.load_consumption_files(spark, odd_dir)
     assert_same_rows(job.readings.read().select(*loaded.columns), loaded)
-    assert register.agg(F.sum("n_loaded"), F.sum("energy_kwh")).first() == loaded.agg(
-        F.count("*"), F.sum("energy_kwh")
-    ).first()
+    registered = register.agg(F.sum("n_loaded"), F.sum("energy_kwh")).first()
+    assert registered == loaded.agg(F.count("*"), F.sum("energy_kwh")).first()
 
 
 def test_late_readings_revise_their_days_and_homes(spark, odd_dir, workspace):

@@ -30,9 +30,8 @@ def simulate(shape: synthesis.DayShape, n_days: int = 100_000) -> np.ndarray:
 
     rng = np.random.default_rng(0)
     night = np.where((HOURS >= 22) | (HOURS < 6), rng.uniform(0.3, 0.4, (n_days, 24)), 1)
-    peaks = peak(shape.morning_intensity, 7.5, shape.morning_width) + peak(
-        shape.evening_intensity, 19.5, shape.evening_width
-    )
+    peaks = peak(shape.morning_intensity, 7.5, shape.morning_width)
+    peaks += peak(shape.evening_intensity, 19.5, shape.evening_width)
     base = rng.normal(shape.base_mean, shape.base_std, (n_days, 1))
     return np.maximum(base * night + peaks + rng.normal(0, shape.noise_std, (n_days, 24)), 0)
 
