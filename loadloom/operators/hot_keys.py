@@ -43,11 +43,16 @@ class BySize:
     hot: DataFrame | None
 
     @classmethod
-    def of(cls, frame: DataFrame, key: str, sizes: DataFrame | None = None) -> Self:
-        """`sizes`, a stored table of each key and its row count, saves a pass over the frame."""
+    def of(
+        cls, frame: DataFrame, key: str, sizes: DataFrame | None = None, *, limit: int | None = None
+    ) -> Self:
+        """Keys with more than `limit` rows, by default `hot_key_rows`, are hot.
+
+        `sizes`, a stored table of each key and its row count, saves a pass over the frame.
+        """
         if sizes is None:
             sizes = materialize(frame.groupBy(key).count())
-        hot_keys = sizes.where(sizes[1] > hot_key_rows(frame.sparkSession)).select(key)
+        hot_keys = sizes.where(sizes[1] > (limit or hot_key_rows(frame.sparkSession))).select(key)
         size = measure_bytes(hot_keys)
         if size == 0:
             return cls(key, frame, None)

@@ -9,12 +9,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadloom.operators.hot_keys import BySize
+from loadloom.operators.hot_keys import BySize, hot_key_rows
 from loadloom.operators.ordering import Ordered
 from loadloom.operators.series import mean_per_time
-from loadloom.session import materialize
+from loadloom.session import materialize, parallelism
 
 N_PEAKS = 5
+# The distributed transform takes three shuffles, so it only pays far beyond the size of a hot key.
+_LONGER_IN_TASK = 10
 
 
 def strongest_magnitudes(rows: BySize, time: str, value: str, n_peaks: int = N_PEAKS) -> DataFrame:
@@ -27,7 +29,8 @@ def strongest_magnitudes(rows: BySize, time: str, value: str, n_peaks: int = N_P
     key = rows.key
     found = _within_tasks(rows.ordinary, key, time, value, n_peaks)
     if rows.hot is not None:
-        averaged = BySize.of(materialize(mean_per_time(rows.hot, key, time, value)), key)
+        series = materialize(mean_per_time(rows.hot, key, time, value))
+        averaged = BySize.of(series, key, limit=_LONGER_IN_TASK * hot_key_rows(series.sparkSession))
         found = found.unionByName(_within_tasks(averaged.ordinary, key, "at", "value", n_peaks))
         if averaged.hot is not None:
             found = found.unionByName(_across_tasks(averaged.hot, key, n_peaks))
@@ -76,7 +79,8 @@ def _across_tasks(series: DataFrame, key: str, n_peaks: int) -> DataFrame:
 
     def along(frame: DataFrame, line: str, step: Callable, *outputs: str) -> DataFrame:
         schema = ", ".join([identity, *(f"{name} double" for name in outputs)])
-        return frame.groupBy(key, line).applyInPandas(step, schema)
+        lines = frame.repartition(parallelism(frame.sparkSession), key, line).groupBy(key, line)
+        return lines.applyInPandas(step, schema)
 
     def strongest_in_column(cells: pd.DataFrame) -> pd.DataFrame:
         return _invert_column(cells).nlargest(n_peaks, "magnitude")

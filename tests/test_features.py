@@ -5,6 +5,7 @@ import pytest
 
 from loadloom.errors import MissingColumnsError
 from loadloom.operators import behavior, power, series
+from loadloom.operators.hot_keys import HOT_KEY_ROWS_SETTING
 from loadloom.operators.readings import usable_readings
 from loadloom.plans import features
 from loadloom.session import small_table
@@ -70,6 +71,7 @@ def test_a_sine_has_one_peak(spark):
 
 
 def test_the_distributed_transform_matches_numpy_at_any_length(spark, hot_keys):
+    spark.conf.set(HOT_KEY_ROWS_SETTING, "2")
     rng = np.random.default_rng(0)
     homes = [rng.random(n) + 5 for n in (24, 26, 32, 50, 97, 1009)]
     spectra = power.power_spectrum(table(spark, *homes), n_peaks=20)
