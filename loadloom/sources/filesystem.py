@@ -2,6 +2,7 @@
 
 import json
 import posixpath
+import uuid
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -21,6 +22,20 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def create_folder(spark: SparkSession, folder: str) -> None:
+    filesystem, location = _locate(spark, folder)
+    filesystem.mkdirs(location)
+
+
+def create_temporary_folder(spark: SparkSession, parent: str) -> str:
+    """Make a folder with a new name under `parent`. It is removed when the application ends."""
+    folder = join_path(parent, f"loadloom-{uuid.uuid4().hex}")
+    filesystem, location = _locate(spark, folder)
+    filesystem.mkdirs(location)
+    filesystem.deleteOnExit(location)
+    return folder
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none when the folder does not exist."""
     filesystem, location = _locate(spark, folder)
