@@ -13,11 +13,11 @@ An anchor with too many passages for a shard, as in boilerplate, would be a hot
 such a *crowded* anchor are counted one by one, by a 64-bit hash, which spreads them over all tasks.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import compress, pairwise
-from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from loadloom.llm.blocks import Block, Blocks
 from loadloom.llm.suffix_array import permuted_common_prefixes, suffix_array
 from loadloom.llm.tally import COUNTS, Tally, distinct_totals, totals_of
-from loadloom.llm.texts import SPANS, Texts, bounds_of, changes, cover, ranges, runs_of, span_lists
+from loadloom.llm.texts import SPANS, Texts, changes, cover, ranges, runs_of, span_lists
 from loadloom.session import materialize, parallelism
 
 _PASSAGES = "block long, anchor long, passage binary, places array<long>"
@@ -67,13 +67,18 @@ def remove_repeated_bytes(
     anchor_counts = blocks.apply(partial(search.count_anchors, anchors), COUNTS)
     anchor_totals = materialize(anchors.totals(anchor_counts))
 
-    passages = blocks.apply(search.shared_passages, _PASSAGES, anchor_totals)
-    by_anchor = passages.repartition(parallelism(docs.sparkSession), "anchor")
+    shared = blocks.apply(partial(search.passages, 2, crowded_above), _PASSAGES, anchor_totals)
+    by_anchor = shared.repartition(parallelism(docs.sparkSession), "anchor")
     repeats = by_anchor.sortWithinPartitions("anchor").mapInArrow(search.find_repeats, _REPEATS)
 
+    too_many = partial(search.passages, crowded_above + 1, math.inf)
+    crowded = materialize(blocks.apply(too_many, _PASSAGES, anchor_totals)).groupBy("block")
     windows = Tally.sized_for(blocks.n_bytes)
-    crowded = blocks.apply(partial(search.count_crowded, windows), COUNTS, anchor_totals)
-    return blocks.apply(search.remove, _RESULT, repeats, anchor_totals, windows.totals(crowded))
+    totals = windows.totals(crowded.applyInArrow(lambda rows: search.count(windows, rows), COUNTS))
+    counted = crowded.cogroup(totals.groupBy("block")).applyInArrow(
+        lambda rows, own_totals: search.counted_repeats(rows, own_totals), _REPEATS
+    )
+    return blocks.apply(_remove, _RESULT, repeats.union(counted))
 
 
 @dataclass(frozen=True)
@@ -84,10 +89,6 @@ class _Passages:
     anchors: np.ndarray
     places: list[list[int]]
 
-    def where(self, chosen: np.ndarray) -> Self:
-        contents, places = (list(compress(part, chosen)) for part in (self.contents, self.places))
-        return type(self)(contents, self.anchors[chosen], places)
-
 
 @dataclass(frozen=True)
 class _Search:
@@ -110,45 +111,39 @@ class _Search:
         copied = np.array([len(places) > 1 for places in passages.places], bool)
         return tally.count(block.number, np.append(passages.anchors, passages.anchors[copied]))
 
-    def shared_passages(self, block: Block, anchor_totals: pa.Table) -> pa.Table:
+    def passages(self, least: int, most: float, block: Block, anchor_totals: pa.Table) -> pa.Table:
+        """The block's passages whose anchor was counted between `least` and `most` times."""
         passages = self._passages(block.texts)
         totals = totals_of(passages.anchors, anchor_totals)
-        shared = passages.where((totals > 1) & (totals <= self.crowded_above))
+        chosen = (least <= totals) & (totals <= most)
         return pa.table(
             {
-                "block": np.full(len(shared.anchors), block.number),
-                "anchor": shared.anchors.view(np.int64),
-                "passage": pa.array(shared.contents, pa.binary()),
-                "places": pa.array(shared.places, pa.list_(pa.int64())),
+                "block": np.full(chosen.sum(), block.number),
+                "anchor": passages.anchors[chosen].view(np.int64),
+                "passage": pa.array(compress(passages.contents, chosen), pa.binary()),
+                "places": pa.array(compress(passages.places, chosen), pa.list_(pa.int64())),
             }
         )
 
     def find_repeats(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Search passages, sorted by anchor, shard by shard. Equal ones enter the array once."""
         for shard in self._shards(batches):
-            yield self._repeats_in(shard)
-
-    def count_crowded(self, tally: Tally, block: Block, anchor_totals: pa.Table) -> pa.Table:
-        return tally.count(block.number, self._crowded_windows(block.texts, anchor_totals)[1])
-
-    def remove(
-        self, block: Block, repeats: pa.Table, anchor_totals: pa.Table, window_totals: pa.Table
-    ) -> pa.Table:
-        texts = block.texts
-        crowded, hashes = self._crowded_windows(texts, anchor_totals)
-        repeated = crowded[totals_of(hashes, window_totals) > 1]
-        starts = np.append(repeats["start"].to_numpy(), repeated)
-        ends = np.append(repeats["end"].to_numpy(), repeated + self.length)
-        starts, ends = runs_of(cover(starts, ends, len(texts.data)), texts.bounds)
-        kept = texts.without(starts, ends)
-        return pa.table(
-            {
-                "doc_id": block.doc_ids,
-                "kept": kept.to_arrow(),
-                "n_bytes": np.diff(texts.bounds),
-                "n_removed": np.diff(texts.bounds - kept.bounds),
-                "spans": span_lists(starts, ends, texts.bounds),
-            }
-        )
+            distinct = shard["passage"].dictionary_encode()
+            passages, passage_of_row = Texts.of(distinct.dictionary), distinct.indices.to_numpy()
+            copies = np.bincount(passage_of_row, pc.list_value_length(shard["places"]))
+            repeated = self._repeated_windows(passages, copies)
+            yield pa.record_batch(self._at_all_places(shard, passages, passage_of_row, repeated))
+
+    def count(self, tally: Tally, crowded: pa.Table) -> pa.Table:
+        hashes = self._window_hashes(Texts.of(crowded["passage"]))
+        return tally.count(crowded["block"][0].as_py(), hashes)
+
+    def counted_repeats(self, crowded: pa.Table, totals: pa.Table) -> pa.Table:
+        passages = Texts.of(crowded["passage"])
+        windows, row = self._windows(passages)
+        copies = pc.list_value_length(crowded["places"]).to_numpy()[row]
+        repeated = windows[copies * totals_of(self._window_hashes(passages), totals) > 1]
+        return pa.table(self._at_all_places(crowded, passages, np.arange(len(crowded)), repeated))
 
     def _passages(self, texts: Texts) -> _Passages:
         data = texts.data.tobytes() + bytes(8)
@@ -196,54 +191,58 @@ class _Search:
             rest = [rows[start:] for start in cuts[-1:]]
         yield from rest
 
-    def _repeats_in(self, shard: pa.RecordBatch) -> pa.RecordBatch:
-        """The repeated spans of a shard's passages, at all their places."""
-        distinct = shard["passage"].dictionary_encode()
-        passages = Texts.of(distinct.dictionary)
-        row = pc.list_parent_indices(shard["places"]).to_numpy()
-        passage = distinct.indices.to_numpy()[row]
-        repeated = self._repeated_windows(passages, copies=np.bincount(passage))
+    def _windows(self, passages: Texts) -> tuple[np.ndarray, np.ndarray]:
+        """The start of every window that lies within a passage, and that passage."""
+        counts = np.diff(passages.bounds) - self.length + 1
+        return ranges(passages.bounds[:-1], counts), np.repeat(np.arange(len(counts)), counts)
 
-        first, stop = runs_of(repeated, passages.bounds)
-        first_run = np.searchsorted(first, passages.bounds)
-        n_runs = np.diff(first_run)[passage]
-        run = ranges(first_run[passage], n_runs)
-        shift = np.repeat(shard["places"].flatten().to_numpy() - passages.bounds[passage], n_runs)
-        return pa.record_batch(
-            {
-                "block": np.repeat(shard["block"].to_numpy()[row], n_runs),
-                "start": first[run] + shift,
-                "end": stop[run] + shift + self.length - 1,
-            }
-        )
+    def _window_hashes(self, passages: Texts) -> np.ndarray:
+        data, starts = passages.data.tobytes(), self._windows(passages)[0]
+        windows = (data[start : start + self.length] for start in memoryview(starts))
+        return np.fromiter(map(xxhash.xxh3_64_intdigest, windows), np.uint64)
 
     def _repeated_windows(self, passages: Texts, copies: np.ndarray) -> np.ndarray:
-        """Marks the starts of the windows that occur twice, given how often each passage does."""
+        """The starts of the windows that occur twice, given how often each passage does."""
         suffixes = suffix_array(passages.data)
         like_previous = permuted_common_prefixes(passages.data, suffixes) >= self.length
         group = np.empty(len(suffixes), np.int32)
         group[suffixes] = np.cumsum(~like_previous[suffixes], dtype=np.int32)
+        windows, passage = self._windows(passages)
+        occurrences = np.bincount(group[windows], copies[passage])
+        return windows[occurrences[group[windows]] > 1]
+
+    def _at_all_places(
+        self, rows: pa.Table, passages: Texts, passage_of_row: np.ndarray, repeated: np.ndarray
+    ) -> dict[str, np.ndarray]:
+        """The spans that the repeated windows cover, wherever the rows' passages occur."""
+        is_repeated = np.zeros(len(passages.data), bool)
+        is_repeated[repeated] = True
+        first, stop = runs_of(is_repeated, passages.bounds)
+        first_run = np.searchsorted(first, passages.bounds)
 
-        n_windows = np.diff(passages.bounds) - self.length + 1
-        windows = ranges(passages.bounds[:-1], n_windows)
-        occurrences = np.bincount(group[windows], np.repeat(copies, n_windows))
-        repeated = np.zeros(len(suffixes), bool)
-        repeated[windows] = occurrences[group[windows]] > 1
-        return repeated
-
-    def _crowded_windows(self, texts: Texts, totals: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        """The starts and hashes of a block's windows whose anchor is crowded."""
-        if distinct_totals(totals).max(initial=0) <= self.crowded_above:
-            return np.empty(0, np.int64), np.empty(0, np.uint64)
-        passages = self._passages(texts)
-        crowded = passages.where(totals_of(passages.anchors, totals) > self.crowded_above)
-        n_windows = np.array([len(content) - self.length + 1 for content in crowded.contents])
-        windows = (
-            content[start : start + self.length]
-            for content, count in zip(crowded.contents, n_windows)
-            for start in range(count)
-        )
-        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, windows), np.uint64)
-        passage = np.repeat(np.arange(len(n_windows)), [len(places) for places in crowded.places])
-        starts = ranges(np.concatenate(crowded.places), n_windows[passage])
-        return starts, hashes[ranges(bounds_of(n_windows)[passage], n_windows[passage])]
+        row = pc.list_parent_indices(rows["places"]).to_numpy()
+        passage = passage_of_row[row]
+        n_runs = np.diff(first_run)[passage]
+        run = ranges(first_run[passage], n_runs)
+        shift = pc.list_flatten(rows["places"]).to_numpy() - passages.bounds[passage]
+        return {
+            "block": rows["block"].to_numpy()[row].repeat(n_runs),
+            "start": first[run] + shift.repeat(n_runs),
+            "end": stop[run] + shift.repeat(n_runs) + self.length - 1,
+        }
+
+
+def _remove(block: Block, repeats: pa.Table) -> pa.Table:
+    texts = block.texts
+    removed = cover(repeats["start"].to_numpy(), repeats["end"].to_numpy(), len(texts.data))
+    starts, ends = runs_of(removed, texts.bounds)
+    kept = texts.without(starts, ends)
+    return pa.table(
+        {
+            "doc_id": block.doc_ids,
+            "kept": kept.to_arrow(),
+            "n_bytes": np.diff(texts.bounds),
+            "n_removed": np.diff(texts.bounds - kept.bounds),
+            "spans": span_lists(starts, ends, texts.bounds),
+        }
+    )
