@@ -23,7 +23,7 @@ from loadloom.llm.texts import Texts, bounds_of, in_slices
 
 # A block holds this many bytes of text, and the rest of the document that crosses that mark.
 BLOCK_BYTES_SETTING = "spark.loadloom.textBlockBytes"
-BLOCK_BYTES = 4 * 2**20
+BLOCK_BYTES = 8 * 2**20
 # What a row weighs beside its text, so that empty documents fill a block too.
 _ROW_BYTES = 64
 _SCHEMA = "block long, row long, doc_id long, text binary, n_bytes long, n_words long"

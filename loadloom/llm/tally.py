@@ -12,13 +12,14 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from loadloom.llm.texts import Texts, binary_array, bounds_at, bounds_of, changes
+from loadloom.session import parallelism
 
-COUNTS = "block long, shard long, keys binary, counts binary"
-_TOTALS = "block long, shard long, counts binary"
+COUNTS = "block long, shard int, keys binary, counts binary"
+_TOTALS = "block long, shard int, counts binary"
 
 _SHARD_KEYS = 2**19
 _MIN_SHARDS = 64
@@ -45,7 +46,7 @@ class Tally:
         keys, counts = np.unique(keys, return_counts=True)
         shards = ((keys >> np.uint64(32)) * np.uint64(self.shards)) >> np.uint64(32)
         bounds = bounds_at(changes(shards))
-        return self._rows(block, shards[bounds[:-1]].astype(np.int64), keys, counts, bounds)
+        return self._rows(block, shards[bounds[:-1]].astype(np.int32), keys, counts, bounds)
 
     def totals(self, counts: DataFrame) -> DataFrame:
         """For the keys of every block, their counts over all blocks."""
@@ -54,7 +55,7 @@ class Tally:
             _, sums, places = self._sum(rows)
             return self._answer(rows, sums[places])
 
-        return counts.groupBy("shard").applyInArrow(total, _TOTALS)
+        return _by_shard(counts).applyInArrow(total, _TOTALS)
 
     def merge(self, counts: DataFrame) -> DataFrame:
         """A count table to keep: one row of `COUNTS` per shard."""
@@ -63,7 +64,7 @@ class Tally:
             keys, sums, _ = self._sum(rows)
             return self._rows(0, rows["shard"][:1], keys, sums, np.array([0, len(keys)]))
 
-        return counts.groupBy("shard").applyInArrow(merge_shard, COUNTS)
+        return _by_shard(counts).applyInArrow(merge_shard, COUNTS)
 
     def look_up(self, counts: DataFrame, table: DataFrame, n_keys: int) -> DataFrame:
         """For the up to `n_keys` keys of all blocks, their counts in a merged table, or 0.
@@ -118,6 +119,12 @@ def totals_of(keys: np.ndarray, totals: pa.Table) -> np.ndarray:
     return distinct_totals(totals)[np.unique(keys, return_inverse=True)[1]]
 
 
+def _by_shard(counts: DataFrame) -> GroupedData:
+    """Shards are equally large, so dealing them out in turn makes tasks equally large too."""
+    shard = F.col("shard")
+    return counts.repartitionById(parallelism(counts.sparkSession), shard).groupBy(shard)
+
+
 def _pack(counts: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """Runs of counts as base-128 varints, since nearly all of them fit into one byte."""
     widths = np.ones(len(counts), np.uint8)
