@@ -44,6 +44,16 @@ def daily_energy(
     days = readings.groupBy("customer_id", day_of("read_at").alias("day")).agg(
         F.count("*").alias("n_readings"), F.sum("energy_kwh").alias("daily_energy_kwh"), *extra
     )
+    return _with_flags(days, low_day_kwh)
+
+
+def add_up_days(parts: DataFrame, *, low_day_kwh: float = LOW_DAY_KWH) -> DataFrame:
+    """The daily table of all readings, from the rows of daily tables of parts of them."""
+    sums = (F.sum(name).alias(name) for name in ("n_readings", "daily_energy_kwh"))
+    return _with_flags(parts.groupBy("customer_id", "day").agg(*sums), low_day_kwh)
+
+
+def _with_flags(days: DataFrame, low_day_kwh: float) -> DataFrame:
     # Six decimals keep the order of summation from tipping a day that lies on the threshold.
     is_low = F.round("daily_energy_kwh", 6) <= low_day_kwh
     return days.withColumns({"is_weekend": is_weekend("day"), "is_low_day": is_low})

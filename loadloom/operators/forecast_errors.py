@@ -29,12 +29,17 @@ def pair_with_hours(forecasts: DataFrame, hours: DataFrame) -> DataFrame:
     return pairs.withColumn("residual", F.col("y_true") - F.col("y_pred"))
 
 
-def awaited_hours(forecasts: DataFrame, readings: DataFrame) -> DataFrame:
-    """The hourly means of just the readings in the forecast period. Works on streams."""
+def awaited_readings(forecasts: DataFrame, readings: DataFrame) -> DataFrame:
+    """Just the readings in the forecast period. Works on streams."""
     hour = hour_number("target_at")
     ends = (hour_start(end).cast("string") for end in (F.min(hour), F.max(hour) + 1))
     begin, end = map(timestamp_literal, forecasts.agg(*ends).first())
-    return hourly_means(readings.where((F.col("read_at") >= begin) & (F.col("read_at") < end)))
+    return readings.where((F.col("read_at") >= begin) & (F.col("read_at") < end))
+
+
+def awaited_hours(forecasts: DataFrame, readings: DataFrame) -> DataFrame:
+    """The hourly means of the `awaited_readings`."""
+    return hourly_means(awaited_readings(forecasts, readings))
 
 
 def pair_with_readings(forecasts: DataFrame, readings: DataFrame) -> DataFrame:

@@ -1,8 +1,9 @@
 """Session set-up, and the few facts about the cluster that operators size their work by."""
 
 import tempfile
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import partial
 
 import pyarrow as pa
@@ -71,6 +72,15 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Compute a frame only once within the block. What an executor loses is computed again."""
+    try:
+        yield frame.persist()
+    finally:
+        frame.unpersist()
+
+
 def spread(scan: DataFrame, by: Column | str) -> DataFrame:
     """Share out a scan that has fewer splits than there are cores, ahead of costly parsing."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

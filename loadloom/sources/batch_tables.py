@@ -1,106 +1,177 @@
 """Parquet tables that are filled batch by batch and survive a stop at any moment.
 
 Every batch writes a folder of its own and then leaves a receipt. Readers only see folders with
-a receipt, and a batch that already has one is not written again. Writing therefore costs what
-the batch holds, however large the table has grown.
+a receipt, and a batch that already has one is not written again.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadloom.functions.times import day_of
 from loadloom.operators.corrections import latest_per_key
 from loadloom.sources import filesystem
 
+# How many buckets a new table gets. The default is one per core, up to a limit.
+BUCKETS_SETTING = "spark.loadloom.tableBuckets"
+_MAX_DEFAULT_BUCKETS = 256
+
 _RECEIPTS = "_receipts"
-_CHANGES = "changes"
-_SNAPSHOT = "snapshot"
+_LIVE = "_live.json"
 _BATCH = "_batch"
 
 
 @dataclass(frozen=True)
-class AppendTable:
-    """A table to which each batch adds its rows exactly once."""
-
+class _BatchTable:
     spark: SparkSession
     path: str
     schema: str
 
-    def last_batch(self) -> int | None:
-        return max((batch_id for batch_id, _ in self._parts()), default=None)
-
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        self._commit(rows, batch_id, _CHANGES)
+    def batches(self) -> list[int]:
+        names = filesystem.list_names(self.spark, self._at(_RECEIPTS))
+        return sorted(int(name.rpartition("-")[2]) for name in names)
 
-    def read(self) -> DataFrame:
-        return self._scan(self._parts()).drop(_BATCH)
+    def last_batch(self) -> int | None:
+        return max(self.batches(), default=None)
 
     def read_batch(self, batch_id: int) -> DataFrame:
         """The rows that one batch wrote."""
-        return self._scan([(batch_id, _CHANGES)]).drop(_BATCH)
-
-    def _parts(self) -> list[tuple[int, str]]:
-        names = filesystem.list_names(self.spark, filesystem.join_path(self.path, _RECEIPTS))
-        parts = (name.partition("-") for name in names)
-        return sorted((int(batch_id), kind) for kind, _, batch_id in parts)
+        return self._scan([_changes(batch_id)]).drop(_BATCH)
 
-    def _folder(self, batch_id: int, kind: str) -> str:
-        return filesystem.join_path(self.path, f"{kind}-{batch_id}")
+    def _at(self, *names: str) -> str:
+        return filesystem.join_path(self.path, *names)
 
-    def _scan(self, parts: Sequence[tuple[int, str]]) -> DataFrame:
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
         reader = self.spark.read.schema(f"{self.schema}, {_BATCH} bigint")
-        return reader.parquet(*(self._folder(*part) for part in parts))
+        return reader.parquet(*map(self._at, folders), recursiveFileLookup=True)
 
-    def _commit(self, rows: DataFrame, batch_id: int, kind: str) -> None:
-        if (batch_id, kind) in self._parts():
-            # A stateful stream only saves its state for a replayed batch if the batch is consumed.
-            rows.write.format("noop").mode("append").save()
-            return
-        stamped = rows.withColumn(_BATCH, F.lit(batch_id)).to(self._scan([]).schema)
-        stamped.write.parquet(self._folder(batch_id, kind), mode="overwrite")
-        receipt = filesystem.join_path(self.path, _RECEIPTS, f"{kind}-{batch_id}")
+    def _stamp(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        return rows.withColumn(_BATCH, F.lit(batch_id)).to(self._scan([]).schema)
+
+    def _leave_receipt(self, batch_id: int) -> None:
+        receipt = self._at(_RECEIPTS, _changes(batch_id))
         filesystem.write_json(self.spark, receipt, {"batch_id": batch_id})
 
 
 @dataclass(frozen=True)
-class KeyedTable(AppendTable):
-    """A table with one current row per key.
+class AppendTable(_BatchTable):
+    """A table to which each batch adds its rows exactly once."""
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        if batch_id not in self.batches():
+            folder = self._at(_changes(batch_id))
+            self._stamp(rows, batch_id).write.parquet(folder, mode="overwrite")
+            self._leave_receipt(batch_id)
+
+    def read(self) -> DataFrame:
+        return self._scan([_changes(batch_id) for batch_id in self.batches()]).drop(_BATCH)
+
+
+@dataclass(frozen=True)
+class KeyedTable(_BatchTable):
+    """A table with one current row per key, of which a batch only handles what it touches.
 
     The version with the greatest `precedence` columns is current; without any, the one from the
-    latest batch. After `compact_after` batches the current rows are written as a snapshot, so
-    reads stay short. Folders before the latest snapshot are left to the storage's retention rules.
+    latest batch. Folders are partitioned by the week of `dated_by` and a hash bucket of
+    `bucketed_by`, columns that all versions of a key share. A partition that `compact_after`
+    batches have added to is written anew, on its own. Each batch lists the folders that are then
+    live; the others are left to the storage's retention rules.
     """
 
     keys: Sequence[str]
     precedence: Sequence[str] = ()
+    dated_by: str | None = None
+    bucketed_by: str | None = None
     compact_after: int = 16
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Insert or replace rows, which hold each key once. Batch ids must not decrease."""
-        parts = self._parts()
-        if parts and batch_id < parts[-1][0] and (batch_id, _CHANGES) not in parts:
-            raise ValueError(f"batch {batch_id} is older than batch {parts[-1][0]} of {self.path}")
-        self.append(rows, batch_id)
-        if len(self._live_parts()) > self.compact_after:
-            self._commit(self.read(), self.last_batch(), _SNAPSHOT)
+        done = self.batches()
+        if batch_id in done:
+            return
+        if done and batch_id < done[-1]:
+            raise ValueError(f"batch {batch_id} is older than batch {done[-1]} of {self.path}")
+        live, changes, snapshot = self._live(), _changes(batch_id), f"snapshot-{batch_id}"
+        for partition in self._write(rows, batch_id, changes):
+            live.setdefault(partition, []).append(changes)
+        if crowded := {name: own for name, own in live.items() if len(own) > self.compact_after}:
+            self._write(self._current(crowded), batch_id, snapshot)
+            live |= dict.fromkeys(crowded, [snapshot])
+        filesystem.write_json(self.spark, self._at(changes, _LIVE), live)
+        self._leave_receipt(batch_id)
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those that agree with a row of `matching`.
 
-        The columns of `matching` must be ones that all versions of a key share.
+        Its columns must be ones that all versions of a key share, or `bucket`. Only the
+        partitions that they point to are read.
         """
-        parts = self._live_parts()
-        versions = self._scan(parts)
+        live = self._live()
+        if matching is not None and live and (known := self._partitioning(matching)):
+            levels = [F.concat_ws("=", F.lit(name), value) for name, value in known.items()]
+            wanted = set(matching.select(*levels).distinct().collect())
+            live = {name: own for name, own in live.items() if _levels(name, known) in wanted}
+        return self._current(live, matching)
+
+    def bucket(self) -> Column:
+        return F.pmod(F.xxhash64(F.col(self.bucketed_by).cast("string")), F.lit(self._n_buckets))
+
+    @cached_property
+    def _n_buckets(self) -> int:
+        """Settled once for all tables of a folder, so that their buckets match."""
+        settings = filesystem.join_path(filesystem.parent_path(self.path), "_buckets.json")
+        if not filesystem.exists(self.spark, settings):
+            default = min(self.spark.sparkContext.defaultParallelism, _MAX_DEFAULT_BUCKETS)
+            count = int(self.spark.conf.get(BUCKETS_SETTING, str(default)))
+            filesystem.write_json(self.spark, settings, count)
+        return filesystem.read_json(self.spark, settings)
+
+    def _partitioning(self, frame: DataFrame) -> dict[str, Column]:
+        """The partition columns that follow from the frame's own."""
+        columns = {}
+        if self.dated_by in frame.columns:
+            columns["by_week"] = F.floor(F.unix_date(day_of(self.dated_by)) / 7)
+        if "bucket" in frame.columns:
+            columns["by_bucket"] = F.col("bucket")
+        elif self.bucketed_by in frame.columns:
+            columns["by_bucket"] = self.bucket()
+        return columns
+
+    def _live(self) -> dict[str, list[str]]:
+        """For each partition, the folders that hold its versions."""
+        last = self.last_batch()
+        if last is None:
+            return {}
+        return filesystem.read_json(self.spark, self._at(_changes(last), _LIVE))
+
+    def _write(self, rows: DataFrame, batch_id: int, folder: str) -> set[str]:
+        """Write a folder and name its partitions. Rebalancing splits that of a hot key."""
+        stamped = self._stamp(rows, batch_id)
+        if by := self._partitioning(stamped):
+            stamped = stamped.withColumns(by).hint("rebalance", *by)
+        stamped.write.parquet(self._at(folder), mode="overwrite", partitionBy=list(by))
+        files = self._scan([folder]).inputFiles()
+        return {"/".join(file.split("/")[-1 - len(by) : -1]) for file in files}
+
+    def _current(self, live: dict[str, list[str]], matching: DataFrame | None = None) -> DataFrame:
+        versions = self._scan([f"{folder}/{name}" for name, own in live.items() for folder in own])
         columns = versions.drop(_BATCH).columns
         if matching is not None:
+            if "bucket" in matching.columns:
+                versions = versions.withColumn("bucket", self._partitioning(versions)["by_bucket"])
             versions = versions.join(matching, matching.columns, "left_semi")
-        if len(parts) > 1:
+        if any(len(own) > 1 for own in live.values()):
             versions = latest_per_key(versions, self.keys, [*self.precedence, _BATCH])
         return versions.select(*columns)
 
-    def _live_parts(self) -> list[tuple[int, str]]:
-        parts = self._parts()
-        snapshots = [place for place, (_, kind) in enumerate(parts) if kind == _SNAPSHOT]
-        return parts[max(snapshots, default=0) :]
+
+def _changes(batch_id: int) -> str:
+    return f"changes-{batch_id}"
+
+
+def _levels(partition: str, names: dict[str, Column]) -> tuple[str, ...]:
+    """The levels of a partition's path that belong to the named columns."""
+    return tuple(level for level in partition.split("/") if level.partition("=")[0] in names)

@@ -12,6 +12,10 @@ def join_path(folder: str, *names: str) -> str:
     return posixpath.join(str(folder), *names)
 
 
+def parent_path(path: str) -> str:
+    return posixpath.dirname(path.rstrip("/"))
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -1,7 +1,7 @@
 """Daily energy and occupancy, kept current as readings stream in.
 
-There is no watermark, because a reading revises its day however late it comes. The state is two
-numbers per customer and day; on a cluster, keep it in the RocksDB state store.
+A reading revises its day however late it comes, so no watermark could ever drop a day's sums. They
+are therefore kept in the stored table, and the stream itself has no state.
 """
 
 from pyspark.sql import DataFrame
@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from loadloom.operators import behavior
 from loadloom.operators.readings import usable_readings
+from loadloom.session import cached
 from loadloom.sources.batch_tables import KeyedTable
 from loadloom.sources.workspace import Workspace
 from loadloom.streaming.job import StreamJob
@@ -27,14 +28,17 @@ class DailyEnergy(StreamJob):
             "customer_id bigint, day date, n_readings bigint, daily_energy_kwh double,"
             " is_weekend boolean, is_low_day boolean",
             keys=["customer_id", "day"],
+            dated_by="day",
+            bucketed_by="customer_id",
         )
 
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        days = behavior.daily_energy(usable_readings(arrivals))
-        return days.writeStream.outputMode("update").foreachBatch(self.apply)
+        return arrivals.writeStream.foreachBatch(self.apply)
 
-    def apply(self, changed_days: DataFrame, batch_id: int) -> None:
-        self.days.upsert(changed_days, batch_id)
+    def apply(self, arrivals: DataFrame, batch_id: int) -> None:
+        with cached(behavior.daily_energy(usable_readings(arrivals))) as added:
+            stored = self.days.read(added.select(*self.days.keys))
+            self.days.upsert(behavior.add_up_days(added.unionByName(stored)), batch_id)
 
     def result(self) -> DataFrame:
         return self.days.read()
@@ -51,10 +55,11 @@ class Occupancy(DailyEnergy):
             "customer_id bigint, total_days bigint, low_days bigint, occupancy_rate double,"
             " mean_daily_kwh double, weekend_weekday_ratio double",
             keys=["customer_id"],
+            bucketed_by="customer_id",
         )
 
-    def apply(self, changed_days: DataFrame, batch_id: int) -> None:
-        super().apply(changed_days, batch_id)
+    def apply(self, arrivals: DataFrame, batch_id: int) -> None:
+        super().apply(arrivals, batch_id)
         touched = self.days.read_batch(batch_id).select("customer_id").distinct()
         self.customers.upsert(behavior.occupancy(self.days.read(touched)), batch_id)
 

@@ -4,23 +4,22 @@ Both jobs take either a stream or, with `catch_up`, a table of arrivals that kee
 A workspace must stick to one of the two.
 """
 
-from datetime import datetime, timedelta
-from itertools import pairwise
+import math
+from itertools import batched
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from loadloom.functions.times import timestamp_literal
+from loadloom.functions.times import day_of
 from loadloom.operators.behavior import BEHAVIORAL_FEATURES, behavioral_features
 from loadloom.operators.corrections import READING_KEY, READING_PRECEDENCE, current_readings
 from loadloom.operators.readings import usable_readings
-from loadloom.sources.batch_tables import KeyedTable
+from loadloom.session import cached, small_table
+from loadloom.sources.batch_tables import AppendTable, KeyedTable
 from loadloom.sources.workspace import Workspace
 from loadloom.streaming.job import StreamJob
 
-_TICK = timedelta(microseconds=1)
-
 
 class CurrentReadings(StreamJob):
     """One reading per customer and time. The latest arrival wins, in whichever batch it comes."""
@@ -36,6 +35,13 @@ class CurrentReadings(StreamJob):
             " energy_kwh double, received_at timestamp_ntz",
             keys=READING_KEY,
             precedence=READING_PRECEDENCE,
+            dated_by="read_at",
+            bucketed_by="customer_id",
+        )
+        self._deliveries = AppendTable(
+            workspace.spark,
+            workspace.path("deliveries"),
+            "received_on string, n_rows bigint, checksum decimal(38)",
         )
 
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
@@ -52,25 +58,24 @@ class CurrentReadings(StreamJob):
         return self.readings.last_batch()
 
     def catch_up(self, arrivals: DataFrame, n_batches: int = 3) -> DataFrame:
-        """Apply what was received since the last run, in batches of equal periods.
+        """Apply the deliveries that are new or have changed, oldest first, in a few batches.
 
-        A batch's id is the end of its period, so the stored table itself says where to go on.
+        A delivery is all that was received on one day, and is known by a checksum of its rows. A
+        reading is therefore picked up however early it claims to have been received.
         """
-        done = self.resume()
-        pending = arrivals if done is None else arrivals.where(_received_after(done))
-        times = pending.agg(F.min("received_at"), F.max("received_at")).first()
-        if times[0] is not None:
-            first, last = ((time - datetime.min) // _TICK for time in times)
-            ends = sorted({last - (last - first) * step // n_batches for step in range(n_batches)})
-            for begin, end in pairwise([first - 1, *ends]):
-                self.apply(pending.where(_received_after(begin) & ~_received_after(end)), end)
+        last_batch = self.resume()
+        received_on = F.coalesce(day_of("received_at").cast("string"), F.lit(""))
+        content = F.xxhash64(*READING_KEY, *READING_PRECEDENCE, "power_kw").cast("decimal(38)")
+        deliveries = arrivals.groupBy(received_on).agg(F.count("*"), F.sum(content))
+        pending = sorted(set(deliveries.collect()) - set(self._deliveries.read().collect()))
+        batches = batched(pending, max(math.ceil(len(pending) / n_batches), 1))
+        for batch_id, batch in enumerate(batches, 0 if last_batch is None else last_batch + 1):
+            self.apply(arrivals.where(received_on.isin([day for day, _, _ in batch])), batch_id)
+            applied = small_table(self.workspace.spark, batch, self._deliveries.schema)
+            self._deliveries.append(applied.coalesce(1), batch_id)
         return self.result()
 
 
-def _received_after(ticks: int) -> Column:
-    return F.col("received_at") > timestamp_literal((datetime.min + ticks * _TICK).isoformat())
-
-
 class CurrentFeatures(CurrentReadings):
     """Goes on to recompute the behavioural features of the customers that a batch touches."""
 
@@ -83,6 +88,7 @@ class CurrentFeatures(CurrentReadings):
             workspace.path("behavioral_features"),
             f"customer_id bigint, n_readings bigint, {day_count} bigint, {measures}",
             keys=["customer_id"],
+            bucketed_by="customer_id",
         )
 
     def apply(self, arrivals: DataFrame, batch_id: int) -> None:
@@ -100,8 +106,5 @@ class CurrentFeatures(CurrentReadings):
 
     def _refresh(self, batch_id: int) -> None:
         touched = self.readings.read_batch(batch_id).select("customer_id").distinct()
-        history = self.readings.read(touched).select(*READING_KEY, "energy_kwh").persist()
-        try:
+        with cached(self.readings.read(touched).select(*READING_KEY, "energy_kwh")) as history:
             self.features.upsert(behavioral_features(history), batch_id)
-        finally:
-            history.unpersist()

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from loadloom.functions.times import day_of
+from loadloom.functions.times import day_of, hour_start
 from loadloom.models import scorecards
 from loadloom.operators import forecast_errors
 from loadloom.operators.readings import usable_readings
+from loadloom.operators.series import hourly_means
+from loadloom.session import cached
 from loadloom.sources.batch_tables import AppendTable, KeyedTable
 from loadloom.sources.tables import SAMPLE_FEATURES
 from loadloom.sources.workspace import Workspace
@@ -65,49 +67,70 @@ class ResidenceScorer(StreamJob):
 class ForecastMonitor(StreamJob):
     """Keeps each model's daily error current against a fixed table of issued forecasts.
 
-    State is only kept for hours of the forecast period. When a late reading revises one, the
-    residuals of its forecasts are replaced and their days are summed up again.
+    Forecasts, hourly actuals and sums of errors are all stored by week and customer bucket, and
+    the stream itself has no state. When a late reading revises an hour, the errors of that day
+    are summed up again for that bucket alone.
     """
 
     table = "meter_readings"
 
     def __init__(self, workspace: Workspace, forecasts: DataFrame):
         super().__init__(workspace)
-        self._forecasts = forecasts
-        self.residuals = KeyedTable(
-            workspace.spark,
-            workspace.path("residuals"),
-            "forecast_id bigint, model_name string, day date, residual double",
-            keys=["forecast_id"],
+        self._issued = forecasts
+
+        def table(name: str, schema: str, *keys: str) -> KeyedTable:
+            layout = {"dated_by": "day", "bucketed_by": "customer_id"}
+            return KeyedTable(workspace.spark, workspace.path(name), schema, keys, **layout)
+
+        self._forecasts = table(
+            "forecasts",
+            "forecast_id bigint, customer_id bigint, model_name string, day date,"
+            " target_at timestamp_ntz, y_pred double",
+            "forecast_id",
         )
-        self.errors = KeyedTable(
-            workspace.spark,
-            workspace.path("daily_errors"),
-            "model_name string, day date, n_pairs bigint,"
-            " mean_residual double, mae double, rmse double",
-            keys=["model_name", "day"],
+        self.hours = table(
+            "hourly_actuals",
+            "customer_id bigint, day date, hour int, n_readings bigint, value double",
+            *("customer_id", "day", "hour"),
+        )
+        self.errors = table(
+            "daily_errors",
+            "model_name string, day date, bucket bigint, n_pairs bigint,"
+            " residuals double, errors double, squares double",
+            *("model_name", "day", "bucket"),
         )
 
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        hours = forecast_errors.awaited_hours(self._forecasts, usable_readings(arrivals))
-        return hours.writeStream.outputMode("update").foreachBatch(self.apply)
-
-    def apply(self, changed_hours: DataFrame, batch_id: int) -> None:
-        pairs = forecast_errors.pair_with_hours(self._forecasts, changed_hours)
-        self.residuals.upsert(pairs.withColumn("day", day_of("target_at")), batch_id)
-        touched = self.residuals.read_batch(batch_id).select(*self.errors.keys).distinct()
-        residual = F.col("residual")
-        errors = (
-            self.residuals.read(touched)
-            .groupBy(*self.errors.keys)
-            .agg(
-                F.count("*").alias("n_pairs"),
-                F.avg(residual).alias("mean_residual"),
-                F.avg(F.abs(residual)).alias("mae"),
-                F.sqrt(F.avg(residual * residual)).alias("rmse"),
-            )
+        dated = self._issued.withColumn("day", day_of("target_at"))
+        self._forecasts.upsert(dated, batch_id=0)
+        readings = forecast_errors.awaited_readings(self._issued, usable_readings(arrivals))
+        return readings.writeStream.foreachBatch(self.apply)
+
+    def apply(self, readings: DataFrame, batch_id: int) -> None:
+        count, residual = F.col("n_readings"), F.col("residual")
+        with cached(hourly_means(readings).withColumn("day", day_of(hour_start("hour")))) as added:
+            parts = added.unionByName(self.hours.read(added.select(*self.hours.keys)))
+            mean = (F.sum(F.col("value") * count) / F.sum(count)).alias("value")
+            hours = parts.groupBy(*self.hours.keys).agg(F.sum(count).alias("n_readings"), mean)
+            self.hours.upsert(hours, batch_id)
+
+        bucket = self.hours.bucket().alias("bucket")
+        touched = self.hours.read_batch(batch_id).select("day", bucket).distinct()
+        forecasts, actuals = self._forecasts.read(touched), self.hours.read(touched)
+        pairs = forecast_errors.pair_with_hours(forecasts, actuals)
+        sums = pairs.groupBy("model_name", "day", bucket).agg(
+            F.count("*").alias("n_pairs"),
+            F.sum(residual).alias("residuals"),
+            F.sum(F.abs(residual)).alias("errors"),
+            F.sum(residual * residual).alias("squares"),
         )
-        self.errors.upsert(errors, batch_id)
+        self.errors.upsert(sums, batch_id)
 
     def result(self) -> DataFrame:
-        return self.errors.read()
+        n_pairs, days = F.sum("n_pairs"), self.errors.read().groupBy("model_name", "day")
+        return days.agg(
+            n_pairs.alias("n_pairs"),
+            (F.sum("residuals") / n_pairs).alias("mean_residual"),
+            (F.sum("errors") / n_pairs).alias("mae"),
+            F.sqrt(F.sum("squares") / n_pairs).alias("rmse"),
+        )

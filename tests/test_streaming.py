@@ -1,22 +1,27 @@
 """Continuous jobs end with what the batch jobs compute, however they are cut or stopped."""
 
 import random
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from loadloom.operators import behavior
+from loadloom.operators.corrections import current_readings
+from loadloom.operators.readings import usable_readings
 from loadloom.plans import classification, evaluation, features, ingest
 from loadloom.session import small_table
 from loadloom.sources.batch_tables import KeyedTable
-from loadloom.sources.tables import read_arrivals, read_table
+from loadloom.sources.tables import SCHEMAS, read_arrivals, read_table
 from loadloom.streaming.consumption import Occupancy
 from loadloom.streaming.corrections import CurrentFeatures, CurrentReadings
 from loadloom.streaming.intake import ExportCleaner, UploadIntake
 from loadloom.streaming.monitoring import ForecastMonitor, ResidenceScorer
+from tests import planted
 from tests.odd_tables import write_odd_tables
-from tests.support import assert_same_rows, rows_of, write_rows
+from tests.planted import HOUR, MONDAY
+from tests.support import assert_same_rows, rows_of, write_rows, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -66,6 +71,7 @@ def test_late_readings_revise_their_days_and_homes(spark, odd_dir, workspace):
     homes = run_with_a_crash(job, odd_dir)
     assert_same_rows(job.days.read(), days)
     assert_same_rows(homes, behavior.occupancy(days).select(*homes.columns))
+    assert not Path(workspace.path("progress", "state")).exists()
 
 
 def test_arriving_samples_are_scored_and_counted_once(spark, odd_dir, workspace):
@@ -89,6 +95,7 @@ def test_forecast_errors_follow_revised_actuals(spark, odd_dir, workspace):
     )
     measures = ("count(*)", "avg(residual)", "avg(abs(residual))", "sqrt(avg(residual * residual))")
     assert_same_rows(errors, days.agg(*map(F.expr, measures)).toDF(*errors.columns))
+    assert not Path(workspace.path("progress", "state")).exists()
 
 
 def test_corrections_win_even_when_they_come_in_an_earlier_batch(spark, odd_dir, workspace):
@@ -126,6 +133,50 @@ def test_catching_up_finishes_a_half_done_batch_and_then_has_nothing_to_do(
     assert rows_of(job.features.read_batch(next_batch).select("customer_id")) == [(8,)]
 
 
+def test_a_rerun_picks_up_readings_whenever_they_claim_to_have_come(spark, tmp_path):
+    night = MONDAY + 48 * HOUR
+    first = [(1, 1, MONDAY, 1.0, night), (2, 2, MONDAY, 2.0, night)]
+    received_earlier = [(3, 2, MONDAY + HOUR, 3.0, MONDAY)]
+    corrected_at_the_same_time = [(4, 1, MONDAY, 9.0, night)]
+    new_customer_twice = [(5, 3, MONDAY, 4.0, night)] * 2
+    rows, output_dir = [], str(tmp_path / "out")
+    for more in (first, received_earlier, corrected_at_the_same_time, new_customer_twice, first):
+        rows += more
+        data_dir = str(write_tables(tmp_path / "data", meter_readings=rows))
+        expected = current_readings(usable_readings(read_table(spark, data_dir, "meter_readings")))
+        homes = features.refresh_behavioral_features(spark, data_dir, output_dir=output_dir)
+        assert_same_rows(homes, behavior.behavioral_features(expected))
+        merged = features.merge_reading_corrections(spark, data_dir, output_dir=f"{output_dir}2")
+        assert_same_rows(merged, expected.select(*merged.columns))
+    assert rows_of(merged.select("power_kw")) == [(2.0,), (3.0,), (4.0,), (9.0,)]
+
+
+def test_a_batch_for_one_home_reads_and_compacts_only_its_partitions(spark, workspace, monkeypatch):
+    job, schema = Occupancy(workspace), SCHEMAS["meter_readings"]
+    job.days = replace(job.days, compact_after=1)
+    readings, late = planted.home_readings(20, n_days=15), (-1, 7, MONDAY, 8.0, MONDAY)
+    job.apply(small_table(spark, readings, schema), batch_id=0)
+    before, read, scan = set(Path(workspace.root).rglob("*.parquet")), set(), KeyedTable._scan
+
+    def watched_scan(table, folders):
+        read.update(map(Path, scan(table, folders).inputFiles()))
+        return scan(table, folders)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(KeyedTable, "_scan", watched_scan)
+        job.apply(small_table(spark, [late], schema), batch_id=1)
+
+    def levels(files, name):
+        return {part for file in files for part in file.parts if part.startswith(name)}
+
+    written = set(Path(workspace.root).rglob("*.parquet")) - before
+    assert len(levels(before, "by_bucket=")) > 1 == len(levels(read | written, "by_bucket="))
+    assert len(levels(before, "by_week=")) > 1 == len(levels(written, "by_week="))
+    assert levels(written, "snapshot") == {"snapshot-1"}
+    everything = usable_readings(small_table(spark, [*readings, late], schema))
+    assert_same_rows(job.days.read(), behavior.daily_energy(everything))
+
+
 def test_a_keyed_table_compacts_and_hides_unfinished_batches(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), "key int, value int", ["key"], compact_after=2)
     assert table.read().isEmpty()
