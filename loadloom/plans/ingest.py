@@ -78,7 +78,8 @@ def load_consumption_files(
 
 def load_uploads(files: DataFrame, workspace: Workspace, roles: Roles = Roles()) -> DataFrame:
     """Store the readings of the acceptable files with their original cells, and list the others."""
-    records = uploads.parse_records(files, roles, repair_dates=False)
+    parsed = uploads.parse_records(files, roles, repair_dates=False)
+    records = workspace.write_table("records", parsed)
     verdicts = workspace.write_table("verdicts", uploads.validate(records))
     rejected = verdicts.where(F.col("status") != uploads.ACCEPTED)
     workspace.report_table(

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from loadloom.operators import cleaning, uploads
-from loadloom.session import small_table, spread
+from loadloom.session import cached, small_table, spread
 from loadloom.sources.batch_tables import AppendTable
 from loadloom.sources.tables import SCHEMAS
 from loadloom.sources.workspace import Workspace
@@ -59,14 +59,13 @@ class UploadIntake(StreamJob):
         return arrivals.writeStream.foreachBatch(self.apply)
 
     def apply(self, files: DataFrame, batch_id: int) -> None:
-        records = uploads.parse_records(spread(files, "file_id"), repair_dates=False)
-        verdicts = uploads.validate(records).persist()
-        try:
+        parsed = uploads.parse_records(spread(files, "file_id"), repair_dates=False)
+        with cached(parsed) as records, cached(uploads.validate(records)) as verdicts:
+            # Filled first, or the two sides of the join below would race to parse the files.
+            verdicts.count()
             # The register comes last, so it never lists readings that are not there yet.
             self.readings.append(uploads.accepted_readings(records, verdicts), batch_id)
             self.register.append(verdicts, batch_id)
-        finally:
-            verdicts.unpersist()
 
     def result(self) -> DataFrame:
         return self.register.read()

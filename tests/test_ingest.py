@@ -11,6 +11,7 @@ from loadloom.operators.cleaning import READING_COLUMNS, Roles
 from loadloom.plans import ingest, samples
 from loadloom.session import small_table
 from loadloom.sources import csv_files
+from loadloom.sources.workspace import Workspace
 from tests.support import csv_headers, plan_of, read_report, rows_of, write_tables
 
 NEW_YEAR = datetime(2024, 1, 1)
@@ -123,3 +124,16 @@ def test_samples_without_a_label_column_are_refused(spark, workspace):
     )
     with pytest.raises(MissingColumnsError, match="residence_type"):
         samples.read_samples_csv(spark, folder)
+
+
+def test_a_strict_load_parses_its_files_once(spark, tmp_path, monkeypatch):
+    plans, write = [], Workspace.write_table
+
+    def watched_write(workspace, name, frame):
+        plans.append((name, "csv_text" in plan_of(frame)))
+        return write(workspace, name, frame)
+
+    monkeypatch.setattr(Workspace, "write_table", watched_write)
+    data_dir = uploads_dir(tmp_path, "time,kw\n2024-01-01,1\n")
+    assert ingest.load_consumption_files(spark, data_dir).count() == 1
+    assert plans == [("records", True), ("verdicts", False), ("readings", False)]
