@@ -7,7 +7,8 @@ slice has to know about its neighbours. The cuts come from a sample, but they on
 work: results are exact wherever they fall.
 
 The number of cuts follows from `count_pieces`, however large the table is. That bounds the sample,
-and all that is sent to every task: the cuts and the carries.
+and all that is sent to every task: the cuts and the carries. The table is scanned twice, for the
+sample and for one shuffle, from which the carries are taken too.
 """
 
 from collections.abc import Mapping, Sequence
@@ -15,17 +16,17 @@ from dataclasses import dataclass, replace
 from typing import Self
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Observation, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from loadloom.functions.numbers import all_of
 from loadloom.operators.hot_keys import count_pieces, hot_key_rows
-from loadloom.session import parallelism
+from loadloom.session import materialize, parallelism
 
 _SAMPLES_PER_SLICE = 32
-_MAX_LISTED_KEYS = 100
 
 _SLICE = "_slice"
+_IS_CUT = "_is_cut"
 
 
 @dataclass(frozen=True)
@@ -45,23 +46,17 @@ class Ordered:
     def of(cls, frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
         """Measure the keys and cut the large ones. Without keys, the whole table is one key.
 
-        The frame is read several times, so materialize it first if it is costly to compute.
+        The frame is read twice, so materialize it first if it is costly to compute.
         """
-        spark = frame.sparkSession
-        sizes = frame.groupBy(*keys).agg(F.count("*").alias("_size"))
-        n_rows, largest = (size or 0 for size in sizes.agg(F.sum("_size"), F.max("_size")).first())
-        slice_rows = max(hot_key_rows(spark), n_rows // count_pieces(spark))
-        # Cutting costs two more scans. It pays once a key would double the work of its task.
-        is_skewed = largest > max(slice_rows, n_rows // parallelism(spark))
-        cuts = _sample_cuts(frame, keys, order, slice_rows) if is_skewed else None
+        n_rows, cuts = _sample_cuts(frame, keys, order)
         if not cuts:
             return cls(frame.withColumn(_SLICE, F.lit(0)), tuple(keys), tuple(order), n_rows, None)
-        sliced, is_cut = _assign_slices(frame, keys, order, cuts)
-        return cls(sliced, tuple(keys), tuple(order), n_rows, is_cut & _scan_filter(cuts, keys))
+        sliced = _shuffled(_assign_slices(frame, keys, order, cuts), [*keys, _SLICE])
+        return cls(sliced, tuple(keys), tuple(order), n_rows, F.col(_IS_CUT))
 
     @property
     def rows(self) -> DataFrame:
-        return self.frame.drop(_SLICE)
+        return self.frame.drop(_SLICE, _IS_CUT)
 
     def position(self, name: str, *, size: str | None = None) -> Self:
         """Add each row's position in its key, from 1, and optionally the key's row count."""
@@ -102,25 +97,28 @@ class Ordered:
 
     def nearest(self, value: Column, *, before: str, after: str) -> Self:
         """Add the nearest non-null value before each row and the nearest after it, however far."""
-        marked = replace(self, frame=self.frame.withColumn("_known", value))
-        frame = marked.frame.withColumns(
-            {
-                before: F.expr("lag(_known) IGNORE NULLS").over(self._window),
-                after: F.expr("lead(_known) IGNORE NULLS").over(self._window),
-            }
-        ).drop("_known")
-        if self.is_cut is None:
-            return replace(self, frame=frame)
+        return self.nearest_each({(before, after): value})
 
-        place = F.when(F.col("_known").isNotNull(), F.struct(*self.order))
-        ends = marked._summarize(_first=F.min_by("_known", place), _last=F.max_by("_known", place))
+    def nearest_each(self, values: Mapping[tuple[str, str], Column]) -> Self:
+        """`nearest` for several values at once, each given with its two names."""
         slices = Window.partitionBy(*self.keys).orderBy(_SLICE)
-        carried = {
-            "_earlier": F.expr("lag(_last) IGNORE NULLS").over(slices),
-            "_later": F.expr("lead(_first) IGNORE NULLS").over(slices),
-        }
-        patched = {before: F.coalesce(before, "_earlier"), after: F.coalesce(after, "_later")}
-        frame = self._carry(frame, ends, carried).withColumns(patched).drop(*carried)
+        known, within_slice, ends, carried, patched = {}, {}, {}, {}, {}
+        for (before, after), value in values.items():
+            own = f"_known{len(known)}"
+            known[own] = value
+            place = F.when(F.col(own).isNotNull(), F.struct(*self.order))
+            for name, shift, pick in ((before, "lag", F.max_by), (after, "lead", F.min_by)):
+                end, beyond = f"{own}_{shift}_end", f"{own}_{shift}_beyond"
+                within_slice[name] = F.expr(f"{shift}({own}) IGNORE NULLS").over(self._window)
+                ends[end] = pick(own, place)
+                carried[beyond] = F.expr(f"{shift}({end}) IGNORE NULLS").over(slices)
+                patched[name] = F.coalesce(name, beyond)
+
+        marked = replace(self, frame=self.frame.withColumns(known))
+        frame = marked.frame.withColumns(within_slice).drop(*known)
+        if self.is_cut is not None:
+            frame = self._carry(frame, marked._summarize(**ends), carried)
+            frame = frame.withColumns(patched).drop(*carried)
         return replace(self, frame=frame)
 
     @property
@@ -166,23 +164,51 @@ class Ordered:
 
 
 def _sample_cuts(
-    frame: DataFrame, keys: Sequence[str], order: Sequence[str], slice_rows: int
-) -> pa.StructArray:
-    """The keys and places at which slices begin, ascending. Small keys are never cut."""
-    stride = min(_SAMPLES_PER_SLICE, slice_rows)
-    sample = frame.select(F.struct(*keys, *order).alias("place")).sample(stride / slice_rows, 0)
+    frame: DataFrame, keys: Sequence[str], order: Sequence[str]
+) -> tuple[int, pa.StructArray | None]:
+    """From one scan: the row count, and the keys and places at which slices begin, ascending.
+
+    The scan samples densely enough for the smallest slices, and the sample is then thinned out.
+    """
+    spark, counted = frame.sparkSession, Observation()
+    stride = min(_SAMPLES_PER_SLICE, hot_key_rows(spark))
+    rows = frame.select(*keys, *order).observe(counted, F.count("*").alias("n_rows"))
+    sample = materialize(rows.sample(stride / hot_key_rows(spark), 0))
+    n_rows = 0 if sample.rdd.getNumPartitions() == 0 else counted.get["n_rows"]
+    slice_rows = max(hot_key_rows(spark), n_rows // count_pieces(spark))
+    if n_rows <= slice_rows:
+        return n_rows, None
+
+    def cuts_after(n_samples: int) -> Column:
+        """The sampled places whose key has as many samples before them, one per slice."""
+        return F.filter(
+            "places",
+            lambda place, index: (index > 0)
+            & (index % stride == 0)
+            & _same_key(keys, place, F.get("places", index - n_samples)),
+        )
+
+    # Cutting pays once some key would double the work of its task. Small keys are never cut.
+    task_samples = stride * max(n_rows // parallelism(spark), slice_rows) // slice_rows
+    is_skewed = F.size(cuts_after(task_samples - stride // 2)) > 0
+    thinned = sample.sample(hot_key_rows(spark) / slice_rows, 0)
+    places = thinned.agg(F.sort_array(F.collect_list(F.struct("*"))).alias("places"))
+    return n_rows, places.select(F.when(is_skewed, cuts_after(stride // 2))).toArrow()[0][0].values
+
 
-    def is_cut(place: Column, index: Column) -> Column:
-        well_inside_its_key = _same_key(keys, place, F.get("places", index - stride // 2))
-        return (index > 0) & (index % stride == 0) & well_inside_its_key
+def _shuffled(frame: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The frame partitioned by some columns, in one exchange that all its readers share.
 
-    places = sample.agg(F.sort_array(F.collect_list("place")).alias("places"))
-    return places.select(F.filter("places", is_cut)).toArrow()[0][0].values
+    The other columns travel packed. Otherwise each reader would push its own filters and pruning
+    below the shuffle, which makes it another shuffle, fed by another scan.
+    """
+    packed = frame.select(*by, F.array(F.struct(*frame.drop(*by).columns)).alias("_packed"))
+    return packed.repartition(*by).select(*by, F.inline_outer("_packed")).select(*frame.columns)
 
 
 def _assign_slices(
     frame: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: pa.StructArray
-) -> tuple[DataFrame, Column]:
+) -> DataFrame:
     """Number the slices by a binary search in the cuts, and tell which rows have a cut key.
 
     The search is unrolled, so that it is compiled. Each step uses the one before three times, and
@@ -201,18 +227,8 @@ def _assign_slices(
 
     borders = (F.get(places, border) for border in (slice_no - 1, slice_no))
     cut_before, cut_after = (cut.isNotNull() & _same_key(keys, place, cut) for cut in borders)
-    return frame, cut_before | cut_after
+    return frame.withColumn(_IS_CUT, cut_before | cut_after)
 
 
 def _same_key(keys: Sequence[str], place: Column, other: Column) -> Column:
     return all_of(place[key].eqNullSafe(other[key]) for key in keys)
-
-
-def _scan_filter(cuts: pa.StructArray, keys: Sequence[str]) -> Column:
-    """A condition that all cut keys meet and that a Parquet scan can skip row groups by."""
-    conditions = []
-    for key in keys:
-        values = cuts.field(key).unique().to_pylist()
-        if len(values) <= _MAX_LISTED_KEYS and all(isinstance(one, int | str) for one in values):
-            conditions.append(F.col(key).isin(values))
-    return all_of(conditions)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from loadloom.domain import HORIZON, TEST_SHARE
 from loadloom.errors import require_columns
-from loadloom.functions.numbers import all_of, finite_or_null, is_finite
+from loadloom.functions.numbers import all_of, finite_or_null, is_finite, sum_of
 from loadloom.functions.times import hour_number, hour_start
 from loadloom.operators.ordering import Ordered
 from loadloom.operators.splits import split_of_position
@@ -20,6 +20,8 @@ from loadloom.session import parallelism
 
 LAGS = (1, 7, 24)
 FILL_METHODS = ("interpolate", "forward", "backward")
+# A gap is unfolded in runs of this length, so that even one of centuries needs no large array.
+_RUN_HOURS = 4096
 
 
 def mean_per_time(frame: DataFrame, key: str, time: str, value: str) -> DataFrame:
@@ -70,7 +72,9 @@ def gapless_hours(readings: DataFrame, *, test_share: float = TEST_SHARE) -> Dat
         }
     )
     position, size = hour + step - F.col("first") + 1, F.col("last") - F.col("first") + 1
-    return observed.withColumn("step", F.explode(F.sequence(F.lit(0), gap - 1))).select(
+    runs = observed.withColumn("run", F.explode(F.sequence(F.lit(0), gap - 1, F.lit(_RUN_HOURS))))
+    steps = F.sequence("run", F.least(F.col("run") + _RUN_HOURS, gap) - 1)
+    return runs.withColumn("step", F.explode(steps)).select(
         "customer_id",
         hour_start(hour + step).alias("hour_at"),
         F.when(step == 0, F.col("n_readings")).otherwise(0).alias("n_readings"),
@@ -112,9 +116,10 @@ def tail(frame: DataFrame, keys: Sequence[str], order: Sequence[str], length: in
     return ranked.where(F.col("recency") <= length)
 
 
-def _numbered(frame: DataFrame, keys: Sequence[str], order: Sequence[str], value: str) -> Ordered:
-    require_columns(frame, *keys, *order, value)
-    return Ordered.of(frame.withColumn(value, finite_or_null(value)), keys, order).position("seq")
+def _numbered(frame: DataFrame, keys: Sequence[str], order: Sequence[str], *values: str) -> Ordered:
+    require_columns(frame, *keys, *order, *values)
+    finite = frame.withColumns({value: finite_or_null(value) for value in values})
+    return Ordered.of(finite, keys, order).position("seq")
 
 
 def lag_features(
@@ -134,27 +139,32 @@ def fill_missing(
     frame: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    value: str,
+    values: str | Sequence[str],
     method: str = "interpolate",
 ) -> DataFrame:
-    """Fill null, NaN and infinite values from their neighbours; add `seq` and `was_missing`.
+    """Fill null, NaN and infinite values of one or more columns, each from its own neighbours.
 
     Interpolation goes by position, not by time. At the ends of a key, every method takes the
-    nearest value there is.
+    nearest value there is. Adds `seq`, the row's `n_missing`, and whether it `was_missing` any.
     """
     if method not in FILL_METHODS:
         raise ValueError(f"method must be one of {FILL_METHODS}, not {method!r}")
-    own, before, after = F.col(value), F.col("_before"), F.col("_after")
-    if method == "interpolate":
-        known = F.when(own.isNotNull(), F.struct("seq", own.alias("value")))
-        guess = F.coalesce(_between(before, after), before.value, after.value)
-    else:
-        known = own
-        guess = F.coalesce(before, after) if method == "forward" else F.coalesce(after, before)
-    numbered = _numbered(frame, keys, order, value)
-    rows = numbered.nearest(known, before="_before", after="_after").rows
-    filled = rows.withColumns({"was_missing": own.isNull(), value: F.coalesce(own, guess)})
-    return filled.drop("_before", "_after")
+    values = [values] if isinstance(values, str) else list(values)
+    known, filled = {}, {}
+    for place, value in enumerate(values):
+        sides = (f"_before_{place}", f"_after_{place}")
+        own, before, after = map(F.col, (value, *sides))
+        if method == "interpolate":
+            known[sides] = F.when(own.isNotNull(), F.struct("seq", own.alias("value")))
+            guesses = (_between(before, after), before.value, after.value)
+        else:
+            known[sides] = own
+            guesses = (before, after) if method == "forward" else (after, before)
+        filled[value] = F.coalesce(own, *guesses)
+    n_missing = sum_of(F.col(value).isNull().cast("int") for value in values).cast("int")
+    rows = _numbered(frame, keys, order, *values).nearest_each(known).rows
+    marked = rows.withColumns({"was_missing": n_missing > 0, "n_missing": n_missing, **filled})
+    return marked.drop(*(side for sides in known for side in sides))
 
 
 def _between(before: Column, after: Column) -> Column:

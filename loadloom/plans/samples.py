@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadloom.domain import TEST, TRAIN
+from loadloom.domain import SEED, TEST, TEST_SHARE, TRAIN
 from loadloom.models.store import save_model
-from loadloom.operators import feature_table, outliers, splits
+from loadloom.operators import feature_table, outliers, series, splits
 from loadloom.operators.comparison import stack
 from loadloom.operators.scaling import Scaler
 from loadloom.plans import inputs
@@ -60,6 +60,15 @@ def encode_feature_matrix(
     return feature_table.encode(samples, features, labels, id_col=ID, label_col=LABEL)
 
 
+def fill_feature_table(
+    spark: SparkSession, data_dir: str, *, method: str = "interpolate"
+) -> DataFrame:
+    """Every sample, with each missing feature taken from the samples around it in time."""
+    samples = inputs.samples(spark, data_dir).withColumn("undated", F.col(TIME).isNull())
+    filled = series.fill_missing(samples, [], ["undated", TIME, ID], SAMPLE_FEATURES, method)
+    return filled.select(ID, "seq", *SAMPLE_FEATURES, LABEL, "n_missing")
+
+
 def _keep(samples: DataFrame, passes: Column, workspace: Workspace) -> DataFrame:
     n_samples, n_kept = samples.agg(F.count("*"), F.count_if(passes)).first()
     workspace.report("outliers", {"n_samples": n_samples, "n_removed": n_samples - n_kept})
@@ -117,9 +126,12 @@ def split_chronological(
     return marked
 
 
-def split_random(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An 80/20 split by chance, with exact sizes and the same outcome on every run."""
-    return splits.split_at_random(inputs.samples(spark, data_dir).select(ID, LABEL), ID)
+def split_random(
+    spark: SparkSession, data_dir: str, *, test_share: float = TEST_SHARE, seed: int = SEED
+) -> DataFrame:
+    """A split by chance, 80/20 by default, with exact sizes and the same outcome on every run."""
+    samples = inputs.samples(spark, data_dir).select(ID, LABEL)
+    return splits.split_at_random(samples, ID, test_share=test_share, seed=seed)
 
 
 def balance_classes(

@@ -76,3 +76,23 @@ SPLIT_CHRONOLOGICAL = f"""
 WITH {_FINITE}
 SELECT sample_id, observed_at, residence_type, seq, split FROM finite
 """
+
+_KNOWN = "if({0} IS NULL, NULL, struct_pack(place := seq, value := {0})) IGNORE NULLS"
+_NEIGHBOURS = f"""
+    last_value({_KNOWN}) OVER (ORDER BY seq) AS {{0}}_before,
+    last_value({_KNOWN}) OVER (ORDER BY seq DESC) AS {{0}}_after"""
+_INTERPOLATED = """
+    coalesce(
+        {0},
+        {0}_before.value + ({0}_after.value - {0}_before.value)
+            * (seq - {0}_before.place) / ({0}_after.place - {0}_before.place),
+        {0}_before.value,
+        {0}_after.value
+    ) AS {0}"""
+
+FILL_FEATURE_TABLE = f"""
+WITH {_FINITE}
+SELECT sample_id, seq, {per_feature(_INTERPOLATED)}, residence_type,
+       ({per_feature("({0} IS NULL)::INT", " + ")}) AS n_missing
+FROM (SELECT *, {per_feature(_NEIGHBOURS)} FROM finite)
+"""

@@ -10,15 +10,20 @@ _PER_CUSTOMER = (["customer_id"], inputs.READING_ORDER)
 _READING = ("reading_id", "read_at", "power_kw")
 
 
+def _powers(spark: SparkSession, data_dir: str) -> DataFrame:
+    readings = inputs.placed_readings(spark, data_dir)
+    return readings.select("customer_id", *inputs.READING_ORDER, "power_kw")
+
+
 def lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reading beside three earlier ones of the same home, as regression inputs."""
-    readings = inputs.placed_readings(spark, data_dir)
+    readings = _powers(spark, data_dir)
     lagged = series.lag_features(readings, *_PER_CUSTOMER, "power_kw")
     return lagged.select("customer_id", "seq", *_READING, *(f"lag_{lag}" for lag in series.LAGS))
 
 
 def _filled(spark: SparkSession, data_dir: str, method: str) -> DataFrame:
-    readings = inputs.placed_readings(spark, data_dir)
+    readings = _powers(spark, data_dir)
     filled = series.fill_missing(readings, *_PER_CUSTOMER, "power_kw", method)
     return filled.select("customer_id", "seq", *_READING, "was_missing")
 

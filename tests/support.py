@@ -90,3 +90,9 @@ def csv_headers(output_dir: Path | str, name: str) -> set[str]:
 
 def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def scans_in(frame: DataFrame) -> int:
+    """Run the frame, and count the file scans of the plan that ran. A reused shuffle has none."""
+    frame.toArrow()
+    return plan_of(frame).partition("\n+- == Initial Plan ==")[0].count("FileScan")

@@ -5,11 +5,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from loadloom.operators import quantiles
-from loadloom.operators.hot_keys import BySize, join_lookup
+from loadloom.operators import ordering, quantiles
+from loadloom.operators.hot_keys import HOT_KEY_ROWS_SETTING, BySize, join_lookup
 from loadloom.operators.ordering import Ordered
+from loadloom.plans import features, series
 from loadloom.session import small_table
-from tests.support import assert_same_rows, plan_of
+from tests.support import assert_same_rows, plan_of, scans_in
 
 SCHEMA = "region string, meter int, day int, id int, amount int, value double"
 
@@ -82,6 +83,30 @@ def test_without_hot_keys_the_plan_is_one_plain_window(spark):
     assert "Join" not in plan
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        series.lag_features,
+        series.fill_interpolate,
+        series.fill_forward,
+        series.fill_backward,
+        features.periodic_amplitude,
+        features.behavioral_features,
+    ],
+)
+def test_with_a_key_cut_the_readings_are_scanned_once_beyond_the_sample(
+    spark, data_root, monkeypatch, job
+):
+    wide = spark.newSession()
+    wide.conf.set(HOT_KEY_ROWS_SETTING, "25")
+    wide.conf.set("spark.sql.shuffle.partitions", "32")
+    samples, store = [], ordering.materialize
+    monkeypatch.setattr(ordering, "materialize", lambda rows: samples.append(rows) or store(rows))
+    result = job(wide, str(data_root / "sf0.001"))
+    assert "BroadcastHashJoin" in plan_of(result)
+    assert (len(samples), scans_in(result)) == (1, 1)
+
+
 def test_rows_are_parted_by_the_size_of_their_key(spark, hot_keys):
     rows = small_table(spark, [(1,)] * 26 + [(2,)] * 25, "key int")
     parts = BySize.of(rows, "key")

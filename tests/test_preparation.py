@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from loadloom.errors import InvalidDataError, MissingColumnsError
 from loadloom.models.store import load_model
-from loadloom.operators import feature_table, outliers, splits
+from loadloom.operators import feature_table, outliers, series, splits
 from loadloom.plans import inputs, samples
 from loadloom.session import small_table
 from loadloom.sources.tables import SAMPLE_FEATURES
@@ -117,3 +117,35 @@ def test_an_unusable_feature_table_is_refused(spark, features, n_components, err
     rows = small_table(spark, [(1, 1.0, "x"), (2, None, "y")], "a int, b double, note string")
     with pytest.raises(error, match=message):
         feature_table.require_usable(rows, features, n_components=n_components, n_clusters=2)
+
+
+def test_the_random_split_has_exact_sizes_and_follows_its_seed(spark, odd_dir):
+    def held_out(**settings):
+        rows = samples.split_random(spark, odd_dir, **settings).collect()
+        assert len({row.sample_id for row in rows}) == len(rows) == n_samples
+        return {row.sample_id for row in rows if row.split == "test"}
+
+    n_samples = inputs.samples(spark, odd_dir).count()
+    usual = held_out()
+    assert len(usual) == np.ceil(0.2 * n_samples)
+    assert len(held_out(test_share=0.5)) == np.ceil(0.5 * n_samples)
+    assert held_out() == usual != held_out(seed=1)
+
+
+@pytest.mark.parametrize(
+    ("method", "first"),
+    [
+        ("interpolate", [1, 1, 2, 3, 4, 4]),
+        ("forward", [1, 1, 1, 1, 4, 4]),
+        ("backward", [1, 1, 4, 4, 4, 4]),
+    ],
+)
+def test_several_columns_are_filled_each_on_its_own(spark, method, first):
+    columns = range(6), [None, 1.0, np.nan, np.inf, 4.0, None], [7.0, *[None] * 5], [None] * 6
+    table = small_table(spark, zip(*columns), "id int, a double, b double, c double")
+    filled = series.fill_missing(table, [], ["id"], ["a", "b", "c"], method).orderBy("id")
+    assert filled.select("a", "b", "c", "n_missing").toArrow().to_pydict() == {
+        "a": first, "b": [7] * 6, "c": [None] * 6, "n_missing": [2, 2, 3, 3, 2, 3]
+    }
+    with pytest.raises(ValueError, match="method must be one of"):
+        series.fill_missing(table, [], ["id"], ["a"], "guess")
