@@ -16,6 +16,8 @@ HOURS_PER_WEEK = 168
 SEED = 42
 TEST_SHARE = 0.2
 HORIZON = 24
+EPOCHS = 50
+BATCH_SIZE = 32
 
 # Values that lie closer together than this count as equal.
 TOLERANCE = 1e-9

@@ -1,11 +1,10 @@
 """Data-parallel training of small networks by model averaging (McMahan et al., 2017).
 
-In each pass every shard trains its own copy of the weights on its rows for a few epochs, and the
-copies are averaged by row count. A pass is one Spark job that moves nothing but weights. Passes
-begin at one epoch, while copies still drift apart quickly, and lengthen as training settles.
+In each epoch every shard trains its own copy of the network on its rows, with an optimiser of its
+own, and then the copies are averaged by row count. An epoch is one Spark job that moves nothing
+but weights.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from typing import Protocol
@@ -14,7 +13,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadloom.domain import SEED
+from loadloom.domain import BATCH_SIZE, EPOCHS, SEED
 from loadloom.models.layers import Adam
 from loadloom.models.shards import sharded
 
@@ -33,27 +32,19 @@ class Objective(Protocol):
 
 @dataclass(frozen=True)
 class Schedule:
-    """On shards of more than `max_batches` times `batch_size` rows, the batches grow instead."""
-
-    epochs: int = 50
-    batch_size: int = 32
-    max_batches: int = 48
+    epochs: int = EPOCHS
+    batch_size: int = BATCH_SIZE
     learning_rate: float = 0.001
-    max_epochs_per_pass: int = 20
     seed: int = SEED
 
-    def passes(self) -> Iterator[range]:
-        """The epochs of each pass."""
-        done = 0
-        while done < self.epochs:
-            end = min(done + min(2 * done + 1, self.max_epochs_per_pass), self.epochs)
-            yield range(done, end)
-            done = end
+    def __post_init__(self) -> None:
+        if self.epochs < 1 or self.batch_size < 1:
+            raise ValueError("epochs and batch size must be at least 1")
 
 
 @dataclass(frozen=True)
 class EpochLoss:
-    """Mean losses of the shards' copies in one epoch."""
+    """The mean loss of an epoch's batches, and that of the network it ends with on validation."""
 
     epoch: int
     training: float
@@ -73,48 +64,45 @@ def train(
     """Fit the objective to each row's array of numbers. Validation rows are only ever scored."""
     flag = F.lit(0.0) if is_validation is None else is_validation.cast("double")
     weights = objective.initial_weights(np.random.default_rng(schedule.seed))
-    history = []
+    training, validation = [], []
     with sharded(frame, id_col, F.array_append(row, flag), n_rows) as shards:
-        for epochs in schedule.passes():
-            sums = shards.total(partial(_train_shard, objective, schedule, weights, epochs))
-            weights, losses = _average(sums, len(weights), epochs)
-            history += losses
-    return weights, history
-
-
-def _average(sums: np.ndarray, n_weights: int, epochs: range) -> tuple[np.ndarray, list[EpochLoss]]:
-    weights, (n_training, n_validation), losses = np.split(sums, [n_weights, n_weights + 2])
-    history = [
-        EpochLoss(epoch + 1, trained / n_training, held / n_validation if n_validation else None)
-        for epoch, (trained, held) in zip(epochs, losses.reshape(-1, 2), strict=True)
+        # An epoch's network is scored by the pass that goes on from it, and the last one alone.
+        for epoch in range(schedule.epochs):
+            sums = shards.total(partial(_train_shard, objective, schedule, weights, epoch))
+            scored, (loss, n_training), summed_weights = np.split(sums, [2, 4])
+            weights = summed_weights / n_training
+            training.append(loss / n_training)
+            validation.append(scored)
+        validation.append(shards.total(lambda _, rows: _validate(objective, weights, rows)))
+    return weights, [
+        EpochLoss(epoch, float(trained), float(loss / n_scored) if n_scored else None)
+        for epoch, (trained, (loss, n_scored)) in enumerate(zip(training, validation[1:]), 1)
     ]
-    return weights / n_training, history
+
+
+def _validate(objective: Objective, weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """The summed loss of a shard's validation rows, and their number."""
+    held = rows[rows[:, -1] == 1.0, :-1]
+    loss = objective.validation_loss(weights, held) if len(held) else 0.0
+    return np.array([loss * len(held), len(held)])
 
 
 def _train_shard(
     objective: Objective,
     schedule: Schedule,
     weights: np.ndarray,
-    epochs: range,
+    epoch: int,
     shard: int,
     rows: np.ndarray,
 ) -> np.ndarray:
-    """A shard's weights, row counts and losses per epoch, in a form that sums over shards."""
-    is_validation = rows[:, -1] == 1.0
-    training, validation = rows[~is_validation, :-1], rows[is_validation, :-1]
-    rng = np.random.default_rng([schedule.seed, shard, epochs.start])
+    """A shard's losses, row counts and new weights, in a form that sums over shards."""
     optimizer = Adam(weights, schedule.learning_rate)
-    losses = np.zeros((len(epochs), 2))
-    batch_size = max(schedule.batch_size, -(-len(training) // schedule.max_batches))
-    for epoch_losses in losses:
-        shuffled = training[rng.permutation(len(training))]
-        for start in range(0, len(shuffled), batch_size):
-            batch = shuffled[start : start + batch_size]
-            loss, gradient = objective.loss_and_gradient(optimizer.weights, batch, rng)
-            optimizer.step(gradient)
-            epoch_losses[0] += loss * len(batch)
-        if len(validation):
-            loss = objective.validation_loss(optimizer.weights, validation)
-            epoch_losses[1] = loss * len(validation)
-    counts = [len(training), len(validation)]
-    return np.concatenate([optimizer.weights * len(training), counts, losses.ravel()])
+    scored = _validate(objective, weights, rows)
+    rng = np.random.default_rng([schedule.seed, shard, epoch])
+    training, total_loss = rng.permutation(rows[rows[:, -1] == 0.0, :-1]), 0.0
+    for start in range(0, len(training), schedule.batch_size):
+        batch = training[start : start + schedule.batch_size]
+        loss, gradient = objective.loss_and_gradient(optimizer.weights, batch, rng)
+        optimizer.step(gradient)
+        total_loss += loss * len(batch)
+    return np.concatenate([scored, [total_loss, len(training)], optimizer.weights * len(training)])

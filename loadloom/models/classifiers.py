@@ -5,7 +5,7 @@ A fitted classifier carries its scaler, feature names and label names, so it sco
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Protocol, Self
 
 import numpy as np
@@ -168,6 +168,10 @@ class Network:
     dropout: float = 0.3
     schedule: Schedule = Schedule()
 
+    def scheduled(self, **settings) -> Self:
+        """The same network, with some fields of its `Schedule` changed."""
+        return replace(self, schedule=replace(self.schedule, **settings))
+
     def fit(self, data: TrainingSet) -> NetworkClassifier:
         data.require_both_classes(TRAIN)
         widths = [len(data.scaler.features), *self.hidden, 2]

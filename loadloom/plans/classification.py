@@ -8,7 +8,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadloom.domain import TEST, TRAIN, VALIDATION
+from loadloom.domain import BATCH_SIZE, EPOCHS, SEED, TEST, TEST_SHARE, TRAIN, VALIDATION
 from loadloom.errors import NotEnoughDataError
 from loadloom.models import scorecards
 from loadloom.models.classifiers import (
@@ -39,6 +39,9 @@ log = logging.getLogger("loadloom")
 STANDARD_TRAINERS = {"logistic": Logistic(), "neural_network": DEEP_NETWORK}
 
 _SCORES_SCHEMA = "sample_id bigint, split string, y_true string, y_pred string, prob_rs double"
+_LOSSES_SCHEMA = (
+    "epoch int, n_train bigint, n_validation bigint, train_loss double, val_loss double"
+)
 _VERDICTS_SCHEMA = "customer_id bigint, predicted_type string, confidence double"
 _COMPARISON_SCHEMA = (
     "model_name string, n_train bigint, n_test bigint,"
@@ -63,19 +66,18 @@ def _test_scores(classifier: Classifier, data: TrainingSet) -> dict[str, Any]:
     return class_metrics.residence_metrics(_predictions(classifier, data, TEST)).first().asDict()
 
 
-def _classify_samples(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None,
-    name: str,
-    trainer: Trainer,
-    validation_share: float = 0.0,
-) -> DataFrame:
-    workspace = Workspace.open(spark, output_dir)
+def _samples_by_time(
+    spark: SparkSession, data_dir: str, test_share: float, validation_share: float = 0.0
+) -> TrainingSet:
     samples = labelled_rows(inputs.complete_samples(spark, data_dir), LABEL)
-    marked = splits.split_by_time(samples, TIME, ID, validation_share=validation_share)
-    data = TrainingSet.of(marked, ID, SAMPLE_FEATURES, LABEL)
-    nothing = small_table(spark, [], _SCORES_SCHEMA)
+    marked = splits.split_by_time(
+        samples, TIME, ID, test_share=test_share, validation_share=validation_share
+    )
+    return TrainingSet.of(marked, ID, SAMPLE_FEATURES, LABEL)
+
+
+def _classify(trainer: Trainer, name: str, data: TrainingSet, workspace: Workspace) -> DataFrame:
+    nothing = small_table(workspace.spark, [], _SCORES_SCHEMA)
     try:
         classifier = _train(trainer, name, data, workspace)
     except NotEnoughDataError as error:
@@ -86,24 +88,70 @@ def _classify_samples(
 
 
 def classify_logistic(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    test_share: float = TEST_SHARE,
 ) -> DataFrame:
     """The linear baseline: fitted on the earlier four fifths of the samples, applied to all."""
-    return _classify_samples(spark, data_dir, output_dir, "logistic", Logistic())
+    data = _samples_by_time(spark, data_dir, test_share)
+    return _classify(Logistic(), "logistic", data, Workspace.open(spark, output_dir))
 
 
-def classify_mlp(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def classify_mlp(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    test_share: float = TEST_SHARE,
+    epochs: int = SMALL_NETWORK.schedule.epochs,
+    batch_size: int = BATCH_SIZE,
+    seed: int = SEED,
+) -> DataFrame:
     """A network of two hidden layers, fitted on the earlier samples and applied to all."""
-    return _classify_samples(spark, data_dir, output_dir, "neural_network", SMALL_NETWORK)
+    data = _samples_by_time(spark, data_dir, test_share)
+    network = SMALL_NETWORK.scheduled(epochs=epochs, batch_size=batch_size, seed=seed)
+    return _classify(network, "neural_network", data, Workspace.open(spark, output_dir))
 
 
 def classify_deep(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    test_share: float = TEST_SHARE,
+    epochs: int = EPOCHS,
+    batch_size: int = BATCH_SIZE,
+    seed: int = SEED,
 ) -> DataFrame:
     """A network of three hidden layers with dropout; validation losses show any overfitting."""
-    return _classify_samples(
-        spark, data_dir, output_dir, "neural_network", DEEP_NETWORK, VALIDATION_SHARE
-    )
+    data = _samples_by_time(spark, data_dir, test_share, VALIDATION_SHARE)
+    network = DEEP_NETWORK.scheduled(epochs=epochs, batch_size=batch_size, seed=seed)
+    return _classify(network, "neural_network", data, Workspace.open(spark, output_dir))
+
+
+def network_loss_history(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    test_share: float = TEST_SHARE,
+    epochs: int = EPOCHS,
+    batch_size: int = BATCH_SIZE,
+    seed: int = SEED,
+) -> DataFrame:
+    """The deep network's learning curve: its training and validation loss in every epoch."""
+    data = _samples_by_time(spark, data_dir, test_share, VALIDATION_SHARE)
+    network = DEEP_NETWORK.scheduled(epochs=epochs, batch_size=batch_size, seed=seed)
+    try:
+        history = _train(network, "neural_network", data, Workspace.open(spark, output_dir)).history
+    except NotEnoughDataError as error:
+        log.warning("the network was not trained: %s", error)
+        history = []
+    sizes = data.size(TRAIN), data.size(VALIDATION)
+    rows = [(losses.epoch, *sizes, losses.training, losses.validation) for losses in history]
+    return small_table(spark, rows, _LOSSES_SCHEMA)
 
 
 def compare_classifiers(
@@ -149,15 +197,24 @@ def classifier_comparison(
 
 
 def classify_customers(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    test_share: float = TEST_SHARE,
+    epochs: int = SMALL_NETWORK.schedule.epochs,
+    seed: int = SEED,
 ) -> DataFrame:
     """How well power features alone reveal the declared type, for two kinds of model."""
     workspace = Workspace.open(spark, output_dir)
     declared = inputs.declared_types(spark, data_dir)
     customers = features.consumption_features(spark, data_dir).join(declared, "customer_id")
-    marked = splits.split_at_random(materialize(customers), "customer_id")
+    marked = splits.split_at_random(
+        materialize(customers), "customer_id", test_share=test_share, seed=seed
+    )
     data = TrainingSet.of(marked, "customer_id", CONSUMPTION_FEATURES, LABEL)
-    trainers = {"logistic": Logistic(), "neural_network": SMALL_NETWORK}
+    network = SMALL_NETWORK.scheduled(epochs=epochs, seed=seed)
+    trainers = {"logistic": Logistic(), "neural_network": network}
 
     def test_predictions(name: str) -> DataFrame:
         return _predictions(_train(trainers[name], name, data, workspace), data, TEST)

@@ -3,7 +3,7 @@ import pytest
 from pyspark.ml.classification import LogisticRegression
 
 from loadloom.errors import ModelNotFoundError
-from loadloom.models import scorecards
+from loadloom.models import averaging, scorecards
 from loadloom.models.averaging import Schedule
 from loadloom.models.classifiers import CrossEntropy, Logistic, Network, TrainingSet
 from loadloom.models.layers import Dense
@@ -108,6 +108,39 @@ def test_a_network_learns_and_scores_the_same_when_reloaded(
     )
 
 
+def test_the_last_validation_loss_is_that_of_the_network(spark, data_dir, tmp_path):
+    settings = {"epochs": 6, "batch_size": 16, "test_share": 0.3, "seed": 7}
+    history = to_pandas(classification.network_loss_history(spark, data_dir, **settings))
+    scores = to_pandas(classification.classify_deep(spark, data_dir, **settings))
+    held = scores[scores.split == "validation"]
+    loss = -np.log(np.where(held.y_true == "RS", held.prob_rs, 1 - held.prob_rs)).mean()
+    assert list(history.epoch) == [1, 2, 3, 4, 5, 6]
+    assert set(history.n_train) == {(scores.split == "train").sum()}
+    assert set(history.n_validation) == {len(held)}
+    assert (scores.split == "test").mean() == pytest.approx(0.3, abs=0.001)
+    assert history.val_loss.iloc[-1] == pytest.approx(loss)
+    assert history.train_loss.iloc[-1] < history.train_loss.iloc[0] / 3
+
+    no_samples = str(write_tables(tmp_path, training_samples=[]))
+    assert classification.network_loss_history(spark, no_samples).isEmpty()
+
+
+def test_a_large_table_is_trained_in_batches_of_the_given_size(spark):
+    class Counting:
+        """Its losses add up to the number of steps taken."""
+
+        def initial_weights(self, rng):
+            return np.zeros(1)
+
+        def loss_and_gradient(self, weights, rows, rng):
+            return 1 / len(rows), np.ones(1)
+
+    rows = spark.range(60_000).selectExpr("id", "array(1D) AS row")
+    _, history = averaging.train(rows, "id", rows.row, 60_000, Counting(), Schedule(epochs=2))
+    for epoch in history:
+        assert 60_000 / 32 <= round(epoch.training * 60_000) <= 60_000 / 32 + 16
+
+
 def test_a_network_depends_on_neither_layout_nor_test_rows(training_set):
     network = Network(schedule=Schedule(epochs=4))
     reshuffled = TrainingSet.of(
