@@ -1,13 +1,13 @@
 """K-means with many starts and cluster counts in the same passes over the data.
 
 MLlib fits one start per call, so the best of ten for nine cluster counts would cost ninety fits.
-Here every start first converges on a coreset of fixed size. All of them are then refined on the
-whole table together, and starts that can no longer win drop out.
+Here the starts are seeded from a coreset of fixed size, and then run together on the whole table,
+each until it has converged.
 """
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -22,10 +22,10 @@ log = logging.getLogger("loadloom")
 
 CORESET_SIZE = 2048
 MAX_PASSES = 300
-# A split has settled when no more than this share of the rows is nearer to another cluster's mean.
+# A start has converged when a pass moves no more than this share of the rows, and shifts its means,
+# in summed squares, by no more than that share of a coordinate's mean variance.
 SETTLED_SHARE = 0.004
-# A start drops out when this many more passes at its last gain would not take it into the lead.
-_CATCH_UP_PASSES = 5
+SETTLED_SHIFT = 1e-4
 
 
 @dataclass(frozen=True)
@@ -64,7 +64,7 @@ def fit_kmeans(
         for k in cluster_counts
     }
     with sharded(points, id_col, F.col("point"), n_rows) as shards:
-        return _refine(shards, starts, n_rows, squares)
+        return converge(shards, starts, n_rows, squares)
 
 
 def _coreset(
@@ -89,25 +89,20 @@ def _coreset(
 def _starts(
     points: np.ndarray, weights: np.ndarray, k: int, n_starts: int, rng: np.random.Generator
 ) -> np.ndarray:
-    """Centres by start, cluster and coordinate: k-means++ seeds, converged on the coreset."""
-    centres = np.stack([_seed(points, weights, k, rng) for _ in range(n_starts)])
-    moving = np.ones(n_starts, bool)
-    for _ in range(MAX_PASSES):
-        before = centres[moving]
-        centres[moving] = _means(_sums(points, _nearest(points, before), k, weights), before)
-        moving[moving] = (centres[moving] != before).any(axis=(1, 2))
-        if not moving.any():
-            break
-    return centres
+    """Centres by start, cluster and coordinate."""
+    return np.stack([_seed(points, weights, k, rng) for _ in range(n_starts)])
 
 
 def _seed(points: np.ndarray, weights: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
+    """Greedy k-means++: each centre after the first is the best of a few draws."""
     chosen, cost = [], weights
     nearest = np.full(len(points), np.inf)
-    for _ in range(k):
-        chosen.append(points[rng.choice(len(points), p=cost / cost.sum())])
-        nearest = np.minimum(nearest, ((points - chosen[-1]) ** 2).sum(axis=1))
-        cost = weights * nearest
+    for n_draws in [1] + [2 + int(np.log(k))] * (k - 1):
+        drawn = points[rng.choice(len(points), n_draws, p=cost / cost.sum())]
+        distances = np.minimum(nearest, ((points - drawn[:, np.newaxis]) ** 2).sum(axis=2))
+        best = (distances @ weights).argmin()
+        chosen.append(drawn[best])
+        nearest, cost = distances[best], weights * distances[best]
     return np.array(chosen)
 
 
@@ -117,11 +112,9 @@ def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return closeness.argmax(axis=1)
 
 
-def _sums(
-    points: np.ndarray, nearest: np.ndarray, k: int, weights: np.ndarray | float = 1.0
-) -> np.ndarray:
+def _sums(points: np.ndarray, nearest: np.ndarray, k: int) -> np.ndarray:
     """By start and cluster: the sum of each coordinate, and last the number of points."""
-    members = (nearest[:, np.newaxis] == np.arange(k)[:, np.newaxis]) * weights
+    members = nearest[:, np.newaxis] == np.arange(k)[:, np.newaxis]
     return members @ np.column_stack([points, np.ones(len(points))])
 
 
@@ -132,69 +125,63 @@ def _means(sums: np.ndarray, centres: np.ndarray) -> np.ndarray:
 
 
 @dataclass(frozen=True)
-class _Race:
-    """The starts of one cluster count that are still running, as the last pass left them."""
+class _Start:
+    """One start as the last pass left it: the `means` of the groups around its `centres`."""
 
     centres: np.ndarray
     means: np.ndarray
     sizes: np.ndarray | None = None
-    inertia: np.ndarray | None = None
-
-    @property
-    def n_measures(self) -> int:
-        n_starts, k, width = self.means.shape
-        return n_starts * (k * (width + 1) + 1)
+    converged: bool = False
 
     def measure(self, points: np.ndarray) -> np.ndarray:
         """Regroup the points around the means: the new sums, and how many points moved."""
-        nearest = _nearest(points, self.means)
-        n_moved = (nearest != _nearest(points, self.centres)).sum(axis=1)
-        return np.append(_sums(points, nearest, self.means.shape[1]), n_moved)
-
-    def leader(self) -> Clusters:
-        """The best start, with its clusters numbered by their means so that reruns agree."""
-        best = self.inertia.argmin()
-        order = np.lexsort(self.means[best].T[::-1])
-        parts = (part[best][order].tolist() for part in (self.centres, self.means, self.sizes))
-        return Clusters(*parts, max(float(self.inertia[best]), 0.0))
-
-    def advance(self, measured: np.ndarray, n_rows: int, squares: float) -> "_Race | None":
-        """The race after one more pass, or None if that pass showed the leader to have settled."""
-        n_starts, k, _ = self.means.shape
-        sums, n_moved = measured[:-n_starts].reshape(n_starts, k, -1), measured[-n_starts:]
-        if self.inertia is not None and n_moved[self.inertia.argmin()] <= SETTLED_SHARE * n_rows:
-            return None
-        means, sizes = _means(sums, self.means), sums[..., -1].astype(int)
-        inertia = squares - (sizes * (means**2).sum(axis=2)).sum(axis=1)
-        gain = np.inf if self.inertia is None else np.maximum(self.inertia - inertia, 0.0)
-        running = inertia - _CATCH_UP_PASSES * gain <= inertia.min()
-        return _Race(self.means[running], means[running], sizes[running], inertia[running])
-
-
-def _refine(
-    shards: Shards, starts: dict[int, np.ndarray], n_rows: int, squares: float
+        before, after = _nearest(points, np.stack([self.centres, self.means]))
+        sums = _sums(points, after[np.newaxis], len(self.means))
+        return np.append(sums, np.count_nonzero(before != after))
+
+    def advance(self, measured: np.ndarray, n_rows: int, squares: float) -> "_Start":
+        k, width = self.means.shape
+        sums, n_moved = measured[:-1].reshape(k, -1), measured[-1]
+        means = _means(sums, self.means)
+        has_stopped = ((means - self.means) ** 2).sum() <= SETTLED_SHIFT * squares / n_rows / width
+        if self.sizes is not None and has_stopped and n_moved <= SETTLED_SHARE * n_rows:
+            return replace(self, converged=True)
+        return _Start(self.means, means, sums[:, -1].astype(int))
+
+    def clusters(self, squares: float) -> Clusters:
+        """The split, with its clusters numbered by their means so that reruns agree."""
+        order = np.lexsort(self.means.T[::-1])
+        parts = (part[order].tolist() for part in (self.centres, self.means, self.sizes))
+        inertia = squares - self.sizes @ (self.means**2).sum(axis=1)
+        return Clusters(*parts, max(float(inertia), 0.0))
+
+
+def converge(
+    shards: Shards, seeds: dict[int, np.ndarray], n_rows: int, squares: float
 ) -> dict[int, Clusters]:
-    """Lloyd's passes over all rows, until the leader of every cluster count has settled."""
-    races = {k: _Race(centres, centres) for k, centres in starts.items()}
-    running = list(races)
+    """Lloyd's passes over all rows until every start has converged; then the best of each count."""
+    starts = {(k, n): _Start(own, own) for k in seeds for n, own in enumerate(seeds[k])}
     for _ in range(MAX_PASSES):
-        for k, measured in _measure(shards, {k: races[k] for k in running}).items():
-            if advanced := races[k].advance(measured, n_rows, squares):
-                races[k] = advanced
-            else:
-                running.remove(k)
+        running = {name: start for name, start in starts.items() if not start.converged}
         if not running:
             break
+        for name, measured in zip(running, _measure(shards, list(running.values())), strict=True):
+            starts[name] = starts[name].advance(measured, n_rows, squares)
     else:
-        log.warning("k-means had not settled for k in %s after %d passes", running, MAX_PASSES)
-    return {k: race.leader() for k, race in races.items()}
+        log.warning("some k-means starts had not converged after %d passes", MAX_PASSES)
+
+    def best(k: int) -> Clusters:
+        splits = (starts[k, n].clusters(squares) for n in range(len(seeds[k])))
+        return min(splits, key=lambda split: split.inertia)
+
+    return {k: best(k) for k in seeds}
 
 
-def _measure(shards: Shards, races: dict[int, _Race]) -> dict[int, np.ndarray]:
-    """What every race measures, from one pass."""
+def _measure(shards: Shards, starts: list[_Start]) -> list[np.ndarray]:
+    """What every start measures, from one pass."""
 
     def measure_all(_: int, points: np.ndarray) -> np.ndarray:
-        return np.concatenate([race.measure(points) for race in races.values()])
+        return np.concatenate([start.measure(points) for start in starts])
 
-    ends = np.cumsum([race.n_measures for race in races.values()])
-    return dict(zip(races, np.split(shards.total(measure_all), ends[:-1]), strict=True))
+    ends = np.cumsum([start.means.size + len(start.means) + 1 for start in starts])
+    return np.split(shards.total(measure_all), ends[:-1])

@@ -32,6 +32,8 @@ class Projection:
         scatter = np.zeros((len(features), len(features)))
         scatter[pairs] = frame.withColumns(scaled).selectExpr(*products).first()
         variances, axes = np.linalg.eigh(scatter, UPLO="U")
+        # A feature that was constant must not move later rows in which it is not.
+        axes[scatter.diagonal() == 0.0] = 0.0
         leading = np.argsort(-variances, kind="stable")[:n_components]
         components = [_signed(axes[:, place]).tolist() for place in leading]
         shares = np.maximum(variances[leading], 0.0) / (variances.sum() or 1.0)

@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadloom.errors import ModelNotFoundError, require_columns
 from loadloom.models.pca import Projection
 from loadloom.models.segmentation import ResidenceLabeller, Segmenter, sweep_cluster_counts
-from loadloom.models.store import save_model
+from loadloom.models.store import load_model, save_model
 from loadloom.operators import behavior, power
 from loadloom.operators.class_metrics import classification_report
+from loadloom.operators.comparison import stack
 from loadloom.plans import features, inputs
 from loadloom.plans.ingest import store_cleaned
 from loadloom.session import materialize, small_table
@@ -73,6 +75,34 @@ def segment_export(lines: DataFrame, workspace: Workspace, *, n_clusters: int =
     return workspace.publish("segments", segmenter.transform(customers).select(*columns))
 
 
+def assign_segments(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
+    """The export's customers in the segments learned from them, and the metered ones placed there.
+
+    The metered customers go through the saved file alone, so they cannot move a segment.
+    """
+    workspace = Workspace.open(spark, output_dir)
+    training = Workspace.open(spark, workspace.path("training"))
+    learned = segment_export(inputs.export_lines(spark, data_dir), training)
+    metered = features.consumption_features(spark, data_dir)
+    placed = apply_saved_segments(metered, training.model_path("segmenter"))
+    shown = (F.col("customer_id").cast("string"), "cluster", "pca_1", "pca_2")
+    both = stack({"export": learned.select(*shown), "metered": placed.select(*shown)}, "source")
+    assignments = workspace.publish("assignments", both.select("source", *shown))
+    workspace.report_table("customers", assignments.groupBy("source", "cluster").count())
+    return assignments
+
+
+def apply_saved_segments(homes: DataFrame, model_path: str) -> DataFrame:
+    """Add each home's `cluster` and component scores from a saved segmenter. Nothing is fitted."""
+    segmenter = load_model(homes.sparkSession, model_path)
+    if not isinstance(segmenter, Segmenter):
+        raise ModelNotFoundError(f"{model_path} holds a {type(segmenter).__name__}, not segments")
+    require_columns(homes, *segmenter.projection.scaler.features)
+    return segmenter.transform(homes)
+
+
 def label_customers(
     customers: DataFrame, workspace: Workspace, *, n_components: int = 2
 ) -> DataFrame:

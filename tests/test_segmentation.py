@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from loadloom.errors import NotEnoughDataError
+from loadloom.errors import MissingColumnsError, ModelNotFoundError, NotEnoughDataError
 from loadloom.models import kmeans, shards
 from loadloom.models.segmentation import (
     RESIDENCE_FEATURES,
@@ -11,7 +11,7 @@ from loadloom.models.segmentation import (
 )
 from loadloom.models.store import load_model
 from loadloom.operators.power import CONSUMPTION_FEATURES
-from loadloom.plans import inputs, segmentation
+from loadloom.plans import features, inputs, segmentation
 from loadloom.session import small_table
 from loadloom.sources.tables import SAMPLE_FEATURES
 from tests import brute_force, planted
@@ -94,6 +94,47 @@ def test_one_remote_row_among_many_gets_its_own_cluster_in_any_layout(spark):
     np.testing.assert_allclose(first.clusters.centres, second.clusters.centres, atol=1e-9)
 
 
+def test_a_start_that_trails_for_long_can_still_win(spark):
+    """The late start creeps along an even spread; the other is stuck on two remote rows at once."""
+    values = np.append(np.linspace(0, 100, 2000), [150.0, 151.0])
+    stuck, creeping = np.append(np.arange(5) * 20 + 10, 150.5), np.arange(6.0)
+    seeds = np.stack([stuck, creeping])[:, :, np.newaxis] - values.mean()
+    values -= values.mean()
+    rows = small_table(spark, enumerate(values[:, np.newaxis]), "id long, point array<double>")
+    with shards.sharded(rows, "id", rows.point, len(values)) as cached:
+        early, late = (
+            kmeans.converge(cached, {6: some}, len(values), values @ values)[6]
+            for some in (seeds[:1], seeds)
+        )
+    assert min(early.sizes) == 2 < min(late.sizes)
+    assert late.inertia < early.inertia
+
+
+def test_metered_homes_are_placed_in_the_saved_segments(spark, data_dir, tmp_path):
+    result = segmentation.assign_segments(spark, data_dir, output_dir=str(tmp_path))
+    export, metered = (
+        result.where(result.source == source).selectExpr("int(customer_id)", *result.columns[2:])
+        for source in ("export", "metered")
+    )
+    assert_same_rows(metered, export, tolerance=1e-6)
+    assert csv_headers(tmp_path, "assignments") == {"source,customer_id,cluster,pca_1,pca_2"}
+    assert sum(row["count"] for row in read_report(tmp_path, "customers")) == 60
+
+    homes = features.consumption_features(spark, data_dir)
+    saved = str(tmp_path / "training" / "models" / "segmenter.json")
+    with pytest.raises(MissingColumnsError, match="mean_power"):
+        segmentation.apply_saved_segments(homes.drop("mean_power"), saved)
+    with pytest.raises(ModelNotFoundError):
+        segmentation.apply_saved_segments(homes, f"{saved}.old")
+
+
+def test_a_feature_that_was_constant_does_not_move_new_rows(spark):
+    rows = spark.range(9).selectExpr("id", "double(id) AS x", "5D AS y")
+    segmenter = Segmenter.fit(rows, "id", ["x", "y"], n_components=2)
+    moved = segmenter.transform(rows.withColumn("y", rows.x * 100))
+    assert_same_rows(moved.drop("y"), segmenter.transform(rows).drop("y"))
+
+
 def test_sums_of_many_tasks_are_added_up_by_a_shuffle(spark, monkeypatch):
     monkeypatch.setattr(shards, "MAX_FETCHED_SUMS", 2)
     rows = spark.range(9000).selectExpr("id", "array(double(id), 1D) AS vector")
