@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadloom.forecasting.fleet import OK, Forecaster, Parameters, fit_models, unfold, with_bounds
-from loadloom.functions.arrays import continue_series, dot
+from loadloom.functions.arrays import continue_series, dot, running_sums
 
 Order = tuple[int, int, int]
 
@@ -97,15 +97,10 @@ class Arima(Forecaster):
 
         # The echo of a single shock; its running sum of squares is how uncertainty builds up.
         echo = respond(F.transform(weights, lambda _: zero), zero, F.array_prepend("ma", 1.0))
-        build_up = F.aggregate(
-            echo,
-            F.array(zero),
-            lambda sums, value: F.array_append(sums, F.element_at(sums, -1) + value**2),
-        )
         rows = unfold(
             models,
             forecast=respond(F.col("recent"), F.col("intercept"), F.col("carry")),
-            _build_up=F.slice(build_up, 2, steps),
+            _build_up=running_sums(F.transform(echo, lambda value: value**2)),
         )
         variance = F.coalesce("sigma2", zero) * F.col("_build_up")
         return with_bounds(rows, variance, self.interval_width).drop("_build_up")

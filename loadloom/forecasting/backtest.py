@@ -1,6 +1,6 @@
 """Holding out the end of every series, and scoring forecasts of it made from one origin."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadloom.domain import TEST_SHARE
@@ -9,9 +9,11 @@ from loadloom.forecasting.fleet import Forecaster
 from loadloom.operators.forecast_errors import FORECAST_METRICS, error_metrics
 from loadloom.operators.splits import training_size
 
+HELD_OUT = ("future", "actual")
+
 
 def hold_out(packed: DataFrame, key: str, test_share: float = TEST_SHARE) -> DataFrame:
-    """Packed training series, each with its held-out `future` times and their `actuals`."""
+    """Packed training series, with their held-out `future` times and their `actual` values."""
     size = F.size("values")
     n_train = training_size(size, test_share).cast("int")
     return packed.select(
@@ -19,35 +21,45 @@ def hold_out(packed: DataFrame, key: str, test_share: float = TEST_SHARE) -> Dat
         F.slice("times", 1, n_train).alias("times"),
         F.slice("values", 1, n_train).alias("values"),
         F.slice("times", n_train + 1, size).alias("future"),
-        F.slice("values", n_train + 1, size).alias("actuals"),
+        F.slice("values", n_train + 1, size).alias("actual"),
     )
 
 
-def predict_held_out(
-    held: DataFrame, key: str, models: DataFrame, forecaster: Forecaster
-) -> DataFrame:
+def fit(held: DataFrame, key: str, forecaster: Forecaster) -> DataFrame:
+    """The model table of the training parts. Each row keeps its held-out part, to save a join."""
+    return fleet.fit_models(held, key, forecaster, *HELD_OUT)
+
+
+def predict_held_out(fitted: DataFrame, key: str, forecaster: Forecaster) -> DataFrame:
     """Every held-out value beside its forecast."""
-    rows = fleet.forecast_at(models.join(held.select(key, "future", "actuals"), key), forecaster)
-    actual = F.element_at("actuals", F.col("step"))
-    return rows.select(
+    return fleet.forecast_at(fitted, forecaster).select(
         key,
-        "model_name",
         "step",
         "forecast_at",
-        actual.alias("y_true"),
+        F.col("actual").alias("y_true"),
         F.col("forecast").alias("y_pred"),
     )
 
 
-def score(held: DataFrame, key: str, statuses: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Sizes, status and error measures per series and model. Unfitted models have no measures."""
-    sizes = held.select(
-        key,
-        F.size("values").cast("long").alias("n_train"),
-        F.size("actuals").cast("long").alias("n_test"),
-    )
+def score(fitted: DataFrame, key: str, pairs: DataFrame) -> DataFrame:
+    """Sizes, status and error measures per series. Unfitted models have no measures."""
     status = F.when(fleet.is_fitted(), fleet.OK).otherwise(F.col("status"))
-    scored = statuses.join(error_metrics(pairs, [key, "model_name"]), [key, "model_name"], "left")
-    return scored.join(sizes, key).select(
-        key, "model_name", "n_train", "n_test", status.alias("status"), *FORECAST_METRICS
+    measures = error_metrics(pairs, [key]).drop("n_pairs")
+    return _outcomes(fitted, key, status).join(measures, key, "left")
+
+
+def failed(held: DataFrame, key: str, forecaster: Forecaster) -> DataFrame:
+    """The `score` of a forecaster whose whole job has failed."""
+    named = held.withColumns({"model_name": F.lit(forecaster.name), "n_values": F.size("values")})
+    no_measures = dict.fromkeys(FORECAST_METRICS, F.lit(None).cast("double"))
+    return _outcomes(named, key, F.lit(fleet.FAILED)).withColumns(no_measures)
+
+
+def _outcomes(fitted: DataFrame, key: str, status: Column) -> DataFrame:
+    return fitted.select(
+        key,
+        "model_name",
+        F.col("n_values").cast("long").alias("n_train"),
+        F.size("actual").cast("long").alias("n_test"),
+        status.alias("status"),
     )

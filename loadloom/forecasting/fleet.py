@@ -53,10 +53,11 @@ class Forecaster(ABC):
         """`unfold` fitted models over their `future` times and add `forecast` and any bounds."""
 
 
-def fit_models(packed: DataFrame, key: str, forecaster: Forecaster) -> DataFrame:
+def fit_models(packed: DataFrame, key: str, forecaster: Forecaster, *kept: str) -> DataFrame:
     """The model table: one row per series with its `status`, settings and parameters.
 
     A series that is too short, or whose fit raises, gets a row that says so. The job goes on.
+    The `kept` columns of the series are carried along.
     """
     schema = StructType.fromDDL(f"status string, error string, {forecaster.parameters}")
     arrow_type = to_arrow_type(schema)
@@ -81,6 +82,7 @@ def fit_models(packed: DataFrame, key: str, forecaster: Forecaster) -> DataFrame
         F.try_element_at("times", F.lit(-1)).alias("last_at"),
         F.try_element_at("values", F.lit(-1)).alias("last_value"),
         F.inline(F.array(fit("times", "values"))),
+        *kept,
     )
 
 
@@ -122,7 +124,12 @@ def forecast_at(models: DataFrame, forecaster: Forecaster) -> DataFrame:
 
 
 def unfold(models: DataFrame, **paths: Column) -> DataFrame:
-    """One row per model and `future` time: `step`, `forecast_at`, and that entry of each path."""
+    """One row per model and `future` time: `step`, `forecast_at`, and that entry of each path.
+
+    Where the models list the `actual` values of those times too, these are unfolded like a path.
+    """
+    if "actual" in models.columns:
+        paths["actual"] = F.col("actual")
     named = (path.alias(name) for name, path in {"forecast_at": F.col("future"), **paths}.items())
     steps = models.select("*", F.posexplode(F.arrays_zip(*named)).alias("_place", "_entry"))
     entries = {name: F.col("_entry")[name] for name in ("forecast_at", *paths)}

@@ -5,6 +5,14 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A recursion advances in runs of this many steps, so that no step copies a longer array.
+_RUN = 32
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Evaluate `value` once per row. Inlined into a lambda, it would run once per element."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
 
 def array_sum(values: Column | str) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
@@ -20,12 +28,26 @@ def continue_series(
 ) -> Column:
     """The next `steps` values of a series, each computed from the values before it.
 
-    `recent` lists the known values, latest first. `next_value` is given that list, grown by the
-    results so far, and the number of the step, from 0.
+    `recent` lists the known values, latest first. `next_value` is given at least as many of the
+    latest values, and the number of the step, from 0.
     """
-    grown = F.aggregate(
-        F.sequence(F.lit(0), steps - 1),
-        recent,
-        lambda known, step: F.array_prepend(known, next_value(known, step)),
-    )
-    return F.reverse(F.slice(grown, 1, steps))
+
+    def step(known: Column, number: Column) -> Column:
+        return F.array_prepend(known, next_value(known, number))
+
+    def run(runs: Column, first: Column) -> Column:
+        numbers = F.sequence(first, F.least(first + _RUN, steps) - 1)
+        known = F.slice(runs[0], 1, F.size(recent))
+        return F.array_prepend(runs, F.aggregate(numbers, known, step))
+
+    runs = F.aggregate(F.sequence(F.lit(0), steps - 1, F.lit(_RUN)), F.array(recent), run)
+    new = F.transform(runs, lambda values: F.slice(values, 1, F.size(values) - F.size(recent)))
+    return F.reverse(F.flatten(new))
+
+
+def running_sums(values: Column) -> Column:
+    def sums(own: Column) -> Column:
+        start = F.array(F.lit(0.0))
+        return continue_series(start, F.size(own), lambda known, step: known[0] + own[step])
+
+    return let(values, sums)

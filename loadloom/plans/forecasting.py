@@ -1,5 +1,6 @@
 """Forecasts for fleets of series. Every job stores its model table and lists what it skipped."""
 
+import logging
 from collections.abc import Sequence
 from functools import partial, reduce
 from itertools import product
@@ -7,8 +8,8 @@ from itertools import product
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadloom.domain import HORIZON
-from loadloom.errors import NotEnoughDataError
+from loadloom.domain import EPOCHS, HORIZON, HOURS_PER_WEEK, SEED, TEST_SHARE
+from loadloom.errors import ModelNotFoundError, NotEnoughDataError
 from loadloom.forecasting import backtest, fleet
 from loadloom.forecasting.arima import Arima, select_orders
 from loadloom.forecasting.fleet import BOUNDS, Forecaster
@@ -16,6 +17,7 @@ from loadloom.forecasting.linear import Linear
 from loadloom.forecasting.lstm import Lstm
 from loadloom.forecasting.seasonal import Seasonal
 from loadloom.forecasting.store import STANDARD_FORECASTERS, ForecasterStore
+from loadloom.functions.numbers import finite_or_null
 from loadloom.models.regression import PooledRegression
 from loadloom.operators import uploads
 from loadloom.operators.comparison import best_models
@@ -27,6 +29,8 @@ from loadloom.session import for_each, materialize, parallelism, small_table
 from loadloom.sources.tables import read_table
 from loadloom.sources.workspace import Workspace
 
+log = logging.getLogger("loadloom")
+
 # Ninety terms need about twice as many windows: series of at least 200 values.
 QUADRATIC = Linear(lookback=12, degree=2, min_windows=188, limit=1e6)
 CANDIDATE_ORDERS = tuple((p, 1, q) for p, q in product(range(3), repeat=2))
@@ -50,13 +54,17 @@ def _fit_meters(workspace: Workspace, data_dir: str, forecaster: Forecaster) ->
     return _fit(packed, "customer_id", forecaster, workspace)
 
 
-def _forecast_meters(workspace: Workspace, data_dir: str, forecaster: Forecaster) -> DataFrame:
-    return fleet.forecast(_fit_meters(workspace, data_dir, forecaster), forecaster)
+def _forecast_meters(
+    workspace: Workspace, data_dir: str, forecaster: Forecaster, horizon: int
+) -> DataFrame:
+    return fleet.forecast(_fit_meters(workspace, data_dir, forecaster), forecaster, horizon)
 
 
-def _forecast_loads(workspace: Workspace, data_dir: str, forecaster: Forecaster) -> DataFrame:
+def _forecast_loads(
+    workspace: Workspace, data_dir: str, forecaster: Forecaster, horizon: int
+) -> DataFrame:
     packed = pack(inputs.load_series(workspace.spark, data_dir), "series_id")
-    return fleet.forecast(_fit(packed, "series_id", forecaster, workspace), forecaster)
+    return fleet.forecast(_fit(packed, "series_id", forecaster, workspace), forecaster, horizon)
 
 
 def _with_single_terms(models: DataFrame) -> DataFrame:
@@ -74,21 +82,21 @@ def linear_fit(spark: SparkSession, data_dir: str, *, output_dir: str | None = N
 
 
 def forecast_linear(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, horizon: int = HORIZON
 ) -> DataFrame:
     """A day ahead for each home, from its own autoregression: the cheapest forecaster."""
-    rows = _forecast_meters(Workspace.open(spark, output_dir), data_dir, Linear())
+    rows = _forecast_meters(Workspace.open(spark, output_dir), data_dir, Linear(), horizon)
     return rows.select("customer_id", *_FORECAST)
 
 
 def forecast_polynomial(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, horizon: int = HORIZON
 ) -> DataFrame:
     """A day ahead for long series, from an autoregression with squares and products.
 
     Such a model can run away. Its forecast is null from the step at which it does.
     """
-    rows = _forecast_loads(Workspace.open(spark, output_dir), data_dir, QUADRATIC)
+    rows = _forecast_loads(Workspace.open(spark, output_dir), data_dir, QUADRATIC, horizon)
     return rows.select("series_id", *_FORECAST)
 
 
@@ -114,11 +122,11 @@ def arima_fit(spark: SparkSession, data_dir: str, *, output_dir: str | None = No
 
 
 def forecast_arima(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, horizon: int = HORIZON
 ) -> DataFrame:
     """A day ahead for each home by ARIMA(1,1,1), with a 95% band that widens with the horizon."""
     workspace = Workspace.open(spark, output_dir)
-    rows = _with_single_terms(_forecast_meters(workspace, data_dir, Arima()))
+    rows = _with_single_terms(_forecast_meters(workspace, data_dir, Arima(), horizon))
     forecasts = rows.select("customer_id", *_FORECAST, *BOUNDS, "ar", "ma", "sigma2")
     workspace.write_csv("forecasts", forecasts)
     return forecasts
@@ -131,44 +139,66 @@ def arima_order_selection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_seasonal(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, horizon: int = HORIZON
 ) -> DataFrame:
     """A day ahead for each home from its trend and its habits by hour and by weekday."""
-    rows = _forecast_meters(Workspace.open(spark, output_dir), data_dir, Seasonal())
+    rows = _forecast_meters(Workspace.open(spark, output_dir), data_dir, Seasonal(), horizon)
     return rows.select("customer_id", *_FORECAST, *BOUNDS)
 
 
 def forecast_seasonal_multiplicative(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, horizon: int = HORIZON
 ) -> DataFrame:
     """A day ahead for series whose cycles are a share of their level, with both parts shown."""
     rows = _forecast_loads(
-        Workspace.open(spark, output_dir), data_dir, Seasonal(mode="multiplicative")
+        Workspace.open(spark, output_dir), data_dir, Seasonal(mode="multiplicative"), horizon
     )
     return rows.select("series_id", *_FORECAST, *BOUNDS, "trend", "season")
 
 
 def forecast_lstm(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    horizon: int = HORIZON,
+    epochs: int = EPOCHS,
+    seed: int = SEED,
 ) -> DataFrame:
     """A day ahead for each series from an LSTM of its own. By far the costliest forecaster."""
     workspace = Workspace.open(spark, output_dir)
-    forecasts = _forecast_loads(workspace, data_dir, Lstm()).select("series_id", *_FORECAST)
-    workspace.write_csv("forecasts", forecasts)
-    return forecasts
+    rows = _forecast_loads(workspace, data_dir, Lstm(epochs=epochs, seed=seed), horizon)
+    return workspace.publish("forecasts", rows.select("series_id", *_FORECAST))
 
 
 def forecast_uploaded_files(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, horizon: int = HORIZON
 ) -> DataFrame:
     """24 more values for each upload, without asking its sender what the columns mean."""
     files = read_table(spark, data_dir, "upload_files")
-    rows = forecast_uploads(files, Workspace.open(spark, output_dir), Arima())
+    rows = forecast_uploads(files, Workspace.open(spark, output_dir), Arima(), horizon)
     return _with_single_terms(rows).select(
         "file_id", "step", "n_values", "last_value", "ar", "ma", "forecast"
     )
 
 
+def forecast_uploads_lstm(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    horizon: int = HOURS_PER_WEEK,
+    epochs: int = EPOCHS,
+    seed: int = SEED,
+) -> DataFrame:
+    """A week's worth of further values for each upload, from an LSTM trained on it alone."""
+    if not 1 <= horizon <= HOURS_PER_WEEK:
+        raise ValueError(f"the horizon must be 1 to {HOURS_PER_WEEK} steps, not {horizon}")
+    files, forecaster = read_table(spark, data_dir, "upload_files"), Lstm(epochs=epochs, seed=seed)
+    rows = forecast_uploads(files, Workspace.open(spark, output_dir), forecaster, horizon)
+    return rows.select("file_id", "step", "n_values", "last_value", "forecast")
+
+
 def forecast_uploads(
     files: DataFrame, workspace: Workspace, forecaster: Forecaster, steps: int = HORIZON
 ) -> DataFrame:
@@ -176,33 +206,98 @@ def forecast_uploads(
     spread = files.repartition(parallelism(workspace.spark), "file_id")
     models = _fit(uploads.value_series(spread), "file_id", forecaster, workspace)
     rows = fleet.forecast(models, forecaster, steps)
+    if forecaster.is_slow:
+        rows = workspace.write_table("forecasts", rows)
     workspace.write_csv("forecasts", rows.select("file_id", "step", "forecast"))
     return rows
 
 
 def forecast_from_store(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, horizon: int = HORIZON
 ) -> DataFrame:
     """Fill the model store with three forecasters per home, and draw a day ahead from each."""
     workspace = Workspace.open(spark, output_dir)
     packed = materialize(pack(inputs.meter_series(spark, data_dir), "customer_id"))
-    for_each(spark, STANDARD_FORECASTERS, partial(_fit, packed, "customer_id", workspace=workspace))
+    store = fill_store(packed, "customer_id", workspace)
+    return forecast_stored(store.root, packed, workspace, horizon=horizon).drop("ar", "ma")
 
-    store = forecaster_store(workspace)
-    by_name = (store.forecast(model.name, history=packed) for model in STANDARD_FORECASTERS)
-    # The day-ahead table only shows the intervals of the seasonal model.
-    shown = {bound: F.when(F.col("model_name") == Seasonal.name, F.col(bound)) for bound in BOUNDS}
-    forecasts = reduce(DataFrame.unionByName, by_name).withColumns(shown)
-    workspace.write_csv("forecasts", forecasts)
+
+def forecast_saved_models(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    store_dir: str | None = None,
+    horizon: int = HOURS_PER_WEEK,
+) -> DataFrame:
+    """A week ahead for each home from an earlier run's store of models, which stays as it is.
+
+    Without a `store_dir`, such a run is made first, on the earlier four fifths of every series.
+    """
+    workspace, key = Workspace.open(spark, output_dir), "customer_id"
+    packed = materialize(pack(inputs.meter_series(spark, data_dir), key))
+    if store_dir is None:
+        training = Workspace.open(spark, workspace.path("training"))
+        store_dir = fill_store(backtest.hold_out(packed, key), key, training).root
+    return forecast_stored(store_dir, packed, workspace, horizon=horizon)
+
+
+def fill_store(
+    packed: DataFrame,
+    key: str,
+    workspace: Workspace,
+    forecasters: Sequence[Forecaster] = STANDARD_FORECASTERS,
+) -> ForecasterStore:
+    """Fit each forecaster to every packed series, into the workspace's store."""
+    for_each(workspace.spark, forecasters, partial(_fit, packed, key, workspace=workspace))
+    return forecaster_store(workspace)
+
+
+def forecast_stored(
+    store_dir: str,
+    history: DataFrame,
+    workspace: Workspace,
+    *,
+    names: Sequence[str] = (),
+    horizon: int = HORIZON,
+) -> DataFrame:
+    """Publish forecasts from the named models of a store, by default all. Nothing is fitted.
+
+    Series of the packed `history` that get no forecast from a model are reported.
+    """
+    store, key = ForecasterStore(workspace.spark, store_dir), history.columns[0]
+    names = list(dict.fromkeys(names)) or store.names()
+    if not names:
+        raise ModelNotFoundError(f"no store of forecasters at {store_dir}")
+
+    def from_model(name: str) -> DataFrame:
+        """Only the seasonal model shows its interval, and only ARIMA its coefficients."""
+        details = dict.fromkeys([*BOUNDS, "ar", "ma"], F.lit(None).cast("double"))
+        if name == Seasonal.name:
+            details |= {bound: F.col(bound) for bound in BOUNDS}
+        elif name == Arima.name:
+            details |= {term: F.get(term, 0) for term in ("ar", "ma")}
+        shown = {"forecast": finite_or_null("forecast"), **details}
+        rows = store.forecast(name, horizon, history).withColumns(shown)
+        return rows.select(key, "model_name", *_FORECAST, *details)
+
+    forecasts = workspace.publish("forecasts", reduce(DataFrame.union, map(from_model, names)))
+    wanted = history.select(key, F.explode(F.lit(names)).alias("model_name"))
+    served = forecasts.where(F.col("step") == 1)
+    workspace.report_table("not_forecast", wanted.join(served, wanted.columns, "left_anti"))
     return forecasts
 
 
 def forecast_backtest(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    test_share: float = TEST_SHARE,
 ) -> DataFrame:
     """How each forecaster would have done on every home, had it not seen the last fifth."""
-    series = inputs.meter_series(spark, data_dir)
-    return run_backtest(series, "customer_id", Workspace.open(spark, output_dir))
+    series, workspace = inputs.meter_series(spark, data_dir), Workspace.open(spark, output_dir)
+    return run_backtest(series, "customer_id", workspace, test_share=test_share)[0]
 
 
 def backtest_best_model(
@@ -218,15 +313,27 @@ def run_backtest(
     key: str,
     workspace: Workspace,
     forecasters: Sequence[Forecaster] = STANDARD_FORECASTERS,
-) -> DataFrame:
-    """Fit and store each forecaster on the training part, and keep its forecasts of the rest."""
-    held = materialize(backtest.hold_out(pack(series, key), key))
-    store = forecaster_store(workspace)
-    fitted = for_each(workspace.spark, forecasters, partial(store.fit, held, key))
-    statuses = (models.select(key, "model_name", "status") for models in fitted.values())
-    pairs = (
-        backtest.predict_held_out(held, key, models, forecaster)
-        for forecaster, models in fitted.items()
-    )
-    stored_pairs = workspace.write_table("held_out_forecasts", reduce(DataFrame.unionByName, pairs))
-    return backtest.score(held, key, reduce(DataFrame.unionByName, statuses), stored_pairs)
+    *,
+    test_share: float = TEST_SHARE,
+) -> tuple[DataFrame, dict[str, str]]:
+    """Fit and store each forecaster on the training part, and keep its forecasts of the rest.
+
+    Returns the scores, and the error of each forecaster whose job failed. The others go on.
+    """
+    held, errors = materialize(backtest.hold_out(pack(series, key), key, test_share)), {}
+
+    def scores_of(forecaster: Forecaster) -> DataFrame:
+        try:
+            fitted = materialize(backtest.fit(held, key, forecaster))
+            forecaster_store(workspace).save(fitted.drop(*backtest.HELD_OUT), forecaster)
+            pairs = backtest.predict_held_out(fitted, key, forecaster)
+            pairs = workspace.write_table(f"held_out_forecasts/model_name={forecaster.name}", pairs)
+        except Exception as error:
+            log.warning("%s was not backtested: %s", forecaster.name, error)
+            errors[forecaster.name] = str(error)
+            return backtest.failed(held, key, forecaster)
+        return backtest.score(fitted, key, pairs)
+
+    scores = for_each(workspace.spark, forecasters, scores_of)
+    workspace.report("failed_forecasters", errors)
+    return reduce(DataFrame.unionByName, scores.values()), errors

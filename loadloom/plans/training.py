@@ -70,12 +70,13 @@ def _compare_forecasters(
     series: DataFrame, key: str, workspace: Workspace
 ) -> dict[str, dict[str, Any]]:
     """Per forecaster: its median errors over the series it could be fitted to."""
-    scores = workspace.write_table("backtest_scores", run_backtest(series, key, workspace))
-    fitted = scores.where(F.col("status") == OK)
+    scores, errors = run_backtest(series, key, workspace)
+    fitted = workspace.write_table("backtest_scores", scores).where(F.col("status") == OK)
     outcomes = {
         forecaster.name: {
             "trained": False,
-            "error": f"no series was fitted; one needs {forecaster.min_values} training values",
+            "error": errors.get(forecaster.name)
+            or f"no series was fitted; one needs {forecaster.min_values} training values",
         }
         for forecaster in STANDARD_FORECASTERS
     }

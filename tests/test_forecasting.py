@@ -1,12 +1,14 @@
+import re
 from dataclasses import dataclass
 from datetime import timedelta
 from itertools import combinations_with_replacement
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from loadloom.errors import ModelNotFoundError
-from loadloom.forecasting import fleet
+from loadloom.forecasting import backtest, fleet
 from loadloom.forecasting.arima import Arima
 from loadloom.forecasting.linear import Linear
 from loadloom.forecasting.lstm import Lstm, Recurrent
@@ -14,7 +16,7 @@ from loadloom.forecasting.seasonal import Seasonal
 from loadloom.forecasting.store import ForecasterStore
 from loadloom.models.regression import PooledRegression
 from loadloom.operators.series import mean_per_time, pack
-from loadloom.plans import forecasting, series
+from loadloom.plans import forecasting, inputs, series
 from loadloom.session import small_table
 from loadloom.sources.tables import SCHEMAS
 from tests import brute_force, planted
@@ -71,10 +73,10 @@ def least_squares_path(values: np.ndarray, lookback: int, degree: int = 1, steps
             for term in combinations_with_replacement(window[::-1], size)
         ]
 
-    inputs = np.array([terms(values[end - lookback : end]) for end in range(lookback, len(values))])
+    design = np.array([terms(values[end - lookback : end]) for end in range(lookback, len(values))])
     targets, path = values[lookback:], list(values)
-    weights = np.linalg.pinv(inputs - inputs.mean(axis=0), rcond=1e-9) @ (targets - targets.mean())
-    intercept = targets.mean() - inputs.mean(axis=0) @ weights
+    weights = np.linalg.pinv(design - design.mean(axis=0), rcond=1e-9) @ (targets - targets.mean())
+    intercept = targets.mean() - design.mean(axis=0) @ weights
     for _ in range(steps):
         path.append(intercept + weights @ terms(path[-lookback:]))
     return np.append(intercept, weights), np.array(path[len(values) :])
@@ -128,8 +130,8 @@ def test_a_runaway_forecast_is_null_from_there_on(spark):
 
 def test_the_pooled_regression_equals_least_squares(spark, data_dir, tmp_path):
     rows = to_pandas(series.lag_features(spark, data_dir))
-    inputs = np.column_stack([np.ones(len(rows)), rows[["lag_1", "lag_7", "lag_24"]]])
-    weights, (squares,), *_ = np.linalg.lstsq(inputs, rows.power_kw)
+    design = np.column_stack([np.ones(len(rows)), rows[["lag_1", "lag_7", "lag_24"]]])
+    weights, (squares,), *_ = np.linalg.lstsq(design, rows.power_kw)
     mse = squares / len(rows)
     expected = (len(rows), *weights, mse**0.5, 1 - mse / rows.power_kw.var(ddof=0))
     assert forecasting.pooled_lag_regression(spark, data_dir).first() == pytest.approx(
@@ -249,6 +251,18 @@ def test_seasonal_jobs_continue_constant_series_and_skip_short_ones(spark, data_
     np.testing.assert_allclose(wave.forecast, wave.trend * (1 + wave.season))
 
 
+@pytest.mark.parametrize("mode", ["additive", "multiplicative"])
+def test_a_series_under_a_week_has_a_weekly_cycle_too(spark, mode):
+    hours = np.arange(124)
+    values = planted.daily_wave(124, seed=3, noise=0.05) + 3 * np.sin(2 * np.pi * hours / 168)
+    (path,) = forecasts(spark, Seasonal(mode=mode), {0: values[:100]}).values()
+    assert np.count_nonzero(path.waves.iloc[0]) == 14
+    assert np.isfinite(path[["lower_bound", "upper_bound"]]).all(axis=None)
+    assert ((path.lower_bound < path.forecast) & (path.forecast < path.upper_bound)).all()
+    assert np.mean((path.forecast - values[100:]) ** 2) < values.var()
+    assert len(Seasonal(mode, weekly_harmonics=0).fit(hours, values)["waves"]) == 8
+
+
 def test_forecasts_can_take_steps_of_any_length(spark):
     (path,) = forecasts(
         spark, Seasonal(), {0: SERIES[WAVE]}, steps=3, every=timedelta(days=1)
@@ -290,6 +304,23 @@ def test_the_recurrent_network_continues_a_wave_repeatably(spark, tmp_path):
     assert set(paths[2].forecast) == {0.1}
 
 
+def test_a_stored_network_forecasts_uploads_to_any_horizon(spark, tmp_path):
+    values = [SERIES[WAVE][:110], SERIES[FLAT], SERIES[WAVE][:99]]
+    texts = ("\n".join(["power", *map(str, own)]) for own in values)
+    files = [(number, "series.csv", MONDAY, text) for number, text in enumerate(texts)]
+    folder = str(write_tables(tmp_path, upload_files=files))
+    week = forecasting.forecast_uploads_lstm(spark, folder, output_dir=folder, epochs=5)
+    paths = by_series(week)
+    assert [list(path.step) for path in paths.values()] == [list(range(1, 169))] * 2
+    assert paths[0].forecast.between(0, 100).all() and set(paths[1].forecast) == {0.1}
+    assert [row["file_id"] for row in read_report(tmp_path, "skipped_by_lstm")] == [2]
+
+    two_days = ForecasterStore(spark, f"{folder}/models/forecasters").forecast("lstm", steps=48)
+    assert_same_rows(two_days.select(*week.columns), week.where("step <= 48"), tolerance=0)
+    with pytest.raises(ValueError, match="1 to 168"):
+        forecasting.forecast_uploads_lstm(spark, folder, horizon=169)
+
+
 def test_uploads_are_forecast_from_their_guessed_column(spark, data_dir, tmp_path):
     cells = ["oops", *(f'" {value} "' for value in SERIES[WALK])]
     texts = [
@@ -332,6 +363,35 @@ def test_the_store_replaces_by_name_and_continues_newer_history(spark, tmp_path)
         store.forecast("arima")
 
 
+def test_saved_models_forecast_a_week_without_being_fitted_again(
+    spark, data_dir, tmp_path, workspace, monkeypatch
+):
+    week = forecasting.forecast_saved_models(spark, data_dir, output_dir=str(tmp_path))
+    wave = dict(list(by_series(week)[WAVE].groupby("model_name")))
+    weights, path = least_squares_path(SERIES[WAVE][:320], 24)[0], list(SERIES[WAVE])
+    for _ in range(168):
+        path.append(weights @ [1.0, *path[:-25:-1]])
+    np.testing.assert_allclose(wave["linear"].forecast, path[400:], atol=1e-6)
+    origins = {name: (rows.forecast_at.iloc[0] - MONDAY) / HOUR for name, rows in wave.items()}
+    assert origins == {"linear": 400, "arima": 320, "seasonal": 320}
+    filled = {name: list(rows.dropna(axis=1).columns[5:]) for name, rows in wave.items()}
+    assert filled == {"linear": [], "arima": ["ar", "ma"], "seasonal": list(fleet.BOUNDS)}
+    assert len(read_report(tmp_path, "not_forecast")) == 3 * len([BRIEF, TINY])
+
+    store = tmp_path / "training" / "models" / "forecasters"
+    files = {file: file.stat().st_mtime_ns for file in store.rglob("*")}
+    monkeypatch.delattr(fleet, "fit_models")
+    day = forecasting.forecast_saved_models(spark, data_dir, store_dir=str(store), horizon=24)
+    assert_same_rows(day, week.where("step <= 24"), tolerance=0)
+    assert {file: file.stat().st_mtime_ns for file in store.rglob("*")} == files
+
+    history = packed(spark, SERIES)
+    with pytest.raises(ModelNotFoundError, match="'arima', 'linear', 'seasonal'"):
+        forecasting.forecast_stored(str(store), history, workspace, names=["lstm"])
+    with pytest.raises(ModelNotFoundError, match="no store"):
+        forecasting.forecast_stored(str(tmp_path / "nowhere"), history, workspace)
+
+
 def test_a_series_whose_fit_raises_is_recorded_and_the_rest_go_on(spark):
     @dataclass(frozen=True)
     class Fussy(Linear):
@@ -367,3 +427,75 @@ def test_the_backtest_picks_a_winner_per_series(spark, data_dir):
     by_customer = {row.customer_id: row.model_name for row in winners.collect()}
     assert by_customer.keys() == {WAVE, WALK, FLAT}
     assert (by_customer[WAVE], by_customer[FLAT]) in {("linear", "arima"), ("seasonal", "arima")}
+
+
+def test_one_failing_forecaster_does_not_end_the_backtest(spark, data_dir, workspace):
+    @dataclass(frozen=True)
+    class Broken(Seasonal):
+        def predict(self, models):
+            return fleet.unfold(models).withColumn("forecast", F.expr("double(raise_error('oh'))"))
+
+    loads = inputs.load_series(spark, data_dir)
+    scores, errors = forecasting.run_backtest(loads, "series_id", workspace, [Broken(), Linear()])
+    assert rows_of(scores.where(f"series_id = {WAVE}").select(scores.columns[1:5])) == [
+        ("linear", 320, 80, "ok"),
+        ("seasonal", 320, 80, "failed"),
+    ]
+    assert errors.keys() == {"seasonal"}
+    assert read_report(workspace.root, "failed_forecasters") == errors
+
+
+def test_three_years_are_backtested_without_carrying_arrays_through_the_steps(spark):
+    values = 50 + 20 * np.sin(np.arange(3 * 8760) / 5)
+    held, forecaster = backtest.hold_out(packed(spark, {0: values}), "series_id"), Linear(2)
+    fitted = backtest.fit(held, "series_id", forecaster)
+    pairs = backtest.predict_held_out(fitted, "series_id", forecaster)
+    rows = to_pandas(pairs.drop("series_id"))
+    np.testing.assert_allclose([rows.y_pred, rows.y_true], [values[-5256:]] * 2, atol=1e-6)
+    assert re.search(r"Generate posexplode.*, \[series_id#\d+L\], false", plan_of(pairs))
+
+
+@pytest.mark.parametrize(
+    ("table", "forecaster", "n_series", "least_wins", "least_coverage"),
+    [
+        (inputs.meter_series, Seasonal(), 200, 0.75, 0.75),
+        (inputs.load_series, Seasonal("multiplicative"), 100, 0.8, 0.7),
+        (inputs.load_series, Lstm(), 10, 0.5, None),
+    ],
+)
+def test_realistic_series_are_forecast_better_than_by_their_mean(
+    spark, data_root, table, forecaster, n_series, least_wins, least_coverage
+):
+    points = table(spark, str(data_root / "sf0.1")).toDF("key", "at", "value")
+    varied = pack(points, "key").where("size(values) >= 360 AND array_max(values) > values[0]")
+    n_kept = F.size(F.filter("times", lambda time: time <= F.array_max("times") - 24 * HOUR))
+    parts = varied.orderBy("key").limit(n_series).withColumn("n", n_kept)
+    held = parts.selectExpr(
+        "key",
+        "slice(times, 1, n) AS times",
+        "slice(values, 1, n) AS values",
+        "slice(times, n + 1, 24) AS future",
+        "slice(values, n + 1, 24) AS actual",
+        "aggregate(slice(values, 1, n), 0D, (sum, value) -> sum + value) / n AS baseline",
+    )
+    models = fleet.fit_models(held, "key", forecaster, "future", "actual", "baseline")
+    outcomes = fleet.forecast_at(models, forecaster).groupBy("key").agg(
+        F.expr("sum(pow(actual - forecast, 2)) < sum(pow(actual - baseline, 2)) AS wins"),
+        F.expr("avg(double(actual BETWEEN lower_bound AND upper_bound)) AS coverage"),
+    )
+    outcomes = to_pandas(outcomes)
+    assert len(outcomes) >= 0.9 * n_series and outcomes.wins.mean() >= least_wins
+    assert least_coverage is None or least_coverage <= outcomes.coverage.mean() <= 0.99
+
+
+def test_on_realistic_meters_the_backtest_beats_the_training_mean(spark, data_root):
+    data_dir, key = str(data_root / "sf0.01"), "customer_id"
+    held = backtest.hold_out(pack(inputs.meter_series(spark, data_dir), key), key).collect()
+    baseline = {
+        row[key]: np.sqrt(np.mean((np.array(row.actual) - np.mean(row["values"] or 0)) ** 2))
+        for row in held
+    }
+    scores = forecasting.forecast_backtest(spark, data_dir).where("status = 'ok'")
+    scores = to_pandas(scores).assign(wins=lambda rows: rows.rmse < rows[key].map(baseline))
+    wins = scores.groupby("model_name").wins.mean()
+    assert min(wins["linear"], wins["seasonal"]) > 0.5
