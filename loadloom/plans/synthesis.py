@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadloom.domain import SECONDARY
+from loadloom.domain import EPOCHS, SECONDARY, SEED
 from loadloom.models.autoencoder import Autoencoder
+from loadloom.models.averaging import Schedule
 from loadloom.models.store import save_model
 from loadloom.operators import power, profiling, similarity, synthesis
 from loadloom.plans import inputs
@@ -15,6 +16,8 @@ from loadloom.sources.tables import read_table
 from loadloom.sources.workspace import Workspace
 
 _SYNTHETIC = "synthetic_readings"
+# An export has few customers, so smaller batches give the autoencoder enough steps.
+_EXPORT_BATCH_SIZE = 16
 
 
 def learn_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,15 +100,60 @@ def _compare(real: DataFrame, trial: DataFrame, workspace: Workspace) -> None:
 
 
 def synthesize_vae(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    epochs: int = EPOCHS,
+    seed: int = SEED,
 ) -> DataFrame:
     """Made-up days that vary from home to home as real ones do, drawn from an autoencoder."""
     workspace, real = Workspace.open(spark, output_dir), inputs.readings(spark, data_dir)
-    profiles = materialize(power.day_profiles(real).drop("n_readings"))
-    generator = Autoencoder().fit(profiles)
-    save_model(spark, generator, workspace.model_path("day_generator"))
-    homes = synthesis.new_homes(spark, profiles.count())
-    days = workspace.publish(_SYNTHETIC, generator.generate(homes))
+    days = _publish_decoded_days(real, workspace, Schedule(epochs=epochs, seed=seed))
     trial = days.withColumn("set_name", F.lit("autoencoder"))
     workspace.report_table("similarity", similarity.similarity_report(real, trial))
     return days
+
+
+def synthesize_vae_from_export(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    n_days: int = 500,
+    epochs: int = EPOCHS,
+    seed: int = SEED,
+) -> DataFrame:
+    """A chosen number of made-up days from an autoencoder that has learned the export's homes."""
+    lines, workspace = inputs.export_lines(spark, data_dir), Workspace.open(spark, output_dir)
+    return autoencode_export(lines, workspace, n_days=n_days, epochs=epochs, seed=seed)
+
+
+def autoencode_export(
+    lines: DataFrame,
+    workspace: Workspace,
+    *,
+    n_days: int | None = None,
+    epochs: int = EPOCHS,
+    seed: int = SEED,
+) -> DataFrame:
+    """From export lines to decoded days, by default one per real profile, and their comparison."""
+    real = store_cleaned(lines, workspace, must_keep_some=True).drop("line_id")
+    schedule = Schedule(epochs=epochs, batch_size=_EXPORT_BATCH_SIZE, seed=seed)
+    days, _ = concurrently(
+        workspace.spark,
+        lambda: _publish_decoded_days(real, workspace, schedule, n_days),
+        lambda: workspace.write_csv("real_readings", real),
+    )
+    _compare(real, days.withColumn("set_name", F.lit("autoencoder")), workspace)
+    return days
+
+
+def _publish_decoded_days(
+    real: DataFrame, workspace: Workspace, schedule: Schedule, n_days: int | None = None
+) -> DataFrame:
+    profiles = materialize(power.day_profiles(real).drop("n_readings"))
+    generator = Autoencoder(schedule=schedule).fit(profiles)
+    save_model(workspace.spark, generator, workspace.model_path("day_generator"))
+    homes = synthesis.new_homes(workspace.spark, profiles.count() if n_days is None else n_days)
+    return workspace.publish(_SYNTHETIC, generator.generate(homes, seed=schedule.seed))

@@ -8,7 +8,7 @@ from loadloom.errors import NotEnoughDataError
 from loadloom.models.autoencoder import EvidenceBound
 from loadloom.models.layers import Dense
 from loadloom.models.store import load_model
-from loadloom.operators import synthesis
+from loadloom.operators import cleaning, power, synthesis
 from loadloom.plans import segmentation
 from loadloom.plans import synthesis as jobs
 from loadloom.sources.csv_files import read_export
@@ -134,3 +134,21 @@ def test_the_autoencoder_needs_a_usable_profile(spark, tmp_path):
     )
     with pytest.raises(NotEnoughDataError, match="no customer has a usable day profile"):
         jobs.synthesize_vae(spark, data_dir)
+
+
+def test_days_decoded_from_a_realistic_export_resemble_its_homes(spark, data_root, tmp_path):
+    data_dir = str(data_root / "sf0.1")
+    drawn = as_days(jobs.synthesize_vae_from_export(spark, data_dir, output_dir=str(tmp_path)))
+    readings = cleaning.kept_readings(spark.read.parquet(str(tmp_path / "lines")))
+    real = np.stack(to_pandas(power.day_profiles(readings)).power_kw)
+
+    def correlation(days):
+        return np.corrcoef(days.T)[~np.eye(24, dtype=bool)].mean()
+
+    assert len(drawn) == 500
+    assert (abs(drawn.mean(axis=0) - real.mean(axis=0)) < 0.3 * real.std(axis=0)).all()
+    np.testing.assert_allclose(drawn.std(axis=0) / real.std(axis=0), 0.8, atol=0.5)
+    assert correlation(drawn) >= correlation(real) / 2
+    in_use = drawn[drawn.any(axis=1)]
+    assert len(np.unique(in_use, axis=0)) == len(in_use) > 475
+    assert csv_headers(tmp_path, "real_readings") and read_report(tmp_path, "histograms")
