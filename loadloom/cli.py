@@ -4,17 +4,17 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from functools import partial
 
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
-from loadloom.domain import HORIZON
+from loadloom.domain import EPOCHS, HORIZON, SEED
 from loadloom.errors import LoadloomError, NotEnoughDataError
 from loadloom.forecasting.arima import Arima
 from loadloom.forecasting.linear import Linear
 from loadloom.forecasting.lstm import Lstm
 from loadloom.operators.cleaning import Roles
+from loadloom.operators.series import pack
 from loadloom.plans import (
     classification,
     evaluation,
@@ -29,7 +29,7 @@ from loadloom.plans import (
     synthesis,
     training,
 )
-from loadloom.session import build_session
+from loadloom.session import build_session, materialize
 from loadloom.sources import csv_files
 from loadloom.sources.tables import read_arrivals, read_table
 from loadloom.sources.workspace import Workspace
@@ -65,6 +65,19 @@ _STREAMS = {
     "forecast_errors": (ForecastMonitor, "issued_forecasts"),
 }
 
+# The settings that ready-made jobs may take, with their types.
+_SETTINGS = {
+    "horizon": int,
+    "test_share": float,
+    "seed": int,
+    "epochs": int,
+    "batch_size": int,
+    "n_days": int,
+    "n_clusters": int,
+    "method": str,
+    "store_dir": str,
+}
+
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """The ready-made jobs over a data folder, by name."""
@@ -81,9 +94,14 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 def _run(workspace: Workspace, args: argparse.Namespace) -> None:
     """Run a ready-made job over a data folder and store its result."""
     job = jobs()[args.job]
-    if "output_dir" in inspect.signature(job).parameters:
-        job = partial(job, output_dir=workspace.root)
-    workspace.write_table(f"results/{args.job}", job(workspace.spark, args.data))
+    accepted = inspect.signature(job).parameters
+    settings = {name: value for name in _SETTINGS if (value := getattr(args, name)) is not None}
+    if refused := sorted(settings.keys() - accepted.keys()):
+        offered = [name for name in _SETTINGS if name in accepted]
+        raise LoadloomError(f"{args.job} does not take {refused}; its settings are {offered}")
+    if "output_dir" in accepted:
+        settings["output_dir"] = workspace.root
+    workspace.write_table(f"results/{args.job}", job(workspace.spark, args.data, **settings))
 
 
 def _load(workspace: Workspace, args: argparse.Namespace) -> None:
@@ -104,12 +122,31 @@ def _segment(workspace: Workspace, args: argparse.Namespace) -> None:
 
 def _synthesize(workspace: Workspace, args: argparse.Namespace) -> None:
     """Write synthetic readings that imitate CSV export files."""
-    synthesis.imitate_export(_export(workspace, args), workspace, n_homes=args.homes)
+    lines = _export(workspace, args)
+    if args.model == "autoencoder":
+        settings = {"n_days": args.homes, "epochs": args.epochs, "seed": args.seed}
+        synthesis.autoencode_export(lines, workspace, **settings)
+    else:
+        synthesis.imitate_export(lines, workspace, n_homes=args.homes)
+
+
+def _assign(workspace: Workspace, args: argparse.Namespace) -> None:
+    """Place the homes of a CSV feature table in saved segments."""
+    homes = csv_files.read_feature_csv(workspace.spark, args.input, args.id_col)
+    workspace.publish("assignments", segmentation.apply_saved_segments(homes, args.model))
+
+
+def _predict(workspace: Workspace, args: argparse.Namespace) -> None:
+    """Forecast the meters of a data folder from a store of fitted models."""
+    history = materialize(pack(inputs.meter_series(workspace.spark, args.input), "customer_id"))
+    forecasting.forecast_stored(
+        args.store, history, workspace, names=args.models, horizon=args.steps
+    )
 
 
 def _forecast(workspace: Workspace, args: argparse.Namespace) -> None:
     """Forecast the consumption column of every CSV file in a folder."""
-    forecasters = {"arima": Arima(), "linear": Linear(), "lstm": Lstm(horizon=args.steps)}
+    forecasters = {"arima": Arima(), "linear": Linear(), "lstm": Lstm(epochs=args.epochs)}
     files = _uploads(workspace, args.input)
     forecasting.forecast_uploads(files, workspace, forecasters[args.model], args.steps)
 
@@ -179,10 +216,28 @@ def _parser() -> argparse.ArgumentParser:
         options.add_argument("--separator", default=",")
         return options
 
-    command(_run, job_names=list(jobs()), reads_files=False).add_argument("--data", required=True)
+    run = command(_run, job_names=list(jobs()), reads_files=False)
+    run.add_argument("--data", required=True)
+    for name, kind in _SETTINGS.items():
+        run.add_argument(f"--{name.replace('_', '-')}", type=kind)
+
     export_command(_label).add_argument("--components", type=int, choices=(2, 3), default=2)
     export_command(_segment).add_argument("--clusters", type=int, default=3)
-    export_command(_synthesize).add_argument("--homes", type=int)
+
+    synthesize = export_command(_synthesize)
+    synthesize.add_argument("--model", choices=("calibrated", "autoencoder"), default="calibrated")
+    synthesize.add_argument("--homes", type=int)
+    synthesize.add_argument("--epochs", type=int, default=EPOCHS, help="of the autoencoder")
+    synthesize.add_argument("--seed", type=int, default=SEED, help="of the autoencoder")
+
+    assign = command(_assign)
+    assign.add_argument("--model", required=True, help="a segmenter's JSON file")
+    assign.add_argument("--id-col", default="customer_id")
+
+    predict = command(_predict)
+    predict.add_argument("--store", required=True, help="folder of stored forecasters")
+    predict.add_argument("--models", nargs="+", default=(), help="names; by default all")
+    predict.add_argument("--steps", type=int, default=HORIZON)
 
     load = command(_load)
     for role in ("--time-col", "--power-col", "--id-col"):
@@ -191,6 +246,7 @@ def _parser() -> argparse.ArgumentParser:
     forecast = command(_forecast)
     forecast.add_argument("--model", choices=("arima", "linear", "lstm"), default="arima")
     forecast.add_argument("--steps", type=int, default=HORIZON)
+    forecast.add_argument("--epochs", type=int, default=EPOCHS, help="of the LSTM")
 
     train = command(_train)
     train.add_argument("--data", required=True, help="folder that holds load_series")
@@ -220,7 +276,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = SparkSession.getActiveSession() or build_session()
     try:
         args.action(Workspace.open(spark, args.output), args)
-    except (LoadloomError, PySparkException) as error:
+    except (LoadloomError, PySparkException, ValueError) as error:
         log.error("%s failed: %s", args.command, error)
         return 1
     return 0

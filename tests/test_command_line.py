@@ -4,6 +4,7 @@ from types import SimpleNamespace
 import pytest
 
 from loadloom import cli
+from loadloom.operators.forecast_errors import FORECAST_METRICS
 from loadloom.plans import inputs, training
 from loadloom.session import shared_folder
 from tests import planted
@@ -44,6 +45,10 @@ def test_from_a_raw_export_to_labels_models_and_verdicts(spark, tmp_path):
     linear, arima, seasonal = report["forecasting"].values()
     assert (linear["n_test"], arima["n_test"]) == (12 + 32 + 52 + 72, 32 + 52 + 72)
     assert seasonal["rmse"] < arima["rmse"]
+    scores = spark.read.parquet(str(tmp_path / "backtest_scores")).where("status = 'ok'").toPandas()
+    for name, medians in scores.groupby("model_name")[list(FORECAST_METRICS)].median().iterrows():
+        reported = [report["forecasting"][name][metric] for metric in FORECAST_METRICS]
+        assert reported == pytest.approx(list(medians))
 
     model = report["classification"]["logistic"]["path"]
     assert run("score", labelled, *by_customer, "--model", model, "--output", tmp_path) == 0
@@ -96,6 +101,37 @@ def test_a_ready_made_job_and_its_stream_agree(spark, tmp_path):
     assert batch.count() == stream.count() == 14
 
 
+def test_a_job_takes_its_own_settings_and_its_store_is_used_later(spark, tmp_path, caplog):
+    data = write_tables(tmp_path / "data", meter_readings=planted.home_readings(2))
+    job = ("run", "forecast_linear", "--data", data, "--output", tmp_path)
+    assert run(*job, "--epochs", 3) == 1
+    assert "its settings are ['horizon']" in caplog.text
+    assert run(*job, "--horizon", 5) == 0
+    assert spark.read.parquet(str(tmp_path / "results" / "forecast_linear")).count() == 2 * 5
+
+    store, later = tmp_path / "models" / "forecasters", tmp_path / "later"
+    assert run("predict", data, "--store", store, "--steps", 70, "--output", later) == 0
+    assert spark.read.parquet(str(later / "forecasts")).count() == 2 * 70
+
+
+def test_decoded_days_are_segmented_and_then_assigned_again(spark, tmp_path):
+    with (tmp_path / "export.csv").open("w") as export:
+        lines = [line[2:] for line in planted.export_lines(planted.home_readings(9, n_days=1))]
+        csv.writer(export).writerows([("id_pdl", "horodate", "valeur"), *lines])
+    decoder = ("--model", "autoencoder", "--homes", 14, "--epochs", 3)
+    assert run("synthesize", tmp_path / "export.csv", *decoder, "--output", tmp_path) == 0
+    assert read_report(tmp_path, "similarity")[0]["n_trial"] == 14 * 24
+
+    assert run("segment", tmp_path / "csv" / "synthetic_readings", "--output", tmp_path) == 0
+    model = tmp_path / "models" / "segmenter.json"
+    assert run("assign", tmp_path / "csv" / "segments", "--model", model, "--output", tmp_path) == 0
+    learned, assigned = (
+        dict(spark.read.parquet(str(tmp_path / name)).select("customer_id", "cluster").collect())
+        for name in ("segments", "assignments")
+    )
+    assert len(learned) == 14 and assigned == learned
+
+
 def test_a_refused_job_ends_with_a_failure_status(spark, tmp_path, caplog):
     (tmp_path / "export.csv").write_text("id_pdl,horodate\n1,2024-01-01\n")
     assert run("segment", tmp_path / "export.csv", "--output", tmp_path) == 1
