@@ -18,10 +18,11 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from loadloom.errors import require_columns
+from loadloom.functions.arrays import let
 from loadloom.functions.draws import random_bits, uniform
-from loadloom.llm.documents import document_key, let, text_of, words_of
+from loadloom.llm.documents import document_key, text_of, words_of
 from loadloom.operators.hot_keys import count_pieces
-from loadloom.session import materialize
+from loadloom.session import materialize, parallelism
 
 _SHUFFLE_STEPS = 48
 
@@ -161,7 +162,9 @@ def mix_sources(
         *("row", "key", "origin", "size", "source_size", "target"),
         (F.col("lane_start") + _sum_before("size", in_lane)).alias("offset"),
     )
-    slots = _fill_slots(_draw(sources, shard_blocks, seed), block_words, seed)
+    counts = _draw_counts(sources, shard_blocks, seed)
+    counts = counts.repartition(parallelism(docs.sparkSession), "shard")
+    slots = _fill_slots(counts, block_words, shard_blocks, seed)
     return Mix(docs, materialize(layout), slots, block_words)
 
 
@@ -171,11 +174,13 @@ def permuted(index: Column, size: Column, key: Column) -> Column:
     This is the swap-or-not shuffle of Hoang, Morris and Rogaway (2012), which fits any size.
     """
 
-    def swap_or_not(at: Column, step: Column) -> Column:
-        partner = F.pmod(F.pmod(F.xxhash64(key, step), size) - at, size)
-        return F.when(F.xxhash64(key, step, F.greatest(at, partner)) < 0, partner).otherwise(at)
+    def swap_or_not(at: Column, step_key: Column) -> Column:
+        partner = F.pmod(F.pmod(step_key, size) - at, size)
+        return F.when(F.xxhash64(step_key, F.greatest(at, partner)) < 0, partner).otherwise(at)
 
-    return F.aggregate(F.sequence(F.lit(1), F.lit(_SHUFFLE_STEPS)), index, swap_or_not)
+    steps = F.sequence(F.lit(1), F.lit(_SHUFFLE_STEPS))
+    step_keys = let(key, lambda own: F.transform(steps, lambda step: F.xxhash64(own, step)))
+    return F.aggregate(step_keys, index, swap_or_not)
 
 
 def _div(dividend: Column, divisor: Column | int) -> Column:
@@ -214,13 +219,11 @@ def _with_quotas(sources: DataFrame, block_words: int) -> DataFrame:
     return quotas.withColumn("first_ticket", _sum_before("quota", Window.orderBy("origin")))
 
 
-def _draw(sources: DataFrame, shard_blocks: int, seed: int) -> DataFrame:
-    """One row per slot: its `shard`, its source, and which `draw` of that source it is."""
+def _draw_counts(sources: DataFrame, shard_blocks: int, seed: int) -> DataFrame:
+    """Per `shard` and source: the `count` of its slots there, and how many it has `before`."""
     spark = sources.sparkSession
     sources = sources.where(F.col("quota") > 0)
     n_sources, n_slots = sources.agg(F.count("*"), F.coalesce(F.sum("quota"), F.lit(0))).first()
-    n_shards = math.ceil(n_slots / shard_blocks)
-    n_closing = max(math.ceil(math.sqrt(n_slots * n_sources) / shard_blocks), 1)
 
     # Each slot draws a ticket, and a source owns as many as its quota. Cells of tickets turn the
     # search for the owner into an equi-join.
@@ -234,40 +237,43 @@ def _draw(sources: DataFrame, shard_blocks: int, seed: int) -> DataFrame:
         _div(ticket, cell_size).alias("cell"),
     )
     owned = tickets.join(sources.withColumn("cell", cells), "cell")
-    counts = owned.where(F.col("ticket").between(first, last)).groupBy("shard", "origin").count()
+    drawn = owned.where(F.col("ticket").between(first, last)).groupBy("shard", "origin").count()
 
-    closing = sources.select(F.lit(n_shards), "origin", "quota")
+    closing = sources.select(F.lit(math.ceil(n_slots / shard_blocks)), "origin", "quota")
     before = _sum_before("count", Window.partitionBy("origin").orderBy("shard"))
-    counts = counts.union(closing).join(sources, "origin").withColumn("before", before)
-    stop = F.least(F.col("before") + F.col("count"), "quota")
-    draws = (
-        counts.where(F.col("before") < stop)
-        .repartition("shard", "origin")
-        .withColumn("draw", F.explode(F.sequence("before", stop - 1)))
-    )
-    shard = F.col("shard")
-    spread = F.when(shard < n_shards, shard).otherwise(shard + F.col("draw") % n_closing)
-    return draws.withColumn("shard", spread)
+    counts = drawn.union(closing).join(sources, "origin").withColumn("before", before)
+    within_quota = F.least("count", F.col("quota") - F.col("before"))
+    return counts.withColumn("count", within_quota).where(F.col("count") > 0)
 
 
-def _fill_slots(draws: DataFrame, block_words: int, seed: int) -> DataFrame:
-    """The `block` and `length` of each draw, and its `slot` in the shard's random order.
+def _fill_slots(counts: DataFrame, block_words: int, shard_blocks: int, seed: int) -> DataFrame:
+    """One row per slot, with the `block` that fills it and the `length` that is used of that.
 
     A source's short last block ends each of its epochs, so the words before a draw are known.
     """
-    draw, size = F.col("draw"), F.col("source_size")
+    shard = Window.partitionBy("shard")
+    draws = counts.withColumns(
+        {
+            "n_slots": F.sum("count").over(shard),
+            "first_slot": _sum_before("count", shard.orderBy("origin")),
+        }
+    ).withColumn("number", F.explode(F.sequence(F.lit(0), F.col("count") - 1)))
+
+    number, size = F.col("number"), F.col("source_size")
+    slot_key = random_bits(seed, "slot order", "shard")
+    place = permuted(F.col("first_slot") + number, F.col("n_slots"), slot_key)
+    draw, n_full = F.col("before") + number, _div(size, block_words)
     epoch, turn = _div(draw, F.col("n_blocks")), draw % F.col("n_blocks")
-    n_full = _div(size, block_words)
-    shuffled = permuted(turn, n_full, random_bits(seed, "block order", "origin", epoch))
+    block = permuted(turn, n_full, random_bits(seed, "block order", "origin", epoch))
     words_left = F.least(size, F.col("target_words") - epoch * size) - turn * block_words
-    in_shard = Window.partitionBy("shard").orderBy(
-        random_bits(seed, "slot order", "origin", draw), "origin", draw
-    )
-    return draws.select(
-        "shard",
-        (F.row_number().over(in_shard) - 1).alias("slot"),
+    slots = draws.withColumn("place", place).select(
+        # Only the closing draws can be more than one shard holds.
+        (F.col("shard") + _div(F.col("place"), shard_blocks)).alias("shard"),
+        (F.col("place") % shard_blocks).alias("slot"),
         "origin",
         epoch.alias("epoch"),
-        F.when(turn < n_full, shuffled).otherwise(turn).alias("block"),
+        F.when(turn < n_full, block).otherwise(turn).alias("block"),
         F.least(words_left, F.lit(block_words)).alias("length"),
     )
+    # Spark takes the slots to be as few as the counts they come from, and would broadcast them.
+    return slots.hint("merge")
