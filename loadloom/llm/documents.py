@@ -1,7 +1,5 @@
 """Column expressions and joins that the corpus operators share."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,9 +25,12 @@ def strip(text: Column) -> Column:
     return F.btrim(text, F.lit(" \t\n\v\f\r"))
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate `value` once per row. Inlined into a lambda, it would run once per element."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+def part_of(array: Column, first: Column, last: Column) -> Column:
+    """The elements from `first` to `last`, counted from 0.
+
+    Inside a lambda `slice` copies the whole array, which would make long documents quadratic.
+    """
+    return F.transform(F.sequence(first, last), lambda index: array[index])
 
 
 def document_key() -> Column:

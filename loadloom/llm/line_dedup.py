@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadloom.errors import require_columns
-from loadloom.llm.documents import document_key, keyed, let, salted_join, strip, text_of
+from loadloom.functions.arrays import let
+from loadloom.llm.documents import document_key, keyed, part_of, salted_join, strip, text_of
 from loadloom.session import materialize
 
 
@@ -83,23 +84,21 @@ def _hashed_lines(text: Column) -> Column:
 
 
 def _window_starts(lines: Column, width: int) -> Column:
-    """From 1 on, as `slice` counts; null if no window fits."""
-    return F.when(F.size(lines) >= width, F.sequence(F.lit(1), F.size(lines) - width + 1))
+    """Null if no window fits."""
+    return F.when(F.size(lines) >= width, F.sequence(F.lit(0), F.size(lines) - width))
 
 
 def _winnow(lines: Column, width: int) -> Column:
     """Each line that is the first minimum of some window, with the lines in reach `around` it."""
 
     def lowest(start: Column) -> Column:
-        hashes = F.slice(lines, start, width)["hash"]
+        hashes = part_of(lines, start, start + width - 1)["hash"]
         return start - 1 + F.array_position(hashes, F.array_min(hashes)).cast("int")
 
     def with_surroundings(position: Column) -> Column:
-        first = F.greatest(position - width + 1, F.lit(1))
-        return F.struct(
-            F.element_at(lines, position)["hash"].alias("fingerprint"),
-            F.slice(lines, first, position + width - first).alias("around"),
-        )
+        first = F.greatest(position - width + 1, F.lit(0))
+        around = part_of(lines, first, F.least(position + width, F.size(lines)) - 1)
+        return F.struct(lines[position]["hash"].alias("fingerprint"), around.alias("around"))
 
     minima = F.array_distinct(F.transform(_window_starts(lines, width), lowest))
     return F.transform(minima, with_surroundings)
@@ -109,7 +108,7 @@ def _extensions(around: Column, width: int) -> Column:
     """The runs of `width` lines through a fingerprint, from furthest back to furthest ahead."""
 
     def extension(start: Column) -> Column:
-        run = F.slice(around, start, width)
+        run = F.slice(around, start + 1, width)
         first, last = run[0]["number"], run[width - 1]["number"]
         place = F.struct("key", first.alias("first_line"), last.alias("last_line"))
         return F.struct(run["hash"].alias("run"), place.alias("place"))

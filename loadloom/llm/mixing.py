@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from loadloom.errors import require_columns
 from loadloom.functions.arrays import let
 from loadloom.functions.draws import random_bits, uniform
-from loadloom.llm.documents import document_key, text_of, words_of
+from loadloom.llm.documents import document_key, part_of, text_of, words_of
 from loadloom.operators.hot_keys import count_pieces
 from loadloom.session import materialize, parallelism
 
@@ -68,7 +68,7 @@ class Mix:
         texts = self.docs.select(document_key(), text_of().alias("text")).dropDuplicates(["key"])
 
         def with_text(words: Column, piece: Column) -> Column:
-            own = F.slice(words, piece["first_word"] + 1, piece["n_words"])
+            own = part_of(words, piece["first_word"], piece["first_word"] + piece["n_words"] - 1)
             return piece.withField("words", F.array_join(own, " "))
 
         cut = let(
