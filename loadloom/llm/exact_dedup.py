@@ -42,6 +42,10 @@ class DigestIndex:
         table = storage.bucketed_table(spark, digests, schema, "digest", buckets)
         return cls(spark, table, buckets)
 
+    def close(self) -> None:
+        """Take the index out of the catalog. Its files stay, and so do the results of `add`."""
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.table}")
+
     def entries(self) -> DataFrame:
         self.spark.catalog.refreshTable(self.table)
         return self.spark.table(self.table)

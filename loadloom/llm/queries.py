@@ -4,6 +4,8 @@ Where an operator yields texts, most reports give their SHA-256 digests, so that
 compared without keeping the corpus twice.
 """
 
+from contextlib import closing
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,8 +45,8 @@ def exact_duplicates(
     spark: SparkSession, data_dir: str, *, index_dir: str | None = None
 ) -> DataFrame:
     """Name the document that stays of each set of equal texts, and add it to a digest index."""
-    index = DigestIndex.open(spark, index_dir or storage.scratch_folder(spark))
-    return index.add(tables.documents(spark, data_dir))
+    with closing(DigestIndex.open(spark, index_dir or storage.scratch_folder(spark))) as index:
+        return index.add(tables.documents(spark, data_dir))
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:

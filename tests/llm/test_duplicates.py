@@ -39,7 +39,7 @@ def test_one_row_of_each_text_stays(spark, odd_docs, odd_rows, tmp_path):
 def test_a_reopened_index_knows_earlier_batches(spark, tmp_path):
     index = DigestIndex.open(spark, str(tmp_path), buckets=3)
     index.add(frame_of(spark, [Document(5, "old  text"), Document(6, " old text")]))
-    spark.sql(f"DROP TABLE {index.table}")
+    index.close()
 
     index = DigestIndex.open(spark, str(tmp_path), buckets=99)
     later = frame_of(spark, [Document(1, "old\ntext"), Document(3, "new"), Document(2, "new")])
