@@ -32,7 +32,8 @@ def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     text, shortened = F.col("text"), F.col("n_removed") > 0
     document = F.col("document").withField("text", text)
     if "n_chars" in docs.columns:
-        n_chars = F.when(shortened, F.length(text)).otherwise(F.col("document.n_chars"))
+        length = F.length(text).cast(docs.schema["n_chars"].dataType)
+        n_chars = F.when(shortened, length).otherwise(F.col("document.n_chars"))
         document = document.withField("n_chars", n_chars)
     kept = line_dedup.remove_repeated_lines(wrapped).where(~shortened | (strip(text) != ""))
     return kept.select(document.alias("document")).select("document.*")
