@@ -125,6 +125,12 @@ def test_a_run_is_traced_to_its_own_first_occurrence(spark):
     assert rows_of(runs) == [(2, 0, 3, 1, 1)]
 
 
+def test_a_document_of_very_many_lines_loses_its_second_half(spark):
+    half = "\n".join(map(str, range(60_000)))
+    (row,) = remove_repeated_lines(numbered(spark, [f"{half}\n{half}"])).collect()
+    assert (row.n_lines, row.n_removed, row.text == half) == (120_000, 60_000, True)
+
+
 def test_line_dedup_keeps_every_odd_row_and_column(odd_docs, odd_rows):
     in_order = sorted(
         {row[:2] for row in odd_rows if row.text}, key=lambda row: (row[0] is None, row[0] or 0)
