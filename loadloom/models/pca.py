@@ -23,8 +23,12 @@ class Projection:
     @classmethod
     def fit(cls, frame: DataFrame, features: Sequence[str], n_components: int) -> Self:
         """Learn from rows whose features are all finite: one pass to scale, one to correlate."""
-        scaler = Scaler.fit(frame, features)
-        scaled = scaler.scratch_columns()
+        return cls.fit_scaled(frame, Scaler.fit(frame, features), n_components)
+
+    @classmethod
+    def fit_scaled(cls, frame: DataFrame, scaler: Scaler, n_components: int) -> Self:
+        """Like `fit`, given the standard scaler of these rows."""
+        features, scaled = scaler.features, scaler.scratch_columns()
         names, pairs = list(scaled), np.triu_indices(len(features))
         products = (
             f"sum({names[row]} * {names[column]})" for row, column in zip(*pairs, strict=True)

@@ -40,11 +40,13 @@ class Segmenter:
         seed: int = SEED,
     ) -> Self:
         """K-means on the standardised features, or on that many of their principal components."""
-        require_usable(frame, features, n_components=n_components or 1, n_clusters=n_clusters)
+        scaler = require_usable(
+            frame, features, n_components=n_components or 1, n_clusters=n_clusters
+        )
         if n_components is None:
-            projection = Projection(Scaler.fit(frame, features), components=[], variance_shares=[])
+            projection = Projection(scaler, components=[], variance_shares=[])
         else:
-            projection = Projection.fit(frame, features, n_components)
+            projection = Projection.fit_scaled(frame, scaler, n_components)
         points, names = _with_coordinates(frame, projection)
         fits = fit_kmeans(points, id_col, names, [n_clusters], n_starts=n_starts, seed=seed)
         return cls(projection, fits[n_clusters])

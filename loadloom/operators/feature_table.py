@@ -11,6 +11,7 @@ from loadloom.errors import InvalidDataError, NotEnoughDataError, require_column
 from loadloom.functions.numbers import all_finite, finite_or_null, finite_or_null_sql
 from loadloom.operators.hot_keys import join_lookup
 from loadloom.operators.ordering import Ordered
+from loadloom.operators.scaling import Scaler, centre_and_scale_sql
 from loadloom.session import materialize
 
 # What labelling adds. The label follows from these, so a classifier must not see them.
@@ -46,6 +47,12 @@ def check_features(
 
     Faults of the schema or the settings raise; faults of the values are reported.
     """
+    return _measure_features(frame, features, n_components, n_clusters).drop("scaling")
+
+
+def _measure_features(
+    frame: DataFrame, features: Sequence[str], n_components: int, n_clusters: int
+) -> DataFrame:
     require_columns(frame, *features)
     not_numeric = sorted(set(features) - set(_numeric_columns(frame)))
     if not_numeric:
@@ -61,6 +68,7 @@ def check_features(
             F.expr(f"count_if(`{name}` IS NULL OR isnan(`{name}`)) AS n_missing"),
             F.expr(f"count_if(abs(`{name}`) = double('inf')) AS n_infinite"),
             F.expr(f"coalesce(min({finite}) = max({finite}), false) AS is_constant"),
+            F.expr(f"{centre_and_scale_sql(finite)} AS scaling"),
         )
 
     checks = frame.agg(F.array(*map(summary, features)).alias("checks")).select(F.inline("checks"))
@@ -70,17 +78,17 @@ def check_features(
 
 def require_usable(
     frame: DataFrame, features: Sequence[str], *, n_components: int, n_clusters: int
-) -> int:
-    """Fail unless every feature passes `check_features`. Returns the number of rows."""
-    report = check_features(frame, features, n_components=n_components, n_clusters=n_clusters)
-    checks = report.collect()
+) -> Scaler:
+    """Fail unless every feature passes `check_features`. The same pass fits a standard scaler."""
+    checks = _measure_features(frame, features, n_components, n_clusters).collect()
     n_rows = checks[0].n_rows
     if n_rows < n_clusters:
         raise NotEnoughDataError(f"{n_clusters} clusters need as many rows, but there are {n_rows}")
     unusable = [check.feature_name for check in checks if not check.usable]
     if unusable:
         raise InvalidDataError(f"features {unusable} hold missing or infinite values")
-    return n_rows
+    centres, scales = zip(*(check.scaling for check in checks), strict=True)
+    return Scaler(list(features), list(centres), list(scales))
 
 
 def number_labels(frame: DataFrame, label_col: str) -> DataFrame:

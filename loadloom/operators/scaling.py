@@ -21,6 +21,12 @@ _METHODS = {
 }
 
 
+def centre_and_scale_sql(value: str, method: str = "standard") -> str:
+    """The aggregate that `Scaler` learns from. A constant column is only shifted to 0."""
+    varying = _METHODS[method].format(value)
+    return f"if(min({value}) = max({value}), array(min({value}), 1D), {varying})"
+
+
 @dataclass(frozen=True)
 class Scaler:
     """Maps each feature to (value - centre) / scale, and missing values to null."""
@@ -31,14 +37,13 @@ class Scaler:
 
     @classmethod
     def fit(cls, frame: DataFrame, features: Sequence[str], method: str = "standard") -> Self:
-        """Learn from the finite values, in one pass. A constant column is only shifted to 0."""
+        """Learn from the finite values, in one pass."""
         if method not in _METHODS:
             raise ValueError(f"method must be one of {list(_METHODS)}, not {method!r}")
         require_columns(frame, *features)
-        statistics = "if(min({0}) = max({0}), array(min({0}), 1D), " + _METHODS[method] + ")"
+        statistics = (centre_and_scale_sql(f"`{name}`", method) for name in features)
         finite = frame.selectExpr(*(f"{finite_or_null_sql(name)} AS `{name}`" for name in features))
-        fitted = finite.selectExpr(*(statistics.format(f"`{name}`") for name in features)).first()
-        centres, scales = zip(*fitted, strict=True)
+        centres, scales = zip(*finite.selectExpr(*statistics).first(), strict=True)
         return cls(list(features), list(centres), list(scales))
 
     def columns(self) -> list[Column]:
