@@ -7,7 +7,7 @@ A workspace must stick to one of the two.
 import math
 from itertools import batched
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -64,18 +64,28 @@ class CurrentReadings(StreamJob):
         reading is therefore picked up however early it claims to have been received.
         """
         last_batch = self.resume()
-        received_on = F.coalesce(day_of("received_at").cast("string"), F.lit(""))
         content = F.xxhash64(*READING_KEY, *READING_PRECEDENCE, "power_kw").cast("decimal(38)")
-        deliveries = arrivals.groupBy(received_on).agg(F.count("*"), F.sum(content))
+        deliveries = arrivals.groupBy(_received_on()).agg(F.count("*"), F.sum(content))
         pending = sorted(set(deliveries.collect()) - set(self._deliveries.read().collect()))
         batches = batched(pending, max(math.ceil(len(pending) / n_batches), 1))
         for batch_id, batch in enumerate(batches, 0 if last_batch is None else last_batch + 1):
-            self.apply(arrivals.where(received_on.isin([day for day, _, _ in batch])), batch_id)
+            self.apply(arrivals.where(_received_on_any([day for day, _, _ in batch])), batch_id)
             applied = small_table(self.workspace.spark, batch, self._deliveries.schema)
             self._deliveries.append(applied.coalesce(1), batch_id)
         return self.result()
 
 
+def _received_on() -> Column:
+    return F.coalesce(day_of("received_at").cast("string"), F.lit(""))
+
+
+def _received_on_any(days: list[str]) -> Column:
+    """The range of the days is redundant, but lets a Parquet scan skip row groups."""
+    dates = F.array(*(F.lit(day).try_cast("date") for day in days))
+    in_range = day_of("received_at").between(F.array_min(dates), F.array_max(dates))
+    return _received_on().isin(days) & (in_range | F.col("received_at").isNull())
+
+
 class CurrentFeatures(CurrentReadings):
     """Goes on to recompute the behavioural features of the customers that a batch touches."""
 
