@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadloom.session import materialize
+from loadloom.llm.documents import salted_join
+from loadloom.llm.storage import stored
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -12,23 +13,24 @@ def connected_components(links: DataFrame) -> DataFrame:
     In each step the nodes get new random priorities, and each merges into the neighbour with the
     lowest. That shrinks every component by a constant factor, so even a chain takes logarithmically
     many steps. Neighbourhoods are reduced before the shuffle and never collected, and all joins are
-    between stored tables, where Spark splits the partition of a hub.
+    salted, so neither a hub nor a large component lands in one task.
     """
     edges = _stored_edges(links)
     steps: list[DataFrame] = []
     while not edges.isEmpty():
-        steps.append(materialize(_choose_roots(edges, len(steps))))
-        edges = _stored_edges(_renamed(_renamed(edges, "a", steps[-1]), "b", steps[-1]))
+        steps.append(stored(_choose_roots(edges, len(steps))))
+        half_merged = stored(_renamed(edges, "a", steps[-1]).distinct())
+        edges = _stored_edges(_renamed(half_merged, "b", steps[-1]))
 
     roots = steps.pop() if steps else edges.toDF("node", "root")
     for step in reversed(steps):
-        roots = _renamed(step, "root", roots)
+        roots = stored(_renamed(step, "root", roots))
     return roots
 
 
 def _stored_edges(links: DataFrame) -> DataFrame:
     edges = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return materialize(edges.where(F.col("a") != F.col("b")).distinct())
+    return stored(edges.where(F.col("a") != F.col("b")).distinct())
 
 
 def _choose_roots(edges: DataFrame, step: int) -> DataFrame:
@@ -43,5 +45,6 @@ def _choose_roots(edges: DataFrame, step: int) -> DataFrame:
 
 def _renamed(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
     """The rows with each node in `column` replaced by its root, if it has one."""
-    joined = rows.join(roots.select("node", "root").toDF(column, "new_name"), column, "left")
+    names = roots.select("node", "root").toDF(column, "new_name")
+    joined = salted_join(rows, names, column, *rows.columns, how="left")
     return joined.withColumn(column, F.coalesce("new_name", column)).select(rows.columns)

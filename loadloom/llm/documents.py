@@ -58,8 +58,10 @@ def keep_documents(docs: DataFrame, keys: DataFrame) -> DataFrame:
     return chosen.where(F.col("turn") == 1).select("document.*")
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, on: str, *spread_by: str) -> DataFrame:
-    """An inner join to a table with one row per value of `on`, which spreads every hot value.
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, on: str, *spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """An inner or left join to a table with one row per value of `on`, which spreads hot values.
 
     Rows are salted by `spread_by`. A lookup row is copied only for the salts that its value
     has, so a rare value costs one copy and a hot one reaches every task.
@@ -67,4 +69,4 @@ def salted_join(rows: DataFrame, lookup: DataFrame, on: str, *spread_by: str) ->
     salt = F.pmod(F.xxhash64(*spread_by), F.lit(parallelism(rows.sparkSession)))
     salted = rows.withColumn("salt", salt)
     copies = salted.select(on, "salt").distinct().join(lookup, on)
-    return salted.join(copies, [on, "salt"]).drop("salt")
+    return salted.join(copies, [on, "salt"], how).drop("salt")

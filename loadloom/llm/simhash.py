@@ -125,7 +125,8 @@ def _group(docs: DataFrame, shingle_words: int, max_distance: int) -> tuple[Data
     roots = connected_components(near_pairs(distinct, max_distance=max_distance))
     linked = materialize(distinct.join(roots.toDF("fingerprint", "root"), "fingerprint"))
     firsts = materialize(linked.groupBy("root").agg(F.min("first").alias("leader")))
-    led = distinct.join(linked.drop("first").join(firsts, "root"), "fingerprint", "left")
+    members = salted_join(linked.drop("first"), firsts, "root", "fingerprint")
+    led = distinct.join(members, "fingerprint", "left")
     return prints, led.select("fingerprint", F.coalesce("leader", "first").alias("leader"))
 
 

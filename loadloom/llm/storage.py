@@ -2,7 +2,7 @@
 
 import hashlib
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from loadloom.session import parallelism, shared_folder
 from loadloom.sources import filesystem
@@ -13,6 +13,18 @@ def scratch_folder(spark: SparkSession) -> str:
     return filesystem.create_temporary_folder(spark, shared_folder(spark))
 
 
+def stored(frame: DataFrame) -> DataFrame:
+    """The frame written to a scratch table and read back, for loops that join their last result.
+
+    A checkpoint keeps the size estimated for its plan, and a join's estimate is the product of its
+    sides'. In a loop that number gains digits exponentially, until planning no longer ends.
+    """
+    spark = frame.sparkSession
+    path = filesystem.join_path(scratch_folder(spark), "rows")
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
 def default_buckets(spark: SparkSession) -> int:
     return min(parallelism(spark), int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
 

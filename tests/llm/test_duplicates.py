@@ -4,9 +4,11 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from loadloom.llm import simhash
 from loadloom.llm.components import connected_components
+from loadloom.llm.documents import salted_join
 from loadloom.llm.exact_dedup import DigestIndex
 from loadloom.session import small_table
 from tests.llm import brute_force
@@ -98,3 +100,19 @@ def test_chains_stars_and_cycles_are_components(spark):
         members.setdefault(root, []).append(node)
     expected = brute_force.components({node for link in links for node in link}, links)
     assert sorted(map(sorted, members.values())) == sorted(map(sorted, set(expected.values())))
+
+
+def test_a_long_chain_does_not_inflate_size_estimates(spark):
+    roots = connected_components(spark.range(3000).selectExpr("id AS a", "id + 1 AS b"))
+    assert roots._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 2**20
+    assert rows_of(roots.groupBy("root").count().drop("root")) == [(3001,)]
+
+
+def test_a_salted_join_spreads_a_hot_value_and_keeps_unmatched_rows(spark):
+    rows = spark.range(3000).selectExpr("id", "greatest(id, 1999) AS root")
+    names = small_table(spark, [(1999, "hot"), (2000, "rare")], "root long, name string")
+    joined = salted_join(rows, names, "root", "id", how="left")
+    assert re.search(r"SortMergeJoin \[root#\w+, salt#\w+\].*LeftOuter", plan_of(joined))
+    assert rows_of(joined.groupBy("name").agg(F.count("id"))) == [
+        (None, 999), ("hot", 2000), ("rare", 1)
+    ]
