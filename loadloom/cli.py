@@ -107,7 +107,8 @@ def _run(workspace: Workspace, args: argparse.Namespace) -> None:
 def _load(workspace: Workspace, args: argparse.Namespace) -> None:
     """Strictly load a folder of CSV files with differing headers."""
     roles = Roles(args.time_col, args.power_col, args.id_col)
-    ingest.load_uploads(_uploads(workspace, args.input), workspace, roles)
+    _report_file_names(workspace, args.input)
+    ingest.load_upload_folder(args.input, workspace, roles)
 
 
 def _label(workspace: Workspace, args: argparse.Namespace) -> None:
@@ -147,7 +148,8 @@ def _predict(workspace: Workspace, args: argparse.Namespace) -> None:
 def _forecast(workspace: Workspace, args: argparse.Namespace) -> None:
     """Forecast the consumption column of every CSV file in a folder."""
     forecasters = {"arima": Arima(), "linear": Linear(), "lstm": Lstm(epochs=args.epochs)}
-    files = _uploads(workspace, args.input)
+    _report_file_names(workspace, args.input)
+    files = csv_files.read_upload_folder(workspace.spark, args.input)
     forecasting.forecast_uploads(files, workspace, forecasters[args.model], args.steps)
 
 
@@ -186,10 +188,9 @@ def _export(workspace: Workspace, args: argparse.Namespace) -> DataFrame:
     return csv_files.read_export(workspace.spark, args.input, sep=args.separator)
 
 
-def _uploads(workspace: Workspace, folder: str) -> DataFrame:
-    files = csv_files.read_upload_folder(workspace.spark, folder)
+def _report_file_names(workspace: Workspace, folder: str) -> None:
+    files = csv_files.list_uploads(workspace.spark, folder)
     workspace.report_table("file_names", files.select("file_id", "file_name"))
-    return files
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -76,9 +76,26 @@ def load_consumption_files(
     return load_uploads(files, Workspace.open(spark, output_dir), roles)
 
 
-def load_uploads(files: DataFrame, workspace: Workspace, roles: Roles = Roles()) -> DataFrame:
+def load_upload_folder(
+    folder: str, workspace: Workspace, roles: Roles = Roles(), *, max_row_bytes: int = 32 * 2**20
+) -> DataFrame:
+    """`load_uploads` for a folder of files of any size. Those over the limit are read in pieces."""
+    spark, is_large = workspace.spark, F.col("n_bytes") > max_row_bytes
+    files, pieces = csv_files.read_upload_folder(spark, folder).where(~is_large), None
+    if not csv_files.list_uploads(spark, folder).where(is_large).isEmpty():
+        pieces = csv_files.read_upload_pieces(spark, folder, above_bytes=max_row_bytes)
+    return load_uploads(files, workspace, roles, pieces=pieces)
+
+
+def load_uploads(
+    files: DataFrame,
+    workspace: Workspace,
+    roles: Roles = Roles(),
+    *,
+    pieces: DataFrame | None = None,
+) -> DataFrame:
     """Store the readings of the acceptable files with their original cells, and list the others."""
-    parsed = uploads.parse_records(files, roles, repair_dates=False)
+    parsed = uploads.parse_records(files, roles, repair_dates=False, pieces=pieces)
     records = workspace.write_table("records", parsed)
     verdicts = workspace.write_table("verdicts", uploads.validate(records))
     rejected = verdicts.where(F.col("status") != uploads.ACCEPTED)

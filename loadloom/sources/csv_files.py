@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -75,13 +75,42 @@ def read_export(spark: SparkSession, paths: str | Sequence[str], **options) -> D
     return lines.withColumn("line_id", place)
 
 
+def list_uploads(spark: SparkSession, folder: str) -> DataFrame:
+    """The columns of `read_upload_folder` but the text. No file is opened."""
+    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
+    return files.select(*_upload_columns())
+
+
 def read_upload_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Files with differing headers, one per row, in the shape of the `upload_files` table."""
-    return spark.read.text(folder, wholetext=True, recursiveFileLookup=True).select(
+    """Files with differing headers, one per row: the `upload_files` table, with `n_bytes`."""
+    files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
+    return files.select(*_upload_columns(), F.col("value").alias("csv_text"))
+
+
+def read_upload_pieces(
+    spark: SparkSession, folder: str, *, above_bytes: int = 0, piece_lines: int = 20_000
+) -> DataFrame:
+    """The files over a size as `file_id`, `piece` (to order by) and some whole lines in `csv_text`.
+
+    Many tasks read one file. Its last line gets a line feed if it has none.
+    """
+    lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).select(
+        *_upload_columns(),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("line"),
+        F.concat("value", F.lit("\n")).alias("text"),
+    )
+    piece = F.struct("block", (F.col("line") - F.col("line") % piece_lines).alias("line"))
+    in_order = F.sort_array(F.collect_list(F.struct("line", "text")))
+    by_piece = lines.where(F.col("n_bytes") > above_bytes).groupBy("file_id", piece.alias("piece"))
+    return by_piece.agg(F.array_join(in_order["text"], "").alias("csv_text"))
+
+
+def _upload_columns() -> list[Column]:
+    modified = F.col("_metadata.file_modification_time")
+    return [
         F.xxhash64("_metadata.file_path").alias("file_id"),
         F.col("_metadata.file_name").alias("file_name"),
-        F.convert_timezone(
-            F.current_timezone(), F.lit("UTC"), "_metadata.file_modification_time"
-        ).alias("uploaded_at"),
-        F.col("value").alias("csv_text"),
-    )
+        F.convert_timezone(F.current_timezone(), F.lit("UTC"), modified).alias("uploaded_at"),
+        F.col("_metadata.file_size").alias("n_bytes"),
+    ]

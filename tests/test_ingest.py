@@ -1,12 +1,13 @@
 """The files in these tests, and their faults, are made up."""
 
+import random
 from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
 
 from loadloom.errors import InvalidDataError, MissingColumnsError
-from loadloom.operators import cleaning
+from loadloom.operators import cleaning, uploads
 from loadloom.operators.cleaning import READING_COLUMNS, Roles
 from loadloom.plans import ingest, samples
 from loadloom.session import small_table
@@ -137,3 +138,35 @@ def test_a_strict_load_parses_its_files_once(spark, tmp_path, monkeypatch):
     data_dir = uploads_dir(tmp_path, "time,kw\n2024-01-01,1\n")
     assert ingest.load_consumption_files(spark, data_dir).count() == 1
     assert plans == [("records", True), ("verdicts", False), ("readings", False)]
+
+
+def test_files_read_in_pieces_give_the_records_of_whole_files(spark, tmp_path):
+    chance = random.Random(5)
+    bits = ['"', '""', ',"', ",", "\n", "\n", "\r\n", "\r", "\ufeff", "1.5", "2024-01-01"]
+    starts = ["time,kw\n", "\ufeffkw,time\r\n", '\n\n\n"a\n\nb",kw\n', ""]
+    for number in range(40):
+        body = "".join(chance.choices(bits, k=10 * (number // 4)))
+        (tmp_path / f"{number}.csv").write_bytes(f"{starts[number % 4]}{body}\n".encode())
+    files = csv_files.read_upload_folder(spark, str(tmp_path))
+    whole = rows_of(uploads.parse_records(files, repair_dates=False).dropna(subset="record_no"))
+
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "150")
+    try:
+        pieces = csv_files.read_upload_pieces(spark, str(tmp_path), piece_lines=2)
+        cut = uploads.parse_records(files.limit(0), repair_dates=False, pieces=pieces)
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert len(whole) > 100
+    assert rows_of(cut.dropna(subset="record_no")) == whole
+
+
+def test_a_large_file_is_loaded_whole_or_not_at_all(workspace, tmp_path):
+    good = "time,kw\n" + "".join(f"2024-01-01,{power}\n" for power in range(1, 101))
+    texts = {"small": "kw,time\n0,2024-01-01", "large": good.strip(), "bad": f"{good}never,1\n"}
+    (tmp_path / "in").mkdir()
+    for name, text in texts.items():
+        (tmp_path / "in" / f"{name}.csv").write_text(text)
+    loaded = ingest.load_upload_folder(str(tmp_path / "in"), workspace, max_row_bytes=100)
+    expected = [(0.0, 1), *((float(number), number) for number in range(1, 101))]
+    assert rows_of(loaded.select("power_kw", "record_no")) == expected
+    assert [row["status"] for row in read_report(workspace.root, "rejected_files")] == ["bad_time"]
