@@ -29,6 +29,15 @@ def count_pieces(spark: SparkSession) -> int:
     return min(_PIECES_PER_TASK * parallelism(spark), _MAX_PIECES)
 
 
+def in_few_splits(frame: DataFrame) -> DataFrame:
+    """The frame in at most `count_pieces` splits, without a shuffle.
+
+    One task merges a group's sketches, one from each split. This way their number follows the
+    cluster and not the data.
+    """
+    return frame.coalesce(count_pieces(frame.sparkSession))
+
+
 def measure_bytes(frame: DataFrame) -> int:
     """The frame's size in bytes, by the length of its rows as JSON."""
     return frame.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0

@@ -7,7 +7,7 @@ from loadloom.domain import TOLERANCE
 from loadloom.functions.numbers import finite_or_null
 from loadloom.functions.times import day_of
 from loadloom.operators import quantiles
-from loadloom.operators.hot_keys import join_lookup
+from loadloom.operators.hot_keys import in_few_splits, join_lookup
 from loadloom.operators.readings import is_placed, is_usable
 from loadloom.session import materialize
 
@@ -100,7 +100,7 @@ def _histogram(frame: DataFrame, by: str, value: str, n_bins: int, is_flat: Colu
 def daily_quantiles(readings: DataFrame) -> DataFrame:
     """The fleet's base load and quartiles per day, from mergeable sketches of bounded size."""
     estimates = F.percentile_approx("power_kw", list(_DAILY_QUANTILES.values()), _SKETCH_ACCURACY)
-    return readings.groupBy(day_of("read_at").alias("day")).agg(
+    return in_few_splits(readings).groupBy(day_of("read_at").alias("day")).agg(
         F.count("*").alias("n_values"),
         F.min("power_kw").alias("min_power"),
         *(estimates[place].alias(name) for place, name in enumerate(_DAILY_QUANTILES)),

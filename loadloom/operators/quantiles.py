@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadloom.functions.numbers import double_sql, finite_or_null_sql
-from loadloom.operators.hot_keys import BySize
+from loadloom.operators.hot_keys import BySize, in_few_splits
 from loadloom.operators.ordering import Ordered
 from loadloom.session import materialize
 
@@ -119,7 +119,7 @@ def _bracket_edges(finite: DataFrame, shares: Sequence[float]) -> Sequence[list[
         f" THEN percentile_approx(`{name}`, array({listed}), {_SKETCH_ACCURACY}) END"
         for name in finite.columns
     )
-    return finite.selectExpr(*sketches).first()
+    return in_few_splits(finite).selectExpr(*sketches).first()
 
 
 def _snap_to_brackets(name: str, edges: Sequence[float] | None) -> Column:

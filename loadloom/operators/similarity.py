@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from loadloom.functions.arrays import array_sum
 from loadloom.operators import quantiles
+from loadloom.operators.hot_keys import in_few_splits
 from loadloom.operators.ordering import Ordered
 from loadloom.session import materialize
 
@@ -140,6 +141,7 @@ def approximate_distances(real: DataFrame, trials: DataFrame) -> DataFrame:
     shares = ", ".join(f"{(point + 0.5) / _SKETCH_POINTS}D" for point in range(_SKETCH_POINTS))
     points = F.percentile_approx("power_kw", F.expr(f"array({shares})"), _SKETCH_ACCURACY)
     sketch = F.struct(F.count("*").alias("n"), points.alias("points"))
+    real, trials = in_few_splits(real), in_few_splits(trials)
     sides = trials.groupBy("set_name").agg(sketch.alias("trial"))
     sides = sides.withColumn("real", real.agg(sketch).scalar()).where(F.col("real.n") > 0)
     theirs, ours = F.col("real.points"), F.col("trial.points")

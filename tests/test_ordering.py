@@ -5,8 +5,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from loadloom.operators import ordering, quantiles
-from loadloom.operators.hot_keys import HOT_KEY_ROWS_SETTING, BySize, join_lookup
+from loadloom.operators import ordering, profiling, quantiles
+from loadloom.operators.hot_keys import HOT_KEY_ROWS_SETTING, BySize, count_pieces, join_lookup
 from loadloom.operators.ordering import Ordered
 from loadloom.plans import features, series
 from loadloom.session import small_table
@@ -143,3 +143,12 @@ def test_bracketed_quantiles_are_exact(spark, hot_keys):
     assert found.keys() == columns.keys()
     for name, values in columns.items():
         np.testing.assert_allclose(found[name], np.nanquantile(values, shares), rtol=1e-12)
+
+
+def test_many_splits_leave_few_sketches_to_merge(spark):
+    readings = spark.range(20_000, numPartitions=500).selectExpr(
+        "timestamp_ntz'2024-01-01 00:00:00' AS read_at", "double(id) AS power_kw"
+    )
+    days = profiling.daily_quantiles(readings)
+    assert f"Coalesce {count_pieces(spark)}" in plan_of(days)
+    assert days.first().q50 == pytest.approx(10_000, abs=21)
