@@ -3,10 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadloom.domain import SEED, TEST, TEST_SHARE, TRAIN
+from loadloom.domain import SEED, TEST_SHARE, TRAIN
 from loadloom.models.store import save_model
 from loadloom.operators import feature_table, outliers, series, splits
-from loadloom.operators.comparison import stack
 from loadloom.operators.scaling import Scaler
 from loadloom.plans import inputs
 from loadloom.session import materialize
@@ -154,14 +153,14 @@ def prepare_training_set(
     """All preparation in one job: screening, balancing, a split by time and z-scores."""
     workspace, samples = Workspace.open(spark, output_dir), inputs.samples(spark, data_dir)
     labelled = feature_table.labelled_rows(samples, LABEL)
-    inliers = labelled.where(outliers.within_fences(samples, SAMPLE_FEATURES))
-    balanced = materialize(splits.balance_classes(inliers, LABEL, ID))
+    is_inlier = outliers.within_fences(samples, SAMPLE_FEATURES)
+    balanced = materialize(splits.balance_classes(labelled.where(is_inlier), LABEL, ID))
     scaled = _scale_by_training(splits.split_by_time(balanced, TIME, ID), "standard", workspace)
     columns = [ID, LABEL, "split", *SAMPLE_FEATURES]
     stored = workspace.write_table("samples", scaled.select(*columns), partition_by="split")
 
-    stages = {"labelled": labelled, "without_outliers": inliers, "balanced": stored}
-    stages |= {split: stored.where(F.col("split") == split) for split in (TRAIN, TEST)}
-    counted = stack({name: stage.select(LABEL) for name, stage in stages.items()}, "stage")
+    screening = F.array(F.lit("labelled"), F.when(is_inlier, "without_outliers"))
+    screened = labelled.select(F.explode(screening).alias("stage"), LABEL)
+    counted = screened.union(stored.select(F.explode(F.array(F.lit("balanced"), "split")), LABEL))
     workspace.report_table("stages", counted.rollup("stage", LABEL).count().dropna(subset="stage"))
     return stored.select(*columns)
