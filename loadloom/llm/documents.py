@@ -51,11 +51,15 @@ def keyed(docs: DataFrame) -> DataFrame:
 
 
 def keep_documents(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """One whole row for each given `key`. Rows that share a key go by their other columns."""
+    """One whole row for each given `key`. Rows that share a key go by their other columns.
+
+    Repeated rows are cut to one per task before the shuffle. The join is an inner one because
+    Spark would move a semi join, and its shuffle, ahead of that cut.
+    """
     others = F.to_json(F.col("document").dropFields("text"))
     turn = F.row_number().over(Window.partitionBy("key").orderBy(others))
-    chosen = keyed(docs).join(keys, "key", "left_semi").withColumn("turn", turn)
-    return chosen.where(F.col("turn") == 1).select("document.*")
+    firsts = keyed(docs).withColumn("turn", turn).where(F.col("turn") == 1)
+    return firsts.join(keys.distinct(), "key").select("document.*")
 
 
 def salted_join(

@@ -42,7 +42,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep exactly one whole row of each of the `near_duplicate_groups`, with its smallest id."""
     _, leaders = _group(docs, shingle_words, max_distance)
-    return keep_documents(docs, leaders.select(F.col("leader").alias("key")).distinct())
+    return keep_documents(docs, leaders.select(F.col("leader").alias("key")))
 
 
 def fingerprint(text: Column, shingle_words: int = 3) -> Column:

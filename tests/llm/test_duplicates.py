@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from loadloom.llm import simhash
 from loadloom.llm.components import connected_components
-from loadloom.llm.documents import salted_join
+from loadloom.llm.documents import document_key, keep_documents, salted_join
 from loadloom.llm.exact_dedup import DigestIndex
 from loadloom.session import small_table
 from tests.llm import brute_force
@@ -116,3 +116,11 @@ def test_a_salted_join_spreads_a_hot_value_and_keeps_unmatched_rows(spark):
     assert rows_of(joined.groupBy("name").agg(F.count("id"))) == [
         (None, 999), ("hot", 2000), ("rare", 1)
     ]
+
+
+def test_repeated_rows_are_cut_before_their_texts_are_shuffled(spark):
+    docs = spark.range(90).selectExpr("nullif(id % 3, 0) AS doc_id", "string(id % 3) AS text", "id")
+    kept = keep_documents(docs, docs.where("text < '2'").select(document_key()))
+    below_the_cut = re.search(r"(?s)WindowGroupLimit[^\n]*Partial(.*?)Range", plan_of(kept))[1]
+    assert "Exchange" not in below_the_cut
+    assert rows_of(kept.drop("id")) == [(None, "0"), (1, "1")]
