@@ -11,6 +11,7 @@ from loadloom.llm import decontamination, line_dedup, mixing, simhash, tables
 from loadloom.llm.documents import strip
 from loadloom.llm.quality import QualityClassifier
 from loadloom.llm.queries import SOURCE_WEIGHTS
+from loadloom.sources import filesystem
 from loadloom.sources.workspace import Workspace
 
 
@@ -69,10 +70,26 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Apply the stages to `documents`. Each result is stored under its stage's name and reread."""
+def run(
+    spark: SparkSession, sf_dir: str, *, output_dir: str | None = None, resume: bool = False
+) -> DataFrame:
+    """Apply the stages to `documents`. Each result is stored under its stage's name and reread.
+
+    `reports/stages.json` lists the finished stages with the rows that each gave. With `resume`,
+    those that it lists in `output_dir` are not run again; the input must not have changed.
+    """
     workspace = Workspace.open(spark, output_dir)
+    report, finished = workspace.path("reports", "stages.json"), {}
+    if resume and filesystem.exists(spark, report):
+        finished = filesystem.read_json(spark, report)
+    workspace.report("stages", finished)
+
     docs = tables.documents(spark, sf_dir)
     for name, stage in STAGES:
-        docs = workspace.write_table(name, stage(spark, docs, sf_dir))
+        if name in finished:
+            docs = spark.read.parquet(workspace.path(name))
+        else:
+            docs = workspace.write_table(name, stage(spark, docs, sf_dir))
+            finished[name] = docs.count()
+            workspace.report("stages", finished)
     return docs
