@@ -15,7 +15,7 @@ import corpus_pipeline
 from loadloom.llm import queries, queries_sql
 from tests.llm import brute_force
 from tests.llm.corpora import frame_of, numbered, prose, read_documents, unordered, write_folder
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, read_report
 
 STATED_IN_SQL = [
     (queries.exact_duplicates, queries_sql.EXACT_DUPLICATES),
@@ -160,3 +160,24 @@ def test_a_stage_passes_odd_rows_and_columns_on(spark, odd_docs, odd_rows, tmp_p
     rows = result.collect()
     assert {value for row in rows for value in row[3:]} == {"theirs"}
     assert odd_rows[-1] in [row[:3] for row in rows]
+
+
+def test_a_stopped_pipeline_resumes_at_the_unfinished_stage(spark, tmp_path, monkeypatch):
+    folder, output = write_folder(tmp_path, numbered(spark, list("abcde"))), str(tmp_path / "out")
+
+    def run(*stages, resume=False) -> int:
+        monkeypatch.setattr(corpus_pipeline, "STAGES", list(zip(("first", "second"), stages)))
+        return corpus_pipeline.run(spark, folder, output_dir=output, resume=resume).count()
+
+    def dropping(*texts):
+        return lambda spark, docs, sf_dir: docs.where(~F.col("text").isin(*texts))
+
+    def failing(spark, docs, sf_dir):
+        raise RuntimeError("stopped")
+
+    assert run(dropping("a"), dropping("b"), resume=True) == 3
+    with pytest.raises(RuntimeError, match="stopped"):
+        run(dropping("a", "e"), failing)
+    assert read_report(output, "stages") == {"first": 3}
+    assert run(failing, dropping("b"), resume=True) == 2
+    assert read_report(output, "stages") == {"first": 3, "second": 2}
