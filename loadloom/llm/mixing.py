@@ -25,6 +25,8 @@ from loadloom.operators.hot_keys import count_pieces
 from loadloom.session import materialize, parallelism
 
 _SHUFFLE_STEPS = 48
+# Unlike doubles, decimals add up to the same in any order.
+_EXACT_WEIGHT = "decimal(38, 18)"
 
 
 def weights_by_name(weights: Mapping[str | None, float]) -> Column:
@@ -36,8 +38,13 @@ def weights_by_name(weights: Mapping[str | None, float]) -> Column:
 
 def weights_in_turn(*weights: float) -> Column:
     """Weights that repeat over the sources in order of their code points, null last."""
-    turn = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    return F.get(F.lit([float(weight) for weight in weights]), turn % len(weights))
+    turn = (F.col("source_number") % len(weights)).cast("int")
+    return F.get(F.lit([float(weight) for weight in weights]), turn)
+
+
+def weights_by_size(exponent: float) -> Column:
+    """Weights that are a power of the sources' sizes. Below 1, the small ones gain."""
+    return F.pow("source_size", F.lit(float(exponent)))
 
 
 @dataclass(frozen=True)
@@ -128,6 +135,9 @@ def mix_sources(
 ) -> Mix:
     """Draw a mix of `budget` times the corpus' words, shared among its sources by `weight`.
 
+    The weight may depend on `source`, `source_size` and `source_number` (from 0, by code points,
+    null last). It counts to 18 decimal places, and a source without a positive one is left out.
+
     No source's target exceeds `max_epochs` times its size; the excess goes to the others by
     weight. Each source gives its target, rounded to a word. Only a source's last block and its
     last slot may be short. The mix depends on the rows and the seed alone.
@@ -152,8 +162,8 @@ def mix_sources(
     lanes = materialize(sized.groupBy("origin", "lane").agg(F.sum("size").alias("lane_size")))
 
     sizes = lanes.groupBy("origin").agg(F.sum("lane_size").alias("source_size"))
-    weighted = sizes.withColumn("source", F.col("origin.source")).withColumn("weight", weight)
-    sources = materialize(_with_quotas(_with_targets(weighted, budget, max_epochs), block_words))
+    targets = _with_targets(_with_weights(sizes, weight), budget, max_epochs)
+    sources = materialize(_with_quotas(targets, block_words))
 
     lane_start = _sum_before("lane_size", Window.partitionBy("origin").orderBy("lane"))
     lanes = lanes.withColumn("lane_start", lane_start).join(sources, "origin")
@@ -192,17 +202,44 @@ def _sum_before(column: Column | str, order: WindowSpec) -> Column:
     return F.coalesce(F.sum(column).over(earlier), F.lit(0))
 
 
+def _with_sum_before(sources: DataFrame, name: str, term: Column) -> DataFrame:
+    """Adds the sum of a term over all earlier sources, which lie in ordered ranges.
+
+    Each range is summed by a task of its own. Only their totals, at most one per shuffle
+    partition, meet in one place and are broadcast.
+    """
+    totals = sources.groupBy("range").agg(F.sum(term).alias("total"))
+    carried = totals.select("range", _sum_before("total", Window.orderBy("range")).alias(name))
+    in_range = Window.partitionBy("range").orderBy(F.asc_nulls_last("source"))
+    joined = sources.join(F.broadcast(carried), "range")
+    return joined.withColumn(name, F.col(name) + _sum_before(term, in_range))
+
+
+def _with_weights(sizes: DataFrame, weight: Column) -> DataFrame:
+    """Cuts the sources into ordered ranges, and numbers and weighs them."""
+    named = sizes.withColumn("source", F.col("origin.source"))
+    in_order = named.repartitionByRange(F.asc_nulls_last("source"))
+    ranges = materialize(in_order.withColumn("range", F.spark_partition_id()))
+    numbered = _with_sum_before(ranges, "source_number", F.lit(1))
+    usable = F.greatest(F.nanvl(weight.cast("double"), F.lit(0.0)), F.lit(0.0))
+    return materialize(numbered.withColumn("weight", usable.cast(_EXACT_WEIGHT)))
+
+
 def _with_targets(sources: DataFrame, budget: float, max_epochs: int) -> DataFrame:
-    """Water-filling over one row per source, in the order in which they reach their caps."""
-    weight, cap = F.col("weight"), F.col("source_size") * max_epochs
-    everything = Window.partitionBy()
-    order = [F.try_divide(cap, weight), F.col("origin")]
-    capped_words = _sum_before(F.when(weight > 0, cap), Window.orderBy(*order))
-    open_weight = weight + _sum_before(weight, Window.orderBy(*(key.desc() for key in order)))
-    words_left = F.sum("source_size").over(everything) * budget - capped_words
-    levels = sources.withColumn("level", F.try_divide(words_left, open_weight))
-    target = F.least(cap.cast("double"), weight * F.max("level").over(everything))
-    return levels.withColumn("target", F.when(weight > 0, target).otherwise(0.0))
+    """Shares out the budget, and again what exceeds the caps, until no more sources reach theirs.
+
+    The `level` is the words per unit of weight. Each step is one aggregate over the sources.
+    """
+    weight, cap = F.col("weight").cast("double"), F.col("source_size") * max_epochs
+    level = 0.0
+    while True:
+        is_capped = (weight > 0) & (cap <= weight * level)
+        words_left = F.sum("source_size") * budget - F.sum(F.when(is_capped, cap).otherwise(0))
+        open_weight = F.sum(F.when(~is_capped, F.col("weight"))).cast("double")
+        (raised,) = sources.agg(F.try_divide(words_left, open_weight)).first()
+        if raised is None or raised <= level:
+            return sources.withColumn("target", F.least(cap.cast("double"), weight * level))
+        level = raised
 
 
 def _with_quotas(sources: DataFrame, block_words: int) -> DataFrame:
@@ -211,12 +248,12 @@ def _with_quotas(sources: DataFrame, block_words: int) -> DataFrame:
     n_blocks = _div(size + block_words - 1, block_words)
     quota = _div(words, size) * n_blocks + _div(words % size + block_words - 1, block_words)
     quotas = sources.select(
-        *("origin", "source_size", "target"),
+        *("range", "source", "origin", "source_size", "target"),
         words.alias("target_words"),
         n_blocks.alias("n_blocks"),
         quota.alias("quota"),
     )
-    return quotas.withColumn("first_ticket", _sum_before("quota", Window.orderBy("origin")))
+    return _with_sum_before(quotas, "first_ticket", F.col("quota")).drop("range", "source")
 
 
 def _draw_counts(sources: DataFrame, shard_blocks: int, seed: int) -> DataFrame:

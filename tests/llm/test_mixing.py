@@ -8,7 +8,13 @@ from itertools import cycle
 import pytest
 from pyspark.sql import functions as F
 
-from loadloom.llm.mixing import mix_sources, permuted, weights_by_name, weights_in_turn
+from loadloom.llm.mixing import (
+    mix_sources,
+    permuted,
+    weights_by_name,
+    weights_by_size,
+    weights_in_turn,
+)
 from tests.llm import brute_force
 from tests.llm.corpora import Document, frame_of, unordered
 
@@ -45,6 +51,36 @@ def test_each_source_gives_its_target(odd_docs, odd_rows):
     assert sum(len(brute_force.words(row.text)) for row in mix.blocks().collect()) == taken.total()
 
 
+def test_many_sources_are_weighed_in_several_tasks(spark):
+    chance = random.Random(3)
+    names = [*sorted(f"host-{chance.getrandbits(60)}" for _ in range(1500)), None]
+    sizes = Counter({name: chance.choice([0, 1, 2, 5, 20, 60, 400]) for name in names})
+    targets = brute_force.capped_targets(sizes, dict(zip(names, cycle([5, 2, 1]))), sizes.total())
+    docs = frame_of(spark, (Document(1, "word " * size, name) for name, size in sizes.items()))
+
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        mix = mix_sources(docs, weights_in_turn(5, 2, 1), block_words=16)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    usage = mix.usage().collect()
+    assert {row.source: row.target for row in usage} == pytest.approx(targets)
+    assert all(abs(row.taken - row.target) <= 0.5 for row in usage)
+
+
+def test_a_source_without_a_positive_weight_is_left_out(spark):
+    sizes = {"small": 16, "large": 64, "negative": 4, "not a number": 4, "unknown": 2}
+    docs = frame_of(spark, (Document(1, "word " * size, name) for name, size in sizes.items()))
+    source = F.col("source")
+    weight = (
+        F.when(source == "negative", -1.0)
+        .when(source == "not a number", float("nan"))
+        .when(source != "unknown", weights_by_size(0.5))
+    )
+    taken = mix_sources(docs, weight).usage().where("taken > 0").select("source", "taken")
+    assert unordered(taken) == [("large", 60), ("small", 30)]
+
+
 def test_written_shards_hold_the_words_of_their_pieces(spark, traceable_rows, tmp_path):
     weights = weights_by_name({"a": 1, "b": 2, None: 1})
     mix = mix_sources(frame_of(spark, traceable_rows), weights, block_words=16, shard_blocks=20)
