@@ -27,6 +27,7 @@ from loadloom.session import materialize, parallelism
 _SHUFFLE_STEPS = 48
 # Unlike doubles, decimals add up to the same in any order.
 _EXACT_WEIGHT = "decimal(38, 18)"
+_MAX_WEIGHT = 1e15
 
 
 def weights_by_name(weights: Mapping[str | None, float]) -> Column:
@@ -222,7 +223,9 @@ def _with_weights(sizes: DataFrame, weight: Column) -> DataFrame:
     ranges = materialize(in_order.withColumn("range", F.spark_partition_id()))
     numbered = _with_sum_before(ranges, "source_number", F.lit(1))
     usable = F.greatest(F.nanvl(weight.cast("double"), F.lit(0.0)), F.lit(0.0))
-    return materialize(numbered.withColumn("weight", usable.cast(_EXACT_WEIGHT)))
+    too_large = F.raise_error(f"weights must be below {_MAX_WEIGHT:g}")
+    exact = F.when(usable < _MAX_WEIGHT, usable).otherwise(too_large).cast(_EXACT_WEIGHT)
+    return materialize(numbered.withColumn("weight", exact))
 
 
 def _with_targets(sources: DataFrame, budget: float, max_epochs: int) -> DataFrame:

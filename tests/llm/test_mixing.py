@@ -6,6 +6,7 @@ from collections import Counter
 from itertools import cycle
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from loadloom.llm.mixing import (
@@ -81,6 +82,11 @@ def test_a_source_without_a_positive_weight_is_left_out(spark):
     assert unordered(taken) == [("large", 60), ("small", 30)]
 
 
+def test_an_infinite_weight_is_refused(spark):
+    with pytest.raises(PySparkException, match="weights must be below"):
+        mix_sources(frame_of(spark, [Document(1, "word")]), weights_in_turn(float("inf")))
+
+
 def test_written_shards_hold_the_words_of_their_pieces(spark, traceable_rows, tmp_path):
     weights = weights_by_name({"a": 1, "b": 2, None: 1})
     mix = mix_sources(frame_of(spark, traceable_rows), weights, block_words=16, shard_blocks=20)
