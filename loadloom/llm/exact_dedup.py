@@ -12,6 +12,8 @@ from loadloom.llm.documents import document_key, keep_documents, salted_join, sq
 from loadloom.session import materialize
 from loadloom.sources import filesystem
 
+_SCHEMA = "digest binary, keep_id long"
+
 
 @dataclass(frozen=True)
 class DigestIndex:
@@ -26,6 +28,7 @@ class DigestIndex:
     """
 
     spark: SparkSession
+    folder: str
     table: str
     buckets: int
 
@@ -37,15 +40,26 @@ class DigestIndex:
             layout = {"buckets": buckets or storage.default_buckets(spark)}
             filesystem.write_json(spark, settings, layout)
         buckets = filesystem.read_json(spark, settings)["buckets"]
-        digests, schema = filesystem.join_path(folder, "digests"), "digest binary, keep_id long"
-        filesystem.create_folder(spark, digests)
-        table = storage.bucketed_table(spark, digests, schema, "digest", buckets)
-        return cls(spark, table, buckets)
+        filesystem.create_folder(spark, _digests(folder))
+        table = storage.bucketed_table(spark, _digests(folder), _SCHEMA, "digest", buckets)
+        return cls(spark, folder, table, buckets)
 
     def close(self) -> None:
         """Take the index out of the catalog. Its files stay, and so do the results of `add`."""
         self.spark.sql(f"DROP TABLE IF EXISTS {self.table}")
 
+    def compacted(self, folder: str, *, buckets: int | None = None) -> Self:
+        """A copy in an empty folder, with one file per bucket. This index stays as it is.
+
+        Each batch adds a file to every bucket, and the buckets grow with the corpus. So go on
+        from such a copy now and then, and give it more `buckets` once they have become large.
+        """
+        storage.require_empty(self.spark, folder)
+        copy = self.open(self.spark, folder, buckets=buckets or self.buckets)
+        digests = self.spark.read.schema(_SCHEMA).parquet(_digests(self.folder))
+        digests.repartition(copy.buckets, "digest").write.insertInto(copy.table)
+        return copy
+
     def entries(self) -> DataFrame:
         self.spark.catalog.refreshTable(self.table)
         return self.spark.table(self.table)
@@ -92,3 +106,7 @@ class DigestIndex:
             ((F.col("row") == F.col("first")) & doc_id.eqNullSafe(F.col("keep_id"))).alias("kept"),
             F.lower(F.hex("digest")).alias("text_sha256"),
         )
+
+
+def _digests(folder: str) -> str:
+    return filesystem.join_path(folder, "digests")

@@ -13,6 +13,12 @@ def scratch_folder(spark: SparkSession) -> str:
     return filesystem.create_temporary_folder(spark, shared_folder(spark))
 
 
+def require_empty(spark: SparkSession, folder: str) -> None:
+    """Refuse a folder whose files would be taken for rows of the table to be written there."""
+    if filesystem.list_names(spark, folder):
+        raise FileExistsError(f"{folder} is not empty")
+
+
 def stored(frame: DataFrame) -> DataFrame:
     """The frame written to a scratch table and read back, for loops that join their last result.
 

@@ -54,6 +54,21 @@ def test_a_reopened_index_knows_earlier_batches(spark, tmp_path):
     assert plan.count("Exchange") == 1 and "Bucketed: true" in plan
 
 
+@pytest.mark.parametrize("buckets", [None, 5])
+def test_a_compacted_index_decides_as_before(spark, tmp_path, buckets):
+    index = DigestIndex.open(spark, str(tmp_path / "old"), buckets=2)
+    for batch in (range(40), range(30, 70)):
+        index.add(frame_of(spark, (Document(number, str(number)) for number in batch)))
+
+    copy = index.compacted(str(tmp_path / "new"), buckets=buckets)
+    assert unordered(copy.entries()) == unordered(index.entries())
+    assert [len(own.entries().inputFiles()) for own in (index, copy)] == [4, buckets or 2]
+    later = copy.add(frame_of(spark, [Document(100, "7"), Document(101, "70")]))
+    assert rows_of(later.select("doc_id", "keep_id")) == [(100, 7), (101, 101)]
+    with pytest.raises(FileExistsError):
+        index.compacted(str(tmp_path / "new"))
+
+
 def test_near_duplicate_groups_match_brute_force(odd_docs, odd_rows):
     prints = [brute_force.simhash(row.text) for row in odd_rows]
     links = brute_force.near_pairs(set(prints), 4)
