@@ -6,6 +6,7 @@ the block that the lost one saw.
 """
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial, reduce
 from typing import Self
@@ -13,13 +14,14 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadloom.errors import require_columns
 from loadloom.llm import storage
 from loadloom.llm.documents import text_of
 from loadloom.llm.texts import Texts, bounds_of, in_slices
+from loadloom.sources import filesystem
 
 # A block holds this many bytes of text, and the rest of the document that crosses that mark.
 BLOCK_BYTES_SETTING = "spark.loadloom.textBlockBytes"
@@ -27,6 +29,7 @@ BLOCK_BYTES = 8 * 2**20
 # What a row weighs beside its text, so that empty documents fill a block too.
 _ROW_BYTES = 64
 _SCHEMA = "block long, row long, doc_id long, text binary, n_bytes long, n_words long"
+_LAYOUT = "_layout.json"
 
 
 @dataclass(frozen=True)
@@ -52,20 +55,28 @@ class Blocks:
     n_words: int
 
     @classmethod
-    def store(cls, docs: DataFrame) -> Self:
+    def store(cls, docs: DataFrame, folder: str | None = None) -> Self:
+        """Write the blocks to an empty folder, or else for as long as the application runs."""
         require_columns(docs, "doc_id", "text")
         spark = docs.sparkSession
         block_bytes = int(spark.conf.get(BLOCK_BYTES_SETTING, str(BLOCK_BYTES)))
-        folder, buckets = storage.scratch_folder(spark), storage.default_buckets(spark)
-        name = storage.bucketed_table(spark, folder, _SCHEMA, "block", buckets)
+        folder, buckets = folder or storage.scratch_folder(spark), storage.default_buckets(spark)
+        storage.require_empty(spark, folder)
+        filesystem.create_folder(spark, folder)
         texts = docs.select(F.col("doc_id").cast("long"), text_of().cast("binary").alias("text"))
-        try:
+        with _in_catalog(spark, folder, buckets) as name:
             texts.mapInArrow(partial(_cut, block_bytes), _SCHEMA).write.insertInto(name)
-            table = spark.table(name)
-        finally:
-            spark.sql(f"DROP TABLE {name}")
-        n_bytes, n_words = table.agg(F.sum("n_bytes"), F.sum("n_words")).first()
-        return cls(table.drop("n_bytes", "n_words"), n_bytes or 0, n_words or 0)
+            n_bytes, n_words = spark.table(name).agg(F.sum("n_bytes"), F.sum("n_words")).first()
+        layout = {"buckets": buckets, "n_bytes": n_bytes or 0, "n_words": n_words or 0}
+        filesystem.write_json(spark, filesystem.join_path(folder, _LAYOUT), layout)
+        return cls.load(spark, folder)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        layout = filesystem.read_json(spark, filesystem.join_path(folder, _LAYOUT))
+        with _in_catalog(spark, folder, layout["buckets"]) as name:
+            table = spark.table(name).drop("n_bytes", "n_words")
+        return cls(table, layout["n_bytes"], layout["n_words"])
 
     def apply(self, step: Callable[..., pa.Table], schema: str, *sides: DataFrame) -> DataFrame:
         """Call `step` with each `Block` and, from each side, the rows that name that `block`."""
@@ -84,6 +95,16 @@ class Blocks:
         return blocks.cogroup(stacked.groupBy("block")).applyInArrow(with_sides, schema)
 
 
+@contextmanager
+def _in_catalog(spark: SparkSession, folder: str, buckets: int) -> Iterator[str]:
+    """Names the folder's table for a moment. Frames made of it meanwhile stay usable."""
+    name = storage.bucketed_table(spark, folder, _SCHEMA, "block", buckets)
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
 def _cut(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     first_block, weight = TaskContext.get().partitionId() << 32, 0
     for batch in batches:

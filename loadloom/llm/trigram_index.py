@@ -8,17 +8,21 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadloom.errors import ModelNotFoundError
 from loadloom.llm import storage
 from loadloom.llm.blocks import Block, Blocks
 from loadloom.llm.texts import bounds_at, changes
 from loadloom.llm.trigram_query import AllOf, Query, trigrams_in
+from loadloom.sources import filesystem
 
 _POSTINGS = "block long, trigram int, rows array<int>"
 # Ascending row numbers take about a byte each under Parquet's delta encoding.
 _DELTA_ENCODED = {"parquet.writer.version": "v2", "parquet.enable.dictionary": "false"}
+# Written last, since an index with postings missing would overlook matches without a word.
+_SUMMARY = "index.json"
 
 
 @dataclass(frozen=True)
@@ -33,12 +37,28 @@ class TrigramIndex:
     postings: DataFrame
 
     @classmethod
-    def build(cls, docs: DataFrame) -> Self:
-        spark, blocks = docs.sparkSession, Blocks.store(docs)
-        folder = storage.scratch_folder(spark)
+    def build(cls, docs: DataFrame, folder: str | None = None) -> Self:
+        """Index documents in an empty folder, or else for as long as the application runs.
+
+        The folder also receives a copy of the texts, against which candidates are verified.
+        """
+        spark = docs.sparkSession
+        folder = folder or storage.scratch_folder(spark)
+        storage.require_empty(spark, folder)
+        blocks = Blocks.store(docs, filesystem.join_path(folder, "blocks"))
         writer = blocks.apply(_invert, _POSTINGS).write.options(**_DELTA_ENCODED)
-        writer.parquet(folder, mode="append", compression="zstd")
-        return cls(blocks, spark.read.schema(_POSTINGS).parquet(folder))
+        writer.parquet(filesystem.join_path(folder, "postings"), compression="zstd")
+        summary = {"n_bytes": blocks.n_bytes}
+        filesystem.write_json(spark, filesystem.join_path(folder, _SUMMARY), summary)
+        return cls(blocks, _read_postings(spark, folder))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        """The index that an earlier run has built, to search it by new rules."""
+        if not filesystem.exists(spark, filesystem.join_path(folder, _SUMMARY)):
+            raise ModelNotFoundError(f"{folder} holds no finished trigram index")
+        blocks = Blocks.load(spark, filesystem.join_path(folder, "blocks"))
+        return cls(blocks, _read_postings(spark, folder))
 
     def candidates(self, queries: Mapping[str, Query]) -> DataFrame:
         """Per `block`, the `rows` that satisfy each named query, as a map.
@@ -54,6 +74,10 @@ class TrigramIndex:
         return by_block.select("block", F.map_from_arrays(names, rows).alias("rows"))
 
 
+def _read_postings(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.schema(_POSTINGS).parquet(filesystem.join_path(folder, "postings"))
+
+
 def _code(trigram: bytes) -> int:
     return int.from_bytes(trigram, "little")
 

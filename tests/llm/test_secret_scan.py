@@ -6,6 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from loadloom.errors import ModelNotFoundError
 from loadloom.llm.secret_scan import RULES, Rule, scan_secrets
 from loadloom.llm.trigram_index import TrigramIndex
 from loadloom.llm.trigram_query import EVERYTHING, AllOf, AnyOf, trigram_query
@@ -82,6 +83,18 @@ def test_the_index_loses_no_secret(spark, odd_rows):
     assert sum(len(row.spans) for row in full_scan.collect()) == 2
 
 
+def test_a_stored_index_is_searched_by_a_later_rule(spark, tmp_path):
+    docs, folder = numbered(spark, ["badge-1234", None, "badge-x badge-77"]), str(tmp_path)
+    with pytest.raises(ModelNotFoundError):
+        TrigramIndex.load(spark, folder)
+    TrigramIndex.build(docs, folder)
+    with pytest.raises(FileExistsError):
+        TrigramIndex.build(docs, folder)
+
+    found = scan_secrets(TrigramIndex.load(spark, folder), [Rule("badge", r"badge-\d+")])
+    assert unordered(found) == [(0, [("badge", 0, 10)]), (1, []), (2, [("badge", 8, 16)])]
+
+
 def test_secrets_are_redacted_and_near_misses_stay(spark):
     index = TrigramIndex.build(numbered(spark, MADE_UP_SECRETS[:4]))
     found = rows_of(scan_secrets(index, redact_with="#"), "doc_id")
