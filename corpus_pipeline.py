@@ -4,6 +4,9 @@ Each stage takes the session, what the stage before it kept, and the data folder
 return the columns they were given.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +14,7 @@ from loadloom.llm import decontamination, line_dedup, mixing, simhash, tables
 from loadloom.llm.documents import strip
 from loadloom.llm.quality import QualityClassifier
 from loadloom.llm.queries import SOURCE_WEIGHTS
+from loadloom.session import build_session
 from loadloom.sources import filesystem
 from loadloom.sources.workspace import Workspace
 
@@ -93,3 +97,17 @@ def run(
             finished[name] = docs.count()
             workspace.report("stages", finished)
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="folder that holds documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="folder for the stages' tables")
+    parser.add_argument("--resume", action="store_true", help="skip the stages that have finished")
+    args = parser.parse_args(argv)
+    spark = SparkSession.getActiveSession() or build_session()
+    run(spark, args.data, output_dir=args.output, resume=args.resume)
+
+
+if __name__ == "__main__":
+    main()
