@@ -181,3 +181,7 @@ def test_a_stopped_pipeline_resumes_at_the_unfinished_stage(spark, tmp_path, mon
     assert read_report(output, "stages") == {"first": 3}
     assert run(failing, dropping("b"), resume=True) == 2
     assert read_report(output, "stages") == {"first": 3, "second": 2}
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("second", failing), ("third", dropping("c"))])
+    corpus_pipeline.main([folder, "--output", output, "--resume"])
+    assert read_report(output, "stages")["third"] == 1
