@@ -81,7 +81,7 @@ def _parser() -> argparse.ArgumentParser:
     command("quality", _filter_quality, "labels", threshold=float)
     command("exact-dedup", _exact_dedup, "index", buckets=int)
     command("near-dedup", drop_near_duplicates, shingle_words=int, max_distance=int)
-    command("line-dedup", remove_repeated_lines, min_run=int)
+    command("line-dedup", remove_repeated_lines, min_run=int, min_words=int, min_documents=int)
     command("substring-dedup", remove_repeated_words, window=int)
     command("suffix-dedup", remove_repeated_bytes, length=int)
     command("decontaminate", _decontaminate, "benchmark", error_rate=float)

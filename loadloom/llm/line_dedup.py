@@ -5,6 +5,9 @@ runs of that length are guaranteed to share one. Positions with a shared fingerp
 to both sides, in every way that makes a run of that length, and each extension is joined to the
 earliest position that has it too. A longer run is the union of such matches. As no two later
 positions are ever paired, a line in a third of all documents costs no more than others do.
+
+Winnowing promises nothing for a shorter run, and no document can tell by itself which of its lines
+are common. So every line is also the fingerprint of the shorter runs that start at it.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -15,9 +18,21 @@ from loadloom.functions.arrays import let
 from loadloom.llm.documents import document_key, keyed, part_of, salted_join, strip, text_of
 from loadloom.session import materialize
 
+MIN_WORDS = 20
+MIN_DOCUMENTS = 10
+
 
-def remove_repeated_lines(docs: DataFrame, *, min_run: int = 3) -> DataFrame:
-    """Delete each run of at least `min_run` lines that has occurred before, in any document.
+def remove_repeated_lines(
+    docs: DataFrame,
+    *,
+    min_run: int = 3,
+    min_words: int = MIN_WORDS,
+    min_documents: int = MIN_DOCUMENTS,
+) -> DataFrame:
+    """Delete each long or common run of lines that has occurred before, in any document.
+
+    A run, even of one line, is long if it has at least `min_run` lines or `min_words` words, and
+    common if at least `min_documents` documents hold it. Other repeats pass for chance, and stay.
 
     Earlier means in a document with a smaller id, or further up in the same one, and runs are
     judged on the input. Lines end at line feeds and are compared without the white space around
@@ -27,7 +42,7 @@ def remove_repeated_lines(docs: DataFrame, *, min_run: int = 3) -> DataFrame:
     columns of those names. A null text stays null and has no lines. Null ids come last, and texts
     under one id go by their hash. Rows equal in id and text are one document, and fare alike.
     """
-    runs = repeated_runs(docs, min_run=min_run)
+    runs = repeated_runs(docs, min_run=min_run, min_words=min_words, min_documents=min_documents)
     lines_of_runs = F.flatten(F.collect_list(F.sequence("first_line", "last_line")))
     deletions = runs.groupBy("key").agg(F.array_distinct(lines_of_runs).alias("deleted"))
 
@@ -44,23 +59,35 @@ def remove_repeated_lines(docs: DataFrame, *, min_run: int = 3) -> DataFrame:
     return joined.select(document.alias("document")).select("document.*")
 
 
-def repeated_runs(docs: DataFrame, *, min_run: int = 3) -> DataFrame:
-    """Every run of `min_run` lines that has occurred before, and where it did first.
+def repeated_runs(
+    docs: DataFrame,
+    *,
+    min_run: int = 3,
+    min_words: int = MIN_WORDS,
+    min_documents: int = MIN_DOCUMENTS,
+) -> DataFrame:
+    """Every long or common run of up to `min_run` lines that has occurred before, and where first.
 
     Returns the document's `key`, `first_line` and `last_line` (counted from 0, both included),
     `source_id` and `source_line`.
     """
     require_columns(docs, "doc_id", "text")
-    if min_run < 1:
-        raise ValueError("min_run must be at least 1")
-    winnowed = let(_hashed_lines(text_of()), lambda lines: _winnow(lines, min_run))
-    prints = docs.select(document_key(), "text").select("key", F.inline(winnowed))
+    if min(min_run, min_words, min_documents) < 1:
+        raise ValueError("min_run, min_words and min_documents must be at least 1")
+    chosen = let(_hashed_lines(text_of(), min_words), lambda lines: _fingerprints(lines, min_run))
+    prints = docs.select(document_key(), "text").select("key", F.inline(chosen))
     prints = materialize(prints)
     shared = prints.groupBy("fingerprint").count().where(F.col("count") > 1).drop("count")
     matched = salted_join(prints, shared, "fingerprint", "key", "around")
 
-    runs = materialize(matched.select(F.inline(_extensions(F.col("around"), min_run))).distinct())
-    earliest = runs.groupBy("run").agg(F.min("place").alias("source"))
+    extensions = _extensions(F.col("around"), F.col("offset"), min_run, min_words)
+    runs = materialize(matched.select(F.inline(extensions)).distinct())
+    earliest = (
+        runs.groupBy("run", "is_long")
+        .agg(F.min("place").alias("source"), F.count_distinct("place.key").alias("n_documents"))
+        .where(F.col("is_long") | (F.col("n_documents") >= min_documents))
+        .select("run", "source")
+    )
     later = salted_join(runs, earliest, "run", "place").where(F.col("place") != F.col("source"))
     return later.select(
         "place.*",
@@ -73,47 +100,74 @@ def _split(text: Column) -> Column:
     return F.split(text, "\n")
 
 
-def _hashed_lines(text: Column) -> Column:
-    """The number and hash of each line that is not blank."""
+def _hashed_lines(text: Column, enough_words: int) -> Column:
+    """The number, hash and word count, up to `enough_words`, of each line that is not blank."""
 
     def hashed(line: Column, number: Column) -> Column:
-        return F.struct(number.alias("number"), F.xxhash64(strip(line)).alias("hash"))
+        n_words = F.size(F.split(line, r"\s+", enough_words)).alias("n_words")
+        return F.struct(number.alias("number"), F.xxhash64(line).alias("hash"), n_words)
 
-    blank = F.xxhash64(F.lit(""))
-    return F.filter(F.transform(_split(text), hashed), lambda line: line["hash"] != blank)
+    stripped, blank = F.transform(_split(text), strip), F.xxhash64(F.lit(""))
+    return F.filter(F.transform(stripped, hashed), lambda line: line["hash"] != blank)
+
+
+def _below(limit: Column) -> Column:
+    """The numbers from 0 that are less than `limit`, which may be none."""
+    return F.when(limit > 0, F.sequence(F.lit(0), limit - 1)).otherwise(F.array())
 
 
 def _window_starts(lines: Column, width: int) -> Column:
-    """Null if no window fits."""
-    return F.when(F.size(lines) >= width, F.sequence(F.lit(0), F.size(lines) - width))
+    return _below(F.size(lines) - width + 1)
 
 
 def _winnow(lines: Column, width: int) -> Column:
-    """Each line that is the first minimum of some window, with the lines in reach `around` it."""
+    """The position of each line that is the first minimum of some window."""
 
     def lowest(start: Column) -> Column:
         hashes = part_of(lines, start, start + width - 1)["hash"]
         return start - 1 + F.array_position(hashes, F.array_min(hashes)).cast("int")
 
-    def with_surroundings(position: Column) -> Column:
-        first = F.greatest(position - width + 1, F.lit(0))
-        around = part_of(lines, first, F.least(position + width, F.size(lines)) - 1)
-        return F.struct(lines[position]["hash"].alias("fingerprint"), around.alias("around"))
+    return F.array_distinct(F.transform(_window_starts(lines, width), lowest))
+
+
+def _fingerprints(lines: Column, width: int) -> Column:
+    """Each line's hash, with the lines in reach `around` it and its own `offset` among them.
+
+    A winnowed line reaches over all its windows, any other only over the shorter runs it starts.
+    """
+
+    def reaching(positions: Column, back: int, ahead: int) -> Column:
+        def with_surroundings(position: Column) -> Column:
+            first = F.greatest(position - back, F.lit(0))
+            return F.struct(
+                lines[position]["hash"].alias("fingerprint"),
+                part_of(lines, first, F.least(position + ahead, F.size(lines) - 1)).alias("around"),
+                (position - first).alias("offset"),
+            )
+
+        return F.transform(positions, with_surroundings)
+
+    def of_all_lines(minima: Column) -> Column:
+        others = F.array_except(_below(F.size(lines)), minima)
+        return F.concat(reaching(minima, width - 1, width - 1), reaching(others, 0, width - 2))
 
-    minima = F.array_distinct(F.transform(_window_starts(lines, width), lowest))
-    return F.transform(minima, with_surroundings)
+    return let(_winnow(lines, width), of_all_lines)
 
 
-def _extensions(around: Column, width: int) -> Column:
-    """The runs of `width` lines through a fingerprint, from furthest back to furthest ahead."""
+def _extensions(around: Column, offset: Column, width: int, min_words: int) -> Column:
+    """The runs of `width` lines through a fingerprint, and the shorter ones that start at it."""
 
-    def extension(start: Column) -> Column:
-        run = F.slice(around, start + 1, width)
-        first, last = run[0]["number"], run[width - 1]["number"]
+    def extension(start: Column, length: Column) -> Column:
+        run = F.slice(around, start + 1, length)
+        first, last = around[start]["number"], around[start + length - 1]["number"]
         place = F.struct("key", first.alias("first_line"), last.alias("last_line"))
-        return F.struct(run["hash"].alias("run"), place.alias("place"))
+        n_words = F.aggregate(run["n_words"], F.lit(0), lambda total, count: total + count)
+        is_long = (length == width) | (n_words >= min_words)
+        return F.struct(run["hash"].alias("run"), is_long.alias("is_long"), place.alias("place"))
 
-    return F.transform(_window_starts(around, width), extension)
+    whole = F.transform(_window_starts(around, width), lambda start: extension(start, F.lit(width)))
+    lines_ahead = _below(F.least(F.size(around) - offset, F.lit(width - 1)))
+    return F.concat(whole, F.transform(lines_ahead, lambda ahead: extension(offset, ahead + 1)))
 
 
 def _join_except(lines: Column, deleted: Column) -> Column:

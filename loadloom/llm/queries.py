@@ -55,7 +55,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each text without the runs of three or more lines that have occurred before."""
+    """Give each text without the long or common runs of lines that have occurred before."""
     shortened = line_dedup.remove_repeated_lines(tables.documents(spark, data_dir))
     return shortened.select("doc_id", "n_lines", "n_removed", "text")
 

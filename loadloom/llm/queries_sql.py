@@ -67,15 +67,20 @@ filled AS (
     WHERE content <> ''
 ),
 runs AS (
-    SELECT doc_id, place, lead(place, 2) OVER own AS last_place,
-           [content, lead(content) OVER own, lead(content, 2) OVER own] AS run
-    FROM filled
-    WINDOW own AS (PARTITION BY doc_id ORDER BY place)
+    SELECT doc_id, place, width, max(place) OVER own AS last_place, list(content) OVER own AS run
+    FROM filled, (VALUES (1), (2), (3)) AS widths(width)
+    WINDOW own AS (
+        PARTITION BY doc_id, width ORDER BY place ROWS BETWEEN CURRENT ROW AND width - 1 FOLLOWING
+    )
 ),
 later AS (
     SELECT * FROM runs
-    WHERE last_place IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY run ORDER BY doc_id, place) > 1
+    WHERE len(run) = width
+    QUALIFY row_number() OVER (PARTITION BY run ORDER BY doc_id, place) > 1 AND (
+        width = 3
+        OR len(regexp_extract_all(array_to_string(run, ' '), '[^\x20\x09-\x0D]+')) >= 20
+        OR count(DISTINCT doc_id) OVER (PARTITION BY run) >= 10
+    )
 ),
 deleted AS (
     SELECT DISTINCT doc_id, unnest(generate_series(place, last_place)) AS place, true AS gone

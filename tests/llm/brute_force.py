@@ -58,16 +58,27 @@ def backoff_score(text: str | None, counts: Counter, order: int, own=Counter())
     return sum(math.log(score(sequence[max(end - order, 0) : end])) for end in ends)
 
 
-def without_repeated_lines(texts: list[str], min_run: int) -> list[str]:
+def without_repeated_lines(
+    texts: list[str], min_run: int, min_words: int = 20, min_documents: int = 10
+) -> list[str]:
+    def runs_of(text: str) -> list[tuple[tuple[str, ...], int, int]]:
+        contents = [line.strip(" \t\v\f\r") for line in text.split("\n")]
+        filled = [at for at, content in enumerate(contents) if content]
+        return [
+            (tuple(contents[at] for at in numbers), numbers[0], numbers[-1] + 1)
+            for length in range(1, min_run + 1)
+            for numbers in windows(filled, length)
+        ]
+
+    holders = Counter(run for text in texts for run in {run for run, _, _ in runs_of(text)})
     seen, shortened = set(), []
     for text in texts:
         lines = text.split("\n")
-        contents = [line.strip(" \t\v\f\r") for line in lines]
         deleted = [False] * len(lines)
-        for numbers in windows([at for at, content in enumerate(contents) if content], min_run):
-            run = tuple(contents[at] for at in numbers)
-            if run in seen:
-                deleted[numbers[0] : numbers[-1] + 1] = [True] * (numbers[-1] + 1 - numbers[0])
+        for run, start, end in runs_of(text):
+            is_long = len(run) == min_run or len(words(" ".join(run))) >= min_words
+            if run in seen and (is_long or holders[run] >= min_documents):
+                deleted[start:end] = [True] * (end - start)
             seen.add(run)
         shortened.append("\n".join(unmarked(lines, deleted)))
     return shortened

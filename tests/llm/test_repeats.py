@@ -118,6 +118,42 @@ def test_repeated_lines_match_brute_force(spark, min_run):
     assert expected != texts
 
 
+@pytest.mark.parametrize(
+    ("min_run", "min_words", "min_documents"), [(3, 99, 99), (5, 99, 99), (2, 4, 99), (4, 5, 30)]
+)
+def test_each_limit_on_repeated_lines_matches_brute_force(spark, min_run, min_words, min_documents):
+    """No run reaches 99 words or documents, so there winnowing has to find every repeat alone."""
+    chance = random.Random(min_run)
+    lines = ["a", "b b", " a\r", "c \t c\vc c", "", " \t", "d\xa0d\xa0d d", *map(str, range(40))]
+    weights = [25, 25, 5, 15, 4, 2, 3, *[0.3] * 40]
+    texts = ["\n".join(chance.choices(lines, weights, k=chance.randrange(25))) for _ in range(80)]
+    limits = {"min_run": min_run, "min_words": min_words, "min_documents": min_documents}
+    result = remove_repeated_lines(numbered(spark, texts), **limits)
+    expected = brute_force.without_repeated_lines(texts, **limits)
+    assert rows_of(result.select("doc_id", "text")) == list(enumerate(expected))
+    assert expected != texts
+
+
+def test_one_or_two_repeated_lines_go_from_twenty_words_on(spark):
+    chance, texts, expected = random.Random(1), [], []
+    for n_words, line_words in [(680, 680), (52, 26), (20, 20), (20, 10), (19, 19), (19, 10)]:
+        passage = prose(chance, n_words, line_words)
+        above, below = prose(chance, 8), prose(chance, 8)
+        holders = [passage, f"{above}\n{passage}\n{below}", passage]
+        texts += holders
+        expected += [passage, f"{above}\n{below}", ""] if n_words >= 20 else holders
+    result = remove_repeated_lines(numbered(spark, texts))
+    assert rows_of(result.select("doc_id", "text")) == list(enumerate(expected))
+
+
+def test_a_short_line_goes_once_ten_documents_hold_it(spark):
+    """The other line occurs more often, but in nine documents. Repeated rows count once."""
+    own = [f"rare\n{number}\nrare" for number in range(9)]
+    docs = numbered(spark, ["common", *(f"{text}\ncommon" for text in own)])
+    result = remove_repeated_lines(docs.union(docs))
+    assert rows_of(result.select("doc_id", "text")) == sorted([*enumerate(["common", *own])] * 2)
+
+
 def test_a_run_is_traced_to_its_own_first_occurrence(spark):
     """Each of its lines came first in another document, in other company."""
     docs = numbered(spark, ["a\nx\nb\ny\nc\nz", "q\na\nb\nc", "a\n\nb\nc\nr"])
