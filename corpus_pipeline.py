@@ -28,8 +28,9 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later repeats of three or more lines, and the documents that have nothing else.
+    """Delete later repeats of long or common runs of lines, and documents that have nothing else.
 
+    A run counts if it has three lines or 20 words, or if ten of the given documents hold it.
     `n_chars` follows a shortened text. Texts that were null or blank before stay as they are.
     """
     others = F.struct("*").withField("text", F.lit(""))

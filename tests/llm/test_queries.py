@@ -152,6 +152,25 @@ def test_each_stage_removes_what_it_is_for(spark, tmp_path):
     assert mixed == sorted(word for row in kept.values() for word in row["text"].split())
 
 
+@pytest.mark.parametrize(
+    ("n_words", "line_words", "n_documents"),
+    [(52, 52, 2), (52, 26, 2), (3, 3, 10)],
+    ids=["one line", "two lines", "boilerplate"],
+)
+def test_the_line_stage_keeps_a_shared_passage_once(
+    spark, tmp_path, n_words, line_words, n_documents
+):
+    chance = random.Random(3)
+    # A passage planted in otherwise different texts, all made up for the test.
+    passage = prose(chance, n_words, line_words)
+    own = [(prose(chance, 30), prose(chance, 30)) for _ in range(n_documents)]
+    texts = [f"{above}\n{passage}\n{below}" for above, below in own]
+    docs = numbered(spark, [*texts, passage]).withColumn("n_chars", F.length("text"))
+    kept = corpus_pipeline.dedup_lines(spark, docs, str(tmp_path)).drop("source")
+    expected = [texts[0], *map("\n".join, own[1:])]
+    assert unordered(kept) == [(doc_id, text, len(text)) for doc_id, text in enumerate(expected)]
+
+
 @pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES[:-1]])
 def test_a_stage_passes_odd_rows_and_columns_on(spark, odd_docs, odd_rows, tmp_path, stage):
     folder = write_folder(tmp_path, odd_docs, [None, odd_rows[0].text], [(None, None)])
