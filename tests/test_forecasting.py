@@ -1,4 +1,5 @@
 import re
+import tracemalloc
 from dataclasses import dataclass
 from datetime import timedelta
 from itertools import combinations_with_replacement
@@ -292,6 +293,21 @@ def test_the_recurrent_gradient_is_that_of_the_loss():
     np.testing.assert_allclose(evaluate(flat)[1], expected, atol=1e-7)
 
 
+def test_the_recurrent_network_reuses_one_small_set_of_buffers():
+    weights = Lstm().initial_weights()
+    windows = np.random.default_rng(0).normal(size=(128, 25)).astype(np.float32)
+    first, second = ([np.zeros_like(matrix) for matrix in weights] for _ in range(2))
+    tracemalloc.start()
+    try:
+        network = Recurrent(weights, 24, 128)
+        losses = [network.add_gradients(windows, gradients) for gradients in (first, second)]
+        _, peak_bytes = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert losses[0] == losses[1] and all(map(np.array_equal, first, second))
+    assert peak_bytes < 12 * 2**20
+
+
 def test_the_recurrent_network_continues_a_wave_repeatably(spark, tmp_path):
     history, future = SERIES[WAVE][:130], SERIES[WAVE][130:154]
     loads = planted.as_load_series({0: history, 1: history, 2: SERIES[FLAT], 3: history[:99]})
