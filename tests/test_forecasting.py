@@ -337,6 +337,17 @@ def test_a_stored_network_forecasts_uploads_to_any_horizon(spark, tmp_path):
         forecasting.forecast_uploads_lstm(spark, folder, horizon=169)
 
 
+def test_slow_fits_start_with_the_longest_series_and_share_the_rest_evenly(spark):
+    lengths = [100] * 60 + [2000] * 3 + [5] * 10
+    waves = {key: np.sin(np.arange(length)) for key, length in enumerate(lengths)}
+    models = fleet.fit_models(packed(spark, waves), "series_id", Lstm(units=2, epochs=1))
+    placed = to_pandas(models.withColumn("task", F.spark_partition_id()))
+    assert list(placed.n_values) == lengths
+    work = placed[placed.status == fleet.OK].groupby("task").n_values.sum()
+    assert list(work.iloc[:3]) == [2000] * 3
+    assert work.iloc[3:].max() < 1000
+
+
 def test_uploads_are_forecast_from_their_guessed_column(spark, data_dir, tmp_path):
     cells = ["oops", *(f'" {value} "' for value in SERIES[WALK])]
     texts = [
