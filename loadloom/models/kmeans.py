@@ -8,6 +8,7 @@ each until it has converged.
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from itertools import groupby
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -26,6 +27,8 @@ MAX_PASSES = 300
 # in summed squares, by no more than that share of a coordinate's mean variance.
 SETTLED_SHARE = 0.004
 SETTLED_SHIFT = 1e-4
+# Points are regrouped in blocks of this many distances, which stay in the processor's cache.
+_DISTANCES_AT_ONCE = 2**16
 
 
 @dataclass(frozen=True)
@@ -106,16 +109,34 @@ def _seed(points: np.ndarray, weights: np.ndarray, k: int, rng: np.random.Genera
     return np.array(chosen)
 
 
-def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """The nearest centre by start and point."""
-    closeness = centres @ points.T - 0.5 * (centres**2).sum(axis=2, keepdims=True)
-    return closeness.argmax(axis=1)
+def _members(columns: np.ndarray, centres: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """By start, cluster and point: whether that centre is the nearest. The first wins a tie."""
+    n_starts, k, width = centres.shape
+    closeness = (centres.reshape(-1, width) @ columns).reshape(n_starts, k, -1)
+    closeness -= offsets
+    members = closeness == closeness.max(axis=1, keepdims=True)
+    # Unlike `max`, `argmax` takes the points one by one, so it is kept for blocks with a tie.
+    if np.count_nonzero(members) * k != members.size:
+        members = closeness.argmax(axis=1, keepdims=True) == np.arange(k)[:, np.newaxis]
+    return members
 
 
-def _sums(points: np.ndarray, nearest: np.ndarray, k: int) -> np.ndarray:
-    """By start and cluster: the sum of each coordinate, and last the number of points."""
-    members = nearest[:, np.newaxis] == np.arange(k)[:, np.newaxis]
-    return members @ np.column_stack([points, np.ones(len(points))])
+def regroup(points: np.ndarray, centres: np.ndarray, means: np.ndarray) -> np.ndarray:
+    """Move the points from their nearest centre to their nearest mean, for starts of one count.
+
+    A start's row has each cluster's coordinate sums and size, and last how many points moved.
+    """
+    n_starts, k, width = means.shape
+    old_offsets, offsets = (0.5 * (own**2).sum(axis=2, keepdims=True) for own in (centres, means))
+    sums, n_moved = np.zeros((n_starts * k, width + 1)), np.zeros(n_starts)
+    counted = np.column_stack([points, np.ones(len(points))])
+    block_rows = _DISTANCES_AT_ONCE // (n_starts * k) + 1
+    for block in np.split(counted, range(block_rows, len(points), block_rows)):
+        columns = block[:, :-1].T.copy()
+        before, after = _members(columns, centres, old_offsets), _members(columns, means, offsets)
+        sums += after.reshape(len(sums), -1).astype(float) @ block
+        n_moved += [np.count_nonzero(joined) for joined in after > before]
+    return np.column_stack([sums.reshape(n_starts, -1), n_moved])
 
 
 def _means(sums: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -133,12 +154,6 @@ class _Start:
     sizes: np.ndarray | None = None
     converged: bool = False
 
-    def measure(self, points: np.ndarray) -> np.ndarray:
-        """Regroup the points around the means: the new sums, and how many points moved."""
-        before, after = _nearest(points, np.stack([self.centres, self.means]))
-        sums = _sums(points, after[np.newaxis], len(self.means))
-        return np.append(sums, np.count_nonzero(before != after))
-
     def advance(self, measured: np.ndarray, n_rows: int, squares: float) -> "_Start":
         k, width = self.means.shape
         sums, n_moved = measured[:-1].reshape(k, -1), measured[-1]
@@ -178,10 +193,14 @@ def converge(
 
 
 def _measure(shards: Shards, starts: list[_Start]) -> list[np.ndarray]:
-    """What every start measures, from one pass."""
+    """Every start's row of `regroup`, from one pass."""
+    by_count = [
+        np.stack([(start.centres, start.means) for start in alike], axis=1)
+        for _, alike in groupby(starts, key=lambda start: len(start.means))
+    ]
 
     def measure_all(_: int, points: np.ndarray) -> np.ndarray:
-        return np.concatenate([start.measure(points) for start in starts])
+        return np.concatenate([regroup(points, *alike).ravel() for alike in by_count])
 
     ends = np.cumsum([start.means.size + len(start.means) + 1 for start in starts])
     return np.split(shards.total(measure_all), ends[:-1])

@@ -5,6 +5,7 @@ therefore the same on any cluster and for any file layout, and a shard that is l
 executor is rebuilt exactly.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -14,12 +15,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadloom.session import parallelism
-
 # Shards stay small until there are enough to keep a machine busy, and then grow up to a limit.
 _SMALL_SHARD_ROWS = 1024
 _ENOUGH_SHARDS = 16
 MAX_SHARD_ROWS = 32_768
+MAX_TASK_SHARDS = 16
 # With more tasks than this, their sums are added up by a shuffle before they are fetched.
 MAX_FETCHED_SUMS = 64
 
@@ -39,25 +39,32 @@ def as_vectors(matrix: np.ndarray) -> pa.Array:
 
 @dataclass(frozen=True)
 class Shards:
+    """Sums are always taken in the same order, as training blows up even a rounding error."""
+
     matrices: DataFrame
+    n_shards: int
     n_tasks: int
 
     def total(self, measure: Measure) -> np.ndarray:
         """One pass: the sum of `measure(shard number, matrix)`, a vector of fixed length."""
+        fetches_each = self.n_shards <= MAX_FETCHED_SUMS
 
         def sum_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total = sum(
-                measure(shard.as_py(), cells.values.to_numpy().reshape(n_rows.as_py(), -1))
+            shards = (
+                (shard.as_py(), cells.values.to_numpy().reshape(n_rows.as_py(), -1))
                 for batch in batches
                 for shard, n_rows, cells in zip(*batch.columns, strict=True)
             )
-            if isinstance(total, np.ndarray):
-                yield pa.record_batch({"sum": as_vectors(total[np.newaxis])})
+            vectors = [measure(*shard) for shard in shards]
+            if vectors:
+                sums = np.stack(vectors if fetches_each else [sum(vectors)])
+                yield pa.record_batch({"sum": as_vectors(sums)})
 
         sums = self.matrices.mapInArrow(sum_in_task, "sum array<double>")
         if self.n_tasks <= MAX_FETCHED_SUMS:
             return as_matrix(sums.toArrow()["sum"].combine_chunks()).sum(axis=0)
-        entries = sums.select(F.posexplode("sum")).groupBy("pos").agg(F.sum("col").alias("sum"))
+        in_order = F.aggregate(F.sort_array(F.collect_list("col")), F.lit(0.0), lambda a, b: a + b)
+        entries = sums.select(F.posexplode("sum")).groupBy("pos").agg(in_order.alias("sum"))
         return entries.toArrow().sort_by("pos")["sum"].to_numpy()
 
 
@@ -68,19 +75,26 @@ def _count_shards(n_rows: int) -> int:
     return n_shards
 
 
+def _count_tasks(n_shards: int, cores: int) -> int:
+    """As few whole waves of tasks as hold the shards: every pass pays for each task's start."""
+    return min(n_shards, cores * math.ceil(n_shards / (cores * MAX_TASK_SHARDS)))
+
+
 @contextmanager
 def sharded(frame: DataFrame, id_col: str, vector: Column, n_rows: int) -> Iterator[Shards]:
     """Cache each row's vector of non-null doubles for the length of the block. Ids are unique."""
     n_shards = _count_shards(n_rows)
-    n_tasks = min(n_shards, parallelism(frame.sparkSession))
+    n_tasks = _count_tasks(n_shards, frame.sparkSession.sparkContext.defaultParallelism)
     rows = frame.select(
         F.pmod(F.xxhash64(id_col), F.lit(n_shards)).cast("int").alias("shard"),
         F.struct(id_col, vector.alias("vector")).alias("row"),
     )
     cells = F.flatten(F.sort_array(F.collect_list("row")).vector)
-    matrices = rows.repartitionById(n_tasks, "shard").groupBy("shard").agg(F.count("*"), cells)
-    matrices = matrices.toDF("shard", "n_rows", "cells").persist()
+    task = F.floor(F.col("shard") / n_shards * n_tasks).cast("int")
+    dealt = rows.withColumn("task", task).repartitionById(n_tasks, "task")
+    matrices = dealt.groupBy("task", "shard").agg(F.count("*"), cells).drop("task")
+    matrices = matrices.toDF("shard", "n_rows", "cells").sortWithinPartitions("shard").persist()
     try:
-        yield Shards(matrices, n_tasks)
+        yield Shards(matrices, n_shards, n_tasks)
     finally:
         matrices.unpersist()

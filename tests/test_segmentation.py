@@ -110,6 +110,41 @@ def test_a_start_that_trails_for_long_can_still_win(spark):
     assert late.inertia < early.inertia
 
 
+@pytest.mark.parametrize("spread", [2, 10**6])
+def test_starts_regroup_together_as_each_would_alone_even_with_ties(spread):
+    rng = np.random.default_rng(0)
+    points = rng.integers(-spread, spread, (9000, 3)).astype(float)
+    centres, means = rng.integers(-spread, spread, (2, 5, 4, 3)).astype(float)
+    for start, measured in enumerate(kmeans.regroup(points, centres, means)):
+        before, after = (
+            ((points[:, np.newaxis] - own[start]) ** 2).sum(axis=2).argmin(axis=1)
+            for own in (centres, means)
+        )
+        sums = [[*points[after == n].sum(axis=0), (after == n).sum()] for n in range(4)]
+        assert list(measured) == [*np.ravel(sums), (before != after).sum()]
+
+
+def test_a_pass_takes_few_tasks_that_each_hold_a_bounded_number_of_shards(spark):
+    rows, cores = spark.range(5000).selectExpr("id", "array(1D) AS row"), 2
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        for waves in (1, 8):
+            n_rows = waves * cores * shards.MAX_TASK_SHARDS * shards.MAX_SHARD_ROWS
+            with shards.sharded(rows, "id", rows.row, n_rows) as cached:
+                assert cached.n_tasks == waves * cores
+                assert list(cached.total(lambda _, matrix: matrix.sum(axis=0))) == [5000]
+
+
+def test_shards_add_up_to_the_same_bits_on_any_number_of_cores(spark):
+    rows, totals = spark.range(20_000).selectExpr("id", "array(sin(id), tan(id)) AS row"), set()
+    for cores in (1, 3, 16):
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+            with shards.sharded(rows, "id", rows.row, 20_000) as cached:
+                totals.add(cached.total(lambda _, matrix: matrix.sum(axis=0)).tobytes())
+    assert len(totals) == 1
+
+
 def test_metered_homes_are_placed_in_the_saved_segments(spark, data_dir, tmp_path):
     result = segmentation.assign_segments(spark, data_dir, output_dir=str(tmp_path))
     export, metered = (
