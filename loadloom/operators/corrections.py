@@ -20,6 +20,10 @@ def latest_per_key(frame: DataFrame, keys: Sequence[str], precedence: Sequence[s
     return ranked.where(F.col("_rank") == 1).drop("_rank")
 
 
-def current_readings(readings: DataFrame) -> DataFrame:
-    """One reading per customer and time, with corrections applied."""
-    return latest_per_key(readings, READING_KEY, READING_PRECEDENCE)
+def current_readings(readings: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """One reading per customer and time, with corrections applied.
+
+    `within` names columns that follow from those two. Readings that are partitioned by them
+    already need no further shuffle.
+    """
+    return latest_per_key(readings, [*within, *READING_KEY], READING_PRECEDENCE)

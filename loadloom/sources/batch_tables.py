@@ -10,6 +10,7 @@ from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from loadloom.functions.times import day_of
 from loadloom.operators.corrections import latest_per_key
@@ -19,9 +20,12 @@ from loadloom.sources import filesystem
 BUCKETS_SETTING = "spark.loadloom.tableBuckets"
 _MAX_DEFAULT_BUCKETS = 256
 
+PARTITION_COLUMNS = ("by_week", "by_bucket")
+
 _RECEIPTS = "_receipts"
 _LIVE = "_live.json"
 _BATCH = "_batch"
+_DAY = "_day"
 
 
 @dataclass(frozen=True)
@@ -48,8 +52,10 @@ class _BatchTable:
         reader = self.spark.read.schema(f"{self.schema}, {_BATCH} bigint")
         return reader.parquet(*map(self._at, folders), recursiveFileLookup=True)
 
-    def _stamp(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        return rows.withColumn(_BATCH, F.lit(batch_id)).to(self._scan([]).schema)
+    def _stamp(self, rows: DataFrame, batch_id: int, *kept: str) -> DataFrame:
+        partitions = [field for field in rows.schema if field.name in kept]
+        schema = StructType([*self._scan([]).schema, *partitions])
+        return rows.withColumn(_BATCH, F.lit(batch_id)).to(schema)
 
     def _leave_receipt(self, batch_id: int) -> None:
         receipt = self._at(_RECEIPTS, _changes(batch_id))
@@ -87,6 +93,15 @@ class KeyedTable(_BatchTable):
     bucketed_by: str | None = None
     compact_after: int = 16
 
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """Add the `PARTITION_COLUMNS`, and shuffle the rows into ranges of those and the key.
+
+        All versions of a key then share a task, and `upsert` writes the rows as they lie. The
+        ranges cut a hot partition, and keep together neighbouring rows, which compress well.
+        """
+        by = self._partitioning(rows)
+        return rows.withColumns(by).repartitionByRange(*by, *self.keys)
+
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Insert or replace rows, which hold each key once. Batch ids must not decrease."""
         done = self.batches()
@@ -149,8 +164,9 @@ class KeyedTable(_BatchTable):
 
     def _write(self, rows: DataFrame, batch_id: int, folder: str) -> set[str]:
         """Write a folder and name its partitions. Rebalancing splits that of a hot key."""
-        stamped = self._stamp(rows, batch_id)
-        if by := self._partitioning(stamped):
+        stamped = self._stamp(rows, batch_id, *PARTITION_COLUMNS)
+        by = self._partitioning(stamped)
+        if not set(by) <= set(stamped.columns):
             stamped = stamped.withColumns(by).hint("rebalance", *by)
         stamped.write.parquet(self._at(folder), mode="overwrite", partitionBy=list(by))
         files = self._scan([folder]).inputFiles()
@@ -164,9 +180,18 @@ class KeyedTable(_BatchTable):
                 versions = versions.withColumn("bucket", self._partitioning(versions)["by_bucket"])
             versions = versions.join(matching, matching.columns, "left_semi")
         if any(len(own) > 1 for own in live.values()):
-            versions = latest_per_key(versions, self.keys, [*self.precedence, _BATCH])
+            versions = self._latest(versions)
         return versions.select(*columns)
 
+    def _latest(self, versions: DataFrame) -> DataFrame:
+        """Each key's current version. An owner's day travels as one run, which compresses well."""
+        keys = list(self.keys)
+        if self.dated_by in keys and self.bucketed_by in keys:
+            days = versions.withColumn(_DAY, day_of(self.dated_by))
+            versions = days.repartition(self.bucketed_by, _DAY)
+            keys.append(_DAY)
+        return latest_per_key(versions, keys, [*self.precedence, _BATCH])
+
 
 def _changes(batch_id: int) -> str:
     return f"changes-{batch_id}"

@@ -14,9 +14,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from loadloom.functions.times import day_of
 from loadloom.operators.behavior import BEHAVIORAL_FEATURES, behavioral_features
 from loadloom.operators.corrections import READING_KEY, READING_PRECEDENCE, current_readings
-from loadloom.operators.readings import usable_readings
+from loadloom.operators.readings import usable_readings, with_energy
 from loadloom.session import cached, small_table
-from loadloom.sources.batch_tables import AppendTable, KeyedTable
+from loadloom.sources.batch_tables import PARTITION_COLUMNS, AppendTable, KeyedTable
 from loadloom.sources.workspace import Workspace
 from loadloom.streaming.job import StreamJob
 
@@ -48,10 +48,12 @@ class CurrentReadings(StreamJob):
         return arrivals.writeStream.foreachBatch(self.apply)
 
     def apply(self, arrivals: DataFrame, batch_id: int) -> None:
-        self.readings.upsert(current_readings(usable_readings(arrivals)), batch_id)
+        arranged = self.readings.arrange(usable_readings(arrivals))
+        # Here and on reading, energy is derived after the shuffle so that it need not travel.
+        self.readings.upsert(with_energy(current_readings(arranged, PARTITION_COLUMNS)), batch_id)
 
     def result(self) -> DataFrame:
-        return self.readings.read()
+        return with_energy(self.readings.read())
 
     def resume(self) -> int | None:
         """Finish a batch that a stop left half done, and return the id of the last one."""

@@ -5,6 +5,7 @@ from dataclasses import replace
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from loadloom.operators import behavior
@@ -21,7 +22,7 @@ from loadloom.streaming.monitoring import ForecastMonitor, ResidenceScorer
 from tests import planted
 from tests.odd_tables import write_odd_tables
 from tests.planted import HOUR, MONDAY
-from tests.support import assert_same_rows, rows_of, write_rows, write_tables
+from tests.support import assert_same_rows, plan_of, rows_of, write_rows, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -29,6 +30,19 @@ def odd_dir(spark, tmp_path_factory) -> str:
     return str(write_odd_tables(tmp_path_factory.mktemp("odd")))
 
 
+@pytest.fixture
+def written_plans(monkeypatch) -> dict[str, str]:
+    """By table name, the plan of the last batch that was written, down to any cached rows."""
+    plans, write = {}, DataFrameWriter.parquet
+
+    def watched_write(writer, path, **options):
+        plans[Path(path).parent.name] = plan_of(writer._df).partition("InMemoryRelation")[0]
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched_write)
+    return plans
+
+
 def run_with_a_crash(job, data_dir: str):
     """Land the table in shuffled halves. The first run dies just before it notes its progress."""
     spark, root = job.workspace.spark, Path(job.workspace.root)
@@ -105,6 +119,14 @@ def test_corrections_win_even_when_they_come_in_an_earlier_batch(spark, odd_dir,
     assert_same_rows(job.result(), expected)
 
 
+def test_a_batch_is_shuffled_once_to_be_both_corrected_and_stored(spark, workspace, written_plans):
+    first, corrected = (1, 7, MONDAY, 1.0, MONDAY), (2, 7, MONDAY, 3.0, MONDAY + HOUR)
+    job, rows = CurrentReadings(workspace), [corrected, first, corrected]
+    job.apply(small_table(spark, rows, SCHEMAS["meter_readings"]), batch_id=0)
+    assert written_plans["current_readings"].count("Exchange") == 1
+    assert rows_of(job.readings.read_batch(0)) == [(7, MONDAY, 2, 3.0, 1.5, MONDAY + HOUR)]
+
+
 def test_catching_up_finishes_a_half_done_batch_and_then_has_nothing_to_do(
     spark, odd_dir, workspace, monkeypatch
 ):
