@@ -15,11 +15,18 @@ from pyspark.sql import functions as F
 
 from loadloom.domain import BATCH_SIZE, EPOCHS, SEED
 from loadloom.models.layers import Adam
-from loadloom.models.shards import sharded
+from loadloom.models.shards import ShardGroup, sharded
+
+# A task trains as many copies side by side as have this many weights, which stay in its cache.
+_WEIGHTS_AT_ONCE = 24_000
 
 
 class Objective(Protocol):
-    """A network together with its loss, a mean over rows."""
+    """A network together with its loss, a mean over rows.
+
+    One that sets `takes_stacks` is also given several copies' weights and batches along a leading
+    axis. It then returns each copy's own loss and gradient.
+    """
 
     def initial_weights(self, rng: np.random.Generator) -> np.ndarray: ...
 
@@ -64,11 +71,14 @@ def train(
     """Fit the objective to each row's array of numbers. Validation rows are only ever scored."""
     flag = F.lit(0.0) if is_validation is None else is_validation.cast("double")
     weights = objective.initial_weights(np.random.default_rng(schedule.seed))
-    training, validation = [], []
+    training, validation, n_copies = [], [], 1
+    if getattr(objective, "takes_stacks", False):
+        n_copies = max(_WEIGHTS_AT_ONCE // len(weights), 1)
     with sharded(frame, id_col, F.array_append(row, flag), n_rows) as shards:
         # An epoch's network is scored by the pass that goes on from it, and the last one alone.
         for epoch in range(schedule.epochs):
-            sums = shards.total(partial(_train_shard, objective, schedule, weights, epoch))
+            one_epoch = partial(train_shards, objective, schedule, weights, epoch)
+            sums = shards.total_in_groups(one_epoch, n_copies)
             scored, (loss, n_training), summed_weights = np.split(sums, [2, 4])
             weights = summed_weights / n_training
             training.append(loss / n_training)
@@ -87,22 +97,52 @@ def _validate(objective: Objective, weights: np.ndarray, rows: np.ndarray) -> np
     return np.array([loss * len(held), len(held)])
 
 
-def _train_shard(
+@dataclass(frozen=True)
+class _StackedDraws:
+    """Uniform draws for a stack of copies, each from its own generator."""
+
+    rngs: list[np.random.Generator]
+
+    def random(self, shape: tuple[int, ...], dtype: type) -> np.ndarray:
+        return np.stack([rng.random(shape[1:], dtype) for rng in self.rngs])
+
+
+def train_shards(
+    objective: Objective, schedule: Schedule, weights: np.ndarray, epoch: int, group: ShardGroup
+) -> np.ndarray:
+    """Per shard: its losses, row counts and new weights, in a form that sums over shards.
+
+    A small batch costs more in calls than in arithmetic, so the copies take their steps side by
+    side for as long as all have a full batch left. Each learns just what it would on its own.
+    """
+    size, rngs, trainings = schedule.batch_size, [], []
+    for shard, rows in group:
+        rngs.append(np.random.default_rng([schedule.seed, shard, epoch]))
+        trainings.append(rows[rngs[-1].permutation(np.flatnonzero(rows[:, -1] == 0.0)), :-1])
+
+    copies = Adam(np.tile(weights, (len(group), 1)), schedule.learning_rate)
+    counts = np.array([len(training) for training in trainings])
+    n_shared = counts.min() // size * size if len(group) > 1 else 0
+    shared = np.stack([training[:n_shared] for training in trainings])
+    losses = np.zeros(len(group)) + _descend(objective, copies, shared, size, _StackedDraws(rngs))
+    for place, (training, rng) in enumerate(zip(trainings, rngs, strict=True)):
+        losses[place] += _descend(objective, copies.of_row(place), training[n_shared:], size, rng)
+    scored = np.stack([_validate(objective, weights, rows) for _, rows in group])
+    return np.column_stack([scored, losses, counts, copies.weights * counts[:, np.newaxis]])
+
+
+def _descend(
     objective: Objective,
-    schedule: Schedule,
-    weights: np.ndarray,
-    epoch: int,
-    shard: int,
+    optimizer: Adam,
     rows: np.ndarray,
-) -> np.ndarray:
-    """A shard's losses, row counts and new weights, in a form that sums over shards."""
-    optimizer = Adam(weights, schedule.learning_rate)
-    scored = _validate(objective, weights, rows)
-    rng = np.random.default_rng([schedule.seed, shard, epoch])
-    training, total_loss = rng.permutation(rows[rows[:, -1] == 0.0, :-1]), 0.0
-    for start in range(0, len(training), schedule.batch_size):
-        batch = training[start : start + schedule.batch_size]
+    batch_size: int,
+    rng: np.random.Generator | _StackedDraws,
+) -> float:
+    """Take a step for each batch of the rows, and sum the batches' losses by their lengths."""
+    total_loss = 0.0
+    for start in range(0, rows.shape[-2], batch_size):
+        batch = rows[..., start : start + batch_size, :]
         loss, gradient = objective.loss_and_gradient(optimizer.weights, batch, rng)
         optimizer.step(gradient)
-        total_loss += loss * len(batch)
-    return np.concatenate([scored, [total_loss, len(training)], optimizer.weights * len(training)])
+        total_loss += loss * batch.shape[-2]
+    return total_loss

@@ -6,7 +6,7 @@ A fitted classifier carries its scaler, feature names and label names, so it sco
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from typing import Protocol, Self
+from typing import ClassVar, Protocol, Self
 
 import numpy as np
 import pyarrow as pa
@@ -137,6 +137,8 @@ class NetworkClassifier(Classifier):
 class CrossEntropy:
     """The loss of a two-output network on rows of features followed by a 0 or 1."""
 
+    takes_stacks: ClassVar[bool] = True
+
     network: Dense
 
     def initial_weights(self, rng: np.random.Generator) -> np.ndarray:
@@ -145,11 +147,11 @@ class CrossEntropy:
     def loss_and_gradient(
         self, weights: np.ndarray, rows: np.ndarray, rng: np.random.Generator
     ) -> tuple[float, np.ndarray]:
-        values = self.network.forward(weights, rows[:, :-1], rng)
-        log_odds = values[-1][:, 1] - values[-1][:, 0]
-        excess = (0.5 + 0.5 * np.tanh(log_odds / 2) - rows[:, -1]) / len(rows)
-        gradient, _ = self.network.backward(weights, values, np.column_stack([-excess, excess]))
-        return self._loss(log_odds, rows[:, -1]), gradient
+        values, targets = self.network.forward(weights, rows[..., :-1], rng), rows[..., -1]
+        log_odds = values[-1][..., 1] - values[-1][..., 0]
+        excess = (0.5 + 0.5 * np.tanh(log_odds / 2) - targets) / targets.shape[-1]
+        gradient, _ = self.network.backward(weights, values, np.stack([-excess, excess], axis=-1))
+        return self._loss(log_odds, targets), gradient
 
     def validation_loss(self, weights: np.ndarray, rows: np.ndarray) -> float:
         outputs = self.network.forward(weights, rows[:, :-1])[-1]
@@ -157,7 +159,7 @@ class CrossEntropy:
 
     @staticmethod
     def _loss(log_odds: np.ndarray, targets: np.ndarray) -> float:
-        return (np.logaddexp(0.0, log_odds) - targets * log_odds).mean()
+        return (np.logaddexp(0.0, log_odds) - targets * log_odds).mean(axis=-1)
 
 
 @dataclass(frozen=True)

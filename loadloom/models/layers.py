@@ -1,8 +1,10 @@
 """The arithmetic that a task needs to train a small network: dense layers and Adam."""
 
 from collections.abc import Sequence
+from copy import copy
 from dataclasses import dataclass
 from itertools import pairwise
+from typing import Self
 
 import numpy as np
 
@@ -12,6 +14,7 @@ class Dense:
     """Layers of the given widths with ReLU between them. All weights live in one flat vector.
 
     In training, dropout follows every hidden layer but the last; a lone hidden layer has it too.
+    Weights and inputs may share a leading axis, which runs over copies of the network.
     """
 
     widths: Sequence[int]
@@ -34,14 +37,14 @@ class Dense:
         *hidden, output = self._matrices(weights)
         values = [inputs]
         for depth, matrix in enumerate(hidden, 1):
-            active = values[-1] @ matrix[:-1]
-            active += matrix[-1]
+            active = values[-1] @ matrix[..., :-1, :]
+            active += matrix[..., -1:, :]
             np.maximum(active, 0.0, out=active)
             if rng is not None and (kept := self._kept_share(depth)) < 1.0:
                 active *= rng.random(active.shape, np.float32) < kept
                 active *= 1.0 / kept
             values.append(active)
-        return [*values, values[-1] @ output[:-1] + output[-1]]
+        return [*values, values[-1] @ output[..., :-1, :] + output[..., -1:, :]]
 
     def backward(
         self, weights: np.ndarray, values: list[np.ndarray], slope: np.ndarray
@@ -50,12 +53,13 @@ class Dense:
         gradient = np.empty_like(weights)
         layers = list(zip(self._matrices(weights), self._matrices(gradient), strict=True))
         for depth, (matrix, matrix_slope) in reversed(list(enumerate(layers))):
-            np.matmul(values[depth].T, slope, out=matrix_slope[:-1])
-            matrix_slope[-1] = slope.sum(axis=0)
-            slope = slope @ matrix[:-1].T
+            np.matmul(values[depth].mT, slope, out=matrix_slope[..., :-1, :])
+            matrix_slope[..., -1, :] = np.einsum("...ij->...j", slope)
+            slope = slope @ matrix[..., :-1, :].mT
             if depth:
                 slope *= values[depth] > 0
-                slope *= 1.0 / self._kept_share(depth)
+                if (kept := self._kept_share(depth)) < 1.0:
+                    slope *= 1.0 / kept
         return gradient, slope
 
     def _kept_share(self, depth: int) -> float:
@@ -66,7 +70,7 @@ class Dense:
         matrices, start = [], 0
         for n_in, n_out in pairwise(self.widths):
             end = start + (n_in + 1) * n_out
-            matrices.append(weights[start:end].reshape(-1, n_out))
+            matrices.append(weights[..., start:end].reshape(*weights.shape[:-1], -1, n_out))
             start = end
         return matrices
 
@@ -83,6 +87,12 @@ class Adam:
         self._sum, self._squares = np.zeros_like(weights), np.zeros_like(weights)
         self._sum_weight = self._squares_weight = 0.0
 
+    def of_row(self, row: int) -> Self:
+        """An optimiser that goes on alone with one row of the weights, still in place."""
+        own = copy(self)
+        own.weights, own._sum, own._squares = self.weights[row], self._sum[row], self._squares[row]
+        return own
+
     def step(self, gradient: np.ndarray) -> None:
         self._sum *= self._MEAN_DECAY
         self._sum += gradient

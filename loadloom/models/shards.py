@@ -6,9 +6,10 @@ executor is rebuilt exactly.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,8 @@ MAX_TASK_SHARDS = 16
 MAX_FETCHED_SUMS = 64
 
 Measure = Callable[[int, np.ndarray], np.ndarray]
+ShardGroup = Sequence[tuple[int, np.ndarray]]
+GroupMeasure = Callable[[ShardGroup], Iterable[np.ndarray]]
 
 
 def as_matrix(vectors: pa.Array) -> np.ndarray:
@@ -47,6 +50,10 @@ class Shards:
 
     def total(self, measure: Measure) -> np.ndarray:
         """One pass: the sum of `measure(shard number, matrix)`, a vector of fixed length."""
+        return self.total_in_groups(lambda group: [measure(*group[0])], 1)
+
+    def total_in_groups(self, measure: GroupMeasure, size: int) -> np.ndarray:
+        """`total` for a measure that takes up to `size` numbered shards and gives a vector each."""
         fetches_each = self.n_shards <= MAX_FETCHED_SUMS
 
         def sum_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -55,7 +62,7 @@ class Shards:
                 for batch in batches
                 for shard, n_rows, cells in zip(*batch.columns, strict=True)
             )
-            vectors = [measure(*shard) for shard in shards]
+            vectors = [vector for group in batched(shards, size) for vector in measure(group)]
             if vectors:
                 sums = np.stack(vectors if fetches_each else [sum(vectors)])
                 yield pa.record_batch({"sum": as_vectors(sums)})

@@ -141,6 +141,27 @@ def test_a_large_table_is_trained_in_batches_of_the_given_size(spark):
         assert 60_000 / 32 <= round(epoch.training * 60_000) <= 60_000 / 32 + 16
 
 
+@pytest.mark.parametrize("dropout", [0.0, 0.3])
+def test_shards_step_side_by_side_and_learn_what_each_would_alone(dropout):
+    calls = []
+
+    class Watched(CrossEntropy):
+        def loss_and_gradient(self, weights, rows, rng):
+            calls.append(rows.shape[:-1])
+            return super().loss_and_gradient(weights, rows, rng)
+
+    rng, objective = np.random.default_rng(0), Watched(Dense([3, 6, 5, 2], dropout))
+    weights = objective.initial_weights(rng)
+    group = [
+        (shard, np.column_stack([rng.normal(size=(n, 3)), np.arange(n) % 2, np.arange(n) < 10]))
+        for shard, n in enumerate((74, 80, 120))
+    ]
+    together = averaging.train_shards(objective, Schedule(), weights, 0, group)
+    assert calls == [(3, 32), (3, 32), (6,), (32,), (14,)]
+    alone = [averaging.train_shards(objective, Schedule(), weights, 0, [one])[0] for one in group]
+    np.testing.assert_allclose(together, alone, rtol=1e-12)
+
+
 def test_a_network_depends_on_neither_layout_nor_test_rows(training_set):
     network = Network(schedule=Schedule(epochs=4))
     reshuffled = TrainingSet.of(
