@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from loadloom.operators import cleaning, uploads
-from loadloom.session import cached, small_table, spread
+from loadloom.session import cached, small_table
 from loadloom.sources.batch_tables import AppendTable
 from loadloom.sources.tables import SCHEMAS
 from loadloom.sources.workspace import Workspace
@@ -59,7 +59,8 @@ class UploadIntake(StreamJob):
         return arrivals.writeStream.foreachBatch(self.apply)
 
     def apply(self, files: DataFrame, batch_id: int) -> None:
-        parsed = uploads.parse_records(spread(files, "file_id"), repair_dates=False)
+        n_tasks = uploads.count_tasks(files)
+        parsed = uploads.parse_records(files, repair_dates=False, n_tasks=n_tasks)
         with cached(parsed) as records, cached(uploads.validate(records)) as verdicts:
             # Filled first, or the two sides of the join below would race to parse the files.
             verdicts.count()

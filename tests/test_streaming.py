@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from loadloom.operators import behavior
+from loadloom.operators import behavior, uploads
 from loadloom.operators.corrections import current_readings
 from loadloom.operators.readings import usable_readings
 from loadloom.plans import classification, evaluation, features, ingest
@@ -80,6 +80,17 @@ def test_uploads_are_loaded_whole_or_not_at_all(spark, odd_dir, workspace):
     assert registered == loaded.agg(F.count("*"), F.sum("energy_kwh")).first()
 
 
+def test_more_uploaded_text_is_taken_in_by_more_tasks(spark, workspace, monkeypatch):
+    # The upload is made up for the test.
+    text, cores = "time,kw\n" + "2024-01-01,1\n" * 10, spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(uploads, "TEXT_BYTES_PER_TASK", 10 * len(text))
+    files = [(number, "upload.csv", MONDAY, text) for number in range(40 * cores)]
+    job = UploadIntake(workspace)
+    job.apply(small_table(spark, files, SCHEMAS["upload_files"]), batch_id=0)
+    assert rows_of(job.result()) == [(number, "ok", 10, 10, 5.0) for number, *_ in files]
+    assert len(job.readings.read().inputFiles()) > 3 * cores
+
+
 def test_late_readings_revise_their_days_and_homes(spark, odd_dir, workspace):
     job, days = Occupancy(workspace), features.daily_energy(spark, odd_dir)
     homes = run_with_a_crash(job, odd_dir)
