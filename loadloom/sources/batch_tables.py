@@ -14,6 +14,8 @@ from pyspark.sql.types import StructType
 
 from loadloom.functions.times import day_of
 from loadloom.operators.corrections import latest_per_key
+from loadloom.operators.hot_keys import MAX_BROADCAST_BYTES, BySize, measure_bytes
+from loadloom.session import materialize
 from loadloom.sources import filesystem
 
 # How many buckets a new table gets. The default is one per core, up to a limit.
@@ -124,12 +126,28 @@ class KeyedTable(_BatchTable):
         Its columns must be ones that all versions of a key share, or `bucket`. Only the
         partitions that they point to are read.
         """
-        live = self._live()
-        if matching is not None and live and (known := self._partitioning(matching)):
-            levels = [F.concat_ws("=", F.lit(name), value) for name, value in known.items()]
-            wanted = set(matching.select(*levels).distinct().collect())
-            live = {name: own for name, own in live.items() if _levels(name, known) in wanted}
-        return self._current(live, matching)
+        return self._current(self._live_for(matching), matching)
+
+    def read_by_owner(self, owners: DataFrame) -> list[DataFrame]:
+        """`read` for some distinct values of `bucketed_by`, in parts that share no owner.
+
+        In the first part each owner's rows lie in one task, so that work per owner needs no
+        further shuffle. A second part holds the owners with too many rows for that, if any.
+        """
+        key, owners = self.bucketed_by, materialize(owners)
+        live = self._live_for(owners)
+        versions = self._versions(live)
+        sizes = materialize(versions.groupBy(key).count())
+        # Left open, Spark would shuffle the rows for the join, then broadcast and shuffle again.
+        method = "broadcast" if measure_bytes(owners) <= MAX_BROADCAST_BYTES else "shuffle_hash"
+        ordinary = BySize.of(versions, key, sizes).ordinary
+        ordinary = ordinary.join(owners.hint(method), key, "left_semi").repartition(key)
+        hot = BySize.of(versions, key, sizes.join(owners, key, "left_semi")).hot
+        if _may_repeat(live):
+            ordinary = latest_per_key(ordinary, self.keys, [*self.precedence, _BATCH])
+            hot = None if hot is None else self._latest(hot)
+        columns = versions.drop(_BATCH).columns
+        return [part.select(*columns) for part in (ordinary, hot) if part is not None]
 
     def bucket(self) -> Column:
         return F.pmod(F.xxhash64(F.col(self.bucketed_by).cast("string")), F.lit(self._n_buckets))
@@ -162,6 +180,18 @@ class KeyedTable(_BatchTable):
             return {}
         return filesystem.read_json(self.spark, self._at(_changes(last), _LIVE))
 
+    def _live_for(self, matching: DataFrame | None) -> dict[str, list[str]]:
+        """The live partitions that the rows of `matching` point to."""
+        live = self._live()
+        if matching is not None and live and (known := self._partitioning(matching)):
+            levels = [F.concat_ws("=", F.lit(name), value) for name, value in known.items()]
+            wanted = set(matching.select(*levels).distinct().collect())
+            live = {name: own for name, own in live.items() if _levels(name, known) in wanted}
+        return live
+
+    def _versions(self, live: dict[str, list[str]]) -> DataFrame:
+        return self._scan([f"{folder}/{name}" for name, own in live.items() for folder in own])
+
     def _write(self, rows: DataFrame, batch_id: int, folder: str) -> set[str]:
         """Write a folder and name its partitions. Rebalancing splits that of a hot key."""
         stamped = self._stamp(rows, batch_id, *PARTITION_COLUMNS)
@@ -173,13 +203,13 @@ class KeyedTable(_BatchTable):
         return {"/".join(file.split("/")[-1 - len(by) : -1]) for file in files}
 
     def _current(self, live: dict[str, list[str]], matching: DataFrame | None = None) -> DataFrame:
-        versions = self._scan([f"{folder}/{name}" for name, own in live.items() for folder in own])
+        versions = self._versions(live)
         columns = versions.drop(_BATCH).columns
         if matching is not None:
             if "bucket" in matching.columns:
                 versions = versions.withColumn("bucket", self._partitioning(versions)["by_bucket"])
             versions = versions.join(matching, matching.columns, "left_semi")
-        if any(len(own) > 1 for own in live.values()):
+        if _may_repeat(live):
             versions = self._latest(versions)
         return versions.select(*columns)
 
@@ -197,6 +227,11 @@ def _changes(batch_id: int) -> str:
     return f"changes-{batch_id}"
 
 
+def _may_repeat(live: dict[str, list[str]]) -> bool:
+    """Whether a key can have several versions. One folder holds each key once."""
+    return any(len(own) > 1 for own in live.values())
+
+
 def _levels(partition: str, names: dict[str, Column]) -> tuple[str, ...]:
     """The levels of a partition's path that belong to the named columns."""
     return tuple(level for level in partition.split("/") if level.partition("=")[0] in names)

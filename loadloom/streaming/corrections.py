@@ -5,6 +5,8 @@ A workspace must stick to one of the two.
 """
 
 import math
+from contextlib import ExitStack
+from functools import reduce
 from itertools import batched
 
 from pyspark.sql import Column, DataFrame
@@ -118,5 +120,10 @@ class CurrentFeatures(CurrentReadings):
 
     def _refresh(self, batch_id: int) -> None:
         touched = self.readings.read_batch(batch_id).select("customer_id").distinct()
-        with cached(self.readings.read(touched).select(*READING_KEY, "energy_kwh")) as history:
-            self.features.upsert(behavioral_features(history), batch_id)
+        with ExitStack() as caches:
+            histories = [
+                caches.enter_context(cached(part.select(*READING_KEY, "energy_kwh")))
+                for part in self.readings.read_by_owner(touched)
+            ]
+            features = reduce(DataFrame.unionByName, map(behavioral_features, histories))
+            self.features.upsert(features, batch_id)

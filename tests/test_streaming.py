@@ -13,6 +13,7 @@ from loadloom.operators.corrections import current_readings
 from loadloom.operators.readings import usable_readings
 from loadloom.plans import classification, evaluation, features, ingest
 from loadloom.session import small_table
+from loadloom.sources import batch_tables
 from loadloom.sources.batch_tables import KeyedTable
 from loadloom.sources.tables import SCHEMAS, read_arrivals, read_table
 from loadloom.streaming.consumption import Occupancy
@@ -166,6 +167,31 @@ def test_catching_up_finishes_a_half_done_batch_and_then_has_nothing_to_do(
     assert rows_of(job.features.read_batch(next_batch).select("customer_id")) == [(8,)]
 
 
+def test_features_need_no_shuffle_beyond_that_for_corrections(spark, workspace, written_plans):
+    job = CurrentFeatures(workspace)
+    for batch_id, power in enumerate((1.0, 3.0)):
+        rows = [(10 * batch_id + home, home, MONDAY, power, MONDAY) for home in range(3)]
+        job.apply(small_table(spark, rows, SCHEMAS["meter_readings"]), batch_id)
+    assert "Exchange hashpartitioning(customer_id" not in written_plans["behavioral_features"]
+    assert rows_of(job.result().select("n_readings", "mean_daily_kwh")) == [(1, 1.5)] * 3
+
+
+def test_large_accounts_are_refreshed_only_when_touched(spark, workspace, hot_keys, monkeypatch):
+    monkeypatch.setattr(batch_tables, "MAX_BROADCAST_BYTES", 0)
+    job, schema = CurrentFeatures(workspace), SCHEMAS["meter_readings"]
+    first = [
+        (1000 * home + hour, home, MONDAY + hour * HOUR, float(hour % 5), MONDAY)
+        for home, n_hours in enumerate((100, 100, 10, 10))
+        for hour in range(n_hours)
+    ]
+    corrections = [(9000 + home, home, MONDAY, 9.0, MONDAY + HOUR) for home in (0, 2)]
+    for batch_id, rows in enumerate((first, corrections)):
+        job.apply(small_table(spark, rows, schema), batch_id)
+    assert rows_of(job.features.read_batch(1).select("customer_id")) == [(0,), (2,)]
+    current = current_readings(usable_readings(small_table(spark, first + corrections, schema)))
+    assert_same_rows(job.result(), behavior.behavioral_features(current))
+
+
 def test_a_rerun_picks_up_readings_whenever_they_claim_to_have_come(spark, tmp_path):
     night = MONDAY + 48 * HOUR
     first = [(1, 1, MONDAY, 1.0, night), (2, 2, MONDAY, 2.0, night)]
