@@ -17,11 +17,14 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 _TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+# A reader that allows line breaks in cells cannot split a file, so one task takes all of it.
+MAX_FILE_ROWS = 500_000
 
 
 def write_csv(frame: DataFrame, folder: str, *, mode: str = "errorifexists") -> None:
-    """Write a folder of CSV files, one per task."""
-    frame.write.options(**_DIALECT, timestampNTZFormat=_TIME_FORMAT).csv(folder, mode=mode)
+    """Write a folder of CSV files with at most `MAX_FILE_ROWS` rows each."""
+    writer = frame.write.options(**_DIALECT, timestampNTZFormat=_TIME_FORMAT)
+    writer.option("maxRecordsPerFile", MAX_FILE_ROWS).csv(folder, mode=mode)
 
 
 def read_csv_as_text(spark: SparkSession, paths: str | Sequence[str], **options) -> DataFrame:

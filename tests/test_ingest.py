@@ -119,6 +119,15 @@ def test_a_second_export_replaces_the_first_and_nothing_else(spark, tmp_path):
         assert rows_of(exported.drop("energy_kwh")) == [readings[0][:4]]
 
 
+def test_a_task_cuts_its_export_into_files_of_bounded_length(spark, workspace, monkeypatch):
+    monkeypatch.setattr(csv_files, "MAX_FILE_ROWS", 10)
+    rows = [(number, f"two\nlines {number}") for number in range(25)]
+    export = small_table(spark, rows, "line_id bigint, valeur string").coalesce(1)
+    lines = csv_files.read_export(spark, workspace.write_csv("export", export), multiLine=True)
+    assert len(lines.inputFiles()) == 3
+    assert rows_of(lines) == rows
+
+
 def test_samples_without_a_label_column_are_refused(spark, workspace):
     folder = workspace.write_csv(
         "samples", small_table(spark, [(1, 2.0)], "sample_id bigint, feature_1 double")
