@@ -41,14 +41,15 @@ def export_cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_readings_csv(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, gzip: bool = True
 ) -> DataFrame:
     """Usable readings as CSV, for tools that cannot read Parquet.
 
+    As text they take many times the room of their table, so the files are gzipped by default.
     The result is read back from the files, so it shows what a recipient gets.
     """
     readings = inputs.readings(spark, data_dir).select("reading_id", *READING_COLUMNS)
-    folder = Workspace.open(spark, output_dir).write_csv("readings", readings)
+    folder = Workspace.open(spark, output_dir).write_csv("readings", readings, gzip=gzip)
     return csv_files.read_csv(spark, folder, readings.schema)
 
 

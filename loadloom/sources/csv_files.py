@@ -19,11 +19,16 @@ _DIALECT = {
 _TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 # A reader that allows line breaks in cells cannot split a file, so one task takes all of it.
 MAX_FILE_ROWS = 500_000
+_FAST_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 
 
-def write_csv(frame: DataFrame, folder: str, *, mode: str = "errorifexists") -> None:
-    """Write a folder of CSV files with at most `MAX_FILE_ROWS` rows each."""
+def write_csv(
+    frame: DataFrame, folder: str, *, mode: str = "errorifexists", gzip: bool = False
+) -> None:
+    """Write a folder of `.csv` or `.csv.gz` files with at most `MAX_FILE_ROWS` rows each."""
     writer = frame.write.options(**_DIALECT, timestampNTZFormat=_TIME_FORMAT)
+    if gzip:
+        writer = writer.options(**_FAST_GZIP)
     writer.option("maxRecordsPerFile", MAX_FILE_ROWS).csv(folder, mode=mode)
 
 

@@ -44,10 +44,10 @@ class Workspace:
         frame.write.parquet(self.path(name), mode="overwrite", partitionBy=partition_by)
         return self.spark.read.schema(frame.schema).parquet(self.path(name))
 
-    def write_csv(self, name: str, frame: DataFrame) -> str:
+    def write_csv(self, name: str, frame: DataFrame, *, gzip: bool = False) -> str:
         """Export CSV files with headers and return their folder."""
         folder = self.path("csv", name)
-        csv_files.write_csv(frame, folder, mode="overwrite")
+        csv_files.write_csv(frame, folder, mode="overwrite", gzip=gzip)
         return folder
 
     def publish(self, name: str, frame: DataFrame) -> DataFrame:

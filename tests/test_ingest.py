@@ -1,5 +1,6 @@
 """The files in these tests, and their faults, are made up."""
 
+import gzip
 import random
 from datetime import datetime
 
@@ -119,6 +120,18 @@ def test_a_second_export_replaces_the_first_and_nothing_else(spark, tmp_path):
         assert rows_of(exported.drop("energy_kwh")) == [readings[0][:4]]
 
 
+def test_exported_readings_are_gzipped_unless_plain_text_is_asked_for(spark, tmp_path):
+    readings = [(number, 7, NEW_YEAR, number / 8, NEW_YEAR) for number in range(1000)]
+    data_dir, folder = str(write_tables(tmp_path, meter_readings=readings)), tmp_path / "csv"
+    ingest.export_readings_csv(spark, data_dir, output_dir=data_dir)
+    (packed,) = [file.read_bytes() for file in folder.glob("readings/part-*")]
+    ingest.export_readings_csv(spark, data_dir, output_dir=data_dir, gzip=False)
+    (plain,) = [file.read_bytes() for file in folder.glob("readings/part-*")]
+    assert plain.startswith(b"reading_id,customer_id,read_at,power_kw,energy_kwh\n")
+    assert gzip.decompress(packed) == plain
+    assert len(packed) < len(plain) / 3
+
+
 def test_a_task_cuts_its_export_into_files_of_bounded_length(spark, workspace, monkeypatch):
     monkeypatch.setattr(csv_files, "MAX_FILE_ROWS", 10)
     rows = [(number, f"two\nlines {number}") for number in range(25)]
